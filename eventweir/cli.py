@@ -1,0 +1,227 @@
+"""Ingest shop events into a keyed table, look after that table, and report on it."""
+
+import argparse
+import inspect
+import logging
+import signal
+import threading
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventweir import filesystem, messages
+from eventweir.loads import rejects
+from eventweir.loads.backfill import backfill
+from eventweir.operators.validation import BUSINESS_RULES, Rule
+from eventweir.plans import catalog
+from eventweir.reports import shop, table
+from eventweir.session import build_session
+from eventweir.sinks.database import SETTINGS_PREFIX, DatabaseSettings
+from eventweir.sinks.events import event_table, open_event_table
+from eventweir.sources.landing import FILE_FORMATS
+from eventweir.sources.lines import read_lines
+from eventweir.streaming.ingest import ingest_folder
+from eventweir.streaming.lifecycle import Checkpoint, supervise
+from eventweir.streaming.progress import ProgressLog
+
+log = logging.getLogger("eventweir")
+
+TABLE_REPORTS = {
+    "verify": table.verify,
+    "types": table.type_distribution,
+    "latest": table.latest,
+    "growth": table.growth,
+    "delays": table.ingestion_delays,
+    "daily": shop.daily_summary,
+    "funnel": shop.product_funnel,
+    "retention": shop.weekly_retention,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.command == "plans":
+        for name, plan in catalog().items():
+            print(f"{name}\n    {inspect.getdoc(plan).splitlines()[0]}")
+        return 0
+    with _logging_to(args.log_file):
+        try:
+            log.info(messages.JOB_STARTING)
+            args.run(build_session(f"eventweir {args.command}", settings=dict(args.conf)), args)
+        except Exception:
+            log.exception(messages.JOB_FAILED)
+            return 1
+        log.info(messages.JOB_STOPPED)
+    return 0
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    progress = ProgressLog(spark, args.progress) if args.progress else None
+    filesystem.make_folder(spark, args.input)
+    with _stop_on_signal() as stop:
+        queries = ingest_folder(
+            spark,
+            args.input,
+            _table_location(spark, args),
+            args.quarantine,
+            Checkpoint(args.checkpoint, None if args.once else args.every),
+            file_format=args.format,
+            files_per_batch=args.files_per_batch,
+            rules=_rules(args),
+            lake_dir=args.lake,
+            dead_letter_dir=args.dead_letters,
+            progress=progress,
+        )
+        log.info(messages.STREAMS_RUNNING)
+
+        def on_poll() -> None:
+            if progress:
+                progress.record_batches(queries[0])
+            if args.stop_file and filesystem.exists(spark, args.stop_file):
+                stop.set()
+
+        supervise(*queries, stop=stop, on_poll=on_poll)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    fates = backfill(spark, args.input, _table_location(spark, args), args.quarantine, _rules(args))
+    fates.groupBy("fate").count().show()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = open_event_table(spark, _table_location(spark, args))
+    lines = read_lines(spark, args.input)
+    outcomes = rejects.replay(lines, target, args.quarantine, _rules(args), not args.no_header)
+    outcomes.groupBy("outcome").count().show()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    event_table(spark, args.table).compact()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.table and not filesystem.exists(spark, args.table):
+        raise FileNotFoundError(f"there is no table at {args.table}")
+    events = open_event_table(spark, _table_location(spark, args)).read()
+    _deliver(TABLE_REPORTS[args.name](events), args)
+
+
+def _run_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(catalog()[args.name](spark, args.data), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
+def _table_location(spark: SparkSession, args: argparse.Namespace) -> str | DatabaseSettings:
+    return args.table or DatabaseSettings.from_session(spark)
+
+
+def _rules(args: argparse.Namespace) -> list[Rule]:
+    return [*BUSINESS_RULES, *(Rule(reason, predicate) for reason, predicate in args.rule)]
+
+
+@contextmanager
+def _stop_on_signal() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or SIGTERM sets, instead of ending the process on the spot."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous = [signal.signal(number, lambda *_: stop.set()) for number in signals]
+    try:
+        yield stop
+    finally:
+        for number, handler in zip(signals, previous):
+            signal.signal(number, handler)
+
+
+@contextmanager
+def _logging_to(path: str | None) -> Iterator[None]:
+    """Log in UTC, in the layout that the log reports read, to ``path`` or else standard error."""
+    formatter = logging.Formatter(messages.LINE_FORMAT)
+    formatter.converter = time.gmtime
+    handler = logging.FileHandler(path, encoding="utf-8") if path else logging.StreamHandler()
+    handler.setFormatter(formatter)
+    log.addHandler(handler)
+    log.setLevel(logging.INFO)
+    try:
+        yield
+    finally:
+        log.removeHandler(handler)
+        handler.close()
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    repeatable = {"type": _assignment, "action": "append", "default": []}
+
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
+    job.add_argument("--log-file", help="append the log to this file")
+
+    target = argparse.ArgumentParser(add_help=False)
+    where = target.add_mutually_exclusive_group(required=True)
+    where.add_argument("--table", metavar="DIR", help="the event table's folder")
+    where.add_argument(
+        "--database", action="store_true", help=f"use the table that {SETTINGS_PREFIX}* names"
+    )
+
+    load = argparse.ArgumentParser(add_help=False, parents=[target])
+    load.add_argument("--input", metavar="DIR", required=True, help="the files to read")
+    load.add_argument("--quarantine", metavar="DIR", required=True, help="where rejects go")
+    load.add_argument(
+        "--rule", metavar="REASON=SQL", help="also reject rows for which SQL is true", **repeatable
+    )
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", metavar="DIR", help="write all rows to this new Parquet folder")
+    result.add_argument("--show", type=int, default=50, metavar="N", help="else print N rows")
+
+    parser = argparse.ArgumentParser(prog="eventweir", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run, summary: str, *parents) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=[*parents, job])
+        added.set_defaults(run=run)
+        return added
+
+    ingest = command("ingest", _ingest, "stream a landing folder into the table", load)
+    ingest.add_argument("--checkpoint", metavar="DIR", required=True, help="where progress is kept")
+    ingest.add_argument("--format", choices=FILE_FORMATS, default="csv")
+    ingest.add_argument("--every", default="5 seconds", help="how often to look for new files")
+    ingest.add_argument("--once", action="store_true", help="work off the backlog, then end")
+    ingest.add_argument("--files-per-batch", type=int, metavar="N", help="limit on a micro-batch")
+    ingest.add_argument("--lake", metavar="DIR", help="also append accepted events here, by day")
+    ingest.add_argument("--dead-letters", metavar="DIR", help="keep malformed lines here")
+    ingest.add_argument("--progress", metavar="DIR", help="record metrics of each micro-batch here")
+    ingest.add_argument("--stop-file", metavar="PATH", help="stop cleanly once this path exists")
+
+    command("backfill", _backfill, "load a folder of CSV files in one batch run", load)
+
+    replay = command("replay", _replay, "judge mended quarantine files again", load)
+    replay.add_argument("--no-header", action="store_true", help="the files have no header line")
+
+    compact = command("compact", _compact, "fold the table's changes into one snapshot")
+    compact.add_argument("--table", metavar="DIR", required=True, help="the event table's folder")
+
+    report = command("report", _report, "query the event table", target, result)
+    report.add_argument("name", choices=TABLE_REPORTS)
+
+    run = command("run", _run_plan, "run a ready-made plan over a data folder", result)
+    run.add_argument("name", choices=catalog(), metavar="PLAN", help="see the plans command")
+    run.add_argument("--data", metavar="DIR", required=True, help="the folder of Parquet tables")
+
+    commands.add_parser("plans", help="list the ready-made plans")
+    return parser

@@ -59,11 +59,11 @@ def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) ->
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden path in ``parent`` to write to. What is not published from it is discarded."""
-    path = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
+    """A new path, hidden inside ``parent``, to write to. What is not published is discarded."""
+    hidden = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
+    system, location = _locate(spark, hidden)
     try:
-        yield path
+        yield f"{hidden}/rows"
     finally:
         system.delete(location, True)
 

@@ -16,6 +16,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def shifted(instant: ColumnOrName, span: timedelta) -> Column:
+    """``instant`` moved by exactly ``span``, whatever the local clocks do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+
+
 def slot_number(instant: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that holds ``instant`` when time is cut into slots of ``width``."""
     since_epoch, step = F.unix_micros(instant), F.lit(micros(width))

@@ -20,6 +20,7 @@ from eventweir.operators.validation import (
 from eventweir.schema import EVENT_FIELDS, EVENT_KEY, schema_of
 from eventweir.scratch import materialize
 from eventweir.sinks.database import DatabaseTable
+from eventweir.sinks.events import quarantine_folder
 from eventweir.sinks.folders import AppendFolder, SnapshotFolder
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sources.csv_records import parse_csv
@@ -63,11 +64,10 @@ def replay(
     table.create_if_absent()
     latest = last_per_key(accepted, EVENT_KEY, origin)
     winners = materialize(mark_known(latest, table.read(), EVENT_KEY, "was_stored"), "winners")
-    if not winners.isEmpty():
-        table.upsert(winners.withColumn("ingestion_timestamp", F.current_timestamp()))
-    rejected = records.where(~is_accepted()).select(*origin, "line", "rejected_by", "reasons")
-    quarantine = AppendFolder(lines.sparkSession, still_rejected_dir, rejected.schema)
-    quarantine.append_missing(rejected, origin)
+    table.upsert(winners.withColumn("ingestion_timestamp", F.current_timestamp()))
+    lineage = lines.select(*origin, "line").schema
+    quarantine = quarantine_folder(lines.sparkSession, still_rejected_dir, lineage)
+    quarantine.append_missing(records.where(~is_accepted()), origin)
 
     outcome = (
         F.when(~is_accepted(), "rejected")

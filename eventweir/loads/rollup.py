@@ -33,8 +33,6 @@ def refresh_rollup(rollup: KeyedTable, stored: DataFrame, staged: DataFrame) ->
     """
     n_rows, digest = staged.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*staged.columns)))).first()
     load_id = f"{n_rows}x{digest}"
-    if not n_rows or rollup.has_load(load_id):
-        return
     added = last_writes(staged.select("stage_id", *EVENT_KEY, *_FACTS))
     replaced = stored.join(added, list(EVENT_KEY), "left_semi")
     increments = _totals(_weighted(added, 1).unionByName(_weighted(replaced, -1)))

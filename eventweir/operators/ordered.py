@@ -45,9 +45,11 @@ def running(
     ``block`` numbers the blocks and must never fall along ``order``. Without it, even blocks are
     found from a sample. ``frame`` is read more than once, so materialize it if it is costly.
     """
-    is_split, block = _sampled_blocks(frame, keys, order) if block is None else (F.lit(True), block)
-    inputs = {name: column(fold.values) for name, fold in folds.items()}
-    rows = frame.withColumns({"_block": block, **inputs})
+    if block is None:
+        blocked, is_split = _with_sampled_blocks(frame, keys, order)
+    else:
+        blocked, is_split = frame.withColumn("_block", block), F.lit(True)
+    rows = blocked.withColumns({name: column(fold.values) for name, fold in folds.items()})
 
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,10 +94,10 @@ def line_block() -> Column:
     return F.shiftright("line_no", 16)
 
 
-def _sampled_blocks(
+def _with_sampled_blocks(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column, Column]:
-    """Whether a row's key is hot, and the row's block. A key that is not hot is a single block."""
+) -> tuple[DataFrame, Column]:
+    """The rows with their ``_block``, and whether a row's key is hot. Other keys are one block."""
     key = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key.alias("key"), *order)
     positions = frame.select(position.alias("position"))
@@ -107,12 +109,13 @@ def _sampled_blocks(
     cut_type = ArrayType(positions.schema["position"].dataType)
     points = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT_TIMES))
 
-    def advance(block: Column, step: Column) -> Column:
-        return F.when(F.get(points, block + step - 1) <= position, block + step).otherwise(block)
-
-    steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
-    is_hot = key.isin(list(hot))
-    return is_hot, F.when(is_hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    is_hot, block = key.isin(list(hot)), F.col("_block")
+    blocked = frame.withColumns({"_position": F.when(is_hot, position), "_block": F.lit(0)})
+    # A binary search, unrolled so that it stays inside generated code.
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = F.col("_position") >= F.get(points, block + (step - 1))
+        blocked = blocked.withColumn("_block", block + F.when(passed, step).otherwise(0))
+    return blocked.drop("_position"), is_hot
 
 
 def _sample_cuts(positions: DataFrame) -> list[dict]:

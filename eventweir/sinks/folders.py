@@ -78,34 +78,35 @@ class AppendFolder(_Folder):
     """
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load. Appending the same load again adds only what its first attempt left out."""
-        load = f"load_id={load_id}"
-        if filesystem.exists(self.spark, f"{self.path}/{load}"):
-            return
+        """Add a load, unless it is empty. Repeating it adds only what the first attempt left out."""
         with filesystem.staging_folder(self.spark, self.path) as staged:
             self._write(rows, staged)
-            if not self.partition_by:
-                filesystem.publish(self.spark, staged, f"{self.path}/{load}")
-                return
-            for partition in filesystem.visible_names(self.spark, staged):
-                target = f"{self.path}/{partition}/{load}"
+            if self.partition_by:
+                parts = [f"/{name}" for name in filesystem.visible_names(self.spark, staged)]
+            else:
+                parts = [""] if self._has_rows(staged) else []
+            for part in parts:
+                target = f"{self.path}{part}/load_id={load_id}"
                 if not filesystem.exists(self.spark, target):
-                    filesystem.publish(self.spark, f"{staged}/{partition}", target)
+                    filesystem.publish(self.spark, staged + part, target)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the folder lacks, so that a rerun doubles nothing."""
-        missing = look_up(rows, self.read().select(*keys), keys, "left_anti")
-        if not missing.isEmpty():
-            self.append(missing, new_load_id())
+        self.append(look_up(rows, self.read().select(*keys), keys, "left_anti"), new_load_id())
 
-    def read(self) -> DataFrame:
-        """All published rows."""
-        return self._read(self.path, schema_of(self.schema, load_id=StringType())).drop("load_id")
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """All published rows, or those of one load."""
+        rows = self._read(self.path, schema_of(self.schema, load_id=StringType()))
+        return (rows.where(F.col("load_id") == load_id) if load_id else rows).drop("load_id")
 
     def files_of(self, load_id: str) -> DataFrame:
         """One row per row of a load, with the ``_metadata`` of the file that holds it."""
-        loads = self._read(self.path, schema_of(self.schema, load_id=StringType()))
-        return loads.where(F.col("load_id") == load_id).select("_metadata")
+        return self.read(load_id).select("_metadata")
+
+    def _has_rows(self, staged: str) -> bool:
+        # Of the tasks of a write, only the first leaves a file when it has no rows.
+        several_files = len(filesystem.visible_names(self.spark, staged)) > 1
+        return several_files or not self._read(staged, self.schema).isEmpty()
 
 
 class SnapshotFolder(_Folder):

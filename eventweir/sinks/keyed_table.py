@@ -57,19 +57,17 @@ class KeyedTable:
     ) -> None:
         """Add or replace ``rows``, one per key, all at once; ``delete_when`` removes a row's key.
 
-        A load whose ``load_id`` was applied already is skipped, which makes it safe to replay a
-        micro-batch even if its rows were computed from the table itself.
+        An empty load leaves no trace. Nor does one whose ``load_id`` was applied already, which
+        makes it safe to replay a micro-batch even if its rows were computed from the table itself.
         """
-        if load_id and self.has_load(load_id):
-            return
         self._compact_if_due()
         version = self._snapshots.version()
         number = len(self._load_names(version)) + 1
+        load_id = load_id or new_load_id()
+        new_place = self._changes(version), f"{number:010d}-{load_id}"
+        changes, name = self._find_load(load_id) or new_place
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._changes(version).append(
-            rows.withColumns({"change_no": F.lit(number), "deleted": deleted}),
-            f"{number:010d}-{load_id or new_load_id()}",
-        )
+        changes.append(rows.withColumns({"change_no": F.lit(number), "deleted": deleted}), name)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned rows."""
@@ -100,10 +98,6 @@ class KeyedTable:
             rows = rows.sortWithinPartitions(*self.cluster_by)
         self._snapshots.replace(rows)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether ``load_id`` was applied since the compaction before last."""
-        return self._find_load(load_id) is not None
-
     def files_of(self, load_id: str) -> DataFrame:
         """One row per row of a recent load, with the ``_metadata`` of the file that holds it."""
         changes, name = self._find_load(load_id)

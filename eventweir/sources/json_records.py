@@ -56,23 +56,18 @@ def parse_json(lines: DataFrame) -> DataFrame:
 def json_members(lines: DataFrame) -> DataFrame:
     """One row per top-level member of each object: its line, ``member_name`` and ``json_kind``."""
     parsed = _with_object(lines, MapType(StringType(), StringType()))
-    backwards = parsed.select(
-        *lines.columns,
-        F.reverse(F.map_keys("_object")).alias("_names"),
-        F.reverse(F.map_values("_object")).alias("_values"),
-    )
+    entries, names = F.map_entries("_object"), F.map_keys("_object")
 
-    def last_value(name: Column) -> Column:
-        index = F.array_position("_names", name).cast("int")
-        return F.struct(name.alias("_name"), F.element_at("_values", index).alias("_value"))
+    def is_last_of_its_name(entry: Column, index: Column) -> Column:
+        return F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
 
-    members = backwards.select(
-        *lines.columns, F.inline(F.transform(F.array_distinct("_names"), last_value))
+    counted = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
+        F.filter(entries, is_last_of_its_name)
     )
-    return members.select(
+    return parsed.select(*lines.columns, F.inline(counted)).select(
         *lines.columns,
-        _string(F.col("_name")).alias("member_name"),
-        _kind(F.col("_value")).alias("json_kind"),
+        _string(F.col("key")).alias("member_name"),
+        _kind(F.col("value")).alias("json_kind"),
     )
 
 

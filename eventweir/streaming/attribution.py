@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from eventweir.functions.measures import is_purchase, is_view
-from eventweir.functions.times import micros, micros_between, slot_number
+from eventweir.functions.times import micros, micros_between, shifted, slot_number
 from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
 from eventweir.schema import schema_of
@@ -79,25 +79,21 @@ def start_attribution(
     )
 
     def revise(batch: MicroBatch) -> None:
-        # Leaving out the micro-batch's own earlier attempt makes a replay see the same past.
-        past = history.read().where(F.col("batch_no") < batch.number)
-        steps = _with_nearby_past(batch.rows, past, lookback).persist()
-        try:
-            judged = attribute_purchases(steps, lookback).where("affected")
-            attributions.upsert(judged, batch.load_id)
-        finally:
-            steps.unpersist()
-        dated = batch.rows.withColumns(
-            {"batch_no": F.lit(batch.number), "week": slot_number("event_timestamp", _FOLDER_SPAN)}
-        )
+        week = slot_number("event_timestamp", _FOLDER_SPAN)
+        dated = batch.rows.withColumns({"batch_no": F.lit(batch.number), "week": week})
         history.append(dated, batch.load_id)
+        past = history.read().where(F.col("batch_no") < batch.number)
+        new = history.read(batch.load_id).select(*_STEP.names)
+        with batch.computed(_past_near(new, past, lookback)) as nearby:
+            steps = new.withColumn("affected", F.lit(True)).unionByName(nearby)
+            attributions.upsert(attribute_purchases(steps, lookback).where("affected"), batch.load_id)
 
     steps = events.where(is_view() | is_purchase()).withColumn("is_purchase", is_purchase())
     return start_stream(steps.select(*_STEP.names), revise, checkpoint.child("stream"))
 
 
-def _with_nearby_past(new: DataFrame, past: DataFrame, lookback: timedelta) -> DataFrame:
-    """The new steps and the past ones near them; ``affected`` marks those to judge again.
+def _past_near(new: DataFrame, past: DataFrame, lookback: timedelta) -> DataFrame:
+    """The past steps that are near a new one; ``affected`` marks those to judge again.
 
     With time cut into slots of ``lookback``, a new step can affect purchases in its own slot and
     the next, and judging those needs the views from one slot further back as well.
@@ -110,13 +106,11 @@ def _with_nearby_past(new: DataFrame, past: DataFrame, lookback: timedelta) -> D
     )
     in_weeks = past.where(F.col("week").isin(_weeks_near(new, 2 * lookback)))
     nearby = look_up(in_weeks.withColumn("slot", slot), wanted, [*_PAIR, "slot"], "inner")
-    return nearby.select(*_STEP.names, "affected").unionByName(
-        new.withColumn("affected", F.lit(True))
-    )
+    return nearby.select(*_STEP.names, "affected")
 
 
 def _weeks_near(steps: DataFrame, reach: timedelta) -> list[int]:
     """The weeks within ``reach`` of any step; the calendar bounds how many there can be."""
-    time = F.col("event_timestamp")
-    weeks = F.sequence(slot_number(time - reach, _FOLDER_SPAN), slot_number(time + reach, _FOLDER_SPAN))
-    return steps.select(F.explode(weeks).alias("week")).agg(F.collect_set("week")).first()[0]
+    ends = (slot_number(shifted("event_timestamp", by), _FOLDER_SPAN) for by in (-reach, reach))
+    weeks = steps.select(F.explode(F.sequence(*ends)).alias("week")).distinct()
+    return [row.week for row in weeks.collect()]

@@ -1,7 +1,9 @@
 """Dropping repeats from a stream. What was seen lives in the state store and survives restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str])
     return seen.where("_is_new").select(*keys, "_row.*").select(*stream.columns)
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row per key, for rows that are interchangeable; may be followed by an aggregation.
-
-    Keys are forgotten only if they include a column with a watermark.
-    """
-    return _by_task(stream).dropDuplicates([*keys, "_task"]).drop("_task").dropDuplicates(list(keys))
-
-
 def drop_recent_copies(
     stream: DataFrame, keys: Sequence[str], arrival: str, memory: str
 ) -> DataFrame:
@@ -42,14 +36,23 @@ def drop_recent_copies(
     The watermark follows the ``arrival`` time, which never goes back, so no row is lost for being
     late, and state is bounded by the traffic of twice that duration.
     """
-    return (
-        _by_task(stream.withWatermark(arrival, memory))
-        .dropDuplicatesWithinWatermark([*keys, "_task"])
-        .drop("_task")
-        .dropDuplicatesWithinWatermark(list(keys))
-    )
+    watermarked = thin_copies(stream, keys).withWatermark(arrival, memory)
+    return watermarked.dropDuplicatesWithinWatermark(list(keys))
+
+
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, without state or shuffle.
+
+    Spark's streaming deduplication has no map-side step, so a storm of copies would all travel to
+    one task. Put in front of it, this cuts such a storm to one row in some thousands.
+    """
+    names = list(keys)
 
+    # Nested so that it is shipped by value and executors need not have this package installed.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch.select(names).append_column("_row", np.arange(len(batch))))
+            firsts = rows.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-def _by_task(stream: DataFrame) -> DataFrame:
-    """Salt rows with the task that read them: a first pass thins a storm to one copy per task."""
-    return stream.withColumn("_task", F.spark_partition_id())
+    return stream.mapInArrow(thin, stream.schema)

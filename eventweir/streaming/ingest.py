@@ -6,7 +6,6 @@ checkpoint leaves each event in exactly one of table and quarantine.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from eventweir.operators.validation import (
     with_verdict,
 )
 from eventweir.schema import EVENT_KEY, schema_of
-from eventweir.session import parallelism
 from eventweir.sinks.database import DatabaseSettings, DatabaseTable
 from eventweir.sinks.events import event_lake, open_event_table, quarantine_folder
 from eventweir.sinks.folders import AppendFolder
@@ -38,8 +36,6 @@ from eventweir.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
-_ROWS_PER_QUARANTINE_FILE = 100_000
-
 
 @dataclass(frozen=True)
 class Sinks:
@@ -103,40 +99,36 @@ def start_ingestion(
     judged = with_verdict(survivors, rules).withColumn("ingestion_timestamp", F.current_timestamp())
 
     def route(batch: MicroBatch) -> None:
-        n_accepted = batch.rows.where(is_accepted()).count()
-        _store(sinks, batch, n_accepted)
-        _quarantine(sinks, batch, batch.n_rows - n_accepted)
+        with batch.computed(batch.rows) as rows:
+            n_accepted, n_rejected = rows.agg(F.count_if(is_accepted()), F.count("rejected_by")).first()
+            _store(sinks, batch, rows.where(is_accepted()), n_accepted)
+            _quarantine(sinks, batch, rows.where(~is_accepted()), n_rejected)
 
-    return start_stream(judged, route, checkpoint, skip_empty=False)
+    return start_stream(judged, route, checkpoint)
 
 
-def _store(sinks: Sinks, batch: MicroBatch, n_rows: int) -> None:
+def _store(sinks: Sinks, batch: MicroBatch, accepted: DataFrame, n_rows: int) -> None:
     if not n_rows:
         log.info(messages.NOTHING_TO_STORE, batch.number)
         return
     log.info(messages.STORING, batch.number, n_rows)
-    accepted = batch.rows.where(is_accepted())
     with _recorded(sinks, "table", batch, n_rows):
         sinks.table.upsert(accepted, batch.load_id)
     if sinks.lake:
-        # Ranges keep each day in few files and still spread a busy day over many writers.
+        # Rebalancing keeps each day in few files and still spreads a busy day over many writers.
         dated = accepted.withColumn("event_date", utc_date("event_timestamp"))
         with _recorded(sinks, "lake", batch, n_rows):
-            sinks.lake.append(dated.repartitionByRange("event_date", *EVENT_KEY), batch.load_id)
+            sinks.lake.append(dated.hint("rebalance", "event_date"), batch.load_id)
     log.info(messages.STORED, batch.number)
 
 
-def _quarantine(sinks: Sinks, batch: MicroBatch, n_rows: int) -> None:
+def _quarantine(sinks: Sinks, batch: MicroBatch, rejected: DataFrame, n_rows: int) -> None:
     if not n_rows:
         log.info(messages.NOTHING_TO_QUARANTINE, batch.number)
         return
     log.warning(messages.QUARANTINING, batch.number, n_rows)
-    rejected = batch.rows.where(~is_accepted())
-    n_files = math.ceil(n_rows / _ROWS_PER_QUARANTINE_FILE)
-    if n_files < parallelism(rejected.sparkSession):
-        rejected = rejected.repartition(n_files)
     with _recorded(sinks, "quarantine", batch, n_rows):
-        sinks.quarantine.append(rejected, batch.load_id)
+        sinks.quarantine.append(rejected.hint("rebalance"), batch.load_id)
 
 
 def _recorded(sinks: Sinks, name: str, batch: MicroBatch, n_rows: int):

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir import messages
+from eventweir import filesystem, messages
 from eventweir.session import SHUFFLE_PARTITIONS, apply_defaults, parallelism
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
@@ -18,7 +18,6 @@ from eventweir.sinks.keyed_table import KeyedTable
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
-_NO_PARTITION_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -39,18 +38,34 @@ class Checkpoint:
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """One micro-batch, computed once and cached. ``stream_id`` lasts as long as the checkpoint."""
+    """One micro-batch of a stream, whose ``stream_id`` lasts as long as its checkpoint.
+
+    Computing ``rows`` is what updates the stream's state, so a handler must do that exactly once:
+    by writing them to one sink, or through ``computed``.
+    """
 
     rows: DataFrame
-    n_rows: int
     stream_id: str
     number: int
+    spark: SparkSession
+    checkpoint: Checkpoint
 
     @property
     def load_id(self) -> str:
         """A name that a replay keeps, and that a stream with a new checkpoint never reuses."""
         return f"{self.stream_id}-{self.number}"
 
+    @contextmanager
+    def computed(self, frame: DataFrame) -> Iterator[DataFrame]:
+        """``frame``, derived from ``rows``, as a table that the block may read any number of times.
+
+        Unlike a cache this survives lost executors. And it is read outside the stream's own
+        session, in which Spark turns off adaptive execution and with it the splitting of hot keys.
+        """
+        with filesystem.staging_folder(self.spark, self.checkpoint.path) as path:
+            frame.write.parquet(path)
+            yield self.spark.read.schema(frame.schema).parquet(path)
+
 
 BatchHandler = Callable[[MicroBatch], None]
 
@@ -69,22 +84,14 @@ def start_stream(
     stream: DataFrame,
     handle: BatchHandler,
     checkpoint: Checkpoint,
-    *,
     output_mode: str = "update",
-    skip_empty: bool = True,
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch of ``stream``."""
+    spark = stream.sparkSession
     stream_id: Future[str] = Future()
 
     def run_batch(rows: DataFrame, number: int) -> None:
-        rows = _cached(rows)
-        try:
-            # Counting also commits every state partition, even if nothing gets written.
-            batch = MicroBatch(rows, rows.count(), stream_id.result(), number)
-            if batch.n_rows or not skip_empty:
-                handle(batch)
-        finally:
-            rows.unpersist()
+        handle(MicroBatch(rows, stream_id.result(), number, spark, checkpoint))
 
     interval = checkpoint.trigger_interval
     writer = (
@@ -93,8 +100,8 @@ def start_stream(
         .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    apply_defaults(stream.sparkSession)
-    with _state_partitions_sized_to_cluster(stream.sparkSession):
+    apply_defaults(spark)
+    with _state_partitions_sized_to_cluster(spark):
         query = writer.start()
     stream_id.set_result(query.id)
     return query
@@ -126,12 +133,6 @@ def supervise(
         on_poll()
 
 
-def _cached(rows: DataFrame) -> DataFrame:
-    """Spark 4.1 cannot read a cached micro-batch that claims a sort order, as one that ends in a
-    sort-based aggregate does. Coalescing to more partitions than there are drops only that claim."""
-    return rows.coalesce(_NO_PARTITION_LIMIT).persist()
-
-
 def _raise_any_failure(queries: tuple[StreamingQuery, ...]) -> None:
     for query in queries:
         if error := query.exception():

@@ -15,7 +15,7 @@ from eventweir.reports.attempts import succeeded
 from eventweir.schema import EVENT_KEY, schema_of
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sinks.totals import add_to_totals
-from eventweir.streaming.dedupe import drop_copies, first_arrivals
+from eventweir.streaming.dedupe import first_arrivals, thin_copies
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream, upsert_into
 
 
@@ -51,7 +51,8 @@ def start_validation_stats(
             F.count_if(is_valid).alias("n_valid"),
             F.count_if(~is_valid).alias("n_invalid"),
         )
-        add_to_totals(stats, increments, batch.load_id)
+        with batch.computed(increments) as computed:
+            add_to_totals(stats, computed, batch.load_id)
 
     return start_stream(tallied, add, checkpoint)
 
@@ -78,7 +79,8 @@ def start_failure_alerts(
     """Keep ``alerts`` up to date from progress reports that may come late or more than once."""
     reports = attempts.select("attempt_id", "run_id", "sink", "start_ts", "status")
     windows = (
-        drop_copies(reports, ["attempt_id"])
+        thin_copies(reports, ["attempt_id"])
+        .dropDuplicates(["attempt_id"])
         .groupBy("run_id", "sink", slot_start("start_ts", window).alias("window_start"))
         .agg(
             F.count("*").alias("n_attempts"),

@@ -38,7 +38,8 @@ _BATCH = schema_of(
     n_input_rows=LongType(),
     input_rows_per_second=DoubleType(),
     processed_rows_per_second=DoubleType(),
-    n_remembered_ids=LongType(),
+    n_distinct_ids=LongType(),
+    state_memory_bytes=LongType(),
     **dict.fromkeys(_PHASES, LongType()),
 )
 _ATTEMPT = schema_of(
@@ -147,7 +148,8 @@ def _batch_row(report: StreamingQueryProgress) -> dict[str, object]:
         "n_input_rows": report.numInputRows,
         "input_rows_per_second": float(report.inputRowsPerSecond),
         "processed_rows_per_second": float(report.processedRowsPerSecond),
-        "n_remembered_ids": sum(state.numRowsTotal for state in report.stateOperators),
+        "n_distinct_ids": sum(state.numRowsUpdated for state in report.stateOperators),
+        "state_memory_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
         **{name: report.durationMs.get(phase, 0) for name, phase in _PHASES.items()},
     }
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampType
 
 from eventweir.functions.measures import is_purchase, money_total, revenue
-from eventweir.functions.times import micros, micros_between, slot_number
+from eventweir.functions.times import micros, micros_between, shifted, slot_number
 from eventweir.schema import MONEY_TOTAL, schema_of
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream
@@ -41,13 +41,12 @@ def start_sessions(
     """Keep ``sessions`` up to date. A silence of more than ``gap`` ends a session."""
 
     def merge(batch: MicroBatch) -> None:
-        earliest = batch.rows.agg(F.unix_micros(F.min("event_timestamp"))).first()[0]
-        in_reach = F.col("last_event") >= F.timestamp_micros(F.lit(earliest - micros(gap)))
-        users = batch.rows.select("user_id").distinct()
-        stored = sessions.read().where(in_reach).join(users, "user_id", "left_semi")
-        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(_bursts(batch.rows, gap))
-        changes = _changes(_with_session_start(pieces, gap))
-        sessions.upsert(changes, batch.load_id, delete_when=F.col("absorbed"))
+        with batch.computed(_bursts(batch.rows, gap)) as bursts:
+            in_reach = F.col("last_event") >= bursts.agg(shifted(F.min("first_event"), -gap)).scalar()
+            stored = sessions.read().where(in_reach).join(bursts, "user_id", "left_semi")
+            pieces = stored.withColumn("is_new", F.lit(False)).unionByName(bursts)
+            changes = _changes(_with_session_start(pieces, gap))
+            sessions.upsert(changes, batch.load_id, delete_when=F.col("absorbed"))
 
     needed = events.select("user_id", "event_timestamp", "event_type", "price")
     return start_stream(needed, merge, checkpoint)

@@ -20,7 +20,7 @@ from eventweir.schema import EVENT_KEY, MONEY_TOTAL, schema_of
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sinks.totals import add_to_totals
-from eventweir.streaming.dedupe import drop_copies, first_arrivals
+from eventweir.streaming.dedupe import first_arrivals, thin_copies
 from eventweir.streaming.lifecycle import (
     Checkpoint,
     MicroBatch,
@@ -61,7 +61,8 @@ def start_shop_metrics(
         increments = batch.rows.groupBy("window_start").agg(
             F.count("*").alias("n_events"), *type_counts(), revenue().alias("revenue")
         )
-        add_to_totals(metrics, increments, batch.load_id)
+        with batch.computed(increments) as computed:
+            add_to_totals(metrics, computed, batch.load_id)
 
     return start_stream(counted.select("window_start", "event_type", "price"), add, checkpoint)
 
@@ -93,14 +94,11 @@ def start_product_activity(
     identity = ["event_id", "product_id", "event_type", "event_timestamp"]
     # An early row followed by a late one is the furthest that on-time rows can be out of order.
     disorder = 2 * tolerance + timedelta(seconds=1)
-    events = (
-        deliveries.where(on_time & (is_view() | is_purchase()))
-        .select(*identity)
-        .dropna()
-        .withWatermark("event_timestamp", f"{micros(disorder)} microseconds")
-    )
+    events = deliveries.where(on_time & (is_view() | is_purchase())).select(*identity).dropna()
     counts = (
-        drop_copies(events, identity)
+        thin_copies(events, identity)
+        .withWatermark("event_timestamp", f"{micros(disorder)} microseconds")
+        .dropDuplicates(identity)
         .groupBy(F.window("event_timestamp", window, slide), "product_id")
         .agg(*type_counts())
         .select(F.col("window.start").alias("window_start"), "product_id", *_TYPE_COUNTS.names)
@@ -129,15 +127,18 @@ def start_leaderboard(
     )
 
     def rerank(batch: MicroBatch) -> None:
-        # Counts only grow, so a new leader was a leader before or has just been viewed.
-        leaders = board.read().join(batch.rows.select("hour_start").distinct(), "hour_start")
-        contenders = (
-            leaders.drop("place")
-            .unionByName(batch.rows)
-            .groupBy("hour_start", "product_id")
-            .agg(F.max("n_views").alias("n_views"))
-        )
-        ranked = top_per_key(contenders, ["hour_start"], [F.desc("n_views"), "product_id"], size)
-        board.upsert(ranked, batch.load_id)
+        # Counts only grow, so a new leader was a leader before or is among the best just viewed.
+        with batch.computed(_leaders(batch.rows, size)) as risers:
+            incumbents = board.read().join(risers, "hour_start", "left_semi")
+            contenders = (
+                incumbents.unionByName(risers)
+                .groupBy("hour_start", "product_id")
+                .agg(F.max("n_views").alias("n_views"))
+            )
+            board.upsert(_leaders(contenders, size), batch.load_id)
 
     return start_stream(views, rerank, checkpoint)
+
+
+def _leaders(views: DataFrame, size: int) -> DataFrame:
+    return top_per_key(views, ["hour_start"], [F.desc("n_views"), "product_id"], size)
