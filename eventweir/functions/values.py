@@ -12,6 +12,7 @@ from eventweir.schema import MONEY
 # The spellings that senders may use. Spark's casts accept more ("12d", "2025", " 7 "), so each
 # text is matched first.
 UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+_CAPITAL = r"\A[^A-Z]*+[A-Z]"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -31,14 +32,12 @@ def is_uuid(text: ColumnOrName) -> Column:
 
 def canonical_id(text: ColumnOrName) -> Column:
     """A UUID in lower case, because both cases name the same event; other text unchanged."""
-    return F.when(is_uuid(text), F.lower(text)).otherwise(column(text))
+    return _lowered_if(column(text).rlike(_CAPITAL) & is_uuid(text), text)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    return _lowered_if(column(text).rlike(_CAPITAL), text)
 
 
 def as_money(number: ColumnOrName) -> Column:
@@ -71,3 +70,8 @@ def read_time(text: ColumnOrName) -> Column:
 def names_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in order and joined by commas; empty if there is none."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def _lowered_if(condition: Column, text: ColumnOrName) -> Column:
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(condition, lowered).otherwise(column(text))

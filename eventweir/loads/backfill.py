@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.functions.values import is_blank
 from eventweir.operators.dedupe import first_per_key
 from eventweir.operators.joins import mark_known
 from eventweir.operators.validation import (
@@ -18,8 +19,8 @@ from eventweir.schema import EVENT_FIELDS, EVENT_KEY
 from eventweir.scratch import materialize
 from eventweir.sinks.database import DatabaseSettings
 from eventweir.sinks.events import open_event_table, quarantine_folder
-from eventweir.sources.csv_records import parse_csv
-from eventweir.sources.lines import LINE_ORIGIN, read_lines
+from eventweir.sources.csv_records import read_cells
+from eventweir.sources.lines import LINE_ORIGIN, number_lines, read_splits
 
 
 def backfill(
@@ -36,8 +37,10 @@ def backfill(
     ``duplicate`` or ``rejected``.
     """
     origin = LINE_ORIGIN.names
-    parsed = parse_csv(read_lines(spark, input_dir)).select(*origin, *EVENT_FIELDS)
-    records = materialize(with_verdict(with_canonical_ids(parsed), rules), "records")
+    cells = read_cells(read_splits(spark, input_dir)).withColumn("has_text", ~is_blank("line"))
+    # Numbering writes its input down, so it is given the judged rows rather than the raw text.
+    judged = with_verdict(with_canonical_ids(cells.drop("line", "n_cells", "problem")), rules)
+    records = number_lines(judged).where(F.col("has_text") & (F.col("line_no") > 1))
     accepted = records.where(is_accepted()).select(*origin, *EVENT_FIELDS)
     winners = materialize(first_per_key(accepted, EVENT_KEY, origin), "winners")
 

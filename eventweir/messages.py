@@ -13,6 +13,7 @@ STORED = "Batch %s: stored"
 NOTHING_TO_STORE = "Batch %s: nothing to store"
 QUARANTINING = "Batch %s: quarantining %s rows"
 NOTHING_TO_QUARANTINE = "Batch %s: nothing to quarantine"
+KEEPING_DEAD_LETTERS = "Batch %s: keeping %s malformed lines"
 
 # Logged by a producer for each landing file, with its name and its number of events.
 FILE_WRITTEN = "Wrote %s holding %s events"

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from eventweir.functions.measures import revenue
 from eventweir.functions.times import utc_date
 from eventweir.loads.backfill import backfill
-from eventweir.plans.inputs import replay_feed
+from eventweir.plans.inputs import replay_feed, restore_landing
 from eventweir.schema import EVENT_FIELDS
 from eventweir.scratch import scratch_folder
 from eventweir.sinks.events import event_lake, event_table, quarantine_folder
-from eventweir.sources.lines import STREAMED_LINE_ORIGIN, stream_lines
-from eventweir.sources.replay import deliver_files, restore_files
+from eventweir.sources.files import SOURCE_FILE
+from eventweir.sources.landing import Landing
+from eventweir.sources.lines import stream_lines
+from eventweir.sources.replay import restore_files
 from eventweir.sources.tables import DELIVERY, read_table
 from eventweir.streaming.discovery import file_ledger, start_file_ledger
 from eventweir.streaming.ingest import Sinks, ingest_folder, start_ingestion
@@ -25,7 +27,7 @@ def ingest_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = read_table(spark, sf_dir, "stored_events")
     table = event_table(spark, f"{work}/table")
     table.create_if_absent(stored)
-    _ingest_files(read_table(spark, sf_dir, "csv_lines"), "csv", work)
+    _ingest(spark, restore_landing(spark, sf_dir, work, "csv"), work)
 
     before = stored.select("event_id", F.struct("ingestion_timestamp").alias("before"))
     outcome = (
@@ -40,16 +42,16 @@ def ingest_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quarantine_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the CSV files and read back the events that the job quarantined."""
     work = scratch_folder(spark, "csv-quarantine")
-    _ingest_files(read_table(spark, sf_dir, "csv_lines"), "csv", work)
-    quarantine = quarantine_folder(spark, f"{work}/quarantine", STREAMED_LINE_ORIGIN)
+    _ingest(spark, restore_landing(spark, sf_dir, work, "csv"), work)
+    quarantine = quarantine_folder(spark, f"{work}/quarantine", SOURCE_FILE)
     return quarantine.read().select(*EVENT_FIELDS, "file_id", "rejected_by")
 
 
 def ingest_json_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the JSON files into an empty table and return it."""
     work = scratch_folder(spark, "json-ingestion")
-    lines = read_table(spark, sf_dir, "json_lines")
-    _ingest_files(lines, "json", work, dead_letter_dir=f"{work}/dead_letters")
+    landing = restore_landing(spark, sf_dir, work, "json")
+    _ingest(spark, landing, work, dead_letter_dir=f"{work}/dead_letters")
     return event_table(spark, f"{work}/table").read().select(*EVENT_FIELDS)
 
 
@@ -96,7 +98,8 @@ def live_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def discover_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work off the backlog of CSV files a third at a time, and list which micro-batch took each."""
     work = scratch_folder(spark, "discovery")
-    files_per_batch = restore_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing", 3)
+    archive = read_table(spark, sf_dir, "csv_lines")
+    files_per_batch = restore_files(archive, f"{work}/landing", "csv", n_batches=3)
     lines = stream_lines(spark, f"{work}/landing", files_per_batch)
     ledger = file_ledger(spark, f"{work}/ledger")
     supervise(start_file_ledger(lines, ledger, Checkpoint(f"{work}/checkpoint")))
@@ -106,23 +109,20 @@ def discover_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_validate_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV files in one batch run and give the fate of every record."""
     work = scratch_folder(spark, "backfill")
-    deliver_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing")
+    restore_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing", "csv")
     fates = backfill(spark, f"{work}/landing", f"{work}/table", f"{work}/quarantine")
     return fates.select("file_id", "line_no", "event_id", "fate")
 
 
-def _ingest_files(
-    lines: DataFrame, file_format: str, work: str, dead_letter_dir: str | None = None
+def _ingest(
+    spark: SparkSession, landing: Landing, work: str, dead_letter_dir: str | None = None
 ) -> None:
-    files_per_batch = restore_files(lines, f"{work}/landing")
-    queries = ingest_folder(
-        lines.sparkSession,
-        f"{work}/landing",
+    query = ingest_folder(
+        spark,
+        landing,
         f"{work}/table",
         f"{work}/quarantine",
         Checkpoint(f"{work}/checkpoint"),
-        file_format=file_format,
-        files_per_batch=files_per_batch,
         dead_letter_dir=dead_letter_dir,
     )
-    supervise(*queries)
+    supervise(query)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.sources.csv_records import parse_csv
-from eventweir.sources.replay import replay_rows
+from eventweir.sources.landing import Landing
+from eventweir.sources.replay import batches_in, replay_table, restore_files
 from eventweir.sources.tables import read_table, with_money_prices
 
 
@@ -15,8 +16,14 @@ def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_feed(spark: SparkSession, sf_dir: str, work: str, by_clock: bool = False) -> DataFrame:
     """The feed as a stream, in order of ``delivery_id`` or, ``by_clock``, of ``arrived_at``."""
     order = ["arrived_at", "delivery_id"] if by_clock else ["delivery_id"]
-    feed = read_table(spark, sf_dir, "event_feed")
-    return with_money_prices(replay_rows(feed, order, f"{work}/landing"))
+    return with_money_prices(replay_table(spark, sf_dir, "event_feed", order, f"{work}/landing"))
+
+
+def restore_landing(spark: SparkSession, sf_dir: str, work: str, file_format: str) -> Landing:
+    """The archived CSV or JSON files, back in a landing folder and due in their original order."""
+    name, folder = f"{file_format}_lines", f"{work}/landing"
+    lines, n_batches = read_table(spark, sf_dir, name), batches_in(spark, sf_dir, name)
+    return Landing(folder, file_format, restore_files(lines, folder, file_format, n_batches))
 
 
 def read_quarantined(spark: SparkSession, sf_dir: str) -> DataFrame:

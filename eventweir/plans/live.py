@@ -8,7 +8,7 @@ from eventweir.scratch import scratch_folder
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.tables import read_table, stream_table
 from eventweir.streaming import attribution, corrections, features, monitoring, sessions, windows
-from eventweir.streaming.dedupe import drop_recent_copies, first_arrivals
+from eventweir.streaming.dedupe import drop_recent_copies, start_deduplicated
 from eventweir.streaming.lifecycle import Checkpoint, append_to, start_stream, supervise
 
 
@@ -17,8 +17,7 @@ def stream_dedupe_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     work, checkpoint = _workplace(spark, "dedupe")
     feed = replay_feed(spark, sf_dir, work).select("delivery_id", *EVENT_FIELDS)
     output = AppendFolder(spark, f"{work}/output", feed.schema)
-    survivors = first_arrivals(feed, EVENT_KEY, ["delivery_id"])
-    supervise(start_stream(survivors, append_to(output), checkpoint))
+    supervise(start_deduplicated(feed, EVENT_KEY, ["delivery_id"], append_to(output), checkpoint))
     return output.read()
 
 

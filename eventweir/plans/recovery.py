@@ -1,6 +1,7 @@
 """Drills that take the ingestion through a stop, an outage and the loss of its checkpoint."""
 
 import logging
+import math
 import threading
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -16,9 +17,9 @@ from eventweir.plans.inputs import replay_feed
 from eventweir.schema import EVENT_FIELDS, schema_of
 from eventweir.scratch import scratch_folder
 from eventweir.sinks.events import event_table, quarantine_folder
-from eventweir.sources.landing import watch_landing
-from eventweir.sources.replay import deliver_files, replay_rows, split_files
-from eventweir.sources.tables import DELIVERY, read_table, with_money_prices
+from eventweir.sources.landing import ARRIVAL_ORDER, Landing
+from eventweir.sources.replay import batches_in, restore_files, split_files
+from eventweir.sources.tables import DELIVERY, read_table
 from eventweir.streaming.drills import FailingFolder
 from eventweir.streaming.ingest import Sinks, start_ingestion
 from eventweir.streaming.lifecycle import Checkpoint, supervise
@@ -40,12 +41,13 @@ def restart_from_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop = threading.Event()
     stop.set()
 
-    n_files, halves = split_files(read_table(spark, sf_dir, "csv_lines"), 2)
+    n_batches = math.ceil(batches_in(spark, sf_dir, "csv_lines") / 2)
+    _, halves = split_files(read_table(spark, sf_dir, "csv_lines"), 2)
     for run_no, arrivals in enumerate(halves, start=1):
-        deliver_files(arrivals, f"{work}/landing")
-        landing = watch_landing(spark, f"{work}/landing", "csv", files_per_batch=n_files)
-        records = landing.records.withColumn("run_no", F.lit(run_no))
-        query = start_ingestion(records, landing.origin.names, sinks, checkpoint)
+        files_per_batch = restore_files(arrivals, f"{work}/landing", "csv", n_batches)
+        records = Landing(f"{work}/landing", "csv", files_per_batch).watch(spark)
+        marked = records.withColumn("run_no", F.lit(run_no))
+        query = start_ingestion(marked, ARRIVAL_ORDER, sinks, checkpoint)
         query.processAllAvailable()
         supervise(query, stop=stop)
 
@@ -66,7 +68,8 @@ def recover_from_sink_outage(spark: SparkSession, sf_dir: str) -> DataFrame:
     checkpoint = Checkpoint(f"{work}/checkpoint")
     feed = replay_feed(spark, sf_dir, work)
 
-    failing = FailingFolder(sinks.quarantine, healthy_writes=1)
+    halfway = batches_in(spark, sf_dir, "event_feed") // 2
+    failing = FailingFolder(sinks.quarantine, healthy_writes=halfway)
     try:
         unreliable = replace(sinks, quarantine=failing)
         supervise(start_ingestion(feed, ["delivery_id"], unreliable, checkpoint))
@@ -101,11 +104,10 @@ def reload_after_checkpoint_loss(
     """
     work = scratch_folder(spark, "reload")
     sinks = _sinks(spark, work, schema_of(delivery_id=LongType(), run_no=IntegerType()))
-    feed = read_table(spark, sf_dir, "event_feed")
+    feed = replay_feed(spark, sf_dir, work)
     periods = [F.col("arrived_at") < lost_at, F.col("arrived_at") >= reload_from]
     for run_no, period in enumerate(periods, start=1):
-        arrivals = replay_rows(feed.where(period), ["delivery_id"], f"{work}/landing-{run_no}", 2)
-        records = with_money_prices(arrivals).withColumn("run_no", F.lit(run_no))
+        records = feed.where(period).withColumn("run_no", F.lit(run_no))
         checkpoint = Checkpoint(f"{work}/checkpoint-{run_no}")
         supervise(start_ingestion(records, ["delivery_id"], sinks, checkpoint))
     return sinks.table.read().select(*EVENT_FIELDS, "delivery_id", "run_no")

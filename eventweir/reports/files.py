@@ -23,7 +23,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     judged = lines.select(
         "file_id",
         F.when(F.col("line_no") == 1, _verdict(F.col("line"))).alias("verdict"),
-        holds_record(lines).alias("is_record"),
+        holds_record().alias("is_record"),
     )
     return judged.groupBy("file_id").agg(
         F.coalesce(F.max("verdict"), F.lit("missing")).alias("verdict"),
@@ -49,7 +49,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     Each record is hashed together with its rank in the file, and a file's hashes are combined into
     a 192-bit fingerprint. That depends on text and order, yet no file is ever put together.
     """
-    hashed = lines.where(holds_record(lines)).select(
+    hashed = lines.where(holds_record()).select(
         "file_id", "line_no", *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS)
     )
     ranked = running(hashed, ["file_id"], ["line_no"], {"rank": Fold(F.sum, F.lit(1))}, line_block())

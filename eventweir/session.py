@@ -4,24 +4,13 @@ No result depends on the session's time zone or ANSI mode, so any session will d
 here only affect speed and memory, and a value that the user has set is never replaced.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_DEFAULTS = {
-    # Remembered event ids outgrow the heap; RocksDB keeps them on disk and uploads only changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the store costs a second lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def build_session(
     app_name: str = "eventweir",
@@ -32,20 +21,31 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give ``spark`` the library's value for each setting that it leaves unset."""
-    # A watched folder is listed on every trigger; a task per subfolder costs more than it saves.
-    listing = {
+    defaults = {
+        # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Folders are listed on every trigger; a task per subfolder costs more than it saves.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
     }
-    for key, value in (_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, defaults)
+
+
+@contextmanager
+def defaults_within(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that ``spark`` leaves unset, for the length of a ``with`` block."""
+    filled = _set_where_unset(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -58,3 +58,10 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def _set_where_unset(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
+    return unset

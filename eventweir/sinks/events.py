@@ -1,4 +1,4 @@
-"""The standard homes of events: the keyed table, the quarantine and the lake."""
+"""The standard homes of events: the keyed table, the quarantine, the dead letters and the lake."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, StringType, StructType
@@ -7,6 +7,7 @@ from eventweir.schema import EVENT, EVENT_KEY, STORED_EVENT, schema_of
 from eventweir.sinks.database import DatabaseSettings, DatabaseTable
 from eventweir.sinks.folders import CSV, AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
+from eventweir.sources.files import SOURCE_FILE
 
 
 def event_table(spark: SparkSession, path: str, *lineage: StructType) -> KeyedTable:
@@ -33,6 +34,12 @@ def quarantine_folder(spark: SparkSession, path: str, *lineage: StructType) -> A
     return AppendFolder(spark, path, schema, CSV)
 
 
+def dead_letter_folder(spark: SparkSession, path: str) -> AppendFolder:
+    """Malformed lines as they were sent, with their file and what is wrong with them."""
+    schema = schema_of(SOURCE_FILE, problem=StringType(), raw_line=StringType())
+    return AppendFolder(spark, path, schema)
+
+
 def event_lake(spark: SparkSession, path: str) -> AppendFolder:
     """Every accepted event, as plain Parquet with one folder per UTC day of the event time."""
     schema = schema_of(STORED_EVENT, event_date=DateType())

@@ -22,23 +22,27 @@ _CELL_PROBLEMS = {
 }
 
 
-def holds_record(lines: DataFrame) -> Column:
-    """Whether a line of a file with a header is neither the first line nor blank."""
-    is_header = F.col("line_no") == 1
-    if "split_start" in lines.columns:
-        is_header &= F.col("split_start") == 0
-    return ~is_header & ~is_blank("line")
+def holds_record() -> Column:
+    """Whether a numbered line of a file with a header is neither the first line nor blank."""
+    return (F.col("line_no") != 1) & ~is_blank("line")
 
 
 def parse_csv(lines: DataFrame, header: bool = True) -> DataFrame:
-    """One row per record: the columns of ``lines``, the event, ``n_cells`` and ``problem``.
+    """The ``read_cells`` of each line that holds a record.
+
+    With ``header``, each file's first line is skipped whatever it holds.
+    """
+    return read_cells(lines.where(holds_record() if header else ~is_blank("line")))
+
+
+def read_cells(lines: DataFrame) -> DataFrame:
+    """The columns of ``lines``, followed by the event, ``n_cells`` and ``problem``.
 
     ``problem`` names the first thing wrong with the line's shape or cells, and is null for a
-    well-formed line. With ``header``, each file's first line is skipped whatever it holds.
+    well-formed line.
     """
-    records = lines.where(holds_record(lines) if header else ~is_blank("line"))
     cell = {name: F.col(f"_{name}") for name in EVENT_FIELDS}
-    cut = records.withColumn("_cells", _cells(F.col("line"))).select(
+    cut = lines.withColumn("_cells", _cells(F.col("line"))).select(
         *lines.columns,
         F.size("_cells").alias("n_cells"),
         *(

@@ -10,40 +10,47 @@ from pyspark.sql.types import LongType, StringType, StructType
 from eventweir.schema import schema_of
 from eventweir.session import apply_defaults, parallelism
 
+BATCH_BYTES_SETTING = "spark.eventweir.batchBytes"
 SOURCE_FILE = schema_of(file_id=LongType(), file_name=StringType())
+NUMBERED = "file_id="
 
-_NUMBERED_FOLDER = "/file_id="
-_BATCH_BYTES_PER_TASK = 128 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def source_file(folder: str) -> list[Column]:
     """The ``SOURCE_FILE`` columns of a row that is being read from the landing folder ``folder``.
 
-    ``file_id`` is the file's place in the arrival order: N for a file in a subfolder
+    ``file_id`` is the file's place in the arrival order: N if the file or its folder is called
     ``file_id=N``, otherwise its modification time in microseconds. ``file_name`` is its path
     inside the landing folder, and breaks ties.
     """
     path = F.col("_metadata.file_path")
-    folder_number = F.substring_index(F.substring_index(path, _NUMBERED_FOLDER, -1), "/", 1)
+    label = F.substring_index(F.substring_index(path, f"/{NUMBERED}", -1), "/", 1)
     file_id = F.coalesce(
-        F.when(path.contains(_NUMBERED_FOLDER), folder_number.try_cast("long")),
+        F.when(path.contains(f"/{NUMBERED}"), F.substring_index(label, ".", 1).try_cast("long")),
         F.unix_micros("_metadata.file_modification_time"),
     )
     file_name = F.substring_index(path, f"/{posixpath.basename(folder.rstrip('/'))}/", -1)
     return [file_id.alias("file_id"), file_name.alias("file_name")]
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files make a micro-batch. Unless it is set, it grows with the cluster."""
+    configured = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(configured) if configured else parallelism(spark) * _BATCH_BYTES_PER_TASK
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file once, oldest first, in micro-batches of limited size.
 
-    Without ``files_per_batch`` the limit is in bytes and grows with the cluster, so a backlog of
-    any size is worked off in pieces that fit. A file is never passed over for being old.
+    Without ``files_per_batch`` the limit is ``batch_bytes``, so a backlog of any size is worked
+    off in pieces that fit. A file is never passed over for being old.
     """
     apply_defaults(spark)
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_parquet(

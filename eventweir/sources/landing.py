@@ -4,54 +4,71 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from eventweir.schema import DELIVERED_EVENT, EVENT_FIELDS, schema_of
-from eventweir.sources.csv_records import parse_csv
-from eventweir.sources.files import SOURCE_FILE, source_file, stream_parquet
+from eventweir.schema import DELIVERED_EVENT, EVENT_FIELDS
+from eventweir.sources.csv_records import HEADER, parse_csv
+from eventweir.sources.files import source_file, stream_parquet
 from eventweir.sources.json_records import parse_json
-from eventweir.sources.lines import STREAMED_LINE_ORIGIN, stream_lines
+from eventweir.sources.lines import SPLIT, stream_lines, stream_lines_below_header
 from eventweir.sources.tables import with_money_prices
 
 FILE_FORMATS = ("csv", "json", "parquet")
+ARRIVAL_ORDER = tuple(SPLIT.names)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """``records`` has the event's fields and the ``origin`` columns, which sort in arrival order.
+    """The ``folder`` in which senders put event files, each complete and never changed again.
 
-    ``dead_letters`` has the origin, ``problem`` and ``raw_line`` of each malformed line. Typed
-    files have none.
+    A micro-batch takes at most ``files_per_batch`` files, or else as many bytes as suit the
+    cluster. With ``strict_header``, a CSV file with an unexpected header stops the stream instead
+    of being read by position.
     """
 
-    origin: StructType
-    records: DataFrame
-    dead_letters: DataFrame | None = None
+    folder: str
+    file_format: str = "csv"
+    files_per_batch: int | None = None
+    strict_header: bool = False
 
+    def __post_init__(self) -> None:
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"unknown format {self.file_format!r}; choose from {FILE_FORMATS}")
 
-def watch_landing(
-    spark: SparkSession, folder: str, file_format: str, files_per_batch: int | None = None
-) -> Landing:
-    """Read the files that are in ``folder`` or arrive later with the declared event schema."""
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}; choose from {FILE_FORMATS}")
+    def watch(self, spark: SparkSession, dead_letters: bool = False) -> DataFrame:
+        """One row per record, with the declared event schema and the ``ARRIVAL_ORDER`` columns.
 
-    if file_format == "parquet":
-        rows = stream_parquet(spark, folder, DELIVERED_EVENT, files_per_batch).select(
-            *source_file(folder), "_metadata.row_index", *EVENT_FIELDS
+        With ``dead_letters``, each malformed line of a text file adds a row of its own that has a
+        ``problem`` and the ``raw_line``. Both are null on records.
+        """
+        if self.file_format == "parquet":
+            rows = stream_parquet(spark, self.folder, DELIVERED_EVENT, self.files_per_batch)
+            split_start = F.col("_metadata.file_block_start").alias("split_start")
+            return with_money_prices(rows.select(*source_file(self.folder), split_start, "*"))
+
+        lines = self._parsed_lines(spark)
+        if not dead_letters:
+            return lines.where("is_record").select(*ARRIVAL_ORDER, *EVENT_FIELDS)
+        roles = (
+            F.when(F.col("problem").isNull(), F.lit([False]))
+            .when(F.col("is_record"), F.lit([False, True]))
+            .otherwise(F.lit([True]))
+        )
+        is_dead = F.col("is_dead")
+        return lines.withColumn("is_dead", F.explode(roles)).select(
+            *ARRIVAL_ORDER,
+            *EVENT_FIELDS,
+            F.when(is_dead, F.col("problem")).alias("problem"),
+            F.when(is_dead, F.col("line")).alias("raw_line"),
         )
-        return Landing(schema_of(SOURCE_FILE, row_index=LongType()), with_money_prices(rows))
 
-    lines = stream_lines(spark, folder, files_per_batch)
-    if file_format == "csv":
+    def _parsed_lines(self, spark: SparkSession) -> DataFrame:
+        if self.file_format == "json":
+            broken = F.col("broken")
+            return parse_json(stream_lines(spark, self.folder, self.files_per_batch)).withColumns(
+                {"problem": F.when(broken, "broken_json"), "is_record": ~broken}
+            )
+        lines = stream_lines_below_header(
+            spark, self.folder, HEADER, self.files_per_batch, self.strict_header
+        )
         # A malformed CSV line still holds a record, with null for what could not be read.
-        parsed = records = parse_csv(lines)
-    else:
-        parsed = parse_json(lines).withColumn("problem", F.when(F.col("broken"), "broken_json"))
-        records = parsed.where(~F.col("broken"))
-    origin = STREAMED_LINE_ORIGIN.names
-    return Landing(
-        STREAMED_LINE_ORIGIN,
-        records.select(*origin, *EVENT_FIELDS),
-        parsed.dropna(subset="problem").select(*origin, "problem", F.col("line").alias("raw_line")),
-    )
+        return parse_csv(lines, header=False).withColumn("is_record", F.lit(True))

@@ -1,18 +1,13 @@
-"""Text files as numbered lines.
+"""Text files as lines that know where they come from.
 
-"The first copy wins" needs to know where each record stands in its file, which Spark's CSV and
-JSON readers do not tell. Landing files are therefore read as text, split by split, so that a file
-of any size is spread over many tasks. Every line carries its file's ``file_id`` and ``file_name``,
-its ``line_no``, from 1, and its text ``line``, without the line end.
+Files are read split by split, so a file of any size is spread over many tasks. Every row has its
+file's ``file_id`` and ``file_name``, the byte offset ``split_start`` of its split, and its text
+``line``, without the line end. Within a split, lines are in the order in which they are read.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from eventweir.operators.joins import look_up
 from eventweir.schema import schema_of
@@ -20,71 +15,72 @@ from eventweir.scratch import materialize
 from eventweir.sources.files import SOURCE_FILE, file_stream_reader, source_file
 
 LINE_ORIGIN = schema_of(SOURCE_FILE, line_no=IntegerType())
-STREAMED_LINE_ORIGIN = schema_of(SOURCE_FILE, split_start=LongType(), line_no=IntegerType())
+SPLIT = schema_of(SOURCE_FILE, split_start=LongType())
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# With no quotes and a control character between cells, the CSV reader leaves each line whole.
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\x1f"}
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the files that are in ``folder`` or arrive there later.
+    """All lines of the files that are in ``folder`` or arrive there later."""
+    text = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
+    return _with_origin(text, folder)
+
+
+def stream_lines_below_header(
+    spark: SparkSession,
+    folder: str,
+    header: str,
+    files_per_batch: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The lines of CSV files, without blank lines and without each file's header.
 
-    A stream is read in one pass, so in a file large enough to be split ``line_no`` starts again
-    in each split. ``split_start``, the split's byte offset, keeps the lines in order.
+    Spark warns of a file that does not start with ``header``; if ``strict``, it fails on it.
     """
-    text = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
-    return _number_within_splits(_with_origin(text, folder))
+    reader = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS, **_WHOLE_LINES)
+    text = reader.csv(folder, schema_of(**{header: StringType()}), enforceSchema=not strict)
+    return _with_origin(text, folder)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files now in ``folder``, numbered through each whole file."""
+def read_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files now in ``folder``, with a ``place`` that counts up in each split."""
     lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
-    split = [*SOURCE_FILE.names, "split_start"]
-    earlier_splits = (
-        Window.partitionBy(*SOURCE_FILE.names)
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Give ``rows``, one for each line of ``read_splits``, their ``line_no`` in the file, from 1.
+
+    The rows are written once, which fixes their places, and only one row per split is shuffled to
+    find out how many lines lie before that split.
+    """
+    placed = materialize(rows, "lines")
+    up_to_split = Window.partitionBy(*SOURCE_FILE.names).orderBy("split_start")
     offsets = (
-        lines.groupBy(*split)
-        .count()
-        .select(*split, F.sum("count").over(earlier_splits).cast("int").alias("lines_before"))
-        .dropna(subset="lines_before")
+        placed.groupBy(*SPLIT.names)
+        .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
+        .select(*SPLIT.names, (F.sum("n_lines").over(up_to_split) - F.col("last_place")).alias("by"))
     )
-    numbered = look_up(_number_within_splits(lines), materialize(offsets, "split-offsets"), split)
-    line_no = F.col("line_no") + F.coalesce("lines_before", F.lit(0))
-    return numbered.select(*SOURCE_FILE.names, line_no.alias("line_no"), "line")
+    numbered = look_up(placed, materialize(offsets, "split-offsets"), SPLIT.names)
+    line_no = (F.col("place") + F.col("by")).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("split_start", "place", "by")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines of the files now in ``folder``, each with its ``LINE_ORIGIN``."""
+    return number_lines(read_splits(spark, folder)).select(*LINE_ORIGIN.names, "line")
 
 
 def origin_of(lines: DataFrame) -> list[str]:
     """The columns of ``lines`` that together identify a line, most significant first."""
-    return [name for name in STREAMED_LINE_ORIGIN.names if name in lines.columns]
+    return [name for name in LINE_ORIGIN.names if name in lines.columns]
 
 
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    value, split_start = F.col("value"), F.col("_metadata.file_block_start")
+    value, split_start = text[0], F.col("_metadata.file_block_start")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(
-        *source_file(folder),
-        split_start.alias("split_start"),
-        line.alias("line"),
-        F.xxhash64("_metadata.file_path", split_start).alias("_split"),
-    )
-
-
-def _number_within_splits(lines: DataFrame) -> DataFrame:
-    """Count lines as a task reads them, one Arrow batch at a time and with no shuffle."""
-
-    # Nested so that it is shipped by value and executors need not have this package installed.
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_split, lines_so_far = None, 0
-        for batch in filter(len, batches):
-            split = batch["_split"].to_numpy()
-            row = np.arange(len(split))
-            starts_split = np.append(split[0] != open_split, split[1:] != split[:-1])
-            line_no = row - np.maximum.accumulate(np.where(starts_split, row, -lines_so_far)) + 1
-            open_split, lines_so_far = split[-1], line_no[-1]
-            yield batch.drop_columns("_split").append_column("line_no", line_no.astype(np.int32))
-
-    return lines.mapInArrow(number, schema_of(lines.drop("_split").schema, line_no=IntegerType()))
+    return text.select(*source_file(folder), split_start.alias("split_start"), line.alias("line"))

@@ -1,41 +1,65 @@
-"""Replaying archived input as a stream, in its original order and with its rows unchanged.
+"""Replaying archived input as a stream, in its original order and with its records unchanged.
 
 Spark's file source takes the oldest files first. A replay therefore writes the archive to a
-landing folder such that age follows the original order, and picks a micro-batch size that never
-lets a later row overtake an earlier one.
+landing folder such that age follows the original order, and picks a number of files per
+micro-batch that never lets a later record overtake an earlier one.
 """
 
 import math
+import os
 import time
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir import filesystem
+from eventweir.functions.values import is_blank
 from eventweir.operators.ordered import Fold, running
+from eventweir.scratch import materialize
 from eventweir.session import apply_defaults, parallelism
-from eventweir.sources.files import stream_parquet
+from eventweir.sources.csv_records import HEADER
+from eventweir.sources.files import NUMBERED, batch_bytes, stream_parquet
+from eventweir.sources.tables import read_table, stream_table, table_path
 
-DEFAULT_BATCHES = 3
+ALL_FILES = 2**31 - 1
 
+_MAX_RESCANS = 3
 
-def replay_rows(
-    rows: DataFrame, order: list[str], landing: str, n_batches: int = DEFAULT_BATCHES
+
+def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many micro-batches the table ``name`` fills, going by its size."""
+    size = filesystem.size_in_bytes(spark, table_path(data_dir, name))
+    return max(1, math.ceil(size / batch_bytes(spark)))
+
+
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, order: list[str], landing: str
 ) -> DataFrame:
-    """Write ``rows`` to the new folder ``landing`` and stream them back in ``order``."""
-    spark = rows.sparkSession
+    """The table ``name`` as a stream whose micro-batches follow ``order``.
+
+    A table that fills several micro-batches is first sorted into the new folder ``landing``.
+    """
+    n_batches = batches_in(spark, data_dir, name)
+    if n_batches == 1:
+        return stream_table(spark, data_dir, name)
     apply_defaults(spark)
+    rows = read_table(spark, data_dir, name)
     rows.repartitionByRange(n_batches * parallelism(spark), *order).write.parquet(landing)
 
     # Files are named part-<range number>-..., so that number is their place in the order.
     names = sorted(filesystem.visible_names(spark, landing), key=lambda n: int(n.split("-")[1]))
     oldest = int(time.time()) - len(names)
     dated = all(
-        filesystem.set_modification_time(spark, f"{landing}/{name}", oldest + place)
-        for place, name in enumerate(names)
+        filesystem.set_modification_time(spark, f"{landing}/{file_name}", oldest + place)
+        for place, file_name in enumerate(names)
     )
     # Where files cannot be dated, only a single micro-batch is sure to keep the order.
-    files_per_batch = math.ceil(len(names) / n_batches) if dated else len(names)
+    files_per_batch = math.ceil(len(names) / n_batches) if dated else ALL_FILES
     return stream_parquet(spark, landing, rows.schema, files_per_batch)
 
 
@@ -44,7 +68,13 @@ def split_files(lines: DataFrame, n_groups: int) -> tuple[int, list[DataFrame]]:
 
     Returns the number of files in a group and the groups in order. Only the last may be smaller.
     """
-    files = lines.select("file_id").distinct()
+    if n_groups == 1:
+        return ALL_FILES, [lines]
+    if n_groups > _MAX_RESCANS:
+        # Once the archive is sorted, each group reads only its own part of it.
+        n_ranges = n_groups * parallelism(lines.sparkSession)
+        lines = materialize(lines.repartitionByRange(n_ranges, "file_id", "line_no"), "archive")
+    files = materialize(lines.select("file_id").distinct(), "files")
     n_files = files.count()
     size = max(1, math.ceil(n_files / n_groups))
     ranked = running(files, [], ["file_id"], {"rank": Fold(F.sum, F.lit(1))})
@@ -57,30 +87,62 @@ def split_files(lines: DataFrame, n_groups: int) -> tuple[int, list[DataFrame]]:
     return size, [*groups, rest]
 
 
-def restore_files(lines: DataFrame, landing: str, n_batches: int = DEFAULT_BATCHES) -> int:
-    """Add archived ``lines`` to ``landing`` as one text file per ``file_id``.
+def restore_files(lines: DataFrame, landing: str, file_format: str, n_batches: int = 1) -> int:
+    """Add archived ``lines`` to ``landing`` as one CSV or JSON file per ``file_id``.
 
     The files land in ``n_batches`` deliveries, one after the other. Returns the number of files
     per micro-batch with which a stream takes them in ``file_id`` order.
     """
-    apply_defaults(lines.sparkSession)
+    spark = lines.sparkSession
+    apply_defaults(spark)
+    filesystem.make_folder(spark, landing)
+    mounted = filesystem.mounted_path(spark, landing)
     files_per_batch, deliveries = split_files(lines, n_batches)
     for delivery in deliveries:
-        deliver_files(delivery, landing)
+        text = _file_text(delivery, HEADER if file_format == "csv" else None)
+        if mounted:
+            _write_to_mounted_disk(text, mounted, file_format)
+        else:
+            text.write.mode("append").partitionBy("file_id").text(landing)
     return files_per_batch
 
 
-def deliver_files(lines: DataFrame, landing: str) -> None:
-    """Write each file of ``lines`` to its own folder ``file_id=N`` in ``landing``."""
-    in_file = Window.partitionBy("file_id").orderBy("line_no")
-    # A line that the archive lacks is left blank, so that the others keep their numbers.
-    n_missing = F.col("line_no") - F.lag("line_no", 1, 0).over(in_file) - 1
-    (
+def _file_text(lines: DataFrame, header: str | None) -> DataFrame:
+    """Each file's lines in order. A line that the archive lacks is left blank, to keep the others'
+    numbers; a lacking ``header`` is put back, so that no record is taken for it."""
+    line, line_no = F.col("line"), F.col("line_no")
+    line_before = F.lag(line_no, 1, 0).over(Window.partitionBy("file_id").orderBy(line_no))
+    text = F.concat(F.repeat(F.lit("\n"), line_no - line_before - 1), line)
+    if header:
+        lacks_header = (line_before == 0) & ((line_no > 1) | is_blank(line))
+        text = F.when(lacks_header, F.concat(F.lit(header), text)).otherwise(text)
+    return (
         lines.repartition(parallelism(lines.sparkSession), "file_id")
-        .withColumn("line", F.concat(F.repeat(F.lit("\n"), n_missing), "line"))
+        .withColumn("line", text)
         .sortWithinPartitions("file_id", "line_no")
         .select("file_id", "line")
-        .write.mode("append")
-        .partitionBy("file_id")
-        .text(landing)
     )
+
+
+def _write_to_mounted_disk(text: DataFrame, folder: str, extension: str) -> None:
+    """Write from the tasks directly. On such a disk Spark's own writer starts three ``chmod``
+    processes for every file, which for small files takes ten times as long as the writing."""
+    name_pattern = f"{NUMBERED}%d.{extension}"
+
+    # Nested so that they are shipped by value and executors need not have this package installed.
+    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str]]]:
+        for batch in batches:
+            runs, lines = pc.run_end_encode(batch["file_id"]), batch["line"].to_numpy(False)
+            ends = runs.run_ends.to_pylist()
+            for file_id, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield file_id, lines[start:end]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file_id, runs in groupby(runs_of_one_file(batches), key=lambda run: run[0]):
+            unfinished = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+                file.writelines("\n".join(lines) + "\n" for _, lines in runs)
+            os.replace(unfinished, os.path.join(folder, name_pattern % file_id))
+        yield from ()
+
+    text.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()

@@ -44,15 +44,20 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies; it may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, whether it is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The rows of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its own files, in no particular order and with no copy."""
     # A stream accepts a lone file only through a pattern, hence the braces.
-    return stream_parquet(spark, f"{data_dir}/{{{name}}}.parquet", SCHEMAS[name])
+    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name])
 
 
 def with_money_prices(deliveries: DataFrame) -> DataFrame:

@@ -1,31 +1,76 @@
-"""Dropping repeats from a stream. What was seen lives in the state store and survives restarts."""
+"""Dropping repeats from a stream. What was seen lives in the state store and survives restarts.
+
+``dropDuplicates`` alone would keep an arbitrary copy from a micro-batch and send every copy of a
+hot key to one task. Aggregates pick the same copy every time and combine copies before the shuffle.
+"""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventweir.operators.dedupe import first_per_key
+from eventweir.streaming.lifecycle import BatchHandler, Checkpoint, MicroBatch, start_stream
+
+# The name under which a deduplicated stream's progress reports give its ``n_rows`` of input.
+INPUT_METRIC = "input"
+
+
+def start_deduplicated(
+    stream: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    handle: BatchHandler,
+    checkpoint: Checkpoint,
+    exempt: Column | None = None,
+) -> StreamingQuery:
+    """Start handing each key's first row to ``handle``, in the micro-batch that brings the key.
+
+    First means least by ``order``, and then read first. Keys are never forgotten, and all null
+    keys are one. Rows that are ``exempt`` always pass and do not count as a sighting of their key.
+
+    The state holds only a count for each key, never the row. The rows travel beside the counts,
+    and a key is new if all the copies that were ever counted are in the micro-batch at hand.
+    """
+    rows = stream.withColumn("_exempt", F.lit(False) if exempt is None else exempt)
+    counts = rows.where(~F.col("_exempt")).groupBy(*keys).agg(F.count("*").alias("_n_ever"))
+
+    def pick(batch: MicroBatch) -> None:
+        placed = batch.rows.withColumn("_place", F.monotonically_increasing_id())
+        grouped = placed.withColumn("_alone", F.when(F.col("_exempt"), F.col("_place")))
+        n_before = F.max("_n_ever") - F.count_if(F.col("_n_ever").isNull())
+        # A row has no count, which puts it before the count of its key.
+        firsts = first_per_key(
+            grouped, [*keys, "_alone"], ["_n_ever", *order, "_place"], _n_before=n_before
+        )
+        new = firsts.where(F.col("_exempt") | (F.col("_n_before") == 0))
+        handle(replace(batch, rows=new.select(*stream.columns)))
+
+    observed = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
+    return start_stream(counts.unionByName(observed, allowMissingColumns=True), pick, checkpoint)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order``, emitted once, in the micro-batch that first brings the key.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's row with the least ``order``, emitted once; needs the update output mode.
 
-    ``dropDuplicates`` would keep an arbitrary copy from that micro-batch and send every copy of a
-    hot key to one task. An aggregate picks the same copy every time and combines copies before the
-    shuffle. Keys are never forgotten, and all null keys are one. Needs the update output mode.
+    Unlike ``start_deduplicated`` this reads the stream once but keeps the row in the state, so it
+    suits rows of a few numbers. ``order`` is unique and never null, and is not returned.
     """
-    rest = [name for name in stream.columns if name not in (*keys, *order)]
+    rest = [name for name in stream.columns if name not in (*keys, order)]
     # In a stream the current time is that of the micro-batch, also when it is replayed.
     seen = (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
         .agg(
-            F.min(F.struct(*order, *rest)).alias("_row"),
+            *(F.min_by(name, order).alias(name) for name in rest),
             (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
         )
     )
-    return seen.where("_is_new").select(*keys, "_row.*").select(*stream.columns)
+    return seen.where("_is_new").drop("_is_new")
 
 
 def drop_recent_copies(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
+from eventweir.functions.values import is_blank
 from eventweir.schema import schema_of
 from eventweir.sinks.folders import AppendFolder
-from eventweir.sources.csv_records import holds_record
 from eventweir.sources.files import SOURCE_FILE
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream
 
@@ -24,10 +24,13 @@ def start_file_ledger(
     """Enter every CSV file behind the stream of ``lines`` into ``ledger``, exactly once."""
 
     def enter(batch: MicroBatch) -> None:
-        files = batch.rows.groupBy(*SOURCE_FILE.names).agg(
-            F.count_if("is_record").alias("n_records"), F.lit(batch.number).alias("batch_no")
+        has_header = F.min_by("has_text", F.when(F.col("split_start") == 0, F.col("place")))
+        files = (
+            batch.rows.withColumn("place", F.monotonically_increasing_id())
+            .groupBy(*SOURCE_FILE.names)
+            .agg((F.count_if("has_text") - has_header.cast("long")).alias("n_records"))
         )
-        ledger.append(files, batch.load_id)
+        ledger.append(files.withColumn("batch_no", F.lit(batch.number)), batch.load_id)
 
-    counted = lines.select(*SOURCE_FILE.names, holds_record(lines).alias("is_record"))
-    return start_stream(counted, enter, checkpoint)
+    flagged = lines.withColumn("has_text", ~is_blank("line")).drop("line")
+    return start_stream(flagged, enter, checkpoint)

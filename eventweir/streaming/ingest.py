@@ -7,31 +7,38 @@ checkpoint leaves each event in exactly one of table and quarantine.
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
 from eventweir import messages
 from eventweir.functions.times import utc_date
 from eventweir.operators.validation import (
     BUSINESS_RULES,
+    TABLE_CONSTRAINTS,
     Rule,
     is_accepted,
+    passes,
     with_canonical_ids,
     with_verdict,
 )
-from eventweir.schema import EVENT_KEY, schema_of
+from eventweir.schema import EVENT_KEY
 from eventweir.sinks.database import DatabaseSettings, DatabaseTable
-from eventweir.sinks.events import event_lake, open_event_table, quarantine_folder
+from eventweir.sinks.events import (
+    dead_letter_folder,
+    event_lake,
+    open_event_table,
+    quarantine_folder,
+)
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
-from eventweir.sources.landing import watch_landing
-from eventweir.streaming.dedupe import first_arrivals
-from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, append_to, start_stream
+from eventweir.sources.files import SOURCE_FILE
+from eventweir.sources.landing import ARRIVAL_ORDER, Landing
+from eventweir.streaming.dedupe import start_deduplicated
+from eventweir.streaming.lifecycle import Checkpoint, MicroBatch
 from eventweir.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
@@ -44,42 +51,33 @@ class Sinks:
     table: KeyedTable | DatabaseTable
     quarantine: AppendFolder
     lake: AppendFolder | None = None
+    dead_letters: AppendFolder | None = None
     progress: ProgressLog | None = None
 
 
 def ingest_folder(
     spark: SparkSession,
-    input_dir: str,
+    landing: Landing,
     table: str | DatabaseSettings,
     quarantine_dir: str,
     checkpoint: Checkpoint,
     *,
-    file_format: str = "csv",
-    files_per_batch: int | None = None,
     rules: Sequence[Rule] = BUSINESS_RULES,
+    validate_first: bool = False,
     lake_dir: str | None = None,
     dead_letter_dir: str | None = None,
     progress: ProgressLog | None = None,
-) -> list[StreamingQuery]:
-    """Start ingesting the event files of ``input_dir`` into a table folder or a database.
-
-    The first stream returned is the ingestion. With ``dead_letter_dir`` a second one keeps the raw
-    text of malformed lines.
-    """
-    landing = watch_landing(spark, input_dir, file_format, files_per_batch)
+) -> StreamingQuery:
+    """Start ingesting the event files of ``landing`` into a table folder or a database."""
     sinks = Sinks(
         open_event_table(spark, table),
-        quarantine_folder(spark, quarantine_dir, landing.origin),
+        quarantine_folder(spark, quarantine_dir, SOURCE_FILE),
         event_lake(spark, lake_dir) if lake_dir else None,
+        dead_letter_folder(spark, dead_letter_dir) if dead_letter_dir else None,
         progress,
     )
-    order = landing.origin.names
-    queries = [start_ingestion(landing.records, order, sinks, checkpoint.child("events"), rules)]
-    if dead_letter_dir and landing.dead_letters is not None:
-        schema = schema_of(landing.origin, problem=StringType(), raw_line=StringType())
-        keep = append_to(AppendFolder(spark, dead_letter_dir, schema))
-        queries.append(start_stream(landing.dead_letters, keep, checkpoint.child("dead_letters")))
-    return queries
+    records = landing.watch(spark, dead_letters=sinks.dead_letters is not None)
+    return start_ingestion(records, ARRIVAL_ORDER, sinks, checkpoint, rules, validate_first)
 
 
 def start_ingestion(
@@ -88,23 +86,31 @@ def start_ingestion(
     sinks: Sinks,
     checkpoint: Checkpoint,
     rules: Sequence[Rule] = BUSINESS_RULES,
+    validate_first: bool = False,
 ) -> StreamingQuery:
     """Start ingesting any stream of typed ``records``, whose arrival order is given by ``order``.
 
-    Only the first record of an event id is judged, valid or not. Further columns of ``records``
-    are written to the sinks whose schema has them.
+    Only the first record of an event id is judged, valid or not. With ``validate_first`` every bad
+    record is quarantined instead, and the first good one is stored. A row with a ``raw_line`` is a
+    dead letter, not a record. Further columns are written to the sinks whose schema has them.
     """
     sinks.table.create_if_absent()
-    survivors = first_arrivals(with_canonical_ids(records), EVENT_KEY, order)
-    judged = with_verdict(survivors, rules).withColumn("ingestion_timestamp", F.current_timestamp())
+    is_dead = F.col("raw_line").isNotNull() if "raw_line" in records.columns else F.lit(False)
+    exempt = is_dead | ~passes([*rules, *TABLE_CONSTRAINTS]) if validate_first else is_dead
+    stamped = with_canonical_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
+    routes = {
+        _store: ~is_dead & is_accepted(),
+        _quarantine: ~is_dead & ~is_accepted(),
+        _keep_dead_letters: is_dead,
+    }
 
     def route(batch: MicroBatch) -> None:
-        with batch.computed(batch.rows) as rows:
-            n_accepted, n_rejected = rows.agg(F.count_if(is_accepted()), F.count("rejected_by")).first()
-            _store(sinks, batch, rows.where(is_accepted()), n_accepted)
-            _quarantine(sinks, batch, rows.where(~is_accepted()), n_rejected)
+        with batch.computed(with_verdict(batch.rows, rules)) as rows:
+            sizes = rows.agg(*map(F.count_if, routes.values())).first()
+            for (write, belongs), n_rows in zip(routes.items(), sizes):
+                write(sinks, batch, rows.where(belongs), n_rows)
 
-    return start_stream(judged, route, checkpoint)
+    return start_deduplicated(stamped, EVENT_KEY, order, route, checkpoint, exempt)
 
 
 def _store(sinks: Sinks, batch: MicroBatch, accepted: DataFrame, n_rows: int) -> None:
@@ -131,7 +137,14 @@ def _quarantine(sinks: Sinks, batch: MicroBatch, rejected: DataFrame, n_rows: in
         sinks.quarantine.append(rejected.hint("rebalance"), batch.load_id)
 
 
-def _recorded(sinks: Sinks, name: str, batch: MicroBatch, n_rows: int):
+def _keep_dead_letters(sinks: Sinks, batch: MicroBatch, lines: DataFrame, n_rows: int) -> None:
+    if n_rows and sinks.dead_letters:
+        log.warning(messages.KEEPING_DEAD_LETTERS, batch.number, n_rows)
+        with _recorded(sinks, "dead_letters", batch, n_rows):
+            sinks.dead_letters.append(lines.hint("rebalance"), batch.load_id)
+
+
+def _recorded(sinks: Sinks, name: str, batch: MicroBatch, n_rows: int) -> AbstractContextManager:
     if sinks.progress is None:
         return nullcontext()
     return sinks.progress.attempt(name, getattr(sinks, name), batch, n_rows)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem, messages
-from eventweir.session import SHUFFLE_PARTITIONS, apply_defaults, parallelism
+from eventweir.session import SHUFFLE_PARTITIONS, apply_defaults, defaults_within, parallelism
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 
@@ -19,6 +19,26 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
 
+_STATE_DEFAULTS = {
+    # Remembered event ids outgrow the heap; RocksDB keeps them on disk and uploads only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store costs a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so expired state can go with the next batch that has rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums of its own.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -101,7 +121,7 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     apply_defaults(spark)
-    with _state_partitions_sized_to_cluster(spark):
+    with defaults_within(spark, _stream_defaults(spark, checkpoint)):
         query = writer.start()
     stream_id.set_result(query.id)
     return query
@@ -149,14 +169,9 @@ def _stop_after_current_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
-@contextmanager
-def _state_partitions_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """A checkpoint keeps its first shuffle width for good, so do not leave that to Spark's 200."""
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, parallelism(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+def _stream_defaults(spark: SparkSession, checkpoint: Checkpoint) -> dict[str, str]:
+    # A checkpoint keeps its first shuffle width for good, so that is not left to Spark's 200.
+    defaults = _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    if filesystem.mounted_path(spark, checkpoint.path):
+        defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
+    return defaults

@@ -35,7 +35,7 @@ def start_validation_stats(
     survivors = first_arrivals(
         deliveries.select(*EVENT_KEY, "delivery_id", "batch_id", passes(rules).alias("is_valid")),
         EVENT_KEY,
-        ["delivery_id"],
+        "delivery_id",
     )
     # Every delivery appears once without a verdict, and each survivor once more with its own.
     tallied = survivors.select("batch_id", "is_valid").unionByName(

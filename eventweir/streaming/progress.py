@@ -19,6 +19,7 @@ from eventweir.sinks import new_load_id
 from eventweir.sinks.database import DatabaseTable
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
+from eventweir.streaming.dedupe import INPUT_METRIC
 from eventweir.streaming.lifecycle import MicroBatch
 
 # Each phase of a micro-batch, and the name under which Spark reports its duration.
@@ -141,13 +142,16 @@ def _writers(files: DataFrame) -> DataFrame:
 
 
 def _batch_row(report: StreamingQueryProgress) -> dict[str, object]:
+    # Spark counts a row once for each scan, and deduplication scans its input twice.
+    n_rows = report.observedMetrics[INPUT_METRIC]["n_rows"]
+    share = n_rows / max(report.numInputRows, 1)
     return {
         "run_id": _run_id(str(report.id)),
         "batch_id": report.batchId,
         "triggered_at": datetime.fromisoformat(report.timestamp),
-        "n_input_rows": report.numInputRows,
-        "input_rows_per_second": float(report.inputRowsPerSecond),
-        "processed_rows_per_second": float(report.processedRowsPerSecond),
+        "n_input_rows": n_rows,
+        "input_rows_per_second": share * report.inputRowsPerSecond,
+        "processed_rows_per_second": share * report.processedRowsPerSecond,
         "n_distinct_ids": sum(state.numRowsUpdated for state in report.stateOperators),
         "state_memory_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
         **{name: report.durationMs.get(phase, 0) for name, phase in _PHASES.items()},

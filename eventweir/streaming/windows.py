@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
-from eventweir.functions.measures import is_purchase, is_view, revenue, type_counts
+from eventweir.functions.measures import is_purchase, is_view, money_total, type_counts
 from eventweir.functions.times import HOUR, micros, micros_between, slot_start
 from eventweir.operators.summaries import top_per_key
 from eventweir.operators.validation import BUSINESS_RULES, Rule, passes
@@ -50,21 +50,23 @@ def start_shop_metrics(
     facts = deliveries.select(
         *EVENT_KEY,
         "delivery_id",
-        "event_type",
-        "price",
-        slot_start("event_timestamp", window).alias("window_start"),
-        passes(rules).alias("is_valid"),
+        F.when(passes(rules), slot_start("event_timestamp", window)).alias("window_start"),
+        F.when(is_view() | is_purchase(), is_purchase()).alias("is_purchase"),
+        F.when(is_purchase(), F.col("price")).alias("paid"),
     )
-    counted = first_arrivals(facts, EVENT_KEY, ["delivery_id"]).where("is_valid")
+    counted = first_arrivals(facts, EVENT_KEY, "delivery_id").dropna(subset="window_start")
 
     def add(batch: MicroBatch) -> None:
         increments = batch.rows.groupBy("window_start").agg(
-            F.count("*").alias("n_events"), *type_counts(), revenue().alias("revenue")
+            F.count("*").alias("n_events"),
+            F.count_if(~F.col("is_purchase")).alias("n_views"),
+            F.count_if("is_purchase").alias("n_purchases"),
+            money_total("paid").alias("revenue"),
         )
         with batch.computed(increments) as computed:
             add_to_totals(metrics, computed, batch.load_id)
 
-    return start_stream(counted.select("window_start", "event_type", "price"), add, checkpoint)
+    return start_stream(counted.drop(*EVENT_KEY), add, checkpoint)
 
 
 def product_activity_table(spark: SparkSession, path: str) -> KeyedTable:
