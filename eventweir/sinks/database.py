@@ -6,7 +6,7 @@ it, so the target changes completely or not at all.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -21,8 +21,9 @@ from eventweir.sinks.folders import conform
 SETTINGS_PREFIX = "spark.eventweir.database."
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
-# The SQL states with which PostgreSQL and Derby report that a table exists already.
-_TABLE_EXISTS = {"42P07", "X0Y32"}
+# The SQL states with which PostgreSQL and Derby report a missing table and a repeated key.
+_NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42Y55")
+_REPEATED_KEY = ("23505",)
 
 
 @dataclass(frozen=True)
@@ -90,23 +91,25 @@ class DatabaseTable:
     settings: DatabaseSettings
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Create the table unless it exists, and fill it with ``rows`` if it is still empty."""
-        try:
-            self._execute(self._create_statement())
-        except Py4JJavaError as error:
-            if error.java_exception.getSQLState() not in _TABLE_EXISTS:
-                raise
-        if rows is not None and not self._execute(f"SELECT 1 FROM {self.settings.table}"):
-            target = f"{self.settings.table} ({', '.join(self._columns)})"
-            with self._staged(rows) as staging:
-                self._execute(f"INSERT INTO {target} SELECT * FROM {staging}")
+        """Create the table, empty or holding ``rows``. An existing table is left as it is.
+
+        It is filled under another name, so an interrupted attempt leaves no half-filled table.
+        """
+        table = self.settings.table
+        if self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0", unless=_NO_SUCH_TABLE):
+            return
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        with self._staged(rows, self._definition()) as staging:
+            self._execute(rename.format(staging, table.rpartition(".")[2]))
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add or replace ``rows``, one per event id, in one transaction.
 
         Merging a load twice gives the same table, so ``load_id`` need not be remembered.
         """
-        with self._staged(rows) as staging:
+        columns = ", ".join(self._columns)
+        like_target = f"AS SELECT {columns} FROM {self.settings.table} WITH NO DATA"
+        with self._staged(rows, like_target) as staging:
             self._execute(self._merge_statement(staging))
 
     def read(self) -> DataFrame:
@@ -136,7 +139,7 @@ class DatabaseTable:
     def _columns(self) -> list[str]:
         return list(dict.fromkeys([*STORED_FIELDS, *self._key]))
 
-    def _create_statement(self) -> str:
+    def _definition(self) -> str:
         text = "VARCHAR(32672)" if self._is_derby else "VARCHAR"
         columns = [
             f"event_id {text} NOT NULL",
@@ -147,9 +150,8 @@ class DatabaseTable:
             "event_timestamp TIMESTAMP NOT NULL",
             "ingestion_timestamp TIMESTAMP",
             *(["id_length INTEGER NOT NULL"] if self._is_derby else []),
-            f"PRIMARY KEY ({', '.join(self._key)})",
         ]
-        return f"CREATE TABLE {self.settings.table} ({', '.join(columns)})"
+        return f"({', '.join(columns)})"
 
     def _merge_statement(self, staging: str) -> str:
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
@@ -162,52 +164,57 @@ class DatabaseTable:
         )
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds each of ``rows`` once, dropped when the block ends."""
-        rows = conform(rows, STORED_EVENT)
-        if self._is_derby:
-            rows = rows.withColumn("id_length", F.length("event_id"))
-        paging = {"batchsize": str(self.settings.page_size)}
-        with self._empty_copy() as staging:
-            rows.repartition(self.settings.writers, *EVENT_KEY).write.jdbc(
-                self.settings.url, staging, "append", self._properties() | paging
-            )
-            if not self._has_repeated_keys(staging):
+    def _staged(self, rows: DataFrame | None, definition: str) -> Iterator[str]:
+        """A new table that holds each of ``rows`` once and lasts for the ``with`` block.
+
+        Its key is added after the load, which is much faster than checking row by row.
+        """
+        add_key = f"ADD PRIMARY KEY ({', '.join(self._key)})"
+        with self._new_table(definition) as staging:
+            if rows is not None:
+                self._bulk_load(rows, staging)
+            if self._execute(f"ALTER TABLE {staging} {add_key}", unless=_REPEATED_KEY):
                 yield staging
                 return
             # Each writer commits by itself, so one that is lost and run again sends its rows twice.
-            with self._empty_copy() as distinct:
+            with self._new_table(definition) as distinct:
                 self._execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
+                self._execute(f"ALTER TABLE {distinct} {add_key}")
                 yield distinct
 
-    def _has_repeated_keys(self, table: str) -> bool:
-        key = ", ".join(self._key)
-        return self._execute(f"SELECT {key} FROM {table} GROUP BY {key} HAVING COUNT(*) > 1")
-
     @contextmanager
-    def _empty_copy(self) -> Iterator[str]:
+    def _new_table(self, definition: str) -> Iterator[str]:
         name = f"{self.settings.table}_load_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(self._columns)
-        self._execute(
-            f"CREATE TABLE {name} AS SELECT {columns} FROM {self.settings.table} WITH NO DATA"
-        )
+        self._execute(f"CREATE TABLE {name} {definition}")
         try:
             yield name
         finally:
-            self._execute(f"DROP TABLE {name}")
+            self._execute(f"DROP TABLE {name}", unless=_NO_SUCH_TABLE)
+
+    def _bulk_load(self, rows: DataFrame, table: str) -> None:
+        rows = conform(rows, STORED_EVENT)
+        if self._is_derby:
+            rows = rows.withColumn("id_length", F.length("event_id"))
+        properties = self._properties() | {"batchsize": str(self.settings.page_size)}
+        writers = rows.repartition(self.settings.writers, *EVENT_KEY)
+        writers.write.jdbc(self.settings.url, table, "append", properties)
 
     def _properties(self) -> dict[str, str]:
         given = {"user": self.settings.user, "password": self.settings.password}
         # Untyped text parameters let PostgreSQL also fill a key column of type UUID.
         return {"stringtype": "unspecified"} | {key: value for key, value in given.items() if value}
 
-    def _execute(self, sql: str) -> bool:
-        """Run one statement as its own transaction, and tell whether it returned any row."""
+    def _execute(self, sql: str, unless: Collection[str] = ()) -> bool:
+        """Run one statement as a transaction. False if it fails with a SQL state in ``unless``."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._properties().items():
             properties.setProperty(key, value)
         with closing(java.sql.DriverManager.getConnection(self.settings.url, properties)) as link:
-            statement = link.createStatement()
-            statement.setMaxRows(1)
-            return statement.execute(sql) and statement.getResultSet().next()
+            try:
+                link.createStatement().execute(sql)
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in unless:
+                    return False
+                raise
+        return True

@@ -1,7 +1,7 @@
 """Dropping repeats from a stream. What was seen lives in the state store and survives restarts.
 
 ``dropDuplicates`` alone would keep an arbitrary copy from a micro-batch and send every copy of a
-hot key to one task. Aggregates pick the same copy every time and combine copies before the shuffle.
+hot key to one task. Aggregates pick the same copy each time and combine copies before the shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,25 +33,21 @@ def start_deduplicated(
     First means least by ``order``, and then read first. Keys are never forgotten, and all null
     keys are one. Rows that are ``exempt`` always pass and do not count as a sighting of their key.
 
-    The state holds only a count for each key, never the row. The rows travel beside the counts,
-    and a key is new if all the copies that were ever counted are in the micro-batch at hand.
+    The state holds only the keys, never the rows. For each key that an earlier micro-batch had, it
+    sends a blank row along with the input, which sorts before the real ones and so displaces them.
     """
-    rows = stream.withColumn("_exempt", F.lit(False) if exempt is None else exempt)
-    counts = rows.where(~F.col("_exempt")).groupBy(*keys).agg(F.count("*").alias("_n_ever"))
+    rows = stream.withColumn("_exempt", F.lit(False) if exempt is None else exempt.eqNullSafe(True))
+    sightings = _sightings(rows.where(~F.col("_exempt")), keys)
+    blanks = sightings.where(~F.col("_is_new")).select(*keys)
 
     def pick(batch: MicroBatch) -> None:
         placed = batch.rows.withColumn("_place", F.monotonically_increasing_id())
         grouped = placed.withColumn("_alone", F.when(F.col("_exempt"), F.col("_place")))
-        n_before = F.max("_n_ever") - F.count_if(F.col("_n_ever").isNull())
-        # A row has no count, which puts it before the count of its key.
-        firsts = first_per_key(
-            grouped, [*keys, "_alone"], ["_n_ever", *order, "_place"], _n_before=n_before
-        )
-        new = firsts.where(F.col("_exempt") | (F.col("_n_before") == 0))
-        handle(replace(batch, rows=new.select(*stream.columns)))
+        firsts = first_per_key(grouped, [*keys, "_alone"], ["_exempt", *order, "_place"])
+        handle(replace(batch, rows=firsts.dropna(subset="_exempt").select(*stream.columns)))
 
     observed = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
-    return start_stream(counts.unionByName(observed, allowMissingColumns=True), pick, checkpoint)
+    return start_stream(blanks.unionByName(observed, allowMissingColumns=True), pick, checkpoint)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -61,16 +57,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFr
     suits rows of a few numbers. ``order`` is unique and never null, and is not returned.
     """
     rest = [name for name in stream.columns if name not in (*keys, order)]
-    # In a stream the current time is that of the micro-batch, also when it is replayed.
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            *(F.min_by(name, order).alias(name) for name in rest),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-    )
-    return seen.where("_is_new").drop("_is_new")
+    firsts = _sightings(stream, keys, *(F.min_by(name, order).alias(name) for name in rest))
+    return firsts.where("_is_new").drop("_is_new")
 
 
 def drop_recent_copies(
@@ -81,8 +69,15 @@ def drop_recent_copies(
     The watermark follows the ``arrival`` time, which never goes back, so no row is lost for being
     late, and state is bounded by the traffic of twice that duration.
     """
-    watermarked = thin_copies(stream, keys).withWatermark(arrival, memory)
-    return watermarked.dropDuplicatesWithinWatermark(list(keys))
+    # A watermark starts at the epoch, so rows from an unset clock would be late from the outset.
+    clock = F.greatest(arrival, F.timestamp_seconds(F.lit(1)))
+    return (
+        thin_copies(stream, keys)
+        .withColumn("_clock", clock)
+        .withWatermark("_clock", memory)
+        .dropDuplicatesWithinWatermark(list(keys))
+        .drop("_clock")
+    )
 
 
 def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,3 +96,11 @@ def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].to_numpy())
 
     return stream.mapInArrow(thin, stream.schema)
+
+
+def _sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each key of a micro-batch, with ``_is_new``: whether no earlier micro-batch had it."""
+    # In a stream the current time is that of the micro-batch, also when it is replayed.
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*aggregates, is_new.alias("_is_new"))
