@@ -13,6 +13,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -51,6 +56,16 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match the glob ``pattern``."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many ``matching_paths`` there are, without fetching them from the JVM one by one."""
+    return len(_glob(spark, folder, pattern))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under ``folder``; 0 if it is absent."""
     system, location = _locate(spark, folder)

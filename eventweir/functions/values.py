@@ -11,7 +11,7 @@ from eventweir.schema import MONEY
 
 # The spellings that senders may use. Spark's casts accept more ("12d", "2025", " 7 "), so each
 # text is matched first.
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _CAPITAL = r"\A[^A-Z]*+[A-Z]"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"

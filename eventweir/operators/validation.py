@@ -70,13 +70,12 @@ def with_canonical_ids(events: DataFrame) -> DataFrame:
 
 
 def with_verdict(events: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
-    """Add ``rejected_by``, which is null for a row that may be stored, and all its ``reasons``."""
+    """Add ``rejected_by`` and all its ``reasons``. Both are null for a row that may be stored."""
     rejected_by = F.when(~passes(rules), REJECTED_BY_VALIDATION).when(
         ~passes(TABLE_CONSTRAINTS), REJECTED_BY_CONSTRAINT
     )
-    return events.withColumns(
-        {"rejected_by": rejected_by, "reasons": reasons([*rules, *TABLE_CONSTRAINTS])}
-    )
+    all_reasons = F.when(~is_accepted(), reasons([*rules, *TABLE_CONSTRAINTS]))
+    return events.withColumn("rejected_by", rejected_by).withColumn("reasons", all_reasons)
 
 
 def is_accepted() -> Column:

@@ -13,7 +13,7 @@ from eventweir.sinks.events import event_lake, event_table, quarantine_folder
 from eventweir.sources.files import SOURCE_FILE
 from eventweir.sources.landing import Landing
 from eventweir.sources.lines import stream_lines
-from eventweir.sources.replay import restore_files
+from eventweir.sources.replay import archived_line_no, restore_files
 from eventweir.sources.tables import DELIVERY, read_table
 from eventweir.streaming.discovery import file_ledger, start_file_ledger
 from eventweir.streaming.ingest import Sinks, ingest_folder, start_ingestion
@@ -80,6 +80,18 @@ def ingest_to_table_and_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def ingest_validate_first_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the feed into an empty table, storing each event's first good copy, and return it."""
+    work = scratch_folder(spark, "validate-first")
+    sinks = Sinks(
+        event_table(spark, f"{work}/table", DELIVERY),
+        quarantine_folder(spark, f"{work}/quarantine", DELIVERY),
+    )
+    feed, checkpoint = replay_feed(spark, sf_dir, work), Checkpoint(f"{work}/checkpoint")
+    supervise(start_ingestion(feed, ["delivery_id"], sinks, checkpoint, validate_first=True))
+    return sinks.table.read().select("delivery_id", *EVENT_FIELDS)
+
+
 def live_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed and return what the job recorded about each micro-batch, write and writer."""
     work = scratch_folder(spark, "progress")
@@ -99,7 +111,7 @@ def discover_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Work off the backlog of CSV files a third at a time, and list which micro-batch took each."""
     work = scratch_folder(spark, "discovery")
     archive = read_table(spark, sf_dir, "csv_lines")
-    files_per_batch = restore_files(archive, f"{work}/landing", "csv", n_batches=3)
+    files_per_batch = restore_files(archive, f"{work}/landing", "csv", n_batches=3, whole=True)
     lines = stream_lines(spark, f"{work}/landing", files_per_batch)
     ledger = file_ledger(spark, f"{work}/ledger")
     supervise(start_file_ledger(lines, ledger, Checkpoint(f"{work}/checkpoint")))
@@ -111,7 +123,7 @@ def backfill_validate_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     work = scratch_folder(spark, "backfill")
     restore_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing", "csv")
     fates = backfill(spark, f"{work}/landing", f"{work}/table", f"{work}/quarantine")
-    return fates.select("file_id", "line_no", "event_id", "fate")
+    return fates.select("file_id", archived_line_no().alias("line_no"), "event_id", "fate")
 
 
 def _ingest(

@@ -26,6 +26,11 @@ def sink_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runs.sink_drift(_attempts(spark, sf_dir))
 
 
+def exactly_once_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many micro-batches of each run reached each sink once, more than once, or never."""
+    return runs.write_counts(_attempts(spark, sf_dir))
+
+
 def outage_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stretches of failed writes, and the time to recovery."""
     return runs.outages(_attempts(spark, sf_dir))
@@ -36,6 +41,11 @@ def batch_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runs.duration_model(_attempts(spark, sf_dir))
 
 
+def slow_batch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The writes that took more than twice as long as their size explains."""
+    return runs.slow_writes(_attempts(spark, sf_dir))
+
+
 def end_to_end_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The time from a file becoming available to its commit, for each run."""
     return latency.end_to_end(read_table(spark, sf_dir, "source_files"), _attempts(spark, sf_dir))
@@ -63,6 +73,11 @@ def parse_log_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return logs.entries(read_table(spark, sf_dir, "log_lines"))
 
 
+def failure_cause_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which exceptions the logged errors go back to, how often and in how many runs."""
+    return logs.failure_causes(read_table(spark, sf_dir, "log_lines"))
+
+
 def batch_metrics_from_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts and write time of each micro-batch, recovered from the job's log."""
     return logs.batch_metrics(read_table(spark, sf_dir, "log_lines"))

@@ -26,6 +26,11 @@ def csv_header_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.header_verdicts(read_table(spark, sf_dir, "csv_lines"))
 
 
+def file_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many records of each CSV file are malformed, invalid or unfit for the table."""
+    return files.record_quality(read_table(spark, sf_dir, "csv_lines"))
+
+
 def resent_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The CSV files that were sent again under a new name."""
     return files.resent_files(read_table(spark, sf_dir, "csv_lines"))

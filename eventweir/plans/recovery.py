@@ -13,12 +13,13 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from eventweir import messages
 from eventweir.functions.measures import revenue
+from eventweir.operators.ordered import split_in_order
 from eventweir.plans.inputs import replay_feed
 from eventweir.schema import EVENT_FIELDS, schema_of
 from eventweir.scratch import scratch_folder
 from eventweir.sinks.events import event_table, quarantine_folder
 from eventweir.sources.landing import ARRIVAL_ORDER, Landing
-from eventweir.sources.replay import batches_in, restore_files, split_files
+from eventweir.sources.replay import batches_in, restore_files
 from eventweir.sources.tables import DELIVERY, read_table
 from eventweir.streaming.drills import FailingFolder
 from eventweir.streaming.ingest import Sinks, start_ingestion
@@ -42,7 +43,7 @@ def restart_from_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
     stop.set()
 
     n_batches = math.ceil(batches_in(spark, sf_dir, "csv_lines") / 2)
-    _, halves = split_files(read_table(spark, sf_dir, "csv_lines"), 2)
+    _, halves = split_in_order(read_table(spark, sf_dir, "csv_lines"), ["file_id"], 2)
     for run_no, arrivals in enumerate(halves, start=1):
         files_per_batch = restore_files(arrivals, f"{work}/landing", "csv", n_batches)
         records = Landing(f"{work}/landing", "csv", files_per_batch).watch(spark)

@@ -1,15 +1,27 @@
 """Audits of landing files, given as numbered lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.measures import percent
 from eventweir.functions.values import ascii_lower
 from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, line_block, running
+from eventweir.operators.validation import (
+    BUSINESS_RULES,
+    REJECTED_BY_CONSTRAINT,
+    REJECTED_BY_VALIDATION,
+    Rule,
+    is_accepted,
+    with_verdict,
+)
 from eventweir.schema import EVENT_FIELDS
 from eventweir.scratch import materialize
-from eventweir.sources.csv_records import HEADER, holds_record
+from eventweir.sources.csv_records import HEADER, holds_record, parse_csv
 from eventweir.sources.json_records import json_members
+from eventweir.sources.lines import file_of
 
 _DIGESTS = ("digest_0", "digest_1", "digest_2")
 
@@ -21,18 +33,18 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     means wrongly loaded columns, and a ``missing`` one means a lost record.
     """
     judged = lines.select(
-        "file_id",
+        *file_of(lines),
         F.when(F.col("line_no") == 1, _verdict(F.col("line"))).alias("verdict"),
         holds_record().alias("is_record"),
     )
-    return judged.groupBy("file_id").agg(
+    return judged.groupBy(*file_of(lines)).agg(
         F.coalesce(F.max("verdict"), F.lit("missing")).alias("verdict"),
         F.count_if("is_record").alias("n_records"),
     )
 
 
 def _verdict(header: Column) -> Column:
-    names = F.split(ascii_lower(F.translate(header, '﻿ "', "")), ",")
+    names = F.split(ascii_lower(F.translate(header, '\ufeff "', "")), ",")
     expected = F.lit(list(EVENT_FIELDS))
     return (
         F.when(header == HEADER, "ok")
@@ -43,33 +55,49 @@ def _verdict(header: Column) -> Column:
     )
 
 
+def record_quality(lines: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
+    """Per CSV file with records, how many are malformed, break ``rules`` or do not fit the table.
+
+    Nothing is deduplicated, so each file is judged by itself and a faulty sender stands out.
+    """
+    records, rejected_by = with_verdict(parse_csv(lines), rules), F.col("rejected_by")
+    return records.groupBy(*file_of(lines)).agg(
+        F.count("*").alias("n_records"),
+        F.count("problem").alias("n_malformed"),
+        F.count_if(rejected_by == REJECTED_BY_VALIDATION).alias("n_invalid"),
+        F.count_if(rejected_by == REJECTED_BY_CONSTRAINT).alias("n_refused"),
+        percent(F.count_if(is_accepted()), F.count("*")).alias("accepted_pct"),
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """The CSV files whose records repeat those of an earlier file, with that original.
 
     Each record is hashed together with its rank in the file, and a file's hashes are combined into
     a 192-bit fingerprint. That depends on text and order, yet no file is ever put together.
     """
+    file = file_of(lines)
     hashed = lines.where(holds_record()).select(
-        "file_id", "line_no", *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS)
+        *file, "line_no", *(F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGESTS)
     )
-    ranked = running(hashed, ["file_id"], ["line_no"], {"rank": Fold(F.sum, F.lit(1))}, line_block())
-    fingerprints = ranked.groupBy("file_id").agg(
+    ranked = running(hashed, file, ["line_no"], {"rank": Fold(F.sum, F.lit(1))}, line_block())
+    fingerprints = ranked.groupBy(*file).agg(
         F.count("*").alias("n_records"),
         *(F.bit_xor(F.xxhash64(name, "rank")).alias(name) for name in _DIGESTS),
     )
     files = materialize(fingerprints, "fingerprints")
 
-    content = ["n_records", *_DIGESTS]
-    originals = files.groupBy(*content).agg(F.min("file_id").alias("original_file_id"))
+    content, original = ["n_records", *_DIGESTS], F.col("original")
+    originals = files.groupBy(*content).agg(F.min(F.struct(*file)).alias("original"))
     return (
         look_up(files, originals, content)
-        .where(F.col("file_id") > F.col("original_file_id"))
-        .select("file_id", "original_file_id", "n_records")
+        .where(F.struct(*file) > original)
+        .select(*file, *(original[name].alias(f"original_{name}") for name in file), "n_records")
     )
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
-    """Each member name and JSON kind that senders use: how often, in which files, and if declared."""
+    """Each member name and JSON kind in use: how often, in which files, and if it is declared."""
     return (
         json_members(lines.select("file_id", "line"))
         .groupBy("member_name", "json_kind")

@@ -1,4 +1,7 @@
-"""What the job's and the producers' logs tell. A log is the lines of one ``run_id`` and ``component``."""
+"""What the job's and the producers' logs tell.
+
+A log is the numbered lines of one ``run_id`` and ``component``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from eventweir.sources.logs import parse_log
 _LOG = ["run_id", "component"]
 _COUNT = "([0-9]{1,9})"
 _NAME = "([^ ]+)"
+# A line of a call stack that names what was raised, such as "socket.TimeoutError: no answer".
+_RAISED = r"(?md)^([\w.]*(?:Error|Exception))(?::|$)"
 
 
 def entries(lines: DataFrame) -> DataFrame:
@@ -34,6 +39,19 @@ def entries(lines: DataFrame) -> DataFrame:
     return heads.join(details, [*_LOG, "line_no"], "left").fillna({"n_more_lines": 0})
 
 
+def failure_causes(lines: DataFrame) -> DataFrame:
+    """The logged errors by their ``cause``: the last exception that the call stack names."""
+    raised = F.regexp_extract_all("detail", F.lit(_RAISED), 1)
+    cause = F.coalesce(F.try_element_at(raised, F.lit(-1)), F.lit("unknown"))
+    failures = entries(lines).where(F.col("log_level") == "ERROR")
+    return failures.groupBy("component", cause.alias("cause")).agg(
+        F.count("*").alias("n_failures"),
+        F.count_distinct("run_id").alias("n_runs"),
+        F.min("logged_at").alias("first_seen"),
+        F.max("logged_at").alias("last_seen"),
+    )
+
+
 def batch_metrics(lines: DataFrame) -> DataFrame:
     """Per run and micro-batch, the rows stored and quarantined and the write time, as last logged."""
     kinds = {

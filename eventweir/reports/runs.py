@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventweir.functions.measures import duration_stats, percent, total
 from eventweir.functions.times import seconds_between
 from eventweir.operators.dedupe import first_per_key
+from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
 from eventweir.operators.summaries import with_share
 from eventweir.reports.attempts import (
@@ -95,6 +96,25 @@ def sink_drift(attempts: DataFrame) -> DataFrame:
     return batches.withColumns({"drift_seconds": drift, "written_to": written_to})
 
 
+def write_counts(attempts: DataFrame) -> DataFrame:
+    """Per run and sink, how many batches were written once, more than once, or never.
+
+    ``n_never_tried`` counts the gaps between the first and the last batch number reported.
+    """
+    batches = (
+        each_once(attempts, *BATCH, "sink", "status")
+        .groupBy(*BATCH, "sink")
+        .agg(F.count_if(succeeded()).alias("n_writes"))
+    )
+    n_writes = F.col("n_writes")
+    return batches.groupBy("run_id", "sink").agg(
+        F.count_if(n_writes == 1).alias("n_written_once"),
+        F.count_if(n_writes > 1).alias("n_written_again"),
+        F.count_if(n_writes == 0).alias("n_never_written"),
+        (F.max("batch_id") - F.min("batch_id") + 1 - F.count("*")).alias("n_never_tried"),
+    )
+
+
 def outages(attempts: DataFrame) -> DataFrame:
     """Each unbroken stretch of failed writes to one sink of a run, and the time to recovery."""
     stream, order = ["run_id", "sink"], ["start_ts", "attempt_id"]
@@ -122,19 +142,32 @@ def outages(attempts: DataFrame) -> DataFrame:
 
 def duration_model(attempts: DataFrame) -> DataFrame:
     """Per sink, the least-squares line of a write's duration on its rows, and how well it fits."""
-    samples = (
-        each_once(attempts.where(succeeded()), "sink", "n_rows", "start_ts", "end_ts")
-        .withColumn("seconds", duration())
-        .dropna(subset=["n_rows", "seconds"])
-    )
     has_line = F.min("n_rows") < F.max("n_rows")
     has_variance = F.min("seconds") < F.max("seconds")
     explained = F.try_divide(
         F.pow(F.covar_pop("seconds", "n_rows"), 2), F.var_pop("seconds") * F.var_pop("n_rows")
     )
-    return samples.groupBy("sink").agg(
+    return _timed_writes(attempts).groupBy("sink").agg(
         F.count("*").alias("n_attempts"),
         F.when(has_line, F.regr_intercept("seconds", "n_rows")).alias("fixed_seconds"),
         F.when(has_line, F.regr_slope("seconds", "n_rows")).alias("seconds_per_row"),
         F.when(has_line & has_variance, explained).alias("r_squared"),
     )
+
+
+def slow_writes(attempts: DataFrame, factor: float = 2.0) -> DataFrame:
+    """The writes that took over ``factor`` times what the sink's ``duration_model`` expects."""
+    expected = F.col("fixed_seconds") + F.col("n_rows") * F.col("seconds_per_row")
+    return (
+        look_up(_timed_writes(attempts), duration_model(attempts), ["sink"], "inner")
+        .where((expected > 0) & (F.col("seconds") > factor * expected))
+        .select("attempt_id", *BATCH, "sink", "n_rows", "seconds", expected.alias("expected_seconds"))
+    )
+
+
+def _timed_writes(attempts: DataFrame) -> DataFrame:
+    return (
+        each_once(attempts.where(succeeded()), *BATCH, "sink", "n_rows", "start_ts", "end_ts")
+        .withColumn("seconds", duration())
+        .dropna(subset=["n_rows", "seconds"])
+    )

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir import filesystem
-from eventweir.session import is_local
+from eventweir.session import WRITE_DEFAULTS, defaults_within, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +27,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     size of the result, so later joins broadcast it only when it really is small.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_and_reopen(frame, f"{scratch_folder(spark, purpose)}/rows", spark)
+
+
+def write_and_reopen(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    """Write ``frame`` to the new Parquet folder ``path`` and open that in the session ``reader``."""
+    with defaults_within(frame.sparkSession, WRITE_DEFAULTS):
+        frame.write.parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)

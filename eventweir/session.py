@@ -1,7 +1,7 @@
 """Spark session set-up.
 
-No result depends on the session's time zone or ANSI mode, so any session will do. The settings
-here only affect speed and memory, and a value that the user has set is never replaced.
+No result depends on the session's time zone or ANSI mode, so any session will do. The library's
+defaults only affect speed and memory, and a value that the user has set is never replaced.
 """
 
 from collections.abc import Iterator, Mapping
@@ -10,6 +10,15 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column costs time in each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SESSION_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(
@@ -17,30 +26,25 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session that shows times in UTC and has the library's defaults."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    """Start or join a session that shows times in UTC. ``settings`` have the last word."""
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _SESSION_DEFAULTS)
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Give ``spark`` the library's value for each setting that it leaves unset."""
-    defaults = {
-        # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Folders are listed on every trigger; a task per subfolder costs more than it saves.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
-    }
-    _set_where_unset(spark, defaults)
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that ``spark`` leaves unset, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 @contextmanager
 def defaults_within(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that ``spark`` leaves unset, for the length of a ``with`` block."""
-    filled = _set_where_unset(spark, defaults)
+    filled = set_defaults(spark, defaults)
     try:
         yield
     finally:
@@ -51,17 +55,14 @@ def defaults_within(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
 def parallelism(spark: SparkSession) -> int:
     """How many ways to split work: the configured shuffle width, or else the number of cores."""
     configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    if configured:
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster that is still adding executors reports too few cores.
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def _set_where_unset(spark: SparkSession, values: Mapping[str, str]) -> list[str]:
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
-    return unset

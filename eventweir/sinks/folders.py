@@ -5,16 +5,22 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from eventweir import filesystem
 from eventweir.operators.joins import look_up
-from eventweir.schema import schema_of
-from eventweir.session import apply_defaults
+from eventweir.session import WRITE_DEFAULTS, defaults_within
 from eventweir.sinks import new_load_id
 
 MAX_ROWS_PER_FILE = 2_000_000
 
+_WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
+    # A folder is complete once it is published, so it needs no marker file.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+_VISIBLE = "[^_.]*"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -57,18 +63,21 @@ class _Folder:
     partition_by: str | None = None
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        apply_defaults(rows.sparkSession)
         writer = conform(rows, self.schema).write.format(self.file_format.name)
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        writer.options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **self.file_format.write_options)
-        writer.save(path)
+        with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
+            writer.options(**_WRITE_OPTIONS, **self.file_format.write_options).save(path)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        if not filesystem.visible_names(self.spark, path):
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        return reader.load(path, **self.file_format.read_options).select(*schema.names)
+    def _read(self, root: str, subfolders: list[str] | None = None) -> DataFrame:
+        """The rows under ``root``, or only those in some of its ``subfolders``."""
+        if subfolders is None:
+            subfolders = [root] if filesystem.count_matches(self.spark, root, _VISIBLE) else []
+        if not subfolders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.format(self.file_format.name).schema(self.schema)
+        rows = reader.load(subfolders, basePath=root, **self.file_format.read_options)
+        return rows.select(*self.schema.names)
 
 
 class AppendFolder(_Folder):
@@ -78,7 +87,7 @@ class AppendFolder(_Folder):
     """
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load, unless it is empty. Repeating it adds only what the first attempt left out."""
+        """Add a load, unless it is empty. Repeating it adds only what was left out before."""
         with filesystem.staging_folder(self.spark, self.path) as staged:
             self._write(rows, staged)
             if self.partition_by:
@@ -95,18 +104,28 @@ class AppendFolder(_Folder):
         self.append(look_up(rows, self.read().select(*keys), keys, "left_anti"), new_load_id())
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        """All published rows, or those of one load."""
-        rows = self._read(self.path, schema_of(self.schema, load_id=StringType()))
-        return (rows.where(F.col("load_id") == load_id) if load_id else rows).drop("load_id")
+        """All published rows, or those of the loads that match the glob ``load_id``."""
+        if load_id is None:
+            return self._read(self.path)
+        loads = filesystem.matching_paths(self.spark, self.path, self._folders_of(load_id))
+        return self._read(self.path, loads)
+
+    def count_loads(self, load_id: str = "*") -> int:
+        """How many load folders match the glob ``load_id``."""
+        return filesystem.count_matches(self.spark, self.path, self._folders_of(load_id))
 
     def files_of(self, load_id: str) -> DataFrame:
         """One row per row of a load, with the ``_metadata`` of the file that holds it."""
         return self.read(load_id).select("_metadata")
 
+    def _folders_of(self, load_id: str) -> str:
+        partition = f"{self.partition_by}=*/" if self.partition_by else ""
+        return f"{partition}load_id={load_id}"
+
     def _has_rows(self, staged: str) -> bool:
         # Of the tasks of a write, only the first leaves a file when it has no rows.
-        several_files = len(filesystem.visible_names(self.spark, staged)) > 1
-        return several_files or not self._read(staged, self.schema).isEmpty()
+        several_files = filesystem.count_matches(self.spark, staged, _VISIBLE) > 1
+        return several_files or not self._read(staged).isEmpty()
 
 
 class SnapshotFolder(_Folder):
@@ -128,4 +147,4 @@ class SnapshotFolder(_Folder):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the newest."""
-        return self._read(self.location(self.version() if version is None else version), self.schema)
+        return self._read(self.location(self.version() if version is None else version))

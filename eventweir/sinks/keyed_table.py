@@ -8,7 +8,7 @@ have grown to a fair share of the table, which keeps total writing proportional
     snapshots/000002/                           the table at its last compaction
     changes/000002/load_id=0000000001-LOAD/     the upserts since then, in order
 
-Only the highest snapshot number is read; folders with lower numbers can be expired.
+Only the highest snapshot number is read; ``obsolete_folders`` lists what can be expired.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,9 @@ from eventweir.sinks import new_load_id
 from eventweir.sinks.folders import AppendFolder, SnapshotFolder
 
 _COMPACTION_SIZE_RATIO = 0.25
+# However small a load is, listing and opening it slows a reader as much as this many bytes do.
+_LOAD_OVERHEAD_BYTES = 32 * 1024 * 1024
+_NUMBER_DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class KeyedTable:
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``. An existing table is left as it is."""
-        exists = self._snapshots.version() or self._load_names(0)
+        exists = self._snapshots.version() or self._changes(0).count_loads()
         if rows is not None and not exists:
             absent = [name for name in self.schema.names if name not in rows.columns]
             self._snapshots.replace(rows.withColumns({name: F.lit(None) for name in absent}))
@@ -61,22 +64,23 @@ class KeyedTable:
         makes it safe to replay a micro-batch even if its rows were computed from the table itself.
         """
         self._compact_if_due()
-        version = self._snapshots.version()
-        number = len(self._load_names(version)) + 1
+        changes = self._changes(self._snapshots.version())
+        number = changes.count_loads() + 1
         load_id = load_id or new_load_id()
-        new_place = self._changes(version), f"{number:010d}-{load_id}"
-        changes, name = self._find_load(load_id) or new_place
+        new_place = changes, f"{number:0{_NUMBER_DIGITS}d}-{load_id}"
+        # A replayed load is still computed, since that is what commits a stream's state.
+        folder, name = self._find_load(load_id) or new_place
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        changes.append(rows.withColumns({"change_no": F.lit(number), "deleted": deleted}), name)
+        folder.append(rows.withColumns({"change_no": F.lit(number), "deleted": deleted}), name)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not change the returned rows."""
         version = self._snapshots.version()
         snapshot = self._snapshots.read(version)
-        n_loads = len(self._load_names(version))
+        changes = self._changes(version).read()
+        n_loads = self._changes(version).count_loads()
         if not n_loads:
             return snapshot
-        changes = self._changes(version).read()
         order = [*self.precedence, "change_no"]
         if self.precedence:
             current = last_per_key(
@@ -90,7 +94,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        if not self._load_names(self._snapshots.version()):
+        if not self._changes(self._snapshots.version()).count_loads():
             return
         rows = self.read()
         if self.cluster_by:
@@ -98,6 +102,18 @@ class KeyedTable:
             rows = rows.sortWithinPartitions(*self.cluster_by)
         self._snapshots.replace(rows)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only readers from before the last compaction still need.
+
+        The table never removes them itself, since it cannot know when those readers are done.
+        """
+        newest = self._snapshots.version()
+        folders = [
+            *map(self._snapshots.location, range(newest)),
+            *(self._changes(version).path for version in range(newest - 1)),
+        ]
+        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
+
     def files_of(self, load_id: str) -> DataFrame:
         """One row per row of a recent load, with the ``_metadata`` of the file that holds it."""
         changes, name = self._find_load(load_id)
@@ -111,24 +127,20 @@ class KeyedTable:
         schema = schema_of(self.schema, change_no=IntegerType(), deleted=BooleanType())
         return AppendFolder(self.spark, f"{self.path}/changes/{version:06d}", schema)
 
-    def _load_names(self, version: int) -> list[str]:
-        folders = filesystem.visible_names(self.spark, self._changes(version).path)
-        return [folder.removeprefix("load_id=") for folder in folders]
-
     def _find_load(self, load_id: str) -> tuple[AppendFolder, str] | None:
-        """Look on both sides of the last compaction, which may fall between a load and its replay."""
+        """Look on both sides of the last compaction, which may fall before a load's replay."""
         newest = self._snapshots.version()
-        for version in (newest, newest - 1):
-            for name in self._load_names(version):
-                if name.partition("-")[2] == load_id:
-                    return self._changes(version), name
+        pattern = f"load_id={'?' * _NUMBER_DIGITS}-{load_id}"
+        for changes in (self._changes(newest), self._changes(newest - 1)):
+            if found := filesystem.matching_paths(self.spark, changes.path, pattern):
+                return changes, found[0].rpartition("load_id=")[2]
         return None
 
     def _compact_if_due(self) -> None:
         version = self._snapshots.version()
-        n_loads = len(self._load_names(version))
+        n_loads = self._changes(version).count_loads()
         if n_loads and n_loads % self.compact_every == 0:
             changed = filesystem.size_in_bytes(self.spark, self._changes(version).path)
             settled = filesystem.size_in_bytes(self.spark, self._snapshots.location(version))
-            if changed >= _COMPACTION_SIZE_RATIO * settled:
+            if changed + n_loads * _LOAD_OVERHEAD_BYTES >= _COMPACTION_SIZE_RATIO * settled:
                 self.compact()

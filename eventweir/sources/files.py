@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StringType, StructType
 
 from eventweir.schema import schema_of
-from eventweir.session import apply_defaults, parallelism
+from eventweir.session import parallelism, set_defaults
 
 BATCH_BYTES_SETTING = "spark.eventweir.batchBytes"
 SOURCE_FILE = schema_of(file_id=LongType(), file_name=StringType())
@@ -40,13 +40,19 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(configured) if configured else parallelism(spark) * _BATCH_BYTES_PER_TASK
 
 
+def expect_many_files(spark: SparkSession) -> None:
+    """Have each listing task take many paths. Left alone, Spark would spend a task on each."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    set_defaults(spark, {setting: str(parallelism(spark))})
+
+
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every file once, oldest first, in micro-batches of limited size.
 
     Without ``files_per_batch`` the limit is ``batch_bytes``, so a backlog of any size is worked
     off in pieces that fit. A file is never passed over for being old.
     """
-    apply_defaults(spark)
+    expect_many_files(spark)
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
@@ -54,7 +60,15 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 
 
 def stream_parquet(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """The rows of the Parquet files that are in ``folder`` or arrive there later."""
-    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """The rows of the Parquet files that are in ``folder`` or arrive there later.
+
+    If ``recursive``, files in any subfolder count, and the names of subfolders give no columns.
+    """
+    reader = file_stream_reader(spark, files_per_batch).schema(schema)
+    return reader.parquet(folder, recursiveFileLookup=recursive)

@@ -41,7 +41,9 @@ class Landing:
         ``problem`` and the ``raw_line``. Both are null on records.
         """
         if self.file_format == "parquet":
-            rows = stream_parquet(spark, self.folder, DELIVERED_EVENT, self.files_per_batch)
+            rows = stream_parquet(
+                spark, self.folder, DELIVERED_EVENT, self.files_per_batch, recursive=True
+            )
             split_start = F.col("_metadata.file_block_start").alias("split_start")
             return with_money_prices(rows.select(*source_file(self.folder), split_start, "*"))
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from eventweir.operators.joins import look_up
 from eventweir.schema import schema_of
 from eventweir.scratch import materialize
-from eventweir.sources.files import SOURCE_FILE, file_stream_reader, source_file
+from eventweir.sources.files import SOURCE_FILE, expect_many_files, file_stream_reader, source_file
 
 LINE_ORIGIN = schema_of(SOURCE_FILE, line_no=IntegerType())
 SPLIT = schema_of(SOURCE_FILE, split_start=LongType())
@@ -48,6 +48,7 @@ def stream_lines_below_header(
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files now in ``folder``, with a ``place`` that counts up in each split."""
+    expect_many_files(spark)
     lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
     return lines.withColumn("place", F.monotonically_increasing_id())
 
@@ -80,6 +81,11 @@ def origin_of(lines: DataFrame) -> list[str]:
     return [name for name in LINE_ORIGIN.names if name in lines.columns]
 
 
+def file_of(lines: DataFrame) -> list[str]:
+    """The columns of ``lines`` that together identify a file and give its place in the order."""
+    return [name for name in SOURCE_FILE.names if name in lines.columns]
+
+
 def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     value, split_start = text[0], F.col("_metadata.file_block_start")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)

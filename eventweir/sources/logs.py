@@ -1,9 +1,10 @@
 """Log lines as timed messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.values import read_time
+from eventweir.sources.lines import read_lines
 
 # An entry starts with "TIME - LEVEL - " or "TIME | LEVEL | NAME | ".
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
@@ -11,6 +12,13 @@ _PREFIX = rf"\A{_TIME}(?: - [A-Z]+ - | \| [A-Z]+ \| [a-z_]+ \| )"
 _TIME_LENGTH = len("2025-01-31 23:59:59,999")
 
 
+def read_job_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the job's log files in ``folder``; a file's name is its ``run_id``."""
+    return read_lines(spark, folder).select(
+        F.col("file_name").alias("run_id"), F.lit("job").alias("component"), "line_no", "line"
+    )
+
+
 def parse_log(lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, ``log_level`` and ``message`` to each line that starts a log entry.
 

@@ -14,21 +14,22 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir import filesystem
 from eventweir.functions.values import is_blank
-from eventweir.operators.ordered import Fold, running
-from eventweir.scratch import materialize
-from eventweir.session import apply_defaults, parallelism
+from eventweir.operators.ordered import split_in_order
+from eventweir.session import WRITE_DEFAULTS, defaults_within, parallelism
 from eventweir.sources.csv_records import HEADER
 from eventweir.sources.files import NUMBERED, batch_bytes, stream_parquet
 from eventweir.sources.tables import read_table, stream_table, table_path
 
 ALL_FILES = 2**31 - 1
+PIECE_LINES = 50_000
 
-_MAX_RESCANS = 3
+_PIECE = ("file_id", "piece")
+_PIECE_DIGITS = 5
 
 
 def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -47,9 +48,9 @@ def replay_table(
     n_batches = batches_in(spark, data_dir, name)
     if n_batches == 1:
         return stream_table(spark, data_dir, name)
-    apply_defaults(spark)
     rows = read_table(spark, data_dir, name)
-    rows.repartitionByRange(n_batches * parallelism(spark), *order).write.parquet(landing)
+    with defaults_within(spark, WRITE_DEFAULTS):
+        rows.repartitionByRange(n_batches * parallelism(spark), *order).write.parquet(landing)
 
     # Files are named part-<range number>-..., so that number is their place in the order.
     names = sorted(filesystem.visible_names(spark, landing), key=lambda n: int(n.split("-")[1]))
@@ -63,86 +64,84 @@ def replay_table(
     return stream_parquet(spark, landing, rows.schema, files_per_batch)
 
 
-def split_files(lines: DataFrame, n_groups: int) -> tuple[int, list[DataFrame]]:
-    """Cut archived ``lines`` into at most ``n_groups`` runs of consecutive files.
-
-    Returns the number of files in a group and the groups in order. Only the last may be smaller.
-    """
-    if n_groups == 1:
-        return ALL_FILES, [lines]
-    if n_groups > _MAX_RESCANS:
-        # Once the archive is sorted, each group reads only its own part of it.
-        n_ranges = n_groups * parallelism(lines.sparkSession)
-        lines = materialize(lines.repartitionByRange(n_ranges, "file_id", "line_no"), "archive")
-    files = materialize(lines.select("file_id").distinct(), "files")
-    n_files = files.count()
-    size = max(1, math.ceil(n_files / n_groups))
-    ranked = running(files, [], ["file_id"], {"rank": Fold(F.sum, F.lit(1))})
-    ends_group = (F.col("rank") % size == 0) & (F.col("rank") < n_files)
-
-    groups, rest = [], lines
-    for last_id in sorted(row.file_id for row in ranked.where(ends_group).take(n_groups)):
-        groups.append(rest.where(F.col("file_id") <= last_id))
-        rest = lines.where(F.col("file_id") > last_id)
-    return size, [*groups, rest]
-
-
-def restore_files(lines: DataFrame, landing: str, file_format: str, n_batches: int = 1) -> int:
+def restore_files(
+    lines: DataFrame, landing: str, file_format: str, n_batches: int = 1, whole: bool = False
+) -> int:
     """Add archived ``lines`` to ``landing`` as one CSV or JSON file per ``file_id``.
 
-    The files land in ``n_batches`` deliveries, one after the other. Returns the number of files
-    per micro-batch with which a stream takes them in ``file_id`` order.
+    A file has a single writer, so one of more than ``PIECE_LINES`` records lands as numbered pieces
+    that many tasks write, unless it must stay ``whole``. The files land in ``n_batches``
+    deliveries, one after the other. Returns the number of files per micro-batch with which a
+    stream takes them in order.
     """
     spark = lines.sparkSession
-    apply_defaults(spark)
     filesystem.make_folder(spark, landing)
     mounted = filesystem.mounted_path(spark, landing)
-    files_per_batch, deliveries = split_files(lines, n_batches)
+
+    # Line 1 of every piece is left free for a header.
+    records_before = F.greatest(F.col("line_no") - 2, F.lit(0))
+    piece = F.lit(0) if whole else F.floor(records_before / PIECE_LINES)
+    pieces = lines.select(
+        "file_id",
+        F.lpad(piece.cast("string"), _PIECE_DIGITS, "0").alias("piece"),
+        (F.col("line_no") - piece * PIECE_LINES).cast("int").alias("line_no"),
+        "line",
+    )
+    files_per_batch, deliveries = split_in_order(pieces, _PIECE, n_batches)
     for delivery in deliveries:
         text = _file_text(delivery, HEADER if file_format == "csv" else None)
         if mounted:
             _write_to_mounted_disk(text, mounted, file_format)
         else:
-            text.write.mode("append").partitionBy("file_id").text(landing)
-    return files_per_batch
+            text.write.mode("append").partitionBy(*_PIECE).text(landing)
+    return files_per_batch or ALL_FILES
+
+
+def archived_line_no() -> Column:
+    """The archive's number for the line at ``line_no`` of the restored file ``file_name``."""
+    piece = F.substring(F.substring_index("file_name", "piece=", -1), 1, _PIECE_DIGITS)
+    return F.col("line_no") + piece.cast("int") * PIECE_LINES
 
 
-def _file_text(lines: DataFrame, header: str | None) -> DataFrame:
-    """Each file's lines in order. A line that the archive lacks is left blank, to keep the others'
-    numbers; a lacking ``header`` is put back, so that no record is taken for it."""
+def _file_text(pieces: DataFrame, header: str | None) -> DataFrame:
+    """The lines of each piece, together and in order.
+
+    A line that the archive lacks is left blank, which keeps the numbers of the others. A lacking
+    ``header`` is put back, so that no record is taken for it.
+    """
     line, line_no = F.col("line"), F.col("line_no")
-    line_before = F.lag(line_no, 1, 0).over(Window.partitionBy("file_id").orderBy(line_no))
+    line_before = F.lag(line_no, 1, 0).over(Window.partitionBy(*_PIECE).orderBy(line_no))
     text = F.concat(F.repeat(F.lit("\n"), line_no - line_before - 1), line)
     if header:
         lacks_header = (line_before == 0) & ((line_no > 1) | is_blank(line))
         text = F.when(lacks_header, F.concat(F.lit(header), text)).otherwise(text)
-    return (
-        lines.repartition(parallelism(lines.sparkSession), "file_id")
-        .withColumn("line", text)
-        .sortWithinPartitions("file_id", "line_no")
-        .select("file_id", "line")
-    )
+    in_order = pieces.withColumn("line", text).sortWithinPartitions(*_PIECE, "line_no")
+    return in_order.select(*_PIECE, "line")
 
 
 def _write_to_mounted_disk(text: DataFrame, folder: str, extension: str) -> None:
-    """Write from the tasks directly. On such a disk Spark's own writer starts three ``chmod``
-    processes for every file, which for small files takes ten times as long as the writing."""
-    name_pattern = f"{NUMBERED}%d.{extension}"
+    """Write from the tasks directly, each file under a hidden name until it is complete.
+
+    On such a disk Spark's own writer starts three ``chmod`` processes for every file, which for
+    small files takes ten times as long as the writing.
+    """
 
     # Nested so that they are shipped by value and executors need not have this package installed.
-    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[str]]]:
+    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
         for batch in batches:
-            runs, lines = pc.run_end_encode(batch["file_id"]), batch["line"].to_numpy(False)
+            runs, lines = pc.run_end_encode(batch["name"]), batch["line"].to_numpy(False)
             ends = runs.run_ends.to_pylist()
-            for file_id, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield file_id, lines[start:end]
+            for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                yield name, lines[start:end]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_id, runs in groupby(runs_of_one_file(batches), key=lambda run: run[0]):
+        for name, runs in groupby(runs_of_one_file(batches), key=lambda run: run[0]):
             unfinished = os.path.join(folder, f".{uuid.uuid4().hex}")
             with open(unfinished, "w", encoding="utf-8", newline="") as file:
                 file.writelines("\n".join(lines) + "\n" for _, lines in runs)
-            os.replace(unfinished, os.path.join(folder, name_pattern % file_id))
+            os.replace(unfinished, os.path.join(folder, f"{name}.{extension}"))
         yield from ()
 
-    text.mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+    name = F.concat(F.lit(NUMBERED), F.col("file_id").cast("string"), F.lit(".piece="), "piece")
+    written = text.select(name.alias("name"), "line").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem, messages
-from eventweir.session import SHUFFLE_PARTITIONS, apply_defaults, defaults_within, parallelism
+from eventweir.scratch import write_and_reopen
+from eventweir.session import SHUFFLE_PARTITIONS, defaults_within, parallelism
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 
@@ -83,8 +84,7 @@ class MicroBatch:
         session, in which Spark turns off adaptive execution and with it the splitting of hot keys.
         """
         with filesystem.staging_folder(self.spark, self.checkpoint.path) as path:
-            frame.write.parquet(path)
-            yield self.spark.read.schema(frame.schema).parquet(path)
+            yield write_and_reopen(frame, path, self.spark)
 
 
 BatchHandler = Callable[[MicroBatch], None]
@@ -120,7 +120,6 @@ def start_stream(
         .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    apply_defaults(spark)
     with defaults_within(spark, _stream_defaults(spark, checkpoint)):
         query = writer.start()
     stream_id.set_result(query.id)
@@ -137,6 +136,7 @@ def supervise(
     A stop request lets the micro-batches in flight finish. If one stream fails, the others are
     stopped and its error is raised, so a job never lingers half alive.
     """
+    log.info(messages.STREAMS_RUNNING)
     try:
         while running := [query for query in queries if query.isActive]:
             _raise_any_failure(queries)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from eventweir.functions.times import seconds_between
+from eventweir.operators.summaries import with_share
 from eventweir.schema import schema_of
 from eventweir.sinks import new_load_id
 from eventweir.sinks.database import DatabaseTable
@@ -123,6 +124,17 @@ class ProgressLog:
         """One row per write to a sink, in the form that the run reports take."""
         return self._writes.read().select(*_ATTEMPT.names).distinct()
 
+    def phase_shares(self) -> DataFrame:
+        """Per run, the time that its micro-batches spent in each phase, and that time's share."""
+        phases = [name for name in _PHASES if name != "total_ms"]
+        totals = (
+            self._batches.read()
+            .unpivot("run_id", phases, "phase", "millis")
+            .groupBy("run_id", F.substring_index("phase", "_ms", 1).alias("phase"))
+            .agg(F.sum("millis").alias("total_millis"))
+        )
+        return with_share(totals, ["run_id"], "total_millis")
+
     def read(self) -> DataFrame:
         """One row per writer of each write, beside the figures of its micro-batch.
 

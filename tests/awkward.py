@@ -11,7 +11,7 @@ from decimal import Decimal
 from eventweir.sources.csv_records import HEADER
 from tests.helpers import uid
 
-ODD_IDS = ["", " ", "a", "a ", "A", "É", "é", "\\N", "#1", "﻿event_id", "🛒", "￿"]
+ODD_IDS = ["", " ", "a", "a ", "A", "É", "é", "\\N", "#1", "\ufeffevent_id", "🛒", "\uffff"]
 ODD_TYPES = ["Purchase", " view ", "", "refund", "🛒" * 20, "x" * 21]
 ODD_TIMES = [
     datetime(1970, 1, 1, tzinfo=UTC),
@@ -21,7 +21,7 @@ ODD_TIMES = [
 ]
 ODD_PRICES = [1.005, -24.995, 0.004, 99999999.994, 99999999.995, 1e300, float("nan"), float("inf")]
 HEADERS = [
-    "﻿" + HEADER,
+    "\ufeff" + HEADER,
     HEADER.upper(),
     '"event_id", user_id,product_id,event_type,price,event_timestamp',
     "user_id,event_id,product_id,event_type,price,event_timestamp",
