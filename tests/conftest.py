@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 
 from eventweir.session import build_session
+from tests.awkward import AwkwardTables
+from tests.helpers import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "eventweir-tests",
-        "local[*]",
+        # A failed task is run once more, as it would be on a cluster.
+        "local[*,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
@@ -22,7 +26,7 @@ def spark():
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -30,3 +34,27 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def shop(data_root) -> Path:
+    """A data folder of realistic events."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    """A small data folder full of ties, nulls, repeats and edge values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["shop", "awkward", "empty"])
+def folder(request) -> Path:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventweir.plans import sql
+from eventweir.schema import EVENT_FIELDS
+from eventweir.sources.csv_records import HEADER
 from eventweir.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -45,6 +49,33 @@ def event(number: int, **changes) -> dict:
     return row
 
 
+def csv_line(number: int, **cells) -> str:
+    """The CSV record of ``event(number)``, with the text of some ``cells`` replaced."""
+    row = event(number) | cells
+    return ",".join("" if row[name] is None else str(row[name]) for name in EVENT_FIELDS)
+
+
+def land(folder: Path, number: int, *lines: str, header: str | None = HEADER) -> Path:
+    """Put a text file into a landing folder. The lower its ``number``, the older it is."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"events_{number}.txt"
+    path.write_text("".join(f"{line}\n" for line in ([header] if header else []) + [*lines]))
+    return _dated(path, number)
+
+
+def land_parquet(folder: Path, number: int, rows: pa.Table) -> Path:
+    """Put a Parquet file into a landing folder. The lower its ``number``, the older it is."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"events_{number}.parquet"
+    pq.write_table(rows, path)
+    return _dated(path, number)
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    """Every file under ``folder``, hidden or not, with its content."""
+    return {str(path): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def arrow(rows: list, schema: StructType) -> pa.Table:
     """``rows``, dicts or tuples, as an Arrow table."""
     dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -74,6 +105,16 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def expected_by_sql(folder: Path, name: str) -> pa.Table:
+    """What DuckDB makes of the SQL statement of the plan ``name``."""
+    return duck(folder).sql(sql.statement(name)).to_arrow_table()
+
+
+def table_rows(folder: Path, name: str, *columns: str) -> list[tuple]:
+    """Some ``columns`` of a table of a data folder, read without Spark."""
+    return rows_of(pq.read_table(folder / f"{name}.parquet"), *columns)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of ``result`` as sorted tuples, with times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -113,6 +154,11 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _dated(path: Path, number: int) -> Path:
+    os.utime(path, (at(number).timestamp(),) * 2)
+    return path
+
+
 def _in_utc(value):
     if not isinstance(value, datetime):
         return value
