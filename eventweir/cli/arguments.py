@@ -29,6 +29,8 @@ def build_parser() -> ArgumentParser:
     compact = command(commands.compact)
     compact.add_argument("--table", metavar="DIR", required=True, help="the event table's folder")
 
+    discover = command(commands.discover, _input, _stream, _result)
+    discover.add_argument("--into", metavar="DIR", required=True, help="the ledger's folder")
     live = command(commands.live, _stream, _result)
     live.add_argument("name", choices=commands.LIVE_TABLES)
     live.add_argument("--lake", metavar="DIR", required=True, help="the lake that ingest fills")

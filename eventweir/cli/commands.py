@@ -22,9 +22,10 @@ from eventweir.sinks.database import DatabaseSettings
 from eventweir.sinks.events import event_table, open_event_table
 from eventweir.sources.files import stream_parquet
 from eventweir.sources.landing import Landing
-from eventweir.sources.lines import read_lines
+from eventweir.sources.lines import read_lines, stream_lines
 from eventweir.sources.logs import read_job_logs
 from eventweir.streaming import attribution, features, sessions, windows
+from eventweir.streaming.discovery import file_ledger, start_file_ledger
 from eventweir.streaming.ingest import ingest_folder
 from eventweir.streaming.lifecycle import Checkpoint, supervise
 from eventweir.streaming.progress import ProgressLog
@@ -88,6 +89,14 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     _run_until_stopped(spark, args, query, progress.record_batches if progress else None)
 
 
+def discover(spark: SparkSession, args: Namespace) -> None:
+    """Keep a ledger of the CSV files that land, and give its rows at the end."""
+    ledger = file_ledger(spark, args.into)
+    lines = stream_lines(spark, args.input, args.files_per_batch)
+    _run_until_stopped(spark, args, start_file_ledger(lines, ledger, _checkpoint(args)))
+    _deliver(ledger.read(), args)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of CSV files in one batch run."""
     target = _table_location(spark, args)

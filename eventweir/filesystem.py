@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -72,6 +72,20 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. It must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> bool:
     """Date a file, and tell whether that worked: object stores ignore the request."""
     system, location = _locate(spark, path)
@@ -91,7 +105,7 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
-    """Make a fully written folder visible under the new name ``target`` in one rename."""
+    """Make a fully written file or folder visible under the new name ``target`` in one rename."""
     system, source = _locate(spark, staged)
     _, destination = _locate(spark, target)
     if system.exists(destination):

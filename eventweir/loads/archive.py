@@ -1,11 +1,13 @@
 """An event archive whose schema grows as senders add fields."""
 
-from dataclasses import replace
+import json
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventweir import filesystem
 from eventweir.schema import schema_of
 from eventweir.sinks.folders import AppendFolder
 
@@ -20,13 +22,44 @@ def widen(known: StructType, incoming: StructType) -> StructType:
     return schema_of(**types)
 
 
-def append_widening(archive: AppendFolder, rows: DataFrame, load_id: str) -> AppendFolder:
-    """Append ``rows``, which may bring new columns or lack old ones; return the widened archive.
+@dataclass(frozen=True)
+class Archive:
+    """Append-only Parquet at ``path``, with each version of its schema in ``_schemas``.
 
-    Old files stay as they are. Read with the wider schema they give null for the new columns, and
-    no file footers have to be merged to find that schema.
+    Old files stay as they are. Read with the newest schema they give null for the added columns,
+    and no file footers have to be merged to find that schema.
     """
-    widened = replace(archive, schema=widen(archive.schema, rows.schema))
-    lacking = [name for name in widened.schema.names if name not in rows.columns]
-    widened.append(rows.withColumns(dict.fromkeys(lacking, F.lit(None))), load_id)
-    return widened
+
+    spark: SparkSession
+    path: str
+
+    def schema(self) -> StructType:
+        """Every column that any load has brought, in order of first appearance."""
+        versions = filesystem.visible_names(self.spark, self._schemas)
+        if not versions:
+            return StructType()
+        text = filesystem.read_text(self.spark, f"{self._schemas}/{versions[-1]}")
+        return StructType.fromJson(json.loads(text))
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add ``rows``, which may bring new columns or lack old ones, once per ``load_id``."""
+        known = self.schema()
+        schema = widen(known, rows.schema)
+        if schema != known:
+            self._record(schema)
+        lacking = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+        AppendFolder(self.spark, self.path, schema).append(rows.withColumns(lacking), load_id)
+
+    def read(self) -> DataFrame:
+        """All loads as one table."""
+        return AppendFolder(self.spark, self.path, self.schema()).read()
+
+    @property
+    def _schemas(self) -> str:
+        return f"{self.path}/_schemas"
+
+    def _record(self, schema: StructType) -> None:
+        version = len(filesystem.visible_names(self.spark, self._schemas)) + 1
+        with filesystem.staging_folder(self.spark, self._schemas) as staged:
+            filesystem.write_text(self.spark, staged, schema.json())
+            filesystem.publish(self.spark, staged, f"{self._schemas}/{version:06d}.json")

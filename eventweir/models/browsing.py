@@ -40,7 +40,7 @@ def traffic_between(steps: DataFrame) -> DataFrame:
 
 
 def product_rank(events: DataFrame) -> DataFrame:
-    """Each product's ``score``: the share of time that a shopper following the moves spends on it."""
+    """Each product's ``score``: its share of the time of a shopper who follows the moves."""
     edges = moves(events).groupBy("source", "target").agg(F.count("*").alias("weight"))
     ranks = page_rank(_products(events), materialize(edges, "moves"))
     return ranks.withColumnRenamed("node", "product_id")

@@ -22,7 +22,8 @@ TRAINING_WEEKS = 4
 
 def purchase_scores(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Each user seen before ``cutoff``, with the chance of a purchase in the week that follows."""
-    examples = materialize(_examples(events.where(F.col("event_timestamp") < cutoff), cutoff), "users")
+    history = events.where(F.col("event_timestamp") < cutoff)
+    examples = materialize(_examples(history, cutoff), "examples")
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     past, present = examples.where("weeks_back > 0"), examples.where("weeks_back = 0")
     if past.agg(F.count_distinct("label")).first()[0] < 2:
@@ -60,20 +61,20 @@ def _examples(history: DataFrame, cutoff: datetime) -> DataFrame:
     n_days, idle_days = F.count(known(age)), F.min(known(age))
     # A week is added so that a newcomer's first day does not pass for a daily habit.
     tenure = F.max(known(age)) + HORIZON_DAYS
-    features = F.array(
-        F.log(n_events / tenure),
-        F.log(n_days / tenure),
-        F.log((n_purchases + 1) / (n_events + 3)),
-        F.log(idle_days),
-        F.log1p(idle_days * n_days / (tenure - idle_days)),
-        F.log1p(faded("n_events", 7)),
-        F.log1p(faded("n_purchases", 21)),
-    )
+    features = {
+        "events_per_day": F.log(n_events / tenure),
+        "share_of_days_active": F.log(n_days / tenure),
+        "purchases_per_event": F.log((n_purchases + 1) / (n_events + 3)),
+        "idle_days": F.log(idle_days),
+        "usual_visits_missed": F.log1p(idle_days * n_days / (tenure - idle_days)),
+        "recent_events": F.log1p(faded("n_events", half_life_days=7)),
+        "recent_purchases": F.log1p(faded("n_purchases", half_life_days=21)),
+    }
     buys_next = (age <= 0) & (age > -HORIZON_DAYS) & (F.col("n_purchases") > 0)
     return (
         viewed.groupBy("user_id", "weeks_back")
         .agg(
-            features.alias("features"),
+            F.array(*features.values()).alias("features"),
             F.bool_or(buys_next).cast("double").alias("label"),
             (HORIZON_DAYS * n_purchases / tenure).alias("expected_purchases"),
         )

@@ -22,7 +22,7 @@ _RANKS_PER_ROW = 4096
 
 
 def recommend(history: DataFrame, size: int = 10) -> DataFrame:
-    """For each user, the ``size`` best products they have no event with, by ``place`` and ``score``."""
+    """Each user's ``size`` best products among those they have no event with, by ``place``."""
     seen = history.groupBy("user_id", "product_id").agg(F.count("*").alias("n_events"))
     seen = materialize(seen, "seen")
     leads = seen.withColumnRenamed("product_id", "source").join(_neighbours(history), "source")

@@ -14,7 +14,7 @@ TRAITS = ("n_views", "n_purchases", "spend", "idle_days")
 
 
 def user_traits(events: DataFrame) -> DataFrame:
-    """Per user: views, purchases, money paid, and days from their last event to the table's last."""
+    """Per user: views, purchases, money paid, and days from their last event to anyone's last."""
     paid = F.when(is_purchase() & (F.col("price") > 0), F.col("price"))
     last_day = utc_date(F.max("event_timestamp"))
     users = events.groupBy("user_id").agg(
@@ -36,5 +36,5 @@ def segment_users(events: DataFrame, n_segments: int = 5, seed: int = 0) -> Data
     points = users.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    model = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).select(*users.columns, "segment")
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
+    return k_means.fit(points).transform(points).select(*users.columns, "segment")

@@ -112,5 +112,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    around = both_ways(links).groupBy("source").agg(F.min("target").alias("least"), F.count("*").alias("n"))
+    by_node = both_ways(links).groupBy("source")
+    around = by_node.agg(F.min("target").alias("least"), F.count("*").alias("n"))
     return around.where((F.col("least") < F.col("source")) & (F.col("n") > 1)).isEmpty()

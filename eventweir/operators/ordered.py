@@ -57,11 +57,12 @@ def running(
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
+    carries = {name: fold.combine(name).over(earlier_blocks) for name, fold in folds.items()}
     carried = (
         rows.where(is_split)
         .groupBy(*keys, "_block")
         .agg(*(fold.combine(name).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold.combine(name).over(earlier_blocks) for name, fold in folds.items()})
+        .withColumns(carries)
         .withColumn("_carried", F.lit(True))
     )
 
@@ -87,14 +88,14 @@ def with_previous(
     fields: Sequence[str],
     block: Column | None = None,
 ) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``fields`` of the key's row before; null for its first."""
+    """Add ``previous``: the ``order`` and ``fields`` of the key's row before, if any."""
     previous = Fold(F.max, F.struct(*order, *fields), exclusive=True)
     return running(frame, keys, order, {"previous": previous}, block)
 
 
 def line_block() -> Column:
-    """Blocks for the order ``line_no``: at most 65,536 lines each and 32,768 to a file."""
-    return F.shiftright("line_no", 16)
+    """Blocks for the order ``line_no``: at most 16,384 lines each and 131,072 to a file."""
+    return F.shiftright("line_no", 14)
 
 
 def split_in_order(
@@ -144,6 +145,7 @@ def _with_sampled_blocks(
     # Evenly spaced cuts hit a key twice only if it has about a block's worth of rows or more.
     hot = {hashed for hashed, n in Counter(cut["key"] for cut in cuts).items() if n > 1}
     cuts = [cut for cut in cuts if cut["key"] in hot]
+    # JSON carries the cuts back as one literal, with times exact and in no local zone.
     cut_type = ArrayType(positions.schema["position"].dataType)
     points = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cut_type, _EXACT_TIMES))
 

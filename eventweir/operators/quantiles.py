@@ -40,6 +40,7 @@ def exact_percentile(frame: DataFrame, keys: Sequence[str], value: str, percent:
         .groupBy(*keys, "_rank_in_bucket", value)
         .count()
     )
-    ranked = running(materialize(candidates, "values"), keys, [value], {"_rank": Fold(F.sum, "count")})
+    candidates = materialize(candidates, "values")
+    ranked = running(candidates, keys, [value], {"_rank": Fold(F.sum, "count")})
     reached = ranked.where(F.col("_rank") >= F.col("_rank_in_bucket"))
     return reached.groupBy(*keys).agg(F.min(value).alias("percentile"))

@@ -101,7 +101,7 @@ def live_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
         quarantine_folder(spark, f"{work}/quarantine", DELIVERY),
         progress=progress,
     )
-    feed = replay_feed(spark, sf_dir, work)
+    feed = replay_feed(spark, sf_dir, work, min_batches=2)
     query = start_ingestion(feed, ["delivery_id"], sinks, Checkpoint(f"{work}/checkpoint"))
     supervise(query, on_poll=lambda: progress.record_batches(query))
     return progress.read()

@@ -13,10 +13,14 @@ def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_money_prices(read_table(spark, sf_dir, "event_feed"))
 
 
-def replay_feed(spark: SparkSession, sf_dir: str, work: str, by_clock: bool = False) -> DataFrame:
+def replay_feed(
+    spark: SparkSession, sf_dir: str, work: str, by_clock: bool = False, min_batches: int = 1
+) -> DataFrame:
     """The feed as a stream, in order of ``delivery_id`` or, ``by_clock``, of ``arrived_at``."""
     order = ["arrived_at", "delivery_id"] if by_clock else ["delivery_id"]
-    return with_money_prices(replay_table(spark, sf_dir, "event_feed", order, f"{work}/landing"))
+    n_batches = max(min_batches, batches_in(spark, sf_dir, "event_feed"))
+    feed = replay_table(spark, sf_dir, "event_feed", order, f"{work}/landing", n_batches)
+    return with_money_prices(feed)
 
 
 def restore_landing(spark: SparkSession, sf_dir: str, work: str, file_format: str) -> Landing:

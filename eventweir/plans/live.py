@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.functions.times import DAY, HOUR
 from eventweir.plans.inputs import replay_feed
 from eventweir.schema import EVENT_FIELDS, EVENT_KEY
 from eventweir.scratch import scratch_folder
 from eventweir.sinks.folders import AppendFolder
+from eventweir.sources.replay import batches_in
 from eventweir.sources.tables import read_table, stream_table
 from eventweir.streaming import attribution, corrections, features, monitoring, sessions, windows
 from eventweir.streaming.dedupe import drop_recent_copies, start_deduplicated
@@ -110,7 +112,9 @@ def stream_purchase_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     work, checkpoint = _workplace(spark, "attribution")
     table = attribution.attribution_table(spark, f"{work}/attributions")
     events = stream_table(spark, sf_dir, "stored_events")
-    supervise(attribution.start_attribution(events, table, checkpoint))
+    # A replay covers far more event time in one micro-batch than a live stream does.
+    period = max(HOUR, 7 * DAY / batches_in(spark, sf_dir, "stored_events"))
+    supervise(attribution.start_attribution(events, table, checkpoint, period=period))
     return table.read()
 
 

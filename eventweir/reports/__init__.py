@@ -1 +1 @@
-"""Audits and analytics. Each takes DataFrames and returns one, so it works on any copy of a table."""
+"""Audits and analytics. Each takes DataFrames and returns one, so any copy of a table will do."""

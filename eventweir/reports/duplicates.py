@@ -10,11 +10,13 @@ from eventweir.operators.joins import look_up
 from eventweir.operators.validation import BUSINESS_RULES, Rule, passes
 from eventweir.schema import EVENT_FIELDS, EVENT_KEY, PAYLOAD_FIELDS
 
+_SALTS = 64
+
 
 def earliest_copies(deliveries: DataFrame) -> DataFrame:
     """One row per event id: the copy with the earliest event time, and how many copies there are.
 
-    Copies without a time come last, and ties go to the first delivered, so the choice is repeatable.
+    Copies without a time come last and ties go to the first delivered, so the choice is repeatable.
     """
     order = [F.col("event_timestamp").isNull(), "event_timestamp", "delivery_id"]
     copies = deliveries.select("delivery_id", *EVENT_FIELDS)
@@ -22,12 +24,10 @@ def earliest_copies(deliveries: DataFrame) -> DataFrame:
 
 
 def repeated_ids(deliveries: DataFrame) -> DataFrame:
-    """Each id with several deliveries. ``n_versions`` is 1 for plain retries, more for conflicts."""
-    identified = deliveries.dropna(subset="event_id")
+    """Each id with several deliveries. ``n_versions`` is 1 for retries, more for conflicts."""
     # Most ids come once, so the costly distinct counts are left to those that do not.
-    repeated = identified.groupBy("event_id").count().where(F.col("count") > 1)
     return (
-        look_up(identified, repeated, EVENT_KEY, "left_semi")
+        _of_repeated_ids(deliveries.where(F.col("event_id").isNotNull()))
         .groupBy("event_id")
         .agg(
             F.count("*").alias("n_deliveries"),
@@ -51,8 +51,8 @@ def unseen(deliveries: DataFrame, *seen: DataFrame) -> DataFrame:
 
 
 def shadowed(deliveries: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
-    """The first valid copy of each event that the stream loses because an invalid one came first."""
-    copies = deliveries.dropna(subset="event_id").select(
+    """The first valid copy of each event that is lost because an invalid one came first."""
+    copies = deliveries.where(F.col("event_id").isNotNull()).select(
         *EVENT_FIELDS, "delivery_id", passes(rules).alias("is_valid")
     )
     best = first_per_key(
@@ -63,3 +63,19 @@ def shadowed(deliveries: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> D
         n_valid_copies=F.count_if("is_valid"),
     )
     return best.where(F.col("delivery_id") > F.col("blocking_delivery_id")).drop("is_valid")
+
+
+def _of_repeated_ids(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose id came more than once.
+
+    The join is salted against a storm of one id. Each id notes its salts in a bit mask, so only
+    such an id is replicated many times.
+    """
+    salted = deliveries.withColumn("salt", F.pmod(F.hash("delivery_id"), F.lit(_SALTS)))
+    ids = salted.groupBy("event_id").agg(
+        F.count("*").alias("n_copies"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("mask")
+    )
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    salts = F.filter(all_salts, lambda salt: F.getbit("mask", salt) == 1)
+    repeated = ids.where(F.col("n_copies") > 1).select("event_id", F.explode(salts).alias("salt"))
+    return look_up(salted, repeated, ["event_id", "salt"], "left_semi")

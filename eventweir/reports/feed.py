@@ -18,15 +18,11 @@ from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
 from eventweir.operators.validation import (
     BUSINESS_RULES,
-    REJECTED_BY_CONSTRAINT,
-    REJECTED_BY_VALIDATION,
     TABLE_CONSTRAINTS,
     Rule,
-    is_accepted,
     passes,
     reasons,
     with_canonical_ids,
-    with_verdict,
 )
 from eventweir.schema import EVENT_FIELDS, EVENT_KEY, PAYLOAD_FIELDS
 from eventweir.scratch import materialize
@@ -80,22 +76,22 @@ def integrity_counters(
     deliveries: DataFrame, stored: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES
 ) -> DataFrame:
     """How many deliveries meet each ``fate`` when they are loaded into ``stored``; all add up."""
-    judged = with_verdict(with_canonical_ids(deliveries), rules)
-    survivors = first_per_key(
-        judged.select("event_id", "delivery_id", "rejected_by"),
-        EVENT_KEY,
-        ["delivery_id"],
-        n_dropped=F.count("*") - 1,
+    ids = with_canonical_ids(deliveries).groupBy("event_id")
+    survivors = ids.agg(
+        F.min_by(passes(rules), "delivery_id").alias("is_valid"),
+        F.min_by(passes(TABLE_CONSTRAINTS), "delivery_id").alias("fits"),
+        (F.count("*") - 1).alias("n_dropped"),
     )
-    matched = survivors.join(stored.select("event_id", F.lit(True).alias("known")), "event_id", "left")
+    known_ids = stored.select("event_id", F.lit(True).alias("known"))
     has_id, is_known = F.col("event_id").isNotNull(), F.col("known").isNotNull()
-    counters = matched.agg(
+    is_valid, fits = F.col("is_valid"), F.col("fits")
+    counters = survivors.join(known_ids, "event_id", "left").agg(
         total(F.when(~has_id, F.col("n_dropped"))).alias("null_id_dropped"),
         total(F.when(has_id, F.col("n_dropped"))).alias("duplicate"),
-        F.count_if(F.col("rejected_by") == REJECTED_BY_VALIDATION).alias("invalid"),
-        F.count_if(F.col("rejected_by") == REJECTED_BY_CONSTRAINT).alias("refused"),
-        F.count_if(is_accepted() & is_known).alias("updated"),
-        F.count_if(is_accepted() & ~is_known).alias("inserted"),
+        F.count_if(~is_valid).alias("invalid"),
+        F.count_if(is_valid & ~fits).alias("refused"),
+        F.count_if(is_valid & fits & is_known).alias("updated"),
+        F.count_if(is_valid & fits & ~is_known).alias("inserted"),
     )
     return counters.unpivot([], counters.columns, "fate", "n_rows")
 
@@ -109,7 +105,7 @@ def reconcile(
     a stored event that nobody expected is ``n_table_only``.
     """
     payload = F.struct(*PAYLOAD_FIELDS)
-    identified = deliveries.dropna(subset="event_id").select(
+    identified = deliveries.where(F.col("event_id").isNotNull()).select(
         "event_id", "delivery_id", F.when(passes(rules), payload).alias("expected")
     )
     first = first_per_key(identified, EVENT_KEY, ["delivery_id"]).dropna(subset="expected")
@@ -133,7 +129,7 @@ def watermark_losses(
     A batch's high mark is the latest event time in all earlier batches, not counting events that
     claim to lie in the future.
     """
-    timed = deliveries.dropna(subset="event_timestamp")
+    timed = deliveries.where(F.col("event_timestamp").isNotNull())
     credible = F.when(F.col("event_timestamp") <= F.col("arrived_at"), F.col("event_timestamp"))
     batches = materialize(timed.groupBy("batch_id").agg(F.max(credible).alias("latest")), "batches")
     marks = running(batches, [], ["batch_id"], {"high_mark": Fold(F.max, "latest", exclusive=True)})

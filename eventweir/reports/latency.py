@@ -13,8 +13,8 @@ from eventweir.scratch import materialize
 
 def with_commit_times(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """Add ``committed_at``: when the file's batch first reached the table; null if it never did."""
-    commits = table_writes(attempts).groupBy(*BATCH).agg(first_done(TABLE_SINK).alias("committed_at"))
-    return look_up(files, commits, BATCH)
+    batches = table_writes(attempts).groupBy(*BATCH)
+    return look_up(files, batches.agg(first_done(TABLE_SINK).alias("committed_at")), BATCH)
 
 
 def end_to_end(files: DataFrame, attempts: DataFrame) -> DataFrame:

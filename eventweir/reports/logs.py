@@ -21,7 +21,7 @@ _RAISED = r"(?md)^([\w.]*(?:Error|Exception))(?::|$)"
 
 
 def entries(lines: DataFrame) -> DataFrame:
-    """One row per log entry, with the lines that continue it, such as a call stack, as ``detail``."""
+    """One row per log entry. The lines that continue it, such as a call stack, are ``detail``."""
     parsed = materialize(parse_log(lines), "log")
     starts_entry = F.col("logged_at").isNotNull()
     # Only the few continuation lines take their text through the shuffle.
@@ -53,7 +53,7 @@ def failure_causes(lines: DataFrame) -> DataFrame:
 
 
 def batch_metrics(lines: DataFrame) -> DataFrame:
-    """Per run and micro-batch, the rows stored and quarantined and the write time, as last logged."""
+    """Per run and micro-batch: rows stored, rows quarantined and write time, as last logged."""
     kinds = {
         "storing": (messages.STORING, _COUNT, _COUNT),
         "stored": (messages.STORED, _COUNT),
@@ -93,7 +93,7 @@ def batch_metrics(lines: DataFrame) -> DataFrame:
 
 
 def job_lives(lines: DataFrame) -> DataFrame:
-    """One row per start of the job: how that life ended, and how long start-up and shutdown took."""
+    """Per start of the job: how that life ended, and how long start-up and shutdown took."""
     milestones = {
         "started_at": messages.JOB_STARTING,
         "running_at": messages.STREAMS_RUNNING,

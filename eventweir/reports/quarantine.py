@@ -1,4 +1,4 @@
-"""What is in the quarantine. ``records`` are its typed rows, with ``file_id`` and ``written_at``."""
+"""What is in the quarantine. Its typed ``records`` come with ``file_id`` and ``written_at``."""
 
 from collections.abc import Sequence
 
@@ -31,4 +31,5 @@ def also_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_quarantined"), F.min("written_at").alias("first_quarantined"))
     )
     both = quarantined.join(stored.select("event_id", "ingestion_timestamp"), "event_id")
-    return both.withColumn("stored_later", F.col("ingestion_timestamp") > F.col("first_quarantined"))
+    stored_later = F.col("ingestion_timestamp") > F.col("first_quarantined")
+    return both.withColumn("stored_later", stored_later)

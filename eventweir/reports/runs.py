@@ -161,7 +161,8 @@ def slow_writes(attempts: DataFrame, factor: float = 2.0) -> DataFrame:
     return (
         look_up(_timed_writes(attempts), duration_model(attempts), ["sink"], "inner")
         .where((expected > 0) & (F.col("seconds") > factor * expected))
-        .select("attempt_id", *BATCH, "sink", "n_rows", "seconds", expected.alias("expected_seconds"))
+        .withColumn("expected_seconds", expected)
+        .select("attempt_id", *BATCH, "sink", "n_rows", "seconds", "expected_seconds")
     )
 
 

@@ -13,7 +13,7 @@ from eventweir.operators.summaries import with_trailing
 
 
 def daily_summary(events: DataFrame) -> DataFrame:
-    """Per UTC day: views, purchases, users, buyers, revenue, and revenue over the last seven days."""
+    """Per UTC day: views, purchases, users, buyers, revenue, and revenue over seven days."""
     user_days = events.groupBy(utc_date("event_timestamp").alias("event_date"), "user_id").agg(
         *type_counts(), revenue().alias("revenue")
     )
@@ -47,7 +47,7 @@ def product_funnel(events: DataFrame) -> DataFrame:
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
-    """Of the users first seen in a week, from Monday UTC, how many are active in each later week."""
+    """Of the users first seen in a week, from Monday UTC, how many are active in later weeks."""
     visits = events.select("user_id", F.trunc(utc_date("event_timestamp"), "week").alias("week"))
     # Both windows hold at most one row per calendar week.
     cohort_week = F.min("week").over(Window.partitionBy("user_id"))

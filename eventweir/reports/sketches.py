@@ -56,7 +56,7 @@ def delay_percentiles(deliveries: DataFrame, percents: Sequence[int] = (50, 95,
     delay = seconds_between("event_timestamp", "arrived_at")
     estimates = F.percentile_approx(delay, [p / 100 for p in percents], _PERCENTILE_ACCURACY)
     return (
-        deliveries.dropna(subset="event_timestamp")
+        deliveries.where(F.col("event_timestamp").isNotNull())
         .groupBy(slot_start("arrived_at", HOUR).alias("arrival_hour"))
         .agg(
             F.count("*").alias("n_rows"),

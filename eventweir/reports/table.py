@@ -92,8 +92,8 @@ def last_active_user(events: DataFrame) -> Column:
 
 
 def ingestion_delays(events: DataFrame) -> DataFrame:
-    """Per day of ingestion, how long events took to reach the table, with the exact 95th percentile."""
-    delays = events.dropna(subset="ingestion_timestamp").select(
+    """Per day of ingestion, the events' time to reach the table; the percentile is exact."""
+    delays = events.where(F.col("ingestion_timestamp").isNotNull()).select(
         utc_date("ingestion_timestamp").alias("ingestion_date"),
         micros_between("event_timestamp", "ingestion_timestamp").alias("micros"),
     )

@@ -33,7 +33,9 @@ EVENT = schema_of(
     event_timestamp=TimestampType(),
 )
 # Senders of typed files deliver the price as a floating-point number.
-DELIVERED_EVENT = schema_of(**{item.name: item.dataType for item in EVENT} | {"price": DoubleType()})
+DELIVERED_EVENT = StructType(
+    [StructField("price", DoubleType()) if item.name == "price" else item for item in EVENT]
+)
 STORED_EVENT = schema_of(EVENT, ingestion_timestamp=TimestampType())
 
 EVENT_KEY = ("event_id",)

@@ -31,7 +31,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def write_and_reopen(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    """Write ``frame`` to the new Parquet folder ``path`` and open that in the session ``reader``."""
+    """Write ``frame`` to the new Parquet folder ``path`` and open it in the session ``reader``."""
     with defaults_within(frame.sparkSession, WRITE_DEFAULTS):
         frame.write.parquet(path)
     return reader.read.schema(frame.schema).parquet(path)

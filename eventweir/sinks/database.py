@@ -1,21 +1,21 @@
 """The event table in a relational database, loaded over JDBC.
 
-Executors bulk-load a staging table in parallel. A single MERGE inside the database then applies
+Executors bulk-load a staging table in parallel. One transaction inside the database then merges
 it, so the target changes completely or not at all.
 """
 
 import re
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import closing, contextmanager, suppress
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.schema import EVENT_KEY, STORED_EVENT, STORED_FIELDS
-from eventweir.session import is_local
 from eventweir.sinks.folders import conform
 
 SETTINGS_PREFIX = "spark.eventweir.database."
@@ -42,7 +42,7 @@ class DatabaseSettings:
             raise ValueError(f"{self.table!r} is not a plain table name")
 
     @classmethod
-    def from_session(cls, spark: SparkSession, default_url: str | None = None) -> "DatabaseSettings":
+    def from_session(cls, spark: SparkSession, default_url: str | None = None) -> Self:
         """Read ``spark.eventweir.database.`` url, table, user, password, writers and pageSize."""
 
         def setting(name: str, default=None):
@@ -61,28 +61,6 @@ class DatabaseSettings:
         )
 
 
-@contextmanager
-def configured_or_embedded(spark: SparkSession) -> Iterator[DatabaseSettings]:
-    """The configured database, or else one inside this process that lasts for the ``with`` block.
-
-    The embedded database needs no server, but executors in other processes cannot reach it, so a
-    cluster must configure an address.
-    """
-    if spark.conf.get(SETTINGS_PREFIX + "url", None) or not is_local(spark):
-        yield DatabaseSettings.from_session(spark)
-        return
-    url = f"jdbc:derby:memory:events-{uuid.uuid4().hex}"
-    # Errors reach the caller as exceptions, so Derby need not leave a log in the working folder.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    try:
-        yield DatabaseSettings.from_session(spark, url)
-    finally:
-        # Derby confirms a drop by raising.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
-
-
 @dataclass(frozen=True)
 class DatabaseTable:
     """The stored events in PostgreSQL 15 or later, or in Derby, with primary key ``event_id``."""
@@ -110,7 +88,7 @@ class DatabaseTable:
         columns = ", ".join(self._columns)
         like_target = f"AS SELECT {columns} FROM {self.settings.table} WITH NO DATA"
         with self._staged(rows, like_target) as staging:
-            self._execute(self._merge_statement(staging))
+            self._execute(*self._merge_statements(staging))
 
     def read(self) -> DataFrame:
         """The table, fetched over one connection per writer, each taking a range of the key."""
@@ -153,15 +131,17 @@ class DatabaseTable:
         ]
         return f"({', '.join(columns)})"
 
-    def _merge_statement(self, staging: str) -> str:
+    def _merge_statements(self, staging: str) -> list[str]:
+        """New rows get their own statement: Derby's MERGE would not check them for constraints."""
+        target, columns = self.settings.table, ", ".join(self._columns)
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
         updates = ", ".join(f"{name} = s.{name}" for name in self._columns if name not in self._key)
-        values = ", ".join(f"s.{name}" for name in self._columns)
-        return (
-            f"MERGE INTO {self.settings.table} t USING {staging} s ON {same_key}"
-            f" WHEN MATCHED THEN UPDATE SET {updates}"
-            f" WHEN NOT MATCHED THEN INSERT ({', '.join(self._columns)}) VALUES ({values})"
-        )
+        update = f"MERGE INTO {target} t USING {staging} s ON {same_key}"
+        insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
+        return [
+            f"{update} WHEN MATCHED THEN UPDATE SET {updates}",
+            f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})",
+        ]
 
     @contextmanager
     def _staged(self, rows: DataFrame | None, definition: str) -> Iterator[str]:
@@ -204,17 +184,22 @@ class DatabaseTable:
         # Untyped text parameters let PostgreSQL also fill a key column of type UUID.
         return {"stringtype": "unspecified"} | {key: value for key, value in given.items() if value}
 
-    def _execute(self, sql: str, unless: Collection[str] = ()) -> bool:
-        """Run one statement as a transaction. False if it fails with a SQL state in ``unless``."""
+    def _execute(self, *statements: str, unless: Collection[str] = ()) -> bool:
+        """Run ``statements`` as one transaction. False if it fails with a state in ``unless``."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._properties().items():
             properties.setProperty(key, value)
         with closing(java.sql.DriverManager.getConnection(self.settings.url, properties)) as link:
+            link.setAutoCommit(False)
             try:
-                link.createStatement().execute(sql)
+                for statement in statements:
+                    link.createStatement().execute(statement)
+                link.commit()
             except Py4JJavaError as error:
                 if error.java_exception.getSQLState() in unless:
                     return False
                 raise
+            finally:
+                link.rollback()
         return True

@@ -1,6 +1,6 @@
 """Folders that grow load by load, and folders that are replaced as a whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +110,11 @@ class AppendFolder(_Folder):
         loads = filesystem.matching_paths(self.spark, self.path, self._folders_of(load_id))
         return self._read(self.path, loads)
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with one of the ``values`` of ``partition_by``. No other folder is listed."""
+        folders = (f"{self.path}/{self.partition_by}={value}" for value in values)
+        return self._read(self.path, [f for f in folders if filesystem.exists(self.spark, f)])
+
     def count_loads(self, load_id: str = "*") -> int:
         """How many load folders match the glob ``load_id``."""
         return filesystem.count_matches(self.spark, self.path, self._folders_of(load_id))

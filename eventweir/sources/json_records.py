@@ -27,18 +27,18 @@ _STRICT = {
 
 
 def parse_json(lines: DataFrame) -> DataFrame:
-    """One row per non-blank line: the columns of ``lines``, the event, ``ADDED_FIELDS``, ``broken``.
+    """Each non-blank line of ``lines`` with its event, the ``ADDED_FIELDS`` and ``broken``.
 
     A line is broken, and its fields null, unless it is exactly one JSON object. Members bind by
     name, the last of a repeated name counts, and a member of the wrong kind gives null.
     """
-    members = _text_members(*EVENT_FIELDS, "currency", "quantity", "context").add(_CLOSING, "string")
+    members = _text_members(*EVENT_FIELDS, "currency", "quantity", "context")
 
     def member(name: str) -> Column:
         return F.col("_object")[_MARK + name]
 
     context = F.when(member("context").startswith("{"), member("context"))
-    return _with_object(lines, members).select(
+    return _with_object(lines, members.add(_CLOSING, StringType())).select(
         *lines.columns,
         _string(member("event_id")).alias("event_id"),
         read_integer(member("user_id")).cast("long").alias("user_id"),

@@ -64,7 +64,8 @@ def number_lines(rows: DataFrame) -> DataFrame:
     offsets = (
         placed.groupBy(*SPLIT.names)
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
-        .select(*SPLIT.names, (F.sum("n_lines").over(up_to_split) - F.col("last_place")).alias("by"))
+        .withColumn("by", F.sum("n_lines").over(up_to_split) - F.col("last_place"))
+        .select(*SPLIT.names, "by")
     )
     numbered = look_up(placed, materialize(offsets, "split-offsets"), SPLIT.names)
     line_no = (F.col("place") + F.col("by")).cast("int")

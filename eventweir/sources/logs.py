@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.values import read_time
 from eventweir.sources.lines import read_lines
 
 # An entry starts with "TIME - LEVEL - " or "TIME | LEVEL | NAME | ".
-_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
+_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}"
 _PREFIX = rf"\A{_TIME}(?: - [A-Z]+ - | \| [A-Z]+ \| [a-z_]+ \| )"
 _TIME_LENGTH = len("2025-01-31 23:59:59,999")
 
@@ -24,14 +23,11 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
     On all other lines, such as those of a call stack, the three are null.
     """
-    prefix = F.col("_prefix")
-    timed = lines.withColumn("_prefix", F.regexp_extract("line", _PREFIX, 0)).withColumn(
-        "logged_at", read_time(F.replace(prefix.substr(1, _TIME_LENGTH), F.lit(","), F.lit(".")))
-    )
+    line = F.col("line")
+    time = F.concat(F.replace(line.substr(1, _TIME_LENGTH), F.lit(","), F.lit(".")), F.lit("Z"))
     starts_entry = F.col("logged_at").isNotNull()
-    return timed.withColumns(
-        {
-            "log_level": F.when(starts_entry, F.regexp_extract(prefix, "[A-Z]+", 0)),
-            "message": F.when(starts_entry, F.substr("line", F.length(prefix) + 1)),
-        }
-    ).drop("_prefix")
+    return (
+        lines.withColumn("logged_at", F.when(line.rlike(_PREFIX), time.try_cast("timestamp_ltz")))
+        .withColumn("log_level", F.when(starts_entry, F.regexp_extract(line, "[A-Z]+", 0)))
+        .withColumn("message", F.when(starts_entry, F.regexp_replace(line, _PREFIX, "")))
+    )

@@ -26,7 +26,7 @@ from eventweir.sources.files import NUMBERED, batch_bytes, stream_parquet
 from eventweir.sources.tables import read_table, stream_table, table_path
 
 ALL_FILES = 2**31 - 1
-PIECE_LINES = 50_000
+PIECE_LINES = 25_000
 
 _PIECE = ("file_id", "piece")
 _PIECE_DIGITS = 5
@@ -39,15 +39,14 @@ def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, order: list[str], landing: str
+    spark: SparkSession, data_dir: str, name: str, order: list[str], landing: str, n_batches: int
 ) -> DataFrame:
-    """The table ``name`` as a stream whose micro-batches follow ``order``.
+    """The table ``name`` as a stream of ``n_batches`` micro-batches that follow ``order``.
 
-    A table that fills several micro-batches is first sorted into the new folder ``landing``.
+    For more than one, the table is first sorted into the new folder ``landing``.
     """
-    n_batches = batches_in(spark, data_dir, name)
     if n_batches == 1:
-        return stream_table(spark, data_dir, name)
+        return stream_table(spark, data_dir, name, ALL_FILES)
     rows = read_table(spark, data_dir, name)
     with defaults_within(spark, WRITE_DEFAULTS):
         rows.repartitionByRange(n_batches * parallelism(spark), *order).write.parquet(landing)

@@ -54,10 +54,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The table ``name`` as a stream of its own files, in no particular order and with no copy."""
     # A stream accepts a lone file only through a pattern, hence the braces.
-    return stream_parquet(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name])
+    pattern = table_path(data_dir, f"{{{name}}}")
+    return stream_parquet(spark, pattern, SCHEMAS[name], files_per_batch)
 
 
 def with_money_prices(deliveries: DataFrame) -> DataFrame:

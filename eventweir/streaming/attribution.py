@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from eventweir.functions.measures import is_purchase, is_view
-from eventweir.functions.times import micros, micros_between, shifted, slot_number
+from eventweir.functions.times import HOUR, micros, micros_between, shifted, slot_number
 from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
 from eventweir.schema import schema_of
@@ -28,7 +28,6 @@ _STEP = schema_of(
     event_timestamp=TimestampType(),
     is_purchase=BooleanType(),
 )
-_FOLDER_SPAN = timedelta(days=7)
 
 
 def attribution_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,26 +66,35 @@ def start_attribution(
     attributions: KeyedTable,
     checkpoint: Checkpoint,
     lookback: timedelta = timedelta(minutes=30),
+    period: timedelta = HOUR,
 ) -> StreamingQuery:
     """Keep ``attributions`` up to date; a view that comes after its purchase revises the row.
 
-    Past steps are kept beside the checkpoint, one folder per week. A micro-batch reads only the
-    weeks that it touches and judges only the purchases that it can affect.
+    Past steps are kept beside the checkpoint, one folder per ``period`` of event time, so that
+    value must stay as it is for the checkpoint's life. A micro-batch reads only the periods that
+    it touches and judges only the purchases that it can affect.
     """
-    schema = schema_of(_STEP, batch_no=LongType(), week=LongType())
+    schema = schema_of(_STEP, batch_no=LongType(), period=LongType())
     history = AppendFolder(
-        attributions.spark, f"{checkpoint.path}/steps", schema, partition_by="week"
+        attributions.spark, f"{checkpoint.path}/steps", schema, partition_by="period"
     )
 
     def revise(batch: MicroBatch) -> None:
-        week = slot_number("event_timestamp", _FOLDER_SPAN)
-        dated = batch.rows.withColumns({"batch_no": F.lit(batch.number), "week": week})
-        history.append(dated, batch.load_id)
-        past = history.read().where(F.col("batch_no") < batch.number)
-        new = history.read(batch.load_id).select(*_STEP.names)
+        place = {"batch_no": F.lit(batch.number), "period": slot_number("event_timestamp", period)}
+        history.append(batch.rows.withColumns(place).hint("rebalance", "period"), batch.load_id)
+        new = history.read(batch.load_id).select(*_STEP.names, F.lit(True).alias("affected"))
+
+        def judge(steps: DataFrame) -> None:
+            purchases = attribute_purchases(steps, lookback)
+            attributions.upsert(purchases.where("affected"), batch.load_id)
+
+        if batch.number == 0:
+            judge(new)
+            return
+        known = history.read_partitions(_periods_near(new, 2 * lookback, period))
+        past = known.where(F.col("batch_no") < batch.number)
         with batch.computed(_past_near(new, past, lookback)) as nearby:
-            steps = new.withColumn("affected", F.lit(True)).unionByName(nearby)
-            attributions.upsert(attribute_purchases(steps, lookback).where("affected"), batch.load_id)
+            judge(new.unionByName(nearby))
 
     steps = events.where(is_view() | is_purchase()).withColumn("is_purchase", is_purchase())
     return start_stream(steps.select(*_STEP.names), revise, checkpoint.child("stream"))
@@ -104,13 +112,12 @@ def _past_near(new: DataFrame, past: DataFrame, lookback: timedelta) -> DataFram
         .groupBy(*_PAIR, (F.col("slot") + F.col("offset")).alias("slot"))
         .agg((F.max("offset") >= 0).alias("affected"))
     )
-    in_weeks = past.where(F.col("week").isin(_weeks_near(new, 2 * lookback)))
-    nearby = look_up(in_weeks.withColumn("slot", slot), wanted, [*_PAIR, "slot"], "inner")
+    nearby = look_up(past.withColumn("slot", slot), wanted, [*_PAIR, "slot"], "inner")
     return nearby.select(*_STEP.names, "affected")
 
 
-def _weeks_near(steps: DataFrame, reach: timedelta) -> list[int]:
-    """The weeks within ``reach`` of any step; the calendar bounds how many there can be."""
-    ends = (slot_number(shifted("event_timestamp", by), _FOLDER_SPAN) for by in (-reach, reach))
-    weeks = steps.select(F.explode(F.sequence(*ends)).alias("week")).distinct()
-    return [row.week for row in weeks.collect()]
+def _periods_near(steps: DataFrame, reach: timedelta, period: timedelta) -> list[int]:
+    """The periods within ``reach`` of any step. They name folders, so the calendar bounds them."""
+    ends = (slot_number(shifted("event_timestamp", by), period) for by in (-reach, reach))
+    periods = steps.select(F.explode(F.sequence(*ends)).alias("period")).distinct()
+    return [row.period for row in periods.collect()]

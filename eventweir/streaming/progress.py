@@ -108,7 +108,7 @@ class ProgressLog:
         record("ok", None, _writers(sink.files_of(batch.load_id)) if in_files else None)
 
     def record_batches(self, query: StreamingQuery) -> None:
-        """Store Spark's reports on the micro-batches that ``query`` finished since the last call."""
+        """Store Spark's reports on the micro-batches of ``query`` since the last call."""
         last = self._last_recorded.get(query.id, -1)
         finished = [
             report

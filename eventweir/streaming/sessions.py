@@ -42,7 +42,8 @@ def start_sessions(
 
     def merge(batch: MicroBatch) -> None:
         with batch.computed(_bursts(batch.rows, gap)) as bursts:
-            in_reach = F.col("last_event") >= bursts.agg(shifted(F.min("first_event"), -gap)).scalar()
+            horizon = bursts.agg(shifted(F.min("first_event"), -gap)).scalar()
+            in_reach = F.col("last_event") >= horizon
             stored = sessions.read().where(in_reach).join(bursts, "user_id", "left_semi")
             pieces = stored.withColumn("is_new", F.lit(False)).unionByName(bursts)
             changes = _changes(_with_session_start(pieces, gap))

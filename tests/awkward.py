@@ -220,7 +220,8 @@ class AwkwardTables:
 
     def source_file(self, number: int) -> tuple:
         batch_id = self.pick(self.few(7), [None], 0.3)
-        return number, self.few(22), f"f{self.few(9)}.csv", self.few(999), self.moment([0]), batch_id
+        run_id, name = self.few(22), f"f{self.few(9)}.csv"
+        return number, run_id, name, self.few(999), self.moment([0]), batch_id
 
     def logs(self) -> list[tuple]:
         lines = []

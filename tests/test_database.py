@@ -4,12 +4,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from eventweir.schema import STORED_EVENT
-from eventweir.sinks.database import (
-    SETTINGS_PREFIX,
-    DatabaseSettings,
-    DatabaseTable,
-    configured_or_embedded,
-)
+from eventweir.sinks.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseTable
+from eventweir.sinks.embedded import configured_or_embedded
 from eventweir.sources.landing import Landing
 from eventweir.streaming.ingest import ingest_folder
 from eventweir.streaming.lifecycle import Checkpoint, supervise
@@ -44,14 +40,16 @@ def test_an_upsert_replaces_and_adds_and_can_be_repeated(table, events):
     assert_same(table.read(), events(event(2), *load))
 
 
-def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events):
+@pytest.mark.parametrize("refused", [1, 2, 3, 4])
+def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events, refused):
     connections = "SELECT COUNT(*) n FROM syscs_diag.transaction_table"
-    table.create_if_absent(events(event(1)))
+    table.create_if_absent(events(event(1), event(2)))
     table._execute(f"ALTER TABLE {table.settings.table} ADD CHECK (user_id < 100)")
     open_before = ask(table, connections)
+    load = [event(number, user_id=100 if number == refused else 2) for number in (1, 2, 3, 4)]
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        table.upsert(events(event(1, user_id=2), event(2), event(3, user_id=100)))
-    assert_same(table.read(), events(event(1)))
+        table.upsert(events(*load))
+    assert_same(table.read(), events(event(1), event(2)))
     assert table_names(table) == [("SHOP_EVENTS",)]
     assert ask(table, connections) == open_before
 

@@ -238,7 +238,8 @@ def test_the_recorded_writers_add_up_to_what_the_sinks_hold(spark, awkward):
         ("table", sum(held["n_stored"])),
     ]
     n_delivered = len(table_rows(awkward, "event_feed", "delivery_id"))
-    assert set(rows_of(metrics, "n_input_rows")) == {(n_delivered,)}
+    n_read = dict(rows_of(metrics, "batch_id", "n_input_rows"))
+    assert list(n_read) == [0, 1] and sum(n_read.values()) == n_delivered
 
 
 def test_an_empty_feed_records_no_writes(spark, empty):

@@ -155,8 +155,8 @@ def test_a_late_view_revises_its_purchase(spark, tmp_path, checkpoint):
         supervise(attribution.start_attribution(stream, table, checkpoint))
         return rows_of(table.read(), "view_id", "seconds_to_purchase")
 
-    # Ten minutes into a Thursday, so that the views lie in another folder of the history.
-    bought = 3 * 24 * 60 + 10
+    # Ten past the hour, so that the views lie in another folder of the history.
+    bought = 70
     assert after(1, event(bought, event_type="purchase"), event(bought - 31)) == [(None, None)]
     assert after(2, event(bought - 30), event(bought + 1)) == [(uid(bought - 30), 1800.0)]
     assert after(3, event(bought - 35)) == [(uid(bought - 30), 1800.0)]

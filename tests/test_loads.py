@@ -4,11 +4,11 @@ from datetime import timedelta
 
 import pytest
 
-from eventweir.loads import archive, rejects, rollup
+from eventweir.loads import rejects, rollup
+from eventweir.loads.archive import Archive
 from eventweir.loads.backfill import backfill
 from eventweir.schema import STORED_EVENT
 from eventweir.sinks.events import event_table, quarantine_folder
-from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.lines import LINE_ORIGIN
 from eventweir.sources.tables import FILE_LINE, SCHEMAS, read_table
 from tests.helpers import (
@@ -94,13 +94,13 @@ def test_a_refresh_moves_a_corrected_event_once_and_drops_its_empty_group(spark,
 
 
 def test_the_archive_widens_without_rewriting_and_refuses_a_changed_type(spark, tmp_path):
-    old = frame(spark, [(1, "x")], "id long, note string")
-    folder = AppendFolder(spark, str(tmp_path), old.schema)
-    folder.append(old, "old")
+    archive = Archive(spark, str(tmp_path))
+    archive.append(frame(spark, [(1, "x")], "id long, note string"), "old")
     old_files = files_in(tmp_path)
 
-    wider = archive.append_widening(folder, frame(spark, [(3, 2)], "quantity int, id long"), "new")
-    assert rows_of(wider.read()) == [(1, "x", None), (2, None, 3)]
-    assert old_files.items() <= files_in(tmp_path).items()
+    for _ in range(2):
+        archive.append(frame(spark, [(3, 2)], "quantity int, id long"), "new")
     with pytest.raises(TypeError, match="column id is bigint"):
-        archive.append_widening(wider, frame(spark, [("3",)], "id string"), "wrong")
+        archive.append(frame(spark, [("3",)], "id string"), "wrong")
+    assert rows_of(Archive(spark, str(tmp_path)).read()) == [(1, "x", None), (2, None, 3)]
+    assert old_files.items() <= files_in(tmp_path).items()

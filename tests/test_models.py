@@ -121,7 +121,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_products(spark, da
 
 
 def test_segments_come_with_each_users_traits(spark, folder):
-    events = table_rows(folder, "stored_events", "event_timestamp", "user_id", "event_type", "price")
+    columns = "event_timestamp", "user_id", "event_type", "price"
+    events = table_rows(folder, "stored_events", *columns)
     traits = defaultdict(lambda: [0, 0, 0, 0])
     for time, user, kind, price in events:
         n_views, n_purchases, spend, _ = traits[user]
