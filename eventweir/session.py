@@ -17,6 +17,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every column costs time in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than Spark keeps by default, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 _SESSION_DEFAULTS = WRITE_DEFAULTS | {"spark.sql.session.timeZone": "UTC"}
 

@@ -19,6 +19,8 @@ from eventweir.sinks.keyed_table import KeyedTable
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+# A stream copies the session's settings as it starts, so no other start may withdraw them then.
+_STARTING = threading.Lock()
 
 _STATE_DEFAULTS = {
     # Remembered event ids outgrow the heap; RocksDB keeps them on disk and uploads only changes.
@@ -120,7 +122,7 @@ def start_stream(
         .option("checkpointLocation", checkpoint.path)
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with defaults_within(spark, _stream_defaults(spark, checkpoint)):
+    with _STARTING, defaults_within(spark, _stream_defaults(spark, checkpoint)):
         query = writer.start()
     stream_id.set_result(query.id)
     return query
