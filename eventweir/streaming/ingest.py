@@ -6,6 +6,7 @@ checkpoint leaves each event in exactly one of table and quarantine.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -43,6 +44,9 @@ from eventweir.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
+# A small micro-batch gets few writers, or it would leave a tiny file for every core.
+_MIN_ROWS_PER_WRITER = 20_000
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -118,8 +122,9 @@ def _store(sinks: Sinks, batch: MicroBatch, accepted: DataFrame, n_rows: int) ->
         log.info(messages.NOTHING_TO_STORE, batch.number)
         return
     log.info(messages.STORING, batch.number, n_rows)
+    n_writers = math.ceil(n_rows / _MIN_ROWS_PER_WRITER)
     with _recorded(sinks, "table", batch, n_rows):
-        sinks.table.upsert(accepted, batch.load_id)
+        sinks.table.upsert(accepted.coalesce(n_writers), batch.load_id)
     if sinks.lake:
         # Rebalancing keeps each day in few files and still spreads a busy day over many writers.
         dated = accepted.withColumn("event_date", utc_date("event_timestamp"))
