@@ -36,6 +36,9 @@ def build_parser() -> ArgumentParser:
     live.add_argument("--lake", metavar="DIR", required=True, help="the lake that ingest fills")
     live.add_argument("--into", metavar="DIR", required=True, help="the live table's folder")
 
+    sql = command(commands.sql, _target, _result)
+    sql.add_argument("query", help="a SELECT statement")
+    sql.add_argument("--view", default="events", help="the table's name in the statement")
     command(commands.report, _target, _result).add_argument("name", choices=commands.TABLE_REPORTS)
     command(commands.audit, _input, _result).add_argument("name", choices=commands.FILE_AUDITS)
     command(commands.runs, _input, _result).add_argument("name", choices=commands.RUN_REPORTS)
@@ -89,7 +92,6 @@ def _ingestion(parser: ArgumentParser) -> None:
 
 def _result(parser: ArgumentParser) -> None:
     add = parser.add_argument
-    add("--where", metavar="SQL", help="keep only the result rows for which SQL is true")
     add("--output", metavar="DIR", help="write all rows to this new Parquet folder")
     add("--show", type=int, default=50, metavar="N", help="without --output, print N rows")
 

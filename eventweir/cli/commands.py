@@ -31,7 +31,6 @@ from eventweir.streaming.lifecycle import Checkpoint, supervise
 from eventweir.streaming.progress import ProgressLog
 
 TABLE_REPORTS = {
-    "rows": lambda events: events,
     "verify": table.verify,
     "types": table.type_distribution,
     "latest": table.latest,
@@ -130,9 +129,14 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Query the event table."""
-    location = _existing(spark, args.table) if args.table else DatabaseSettings.from_session(spark)
-    _deliver(TABLE_REPORTS[args.name](open_event_table(spark, location).read()), args)
+    """Run a standard report on the event table."""
+    _deliver(TABLE_REPORTS[args.name](_stored_events(spark, args)), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Query the event table in SQL."""
+    _stored_events(spark, args).createOrReplaceTempView(args.view)
+    _deliver(spark.sql(args.query), args)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -156,11 +160,10 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
-    wanted = result.where(args.where) if args.where else result
     if args.output:
-        wanted.write.parquet(args.output)
+        result.write.parquet(args.output)
     else:
-        wanted.show(args.show, truncate=False)
+        result.show(args.show, truncate=False)
 
 
 def _existing(spark: SparkSession, path: str) -> str:
@@ -169,6 +172,11 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
+def _stored_events(spark: SparkSession, args: Namespace) -> DataFrame:
+    location = _existing(spark, args.table) if args.table else DatabaseSettings.from_session(spark)
+    return open_event_table(spark, location).read()
+
+
 def _table_location(spark: SparkSession, args: Namespace) -> str | DatabaseSettings:
     return args.table or DatabaseSettings.from_session(spark)
 

@@ -24,15 +24,13 @@ def create_rollup(spark: SparkSession, path: str, stored: DataFrame) -> KeyedTab
     return rollup
 
 
-def refresh_rollup(rollup: KeyedTable, stored: DataFrame, staged: DataFrame) -> None:
+def refresh_rollup(rollup: KeyedTable, stored: DataFrame, staged: DataFrame, load_id: str) -> None:
     """Bring ``rollup``, which reflects ``stored``, up to date for the merge of ``staged``.
 
     Each replaced row is taken out of its old group and each new row is added to its own, so a
-    correction may move an event to another product or day. Emptied groups are removed. The load
-    is recognised by its content, so refreshing for it again changes nothing.
+    correction may move an event to another product or day. Emptied groups are removed.
+    Refreshing again for the same ``load_id`` changes nothing.
     """
-    n_rows, digest = staged.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*staged.columns)))).first()
-    load_id = f"{n_rows}x{digest}"
     added = last_writes(staged.select("stage_id", *EVENT_KEY, *_FACTS))
     replaced = stored.join(added, list(EVENT_KEY), "left_semi")
     increments = _totals(_weighted(added, 1).unionByName(_weighted(replaced, -1)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventweir.operators.joins import look_up
 from eventweir.scratch import materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 6
 _RESCALED_PASSES = 4
 
 

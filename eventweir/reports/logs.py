@@ -14,36 +14,37 @@ from eventweir.scratch import materialize
 from eventweir.sources.logs import parse_log
 
 _LOG = ["run_id", "component"]
+_ENTRY = [*_LOG, "line_no"]
 _COUNT = "([0-9]{1,9})"
 _NAME = "([^ ]+)"
 # A line of a call stack that names what was raised, such as "socket.TimeoutError: no answer".
-_RAISED = r"(?md)^([\w.]*(?:Error|Exception))(?::|$)"
+_RAISED = r"\A([\w.]*(?:Error|Exception))(?::|\z)"
 
 
 def entries(lines: DataFrame) -> DataFrame:
     """One row per log entry. The lines that continue it, such as a call stack, are ``detail``."""
     parsed = materialize(parse_log(lines), "log")
-    starts_entry = F.col("logged_at").isNotNull()
-    # Only the few continuation lines take their text through the shuffle.
-    skeleton = parsed.select(*_LOG, "line_no", F.when(~starts_entry, F.col("line")).alias("more"))
-    entry_line = Fold(F.max, F.when(F.col("more").isNull(), F.col("line_no")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "more")))["more"]
+    in_order = F.sort_array(F.collect_list(F.struct("more_no", "more")))["more"]
     details = (
-        running(skeleton, _LOG, ["line_no"], {"entry_line": entry_line}, line_block())
-        .dropna(subset=["more", "entry_line"])
-        .groupBy(*_LOG, "entry_line")
+        _continuations(parsed)
+        .groupBy(*_ENTRY)
         .agg(F.count("*").alias("n_more_lines"), F.array_join(in_order, "\n").alias("detail"))
-        .withColumnRenamed("entry_line", "line_no")
     )
-    heads = parsed.where(starts_entry).select(*_LOG, "line_no", "logged_at", "log_level", "message")
-    return heads.join(details, [*_LOG, "line_no"], "left").fillna({"n_more_lines": 0})
+    heads = parsed.dropna(subset="logged_at").select(*_ENTRY, "logged_at", "log_level", "message")
+    return heads.join(details, _ENTRY, "left").fillna({"n_more_lines": 0})
 
 
 def failure_causes(lines: DataFrame) -> DataFrame:
     """The logged errors by their ``cause``: the last exception that the call stack names."""
-    raised = F.regexp_extract_all("detail", F.lit(_RAISED), 1)
-    cause = F.coalesce(F.try_element_at(raised, F.lit(-1)), F.lit("unknown"))
-    failures = entries(lines).where(F.col("log_level") == "ERROR")
+    parsed = materialize(parse_log(lines), "log")
+    causes = (
+        _continuations(parsed)
+        .where(F.col("more").rlike(_RAISED))
+        .groupBy(*_ENTRY)
+        .agg(F.max_by(F.regexp_extract("more", _RAISED, 1), "more_no").alias("cause"))
+    )
+    failures = parsed.where(F.col("log_level") == "ERROR").join(causes, _ENTRY, "left")
+    cause = F.coalesce("cause", F.lit("unknown"))
     return failures.groupBy("component", cause.alias("cause")).agg(
         F.count("*").alias("n_failures"),
         F.count_distinct("run_id").alias("n_runs"),
@@ -170,6 +171,19 @@ def missed_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _continuations(parsed: DataFrame) -> DataFrame:
+    """Each line that continues an entry, as ``more_no`` and ``more``, under the entry's key."""
+    # Only these few lines take their text through the shuffle.
+    more = F.when(F.col("logged_at").isNull(), F.col("line"))
+    skeleton = parsed.select(*_ENTRY, more.alias("more"))
+    entry_line = Fold(F.max, F.when(F.col("more").isNull(), F.col("line_no")))
+    return (
+        running(skeleton, _LOG, ["line_no"], {"entry": entry_line}, line_block())
+        .dropna(subset=["more", "entry"])
+        .select(*_LOG, F.col("entry").alias("line_no"), F.col("line_no").alias("more_no"), "more")
+    )
+
+
 def _entries_of(lines: DataFrame, component: str) -> DataFrame:
     return parse_log(lines.where(F.col("component") == component)).dropna(subset="logged_at")
 

@@ -7,7 +7,7 @@ it, so the target changes completely or not at all.
 import re
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -28,7 +28,10 @@ _REPEATED_KEY = ("23505",)
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """Where the table is, how many connections may write at once, and rows per insert page."""
+    """Where the table is, how many connections may write at once, and rows per insert page.
+
+    A new table gets an index on each of the ``indexed`` columns, by which events are looked up.
+    """
 
     url: str
     table: str = "shop_events"
@@ -36,6 +39,7 @@ class DatabaseSettings:
     password: str | None = field(default=None, repr=False)
     writers: int = 4
     page_size: int = 1000
+    indexed: tuple[str, ...] = ("event_timestamp", "event_type", "user_id")
 
     def __post_init__(self) -> None:
         if not _TABLE_NAME.fullmatch(self.table):
@@ -76,9 +80,14 @@ class DatabaseTable:
         table = self.settings.table
         if self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0", unless=_NO_SUCH_TABLE):
             return
+        name = table.rpartition(".")[2]
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._staged(rows, self._definition()) as staging:
-            self._execute(rename.format(staging, table.rpartition(".")[2]))
+            indexes = (
+                f"CREATE INDEX {name}_by_{column} ON {staging} ({column})"
+                for column in self.settings.indexed
+            )
+            self._execute(*indexes, rename.format(staging, name))
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add or replace ``rows``, one per event id, in one transaction.
@@ -201,5 +210,7 @@ class DatabaseTable:
                     return False
                 raise
             finally:
-                link.rollback()
+                # A broken connection cannot roll back, and that must not hide why it broke.
+                with suppress(Py4JJavaError):
+                    link.rollback()
         return True

@@ -35,8 +35,8 @@ class KeyedTable:
     """A table at ``path`` that holds one row for each value of ``keys``, which are never null.
 
     The row written last wins, unless ``precedence`` names columns: then the greatest wins,
-    whenever it was written. Snapshots are sorted by ``cluster_by``, so that filters on those
-    columns skip most files. Compaction is considered after every ``compact_every`` upserts.
+    whenever it was written. Compaction sorts by ``cluster_by``, so that filters on those columns
+    skip most files; it is considered after every ``compact_every`` upserts.
     """
 
     spark: SparkSession

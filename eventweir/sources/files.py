@@ -15,6 +15,12 @@ SOURCE_FILE = schema_of(file_id=LongType(), file_name=StringType())
 NUMBERED = "file_id="
 
 _BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
+_DISCOVERY_OPTIONS = {
+    # By default a file that is a week older than the newest would be passed over in silence.
+    "maxFileAge": "36500d",
+    # With an interval trigger, a micro-batch from the cached listing would end at 10,000 files.
+    "maxCachedFiles": "0",
+}
 
 
 def source_file(folder: str) -> list[Column]:
@@ -50,10 +56,10 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
     """A reader that takes every file once, oldest first, in micro-batches of limited size.
 
     Without ``files_per_batch`` the limit is ``batch_bytes``, so a backlog of any size is worked
-    off in pieces that fit. A file is never passed over for being old.
+    off in pieces that fit.
     """
     expect_many_files(spark)
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(**_DISCOVERY_OPTIONS)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", batch_bytes(spark))

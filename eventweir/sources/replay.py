@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir import filesystem
-from eventweir.functions.values import is_blank
 from eventweir.operators.ordered import split_in_order
 from eventweir.session import WRITE_DEFAULTS, defaults_within, parallelism
 from eventweir.sources.csv_records import HEADER
@@ -30,6 +29,8 @@ PIECE_LINES = 25_000
 
 _PIECE = ("file_id", "piece")
 _PIECE_DIGITS = 5
+# A first line that Spark's CSV reader passes over in its search for the header.
+_NO_TEXT = r"\A\ufeff?[\x00-\x20]*\z"
 
 
 def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
@@ -112,7 +113,7 @@ def _file_text(pieces: DataFrame, header: str | None) -> DataFrame:
     line_before = F.lag(line_no, 1, 0).over(Window.partitionBy(*_PIECE).orderBy(line_no))
     text = F.concat(F.repeat(F.lit("\n"), line_no - line_before - 1), line)
     if header:
-        lacks_header = (line_before == 0) & ((line_no > 1) | is_blank(line))
+        lacks_header = (line_before == 0) & ((line_no > 1) | line.rlike(_NO_TEXT))
         text = F.when(lacks_header, F.concat(F.lit(header), text)).otherwise(text)
     in_order = pieces.withColumn("line", text).sortWithinPartitions(*_PIECE, "line_no")
     return in_order.select(*_PIECE, "line")

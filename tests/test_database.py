@@ -1,5 +1,7 @@
 """The relational event table, in a database that lives inside the test's own process."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -54,6 +56,16 @@ def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events, r
     assert ask(table, connections) == open_before
 
 
+def test_a_new_table_gets_its_lookup_indexes(table, events):
+    in_schema = DatabaseSettings(table.settings.url, table="shop.events")
+    indexed = replace(table, settings=in_schema)
+    indexed.create_if_absent(events(event(1)))
+    indexed.upsert(events(event(1, user_id=7), event(2)))
+    assert rows_of(indexed.read().where("user_id = 7"), "event_id") == [(uid(1),)]
+    names = ask(table, "SELECT conglomeratename FROM sys.sysconglomerates WHERE isindex")
+    assert {(f"EVENTS_BY_{column.upper()}",) for column in in_schema.indexed} <= set(names)
+
+
 def test_a_failed_first_fill_leaves_no_table(table, events):
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         table.create_if_absent(events(event(1), event(1, user_id=2)))

@@ -85,8 +85,9 @@ def test_a_refresh_moves_a_corrected_event_once_and_drops_its_empty_group(spark,
     stored = frame(spark, [event(1, product_id=5), event(2)], STORED_EVENT)
     moved = event(1, stage_id=1, batch_id=1, product_id=6, event_timestamp=at(24 * 60))
     totals = rollup.create_rollup(spark, str(tmp_path), stored)
+    staged = frame(spark, [moved], SCHEMAS["staged_events"])
     for _ in range(2):
-        rollup.refresh_rollup(totals, stored, frame(spark, [moved], SCHEMAS["staged_events"]))
+        rollup.refresh_rollup(totals, stored, staged, "correction")
     assert rows_of(totals.read(), "product_id", "event_date", "n_events") == [
         (1, START.date(), 1),
         (6, START.date() + timedelta(days=1), 1),
