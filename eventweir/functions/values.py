@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventweir.functions import ColumnOrName, column
 from eventweir.schema import MONEY
@@ -45,6 +46,11 @@ def as_money(number: ColumnOrName) -> Column:
     return column(number).try_cast(MONEY)
 
 
+def as_declared(schema: StructType) -> list[Column]:
+    """The columns that ``schema`` names, in its types; null for a value that does not fit."""
+    return [F.col(item.name).try_cast(item.dataType).alias(item.name) for item in schema]
+
+
 def read_integer(text: ColumnOrName) -> Column:
     """An optionally signed run of digits that fits in 32 bits."""
     return F.when(column(text).rlike(_INTEGER), column(text).try_cast("int"))

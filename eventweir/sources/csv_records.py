@@ -1,24 +1,24 @@
 """CSV lines as typed events.
 
-Cells bind to the event's fields by position. A cell that is empty, missing or unreadable gives
-null without harming its neighbours, so no line can fail a job.
+Cells bind by position to the fields of the declared schema ``EVENT``. A cell that is empty, missing
+or unreadable gives null without harming its neighbours, so no line can fail a job.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.values import as_money, is_blank, read_integer, read_number, read_time
-from eventweir.schema import EVENT_FIELDS
+from eventweir.functions.values import as_declared, is_blank, read_integer, read_number, read_time
+from eventweir.schema import EVENT, EVENT_FIELDS
 
 HEADER = ",".join(EVENT_FIELDS)
 
 _QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
-# The problem that is reported for an unreadable cell of each typed field.
-_CELL_PROBLEMS = {
-    "user_id": "bad_user_id",
-    "product_id": "bad_product_id",
-    "price": "bad_price",
-    "event_timestamp": "bad_timestamp",
+# For each field that is not text: how its cell is read, and the problem if that fails.
+_TYPED_FIELDS = {
+    "user_id": (read_integer, "bad_user_id"),
+    "product_id": (read_integer, "bad_product_id"),
+    "price": (read_number, "bad_price"),
+    "event_timestamp": (read_time, "bad_timestamp"),
 }
 
 
@@ -50,27 +50,18 @@ def read_cells(lines: DataFrame) -> DataFrame:
             for index, name in enumerate(EVENT_FIELDS)
         ),
     )
-    typed = cut.withColumns(
-        {
-            "event_id": cell["event_id"],
-            "user_id": read_integer(cell["user_id"]).cast("long"),
-            "product_id": read_integer(cell["product_id"]).cast("long"),
-            "event_type": cell["event_type"],
-            "price": read_number(cell["price"]),
-            "event_timestamp": read_time(cell["event_timestamp"]),
-        }
-    )
+    values = cell | {name: read(cell[name]) for name, (read, _) in _TYPED_FIELDS.items()}
     problem = F.coalesce(
         F.when(F.col("n_cells") < len(EVENT_FIELDS), "too_few_cells"),
         F.when(F.col("n_cells") > len(EVENT_FIELDS), "too_many_cells"),
         *(
             F.when(cell[name].isNotNull() & F.col(name).isNull(), label)
-            for name, label in _CELL_PROBLEMS.items()
+            for name, (_, label) in _TYPED_FIELDS.items()
         ),
     )
     # A price that is merely too large for money was readable, so it is no problem of the line.
-    finished = typed.withColumn("problem", problem).withColumn("price", as_money("price"))
-    return finished.select(*lines.columns, *EVENT_FIELDS, "n_cells", "problem")
+    checked = cut.withColumns(values).withColumn("problem", problem)
+    return checked.select(*lines.columns, *as_declared(EVENT), "n_cells", "problem")
 
 
 def _cells(line: Column) -> Column:

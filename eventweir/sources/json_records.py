@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, MapType, StringType, StructType
 
-from eventweir.functions.values import as_money, is_blank, read_integer, read_number, read_time
-from eventweir.schema import EVENT_FIELDS, schema_of
+from eventweir.functions.values import as_declared, is_blank, read_integer, read_number, read_time
+from eventweir.schema import EVENT, EVENT_FIELDS, schema_of
 
 # What newer senders add to an event. The channel is a member of the object "context".
 ADDED_FIELDS = schema_of(currency=StringType(), quantity=IntegerType(), channel=StringType())
@@ -38,19 +38,20 @@ def parse_json(lines: DataFrame) -> DataFrame:
         return F.col("_object")[_MARK + name]
 
     context = F.when(member("context").startswith("{"), member("context"))
-    return _with_object(lines, members.add(_CLOSING, StringType())).select(
-        *lines.columns,
-        _string(member("event_id")).alias("event_id"),
-        read_integer(member("user_id")).cast("long").alias("user_id"),
-        read_integer(member("product_id")).cast("long").alias("product_id"),
-        _string(member("event_type")).alias("event_type"),
-        as_money(read_number(member("price"))).alias("price"),
-        read_time(_string(member("event_timestamp"))).alias("event_timestamp"),
-        _string(member("currency")).alias("currency"),
-        read_integer(member("quantity")).alias("quantity"),
-        _string(F.from_json(context, _text_members("channel"))[_MARK + "channel"]).alias("channel"),
-        F.col("_object").isNull().alias("broken"),
-    )
+    values = {
+        "event_id": _string(member("event_id")),
+        "user_id": read_integer(member("user_id")),
+        "product_id": read_integer(member("product_id")),
+        "event_type": _string(member("event_type")),
+        "price": read_number(member("price")),
+        "event_timestamp": read_time(_string(member("event_timestamp"))),
+        "currency": _string(member("currency")),
+        "quantity": read_integer(member("quantity")),
+        "channel": _string(F.from_json(context, _text_members("channel"))[_MARK + "channel"]),
+        "broken": F.col("_object").isNull(),
+    }
+    records = _with_object(lines, members.add(_CLOSING, StringType())).withColumns(values)
+    return records.select(*lines.columns, *as_declared(schema_of(EVENT, ADDED_FIELDS)), "broken")
 
 
 def json_members(lines: DataFrame) -> DataFrame:
