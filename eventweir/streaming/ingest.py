@@ -8,7 +8,7 @@ checkpoint leaves each event in exactly one of table and quarantine.
 import logging
 import math
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +109,9 @@ def start_ingestion(
     }
 
     def route(batch: MicroBatch) -> None:
-        with batch.computed(with_verdict(batch.rows, rules)) as rows:
+        with ExitStack() as held:
+            with sinks.progress.reading(batch) if sinks.progress else nullcontext():
+                rows = held.enter_context(batch.computed(with_verdict(batch.rows, rules)))
             sizes = rows.agg(*map(F.count_if, routes.values())).first()
             for (write, belongs), n_rows in zip(routes.items(), sizes):
                 write(sinks, batch, rows.where(belongs), n_rows)
@@ -152,4 +154,4 @@ def _keep_dead_letters(sinks: Sinks, batch: MicroBatch, lines: DataFrame, n_rows
 def _recorded(sinks: Sinks, name: str, batch: MicroBatch, n_rows: int) -> AbstractContextManager:
     if sinks.progress is None:
         return nullcontext()
-    return sinks.progress.attempt(name, getattr(sinks, name), batch, n_rows)
+    return sinks.progress.writing(name, getattr(sinks, name), batch, n_rows)

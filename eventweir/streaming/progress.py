@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -67,10 +67,16 @@ class ProgressLog:
         self._spark = spark
         self._batches = KeyedTable(spark, f"{path}/batches", _BATCH, _BATCH_KEY.names)
         self._writes = AppendFolder(spark, f"{path}/writes", schema_of(_ATTEMPT, _WRITER))
-        self._last_recorded: dict[str, int] = {}
+        self._recorded_until: dict[str, str] = {}
 
     @contextmanager
-    def attempt(
+    def reading(self, batch: MicroBatch) -> Iterator[None]:
+        """If the block fails to read ``batch``, record that in place of a sink as ``input``."""
+        with self._on_failure(_attempt("input", batch, None)):
+            yield
+
+    @contextmanager
+    def writing(
         self,
         name: str,
         sink: KeyedTable | AppendFolder | DatabaseTable,
@@ -78,47 +84,23 @@ class ProgressLog:
         n_rows: int,
     ) -> Iterator[None]:
         """Record the write to ``sink`` that the block makes, whether it succeeds or raises."""
-        started = _now_micros()
-        facts = {
-            "run_id": F.lit(_run_id(batch.stream_id)),
-            "batch_id": F.lit(batch.number),
-            "attempt_id": F.lit(started),
-            "sink": F.lit(name),
-            "n_rows": F.lit(n_rows),
-            "start_ts": F.timestamp_micros(F.lit(started)),
-        }
-
-        def record(status: str, error: str | None, writers: DataFrame | None) -> None:
-            ended = F.timestamp_micros(F.lit(_now_micros()))
-            outcome = {"end_ts": ended, "status": F.lit(status), "error": F.lit(error)}
-            if writers is None:
-                writers = self._spark.range(0, 1, 1, 1).withColumns(
-                    dict.fromkeys(["writer_no", "writer_rows", "closed_at"], F.lit(None))
-                )
-            rows = writers.withColumns(facts | outcome)
-            timed = rows.withColumn("writer_seconds", seconds_between("start_ts", "closed_at"))
-            self._writes.append(timed, new_load_id())
-
-        try:
+        attempt = _attempt(name, batch, n_rows)
+        with self._on_failure(attempt):
             yield
-        except Exception as error:
-            record("failed", f"{type(error).__name__}: {error}", None)
-            raise
         in_files = not isinstance(sink, DatabaseTable)
-        record("ok", None, _writers(sink.files_of(batch.load_id)) if in_files else None)
+        self._record(attempt, None, _writers(sink.files_of(batch.load_id)) if in_files else None)
 
     def record_batches(self, query: StreamingQuery) -> None:
         """Store Spark's reports on the micro-batches of ``query`` since the last call."""
-        last = self._last_recorded.get(query.id, -1)
-        finished = [
-            report
-            for report in query.recentProgress
-            if report.batchId > last and _PHASES["process_ms"] in report.durationMs
-        ]
-        if finished:
-            rows = pa.Table.from_pylist([_batch_row(report) for report in finished])
-            self._batches.upsert(self._spark.createDataFrame(rows))
-            self._last_recorded[query.id] = finished[-1].batchId
+        since, newest = self._recorded_until.get(query.id, ""), query.lastProgress
+        if newest is None or newest.timestamp <= since:
+            return
+        reports = [report for report in query.recentProgress if report.timestamp > since]
+        # An idle stream reports too, but then it has processed nothing.
+        rows = [_batch_row(r) for r in reports if _PHASES["process_ms"] in r.durationMs]
+        if rows:
+            self._batches.upsert(self._spark.createDataFrame(pa.Table.from_pylist(rows)))
+        self._recorded_until[query.id] = reports[-1].timestamp
 
     def attempts(self) -> DataFrame:
         """One row per write to a sink, in the form that the run reports take."""
@@ -143,6 +125,42 @@ class ProgressLog:
         """
         return self._batches.read().join(self._writes.read(), _BATCH_KEY.names, "full")
 
+    @contextmanager
+    def _on_failure(self, attempt: dict[str, Column]) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            self._record(attempt, f"{type(error).__name__}: {error}", None)
+            raise
+
+    def _record(
+        self, attempt: dict[str, Column], error: str | None, writers: DataFrame | None
+    ) -> None:
+        outcome = {
+            "end_ts": F.timestamp_micros(F.lit(_now_micros())),
+            "status": F.lit("failed" if error else "ok"),
+            "error": F.lit(error),
+        }
+        if writers is None:
+            unknown = dict.fromkeys(["writer_no", "writer_rows", "closed_at"], F.lit(None))
+            writers = self._spark.range(1, numPartitions=1).withColumns(unknown)
+        rows = writers.withColumns(attempt | outcome)
+        timed = rows.withColumn("writer_seconds", seconds_between("start_ts", "closed_at"))
+        self._writes.append(timed, new_load_id())
+
+
+def _attempt(sink: str, batch: MicroBatch, n_rows: int | None) -> dict[str, Column]:
+    """What is known of an attempt that starts now. Its start time also serves as its id."""
+    started = F.lit(_now_micros())
+    return {
+        "run_id": F.lit(_run_id(batch.stream_id)),
+        "batch_id": F.lit(batch.number),
+        "attempt_id": started,
+        "sink": F.lit(sink),
+        "n_rows": F.lit(n_rows),
+        "start_ts": F.timestamp_micros(started),
+    }
+
 
 def _writers(files: DataFrame) -> DataFrame:
     """Rows and finishing time of each task of a write, known from the files that it left."""

@@ -116,6 +116,7 @@ def test_a_half_published_load_is_completed_by_its_replay(spark, pairs, tmp_path
 def test_the_csv_quarantine_gives_back_any_text_and_time(spark, tmp_path):
     # Made-up ids that a careless CSV dialect would damage.
     texts = [None, "", " ", " a ", '"', 'a,"b"', "a\nb", "a\r\nb", "\\", "\\N", "#", "🛒"]
+    texts += ["a\rb", "\r", "\0a", "\t", "\ufeff", "x" * 100_000]
     moments = [None, datetime(1500, 1, 1, tzinfo=UTC), datetime(9999, 1, 1, 0, 0, 0, 1, tzinfo=UTC)]
     quarantine = quarantine_folder(spark, str(tmp_path))
     rows = [event(0, event_id=text, event_timestamp=time) for text in texts for time in moments]

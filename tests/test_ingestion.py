@@ -169,9 +169,11 @@ def test_a_strict_job_stops_at_a_reordered_header(job):
     job.run()
     swapped = HEADER.replace("user_id,product_id", "product_id,user_id")
     land(job.input, 2, csv_line(2), header=swapped)
+    progress = ProgressLog(job.spark, f"{job.root}/progress")
     with pytest.raises(StreamingQueryException, match="events_2"):
-        job.run()
+        job.run(progress=progress)
     assert job.stored() == [(uid(1), 1)]
+    assert rows_of(progress.read(), "batch_id", "sink", "status") == [(1, "input", "failed")]
 
 
 def test_broken_json_lines_are_kept_but_are_no_records(job):

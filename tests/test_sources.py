@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from eventweir import filesystem
+from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.csv_records import HEADER, parse_csv
 from eventweir.sources.json_records import json_members, parse_json
 from eventweir.sources.landing import Landing
@@ -12,6 +13,7 @@ from eventweir.sources.lines import read_lines
 from eventweir.sources.logs import parse_log
 from eventweir.sources.replay import PIECE_LINES, archived_line_no, restore_files
 from eventweir.sources.tables import FILE_LINE
+from eventweir.streaming.lifecycle import Checkpoint, append_to, start_stream, supervise
 from tests.helpers import START, at, frame, land, rows_of, settings
 
 
@@ -114,6 +116,18 @@ def test_restored_files_read_back_as_the_archive(spark, tmp_path, monkeypatch, s
     assert rows_of(archived.select("file_id", archived_line_no(), "line")) == with_gaps + long_file
 
 
+def test_a_restored_file_loses_no_record_whatever_its_first_line_holds(spark, tmp_path):
+    first_lines = ["", "  ", "\t", "\ufeff", "a record,1,2"]
+    lines = [(file_id, 1, text) for file_id, text in enumerate(first_lines)]
+    records = [(file_id, 2, "kept") for file_id in range(len(first_lines) + 1)]
+    restore_files(frame(spark, lines + records, FILE_LINE), f"{tmp_path}/landing", "csv")
+
+    stream = Landing(f"{tmp_path}/landing").watch(spark)
+    output = AppendFolder(spark, f"{tmp_path}/output", stream.schema)
+    supervise(start_stream(stream, append_to(output), Checkpoint(f"{tmp_path}/checkpoint")))
+    assert rows_of(output.read(), "file_id", "event_id") == [(n, "kept") for n, _, _ in records]
+
+
 def test_an_unknown_file_format_is_refused():
     with pytest.raises(ValueError, match="unknown format"):
         Landing("anywhere", "xml")
