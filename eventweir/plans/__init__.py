@@ -1,7 +1,7 @@
 """Ready-made jobs over a data folder.
 
 A plan takes a session and ``sf_dir``, the folder of source files that ``sources.tables``
-describes, and returns a DataFrame. It only reads that folder. Whatever it writes goes to a new
+describes, and returns a DataFrame. It only reads that folder. The files that it writes go to a new
 scratch folder, so plans can be tried on production data without touching it.
 """
 

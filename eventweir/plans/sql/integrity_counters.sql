@@ -10,5 +10,6 @@ fates AS (
              ELSE 'inserted' END AS fate
     FROM judged),
 all_fates AS (
-    SELECT unnest(['null_id_dropped', 'duplicate', 'invalid', 'refused', 'updated', 'inserted']) AS fate)
+    SELECT unnest(['null_id_dropped', 'duplicate', 'invalid', 'refused', 'updated', 'inserted'])
+        AS fate)
 SELECT fate, count(delivery_id) AS n_rows FROM all_fates LEFT JOIN fates USING (fate) GROUP BY fate

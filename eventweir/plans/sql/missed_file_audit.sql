@@ -3,7 +3,8 @@ logged AS (
     SELECT run_id, split_part(message, ' ', 2) AS file_name,
         arg_max(split_part(message, ' ', 4), line_no)::BIGINT AS n_events
     FROM heads
-    WHERE component = 'producer' AND regexp_full_match(message, 'Wrote [^ ]+ holding \d{1,9} events')
+    WHERE component = 'producer'
+        AND regexp_full_match(message, 'Wrote [^ ]+ holding \d{1,9} events')
     GROUP BY run_id, file_name),
 listed AS (SELECT run_id, file_name, count(batch_id) AS n_taken FROM source_files GROUP BY ALL)
 SELECT run_id, file_name,

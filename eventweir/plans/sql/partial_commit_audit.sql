@@ -4,7 +4,8 @@ tasks AS (
         PARTITION BY attempt_id, slice_no) AS commits
     FROM write_tasks),
 sliced AS (
-    SELECT attempt_id, count(DISTINCT slice_no) AS n_slices, count(*) FILTER (commits) AS n_committed,
+    SELECT attempt_id, count(DISTINCT slice_no) AS n_slices,
+        count(*) FILTER (commits) AS n_committed,
         coalesce(sum(n_rows) FILTER (commits), 0)::BIGINT AS rows_committed
     FROM tasks GROUP BY attempt_id)
 SELECT attempt_id, run_id, batch_id, n_slices, n_committed, rows_committed,

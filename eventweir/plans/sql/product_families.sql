@@ -9,7 +9,8 @@ pairs AS (
     FROM (SELECT a, b FROM moves UNION ALL SELECT b, a FROM moves) GROUP BY a, b),
 links AS (
     SELECT a, b FROM pairs
-    QUALIFY n >= 2 AND 20 * n >= sum(n) OVER (PARTITION BY a) AND 20 * n >= sum(n) OVER (PARTITION BY b)),
+    QUALIFY n >= 2 AND 20 * n >= sum(n) OVER (PARTITION BY a)
+        AND 20 * n >= sum(n) OVER (PARTITION BY b)),
 reach AS (
     SELECT DISTINCT product_id, product_id AS reached FROM stored_events
     UNION

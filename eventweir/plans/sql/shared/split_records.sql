@@ -6,6 +6,7 @@ split AS (
     FROM lines),
 texts AS (
     SELECT *, len(cells)::INT AS n_cells, cells[1] AS event_id, cells[2] AS user_text,
-        cells[3] AS product_text, cells[4] AS event_type, cells[5] AS price_text, cells[6] AS time_text
+        cells[3] AS product_text, cells[4] AS event_type, cells[5] AS price_text,
+            cells[6] AS time_text
     FROM split),
 {{typed_records}}

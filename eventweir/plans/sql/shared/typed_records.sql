@@ -1,7 +1,8 @@
 -- From "texts", which holds each typed field as text in a column that ends in _text.
 readings AS (
     SELECT *,
-        if(regexp_full_match(user_text, '[+-]?\d+'), TRY_CAST(user_text AS INT), NULL)::BIGINT AS user_id,
+        if(regexp_full_match(user_text, '[+-]?\d+'), TRY_CAST(user_text AS INT), NULL)::BIGINT
+            AS user_id,
         if(regexp_full_match(product_text, '[+-]?\d+'), TRY_CAST(product_text AS INT), NULL)::BIGINT
             AS product_id,
         if(regexp_full_match(price_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),

@@ -102,19 +102,16 @@ def start_ingestion(
     is_dead = F.col("raw_line").isNotNull() if "raw_line" in records.columns else F.lit(False)
     exempt = is_dead | ~passes([*rules, *TABLE_CONSTRAINTS]) if validate_first else is_dead
     stamped = with_canonical_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
-    routes = {
-        _store: ~is_dead & is_accepted(),
-        _quarantine: ~is_dead & ~is_accepted(),
-        _keep_dead_letters: is_dead,
-    }
+    is_good, is_bad = ~is_dead & is_accepted(), ~is_dead & ~is_accepted()
 
     def route(batch: MicroBatch) -> None:
         with ExitStack() as held:
             with sinks.progress.reading(batch) if sinks.progress else nullcontext():
                 rows = held.enter_context(batch.computed(with_verdict(batch.rows, rules)))
-            sizes = rows.agg(*map(F.count_if, routes.values())).first()
-            for (write, belongs), n_rows in zip(routes.items(), sizes):
-                write(sinks, batch, rows.where(belongs), n_rows)
+            n_good, n_bad, n_dead = rows.agg(*map(F.count_if, [is_good, is_bad, is_dead])).first()
+            _store(sinks, batch, rows.where(is_good), n_good)
+            _quarantine(sinks, batch, rows.where(is_bad), n_bad)
+            _keep_dead_letters(sinks, batch, rows.where(is_dead), n_dead)
 
     return start_deduplicated(stamped, EVENT_KEY, order, route, checkpoint, exempt)
 
