@@ -111,7 +111,9 @@ def _file_text(pieces: DataFrame, header: str | None) -> DataFrame:
     """
     line, line_no = F.col("line"), F.col("line_no")
     line_before = F.lag(line_no, 1, 0).over(Window.partitionBy(*_PIECE).orderBy(line_no))
-    text = F.concat(F.repeat(F.lit("\n"), line_no - line_before - 1), line)
+    # Only a whole file can have a longer gap, and filling that could take gigabytes.
+    gap = F.least(line_no - line_before - 1, F.lit(PIECE_LINES))
+    text = F.concat(F.repeat(F.lit("\n"), gap), line)
     if header:
         lacks_header = (line_before == 0) & ((line_no > 1) | line.rlike(_NO_TEXT))
         text = F.when(lacks_header, F.concat(F.lit(header), text)).otherwise(text)
