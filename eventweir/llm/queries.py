@@ -3,8 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.llm.decontamination import find_benchmark_items
+from eventweir.llm.embedding_dedup import near_duplicate_vectors
+from eventweir.llm.html_extraction import extract_main_text
 from eventweir.llm.language import fit_languages
 from eventweir.llm.minhash import near_duplicate_classes
+from eventweir.llm.mixing import balance_corpus
+from eventweir.llm.ppm import score_texts
+from eventweir.llm.quality import fit_quality
 from eventweir.llm.suffix_dedup import cut_repeats
 from eventweir.llm.texts import utf8
 from eventweir.sources.tables import table_path
@@ -20,6 +26,19 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, sf_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it more likely than not has the top grade.
+
+    A label earns one grade for quality and one for not being toxic, so grades run from 0 to 2.
+    """
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    grade = F.col("quality") + 1 - F.col("toxic")
+    ratings = read_corpus_table(spark, sf_dir, "labels").select("doc_id", grade.alias("grade"))
+    rating = fit_quality(documents, ratings).rate(F.col("text"), from_grade=2)
+    rated = documents.select("doc_id", rating.alias("rating")).select("doc_id", "rating.*")
+    return rated.withColumn("kept", F.coalesce(F.col("tail_probability") >= 0.5, F.lit(True)))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's languages, learned without the quarter that is marked ``held_out``."""
     documents, held_out = read_corpus_table(spark, sf_dir, "documents"), _fold(4) == 2
@@ -28,6 +47,43 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "found.*")
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which ones where."""
+    documents = read_corpus_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_items(documents, read_corpus_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "document.doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.zeroifnull(F.array_max("matches.similarity")).alias("similarity"),
+        "matches",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and class of near copies at a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"))
+
+
+def balanced_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance and lot in a draw of half the tokens with evened-out shares."""
+    drawn = balance_corpus(read_corpus_table(spark, sf_dir, "documents"))
+    levels = ("document.source", "document.lang", "topic")
+    return drawn.select("document.doc_id", *levels, "n_tokens", "probability", "kept")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's scores, learned without the tenth that is marked ``held_out``."""
+    return score_texts(read_corpus_table(spark, sf_dir, "documents"), training=_fold(10) != 0)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page."""
+    found = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return found.select("page.page_id", "page.url", "text", n_chars, "consensus_path")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses and keeps when all repeats of 200 bytes or more are removed."""
     n_bytes = F.length(utf8(F.col("document.text"))).cast("long")
