@@ -38,13 +38,17 @@ _FURNITURE_NAMES = set(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
-# Class names that begin with one of these words describe a state or a subject, not a role.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with|without)[-_]\S*")
+# These marks also turn up on wrappers around the whole page, so an article may lie inside them.
+_WRAPPER_MARKS = set("foot footer form header menu modal nav side sidebar widget".split())
+# Class names that begin or end with one of these words describe a state or a subject, not a role.
+_MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|\S*-(?:closed|enabled|open)\b)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED = re.compile(r"\d\S*")
 
-_FURNITURE_WEIGHT = 0.02
-_INHERITED_SHARE = 0.5
+_FURNITURE_WEIGHT, _CONTENT_BONUS, _ARTICLE_BONUS = 0.02, 1.25, 4
+_NESTED_SHARE = 0.6
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -64,6 +68,8 @@ class _Element:
     n_link_chars: int = 0
     n_links: int = 0
     prose: float = 0.0
+    nested_prose: float = 0.0
+    has_headline: bool = False
     # Pieces of text and elements, in page order; None is a line break.
     children: list = field(default_factory=list)
 
@@ -77,10 +83,16 @@ class _Element:
         )
         return self.is_furniture or is_menu
 
+    @property
+    def worth(self) -> float:
+        """The text outside links and furniture. Nested containers count fully under a headline."""
+        return self.prose + self.nested_prose * (1 if self.has_headline else _NESTED_SHARE)
+
     @property
     def score(self) -> float:
-        """The text outside links and furniture; that of nested containers counts for less."""
-        return self.prose * self.weight * self.bonus
+        """The worth, adjusted for names. Inside furniture only what looks like an article counts."""
+        is_eligible = self.weight == 1 or self.has_headline or self.bonus > 1
+        return self.worth * self.weight * self.bonus * is_eligible
 
 
 class Page(HTMLParser):
@@ -114,7 +126,7 @@ class Page(HTMLParser):
     def main_text(self, preferred_paths: list[int]) -> tuple[str, int | None]:
         """The text under the first of the paths that the page has, and that path's position.
 
-        Failing those, the page's own best container is used, unless it is furniture.
+        Failing those, the page's own best container is used.
         """
         paths = {container.path for container in self._containers}
         for position, path in enumerate(preferred_paths):
@@ -125,8 +137,11 @@ class Page(HTMLParser):
 
     def _text_under(self, path: int) -> str:
         found = [container for container in self._containers if container.path == path]
-        most = max(container.weight for container in found)
-        return _text_of([container for container in found if container.weight == most])
+        best = max(found, key=lambda container: container.score)
+        # Containers of one class continue each other. A bare tag says nothing of the kind.
+        if "." not in best.step:
+            return _text_of([best])
+        return _text_of([container for container in found if container.weight == best.weight])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -175,8 +190,12 @@ class Page(HTMLParser):
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_link_chars
             parent.n_links += element.n_links + (element.tag == "a")
-            stands_alone = element.step and not parent.in_article
-            parent.prose += element.prose * (_INHERITED_SHARE if stands_alone else 1)
+            parent.has_headline |= element.tag == "h1" and bool(parent.step and element.prose)
+            if element.step and not parent.in_article:
+                parent.nested_prose += element.worth
+            else:
+                parent.prose += element.prose
+                parent.nested_prose += element.nested_prose
         return element.tag
 
 
@@ -199,16 +218,15 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         is_unseen=parent.is_unseen or hidden or tag in _UNSEEN,
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_article=parent.in_article or tag == "article",
-        weight=parent.weight * (_FURNITURE_WEIGHT if marks else 1),
+        weight=parent.weight * (_FURNITURE_WEIGHT * (marks <= _WRAPPER_MARKS) if marks else 1),
     )
     if tag in _CONTAINERS:
-        kinds = sorted(set(_NUMBERED.sub("", classes).split()))
-        element.step = ".".join([tag, *kinds]) if kinds or not label else (
-            f"{tag}#{_NUMBERED.sub('', label)}"
-        )
+        kinds = "".join(f".{kind}" for kind in sorted(set(_NUMBERED.sub("", classes).split())))
+        element.step = tag + (kinds or _NUMBERED.sub("", f"#{label}").removesuffix("#"))
         digest = blake2b(f"{parent.path}>{element.step}".encode(), digest_size=8).digest()
         element.path = int.from_bytes(digest, signed=True)
-        element.bonus = 4 if tag == "article" else 1.5 if names & _CONTENT_NAMES else 1
+        if _CONTENT_NAMES & {tag, *names}:
+            element.bonus = _ARTICLE_BONUS if tag == "article" else _CONTENT_BONUS
     return element
 
 

@@ -170,12 +170,18 @@ def _fit(features: Ragged, ratings: np.ndarray, ridge: float) -> QualityModel:
         by_threshold = np.bincount(level, lower)[1:] + np.bincount(level, upper)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * [1, *np.diff(thresholds)]
         by_weight = ridge * free - scale * by_feature(lower + upper)
-        return ridge / 2 * free @ free - np.log(chance).sum(), np.concatenate([by_cut, by_weight])
+        value = ridge / 2 * _dot(free, free) - np.log(chance).sum()
+        return value, np.concatenate([by_cut, by_weight])
 
     thresholds, weights[used] = unpack(_minimise(loss, np.zeros(n_cuts + len(used))))
     return QualityModel(grades, thresholds, weights)
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Unlike ``a @ b`` this starts no threads, which would fight Spark for the cores."""
+    return float(np.einsum("i,i", a, b, dtype=np.float64))
+
+
 def _minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
@@ -184,22 +190,22 @@ def _minimise(
     for _ in range(_SEARCH_STEPS):
         direction, loads = -gradient, []
         for move, change in reversed(history):
-            loads.append(move @ direction / (move @ change))
+            loads.append(_dot(move, direction) / _dot(move, change))
             direction = direction - loads[-1] * change
         if history:
             move, change = history[-1]
-            direction *= (move @ change) / (change @ change)
+            direction *= _dot(move, change) / _dot(change, change)
         else:
-            direction /= max(1.0, np.linalg.norm(direction))
+            direction /= max(1.0, _dot(direction, direction) ** 0.5)
         for (move, change), load in zip(history, reversed(loads)):
-            direction += (load - change @ direction / (move @ change)) * move
+            direction += (load - _dot(change, direction) / _dot(move, change)) * move
 
-        while (trial := loss(point + direction))[0] > value + 1e-4 * (gradient @ direction):
+        while (trial := loss(point + direction))[0] > value + 1e-4 * _dot(gradient, direction):
             direction /= 2
         point, gain, change = point + direction, value - trial[0], trial[1] - gradient
         value, gradient = trial
         if gain <= 1e-5 * value:
             break
-        if direction @ change > 0:
+        if _dot(direction, change) > 0:
             history.append((direction.astype(np.float32), change.astype(np.float32)))
     return point
