@@ -27,7 +27,8 @@ def build_parser() -> ArgumentParser:
     replay = command(commands.replay, _input, _target, _validation)
     replay.add_argument("--no-header", action="store_true", help="the files have no header line")
     compact = command(commands.compact)
-    compact.add_argument("--table", metavar="DIR", required=True, help="the event table's folder")
+    for flag, meaning in {"--table": "a keyed table", "--folder": "a lake or quarantine"}.items():
+        compact.add_argument(flag, action="append", default=[], metavar="DIR", help=meaning)
 
     discover = command(commands.discover, _input, _stream, _result)
     discover.add_argument("--into", metavar="DIR", required=True, help="the ledger's folder")
@@ -40,9 +41,14 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("query", help="a SELECT statement")
     sql.add_argument("--view", default="events", help="the table's name in the statement")
     command(commands.report, _target, _result).add_argument("name", choices=commands.TABLE_REPORTS)
-    command(commands.audit, _input, _result).add_argument("name", choices=commands.FILE_AUDITS)
-    command(commands.runs, _input, _result).add_argument("name", choices=commands.RUN_REPORTS)
-    command(commands.logs, _input, _result).add_argument("name", choices=commands.LOG_REPORTS)
+    for run, reports in {
+        commands.audit: commands.FILE_AUDITS,
+        commands.runs: commands.RUN_REPORTS,
+        commands.quarantine: commands.QUARANTINE_REPORTS,
+        commands.latency: commands.LATENCY_REPORTS,
+        commands.logs: commands.LOG_REPORTS,
+    }.items():
+        command(run, _input, _result).add_argument("name", choices=reports)
 
     plan = command(commands.plan, _result)
     plan.add_argument("name", choices=catalog(), metavar="PLAN", help="see the plans command")
@@ -88,6 +94,8 @@ def _ingestion(parser: ArgumentParser) -> None:
     add("--lake", metavar="DIR", help="also append accepted events here, by day")
     add("--dead-letters", metavar="DIR", help="keep malformed lines here")
     add("--progress", metavar="DIR", help="record metrics of each micro-batch here")
+    add("--ledger", metavar="DIR", help="record each file's size, arrival and commit here")
+    add("--keep-hours", type=float, metavar="H", help="remove this run's merged files after H hours")
 
 
 def _result(parser: ArgumentParser) -> None:

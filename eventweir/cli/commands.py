@@ -5,6 +5,7 @@ import threading
 from argparse import Namespace
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,17 +16,20 @@ from eventweir.loads.backfill import backfill as load_folder
 from eventweir.operators.validation import BUSINESS_RULES, Rule
 from eventweir.plans import catalog
 from eventweir.reports import files, shop, table
+from eventweir.reports import latency as latency_reports
 from eventweir.reports import logs as log_reports
 from eventweir.reports import runs as run_reports
-from eventweir.schema import STORED_EVENT
-from eventweir.sinks.database import DatabaseSettings
-from eventweir.sinks.events import event_table, open_event_table
-from eventweir.sources.files import stream_parquet
+from eventweir.reports.quarantine import reason_counts, recorded_reasons
+from eventweir.sinks.database import DatabaseSettings, DatabaseTable
+from eventweir.sinks.events import event_lake, open_event_table
+from eventweir.sinks.folders import AppendFolder
+from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sources.landing import Landing
-from eventweir.sources.lines import read_lines, stream_lines
+from eventweir.sources.lines import read_lines
 from eventweir.sources.logs import read_job_logs
 from eventweir.streaming import attribution, features, sessions, windows
-from eventweir.streaming.discovery import file_ledger, start_file_ledger
+from eventweir.streaming.discovery import FileLedger, ledger_folder, start_file_ledger
+from eventweir.streaming.following import follow
 from eventweir.streaming.ingest import ingest_folder
 from eventweir.streaming.lifecycle import Checkpoint, supervise
 from eventweir.streaming.progress import ProgressLog
@@ -61,6 +65,11 @@ LOG_REPORTS = {
     "lives": log_reports.job_lives,
     "failures": log_reports.failure_causes,
 }
+QUARANTINE_REPORTS = {"reasons": recorded_reasons, "daily": reason_counts}
+LATENCY_REPORTS = {
+    "files": latency_reports.file_latencies,
+    "summary": latency_reports.ledger_summary,
+}
 LIVE_TABLES = {
     "sessions": (sessions.session_table, sessions.start_sessions),
     "features": (features.user_feature_table, features.start_user_features),
@@ -83,17 +92,19 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         validate_first=args.validate_first,
         lake_dir=args.lake,
         dead_letter_dir=args.dead_letters,
+        ledger_dir=args.ledger,
         progress=progress,
+        retention=None if args.keep_hours is None else timedelta(hours=args.keep_hours),
     )
     _run_until_stopped(spark, args, query, progress.record_batches if progress else None)
 
 
 def discover(spark: SparkSession, args: Namespace) -> None:
     """Keep a ledger of the CSV files that land, and give its rows at the end."""
-    ledger = file_ledger(spark, args.into)
-    lines = stream_lines(spark, args.input, args.files_per_batch)
-    _run_until_stopped(spark, args, start_file_ledger(lines, ledger, _checkpoint(args)))
-    _deliver(ledger.read(), args)
+    landing = Landing(args.input, "csv", args.files_per_batch)
+    ledger = FileLedger(ledger_folder(spark, args.into), landing)
+    _run_until_stopped(spark, args, start_file_ledger(ledger, _checkpoint(args)))
+    _deliver(ledger.entries.read(), args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -112,18 +123,19 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the table's changes into one snapshot, and list the folders that can be expired."""
-    events = event_table(spark, _existing(spark, args.table))
-    events.compact()
-    for folder in events.obsolete_folders():
-        print(folder)
+    """Merge the small files of sinks that no job is writing, and list the folders now obsolete."""
+    tables = [KeyedTable.open(spark, path) for path in args.table]
+    for sink in tables + [AppendFolder.open(spark, path) for path in args.folder]:
+        sink.compact()
+        for folder in sink.obsolete_folders():
+            print(folder)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from the lake, and give its rows at the end."""
     open_table, start = LIVE_TABLES[args.name]
     target = open_table(spark, args.into)
-    events = stream_parquet(spark, args.lake, STORED_EVENT, args.files_per_batch, recursive=True)
+    events = follow(event_lake(spark, args.lake), _checkpoint(args), args.files_per_batch)
     _run_until_stopped(spark, args, start(events, target, _checkpoint(args)))
     _deliver(target.read(), args)
 
@@ -149,6 +161,17 @@ def runs(spark: SparkSession, args: Namespace) -> None:
     _deliver(RUN_REPORTS[args.name](ProgressLog(spark, _existing(spark, args.input))), args)
 
 
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Report on a quarantine that ingest, backfill or replay wrote."""
+    _deliver(QUARANTINE_REPORTS[args.name](AppendFolder.open(spark, args.input).read()), args)
+
+
+def latency(spark: SparkSession, args: Namespace) -> None:
+    """Report how long files took from landing to commit, by the ledger that ingest kept."""
+    ledger = ledger_folder(spark, _existing(spark, args.input))
+    _deliver(LATENCY_REPORTS[args.name](ledger.read()), args)
+
+
 def logs(spark: SparkSession, args: Namespace) -> None:
     """Report on a folder of the job's log files."""
     _deliver(LOG_REPORTS[args.name](read_job_logs(spark, args.input)), args)
@@ -173,8 +196,9 @@ def _existing(spark: SparkSession, path: str) -> str:
 
 
 def _stored_events(spark: SparkSession, args: Namespace) -> DataFrame:
-    location = _existing(spark, args.table) if args.table else DatabaseSettings.from_session(spark)
-    return open_event_table(spark, location).read()
+    if args.table:
+        return KeyedTable.open(spark, args.table).read()
+    return DatabaseTable(spark, DatabaseSettings.from_session(spark)).read()
 
 
 def _table_location(spark: SparkSession, args: Namespace) -> str | DatabaseSettings:

@@ -7,6 +7,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# The glob for the names that Spark's readers do not hide.
+VISIBLE = "[^_.]*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -61,9 +64,10 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many ``matching_paths`` there are, without fetching them from the JVM one by one."""
-    return len(_glob(spark, folder, pattern))
+def last_path(spark: SparkSession, folder: str) -> str | None:
+    """The visible path in ``folder`` that sorts last, if there is any."""
+    found = _glob(spark, folder, VISIBLE)
+    return found[-1].getPath().toString() if len(found) else None
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -86,22 +90,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> bool:
-    """Date a file, and tell whether that worked: object stores ignore the request."""
+def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    """Date a file. Object stores ignore the request, which is reported as an error."""
     system, location = _locate(spark, path)
     system.setTimes(location, epoch_seconds * 1000, -1)
-    return system.getFileStatus(location).getModificationTime() == epoch_seconds * 1000
+    if system.getFileStatus(location).getModificationTime() != epoch_seconds * 1000:
+        raise OSError(f"the file system of {path} does not let files be dated")
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new path, hidden inside ``parent``, to write to. What is not published is discarded."""
     hidden = posixpath.join(parent, f"_staging-{uuid.uuid4().hex}")
-    system, location = _locate(spark, hidden)
     try:
         yield f"{hidden}/rows"
     finally:
-        system.delete(location, True)
+        remove_own(spark, hidden)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this very process has created."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:

@@ -19,7 +19,8 @@ _FACTS = ["product_id", "event_timestamp", "event_type", "price"]
 def create_rollup(spark: SparkSession, path: str, stored: DataFrame) -> KeyedTable:
     """Open the rollup at ``path``, first building it from ``stored`` if it does not exist."""
     counts = dict.fromkeys(["n_events", "n_views", "n_purchases"], LongType())
-    rollup = KeyedTable(spark, path, schema_of(_GROUP, **counts, revenue=MONEY_TOTAL), _GROUP.names)
+    schema = schema_of(_GROUP, **counts, revenue=MONEY_TOTAL)
+    rollup = KeyedTable(spark, path, schema, _GROUP.names, cluster_by=["event_date"])
     rollup.create_if_absent(_totals(_weighted(stored, 1)))
     return rollup
 

@@ -1,9 +1,12 @@
 """Recommending products from where shoppers' browsing leads.
 
-Two products are neighbours if shoppers often move between them. A user's affinity for a product
-adds up, over the user's events, how strongly each leads to it. Products that none leads to rank
-below all others, by popularity. Only neighbours and the most popular products can therefore reach
-a user's list, which is found exactly without ever pairing all users with all products.
+Two products are neighbours if shoppers move between them, and every such link is kept. A user's
+affinity for a product is that of the strongest lead to it from a product they know. Products that
+none leads to rank below all others, by popularity.
+
+Under that score a product can make a user's list only from near the top of a ranking: that of a
+known product's neighbours, or that by popularity. Each user reads those rankings just as deep as
+could matter, so the lists are exact without ever pairing all users with all products.
 """
 
 from pyspark.sql import DataFrame
@@ -15,9 +18,6 @@ from eventweir.operators.ordered import Fold, running
 from eventweir.operators.summaries import top_per_key
 from eventweir.scratch import materialize
 
-# A product's moves to another must make up this many thousandths of its traffic to count as more
-# than noise. It follows that a product has at most 50 neighbours.
-MIN_STRENGTH = 20
 _RANKS_PER_ROW = 4096
 
 
@@ -25,52 +25,55 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
     """Each user's ``size`` best products among those they have no event with, by ``place``."""
     seen = history.groupBy("user_id", "product_id").agg(F.count("*").alias("n_events"))
     seen = materialize(seen, "seen")
-    leads = seen.withColumnRenamed("product_id", "source").join(_neighbours(history), "source")
-    # Whole numbers keep the sums, and so the ties, the same under any partitioning.
-    by_affinity = leads.select(
-        "user_id",
-        F.col("target").alias("product_id"),
-        (F.col("n_events") * F.col("strength")).alias("affinity"),
-    )
+    # So far down any ranking, a user must have met ``size`` products that are new to them.
+    depths = seen.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
     candidates = (
-        by_affinity.unionByName(_popular_enough(seen, size), allowMissingColumns=True)
+        _leads(history, seen, depths)
+        .unionByName(_popular(seen, depths))
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(
-            F.coalesce(F.sum("affinity"), 1 / F.min("rank")).alias("score"),
-            F.count("n_events").alias("times_seen"),
-        )
+        .agg(F.max("score").alias("score"), F.count("n_events").alias("times_seen"))
         .where(F.col("times_seen") == 0)
     )
     best = top_per_key(candidates, ["user_id"], [F.desc("score"), "product_id"], size)
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each user has one vote per move, so a bot cannot make two products neighbours."""
-    strength = F.floor(1000 * F.col("n_moves") / F.col("traffic"))
-    pairs = traffic_between(moves(history).distinct())
-    strong = pairs.select("source", "target", strength.alias("strength"))
-    return materialize(strong.where(F.col("strength") >= MIN_STRENGTH), "neighbours")
+def _leads(history: DataFrame, seen: DataFrame, depths: DataFrame) -> DataFrame:
+    """A lead is the user's events with a product, times a neighbour's share of its traffic.
 
-
-def _popular_enough(seen: DataFrame, size: int) -> DataFrame:
-    """For each user, so many of the most popular products that ``size`` of them must be unseen."""
-    audiences = seen.groupBy("product_id").agg((-F.count("*")).alias("fewer_users"))
-    chart = running(
-        materialize(audiences, "audiences"),
-        [],
-        ["fewer_users", "product_id"],
-        {"rank": Fold(F.sum, F.lit(1))},
+    Each user has one vote per move, so a bot cannot make two products close neighbours.
+    """
+    links = traffic_between(moves(history).distinct()).select(
+        "source",
+        F.col("target").alias("product_id"),
+        (F.col("n_moves") / F.col("traffic")).alias("merit"),
     )
+    neighbours = _ranked(links, ["source"])
+    degrees = neighbours.groupBy("source").agg(F.count("*").alias("degree"))
+    known = look_up(seen.withColumnRenamed("product_id", "source"), depths, ["user_id"])
+    reach = look_up(known, degrees, ["source"], "inner").withColumn("depth", F.least("depth", "degree"))
+    led = _ranks_to_depth(reach).join(neighbours, ["source", "rank"])
+    return led.select("user_id", "product_id", (F.col("n_events") * F.col("merit")).alias("score"))
 
-    depths = seen.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
+
+def _popular(seen: DataFrame, depths: DataFrame) -> DataFrame:
+    chart = _ranked(seen.groupBy("product_id").agg(F.count("*").alias("merit")), [])
+    listed = _ranks_to_depth(depths).join(chart, "rank")
+    return listed.select("user_id", "product_id", (-F.col("rank")).cast("double").alias("score"))
+
+
+def _ranked(products: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each product's ``rank`` by falling ``merit`` within ``keys``; ties to the smaller id."""
+    rows = materialize(products.withColumn("demerit", -F.col("merit")), "merits")
+    ranked = running(rows, keys, ["demerit", "product_id"], {"rank": Fold(F.sum, F.lit(1))})
+    return materialize(ranked, "ranking")
+
+
+def _ranks_to_depth(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``rank`` from 1 to its ``depth``."""
     # Two steps with a shuffle between them spread out a user who has seen most of the catalogue.
     starts = F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))
     ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, "depth"))
-    wanted = (
-        depths.withColumn("start", F.explode(starts))
-        .repartition("user_id", "start")
-        .select("user_id", F.explode(ranks).alias("rank"))
-    )
-    return look_up(wanted, chart.select("rank", "product_id"), ["rank"], "inner")
+    spread = rows.withColumn("start", F.explode(starts))
+    return spread.repartition(*spread.columns).withColumn("rank", F.explode(ranks))

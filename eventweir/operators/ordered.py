@@ -6,12 +6,11 @@ it, and the window then runs block by block, starting from that carried total.
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,7 +21,6 @@ from eventweir.session import parallelism
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 8192
 _SAMPLES_PER_BLOCK = 16
-_MAX_RESCANS = 3
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -98,39 +96,19 @@ def line_block() -> Column:
     return F.shiftright("line_no", 14)
 
 
-def split_in_order(
-    frame: DataFrame, keys: Sequence[str], n_parts: int
-) -> tuple[int | None, list[DataFrame]]:
-    """Cut ``frame`` into at most ``n_parts`` runs of consecutive ``keys``, which are never null.
+def split_in_order(frame: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
+    """Cut ``frame`` into ``n_parts`` runs with equally many values of ``key``, which is never null.
 
-    Returns how many distinct keys a part has, and the parts in order. Only the last may have
-    fewer. A frame that is to stay in one part is not counted.
+    Where that does not come out even, the first runs end one value later. With fewer values than
+    parts, each value is a part.
     """
-    if n_parts == 1:
-        return None, [frame]
-    if n_parts > _MAX_RESCANS:
-        # Once the rows are sorted, each part reads only its own files.
-        n_ranges = n_parts * parallelism(frame.sparkSession)
-        frame = materialize(frame.repartitionByRange(n_ranges, *keys), "sorted")
-    distinct = materialize(frame.select(*keys).distinct(), "keys")
+    distinct = materialize(frame.select(key).distinct(), "keys")
     n_keys = distinct.count()
-    size = max(1, math.ceil(n_keys / n_parts))
-    ranked = running(distinct, [], keys, {"rank": Fold(F.sum, F.lit(1))})
-    ends = ranked.where((F.col("rank") % size == 0) & (F.col("rank") < n_keys))
-
-    parts, rest = [], frame
-    for end in ends.orderBy("rank").take(n_parts):
-        parts.append(rest.where(_up_to(end, keys)))
-        rest = frame.where(~_up_to(end, keys))
-    return size, [*parts, rest]
-
-
-def _up_to(end: Row, keys: Sequence[str]) -> Column:
-    """Whether ``keys`` come no later than in ``end``, spelled out so that it reaches the scan."""
-    first, *others = keys
-    if not others:
-        return F.col(first) <= end[first]
-    return (F.col(first) < end[first]) | ((F.col(first) == end[first]) & _up_to(end, others))
+    last_ranks = [-(-part * n_keys // n_parts) for part in range(1, n_parts + 1)]
+    ranked = running(distinct, [], [key], {"rank": Fold(F.sum, F.lit(1))})
+    ends = sorted(row[key] for row in ranked.where(F.col("rank").isin(last_ranks)).collect())
+    after = [F.lit(True), *(F.col(key) > end for end in ends)]
+    return [frame.where(later & (F.col(key) <= end)) for later, end in zip(after, ends)]
 
 
 def _with_sampled_blocks(

@@ -56,11 +56,16 @@ def passes(rules: Sequence[Rule]) -> Column:
     return verdict
 
 
+def with_validity(events: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) -> DataFrame:
+    """Add ``is_valid``, which is never null, and the ``reasons`` if it is false."""
+    return events.withColumns({"is_valid": passes(rules), "reasons": reasons(rules)})
+
+
 def split_valid(
     events: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """The valid and the invalid rows, with ``is_valid`` and ``reasons``. Each row is in one."""
-    checked = events.withColumns({"is_valid": passes(rules), "reasons": reasons(rules)})
+    checked = with_validity(events, rules)
     return checked.where(F.col("is_valid")), checked.where(~F.col("is_valid"))
 
 

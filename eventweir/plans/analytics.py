@@ -9,7 +9,6 @@ from eventweir.models import browsing, propensity, recommend, segments
 from eventweir.reports import shop, sketches, table
 from eventweir.schema import PURCHASE
 from eventweir.scratch import scratch_folder
-from eventweir.sinks import new_load_id
 from eventweir.sources.tables import read_table
 
 PERIOD_START = datetime(2025, 2, 10, 18, tzinfo=UTC)
@@ -78,7 +77,7 @@ def weekly_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily and seven-day active users, estimated from one written sketch per day."""
     days = sketches.user_sketch_table(spark, scratch_folder(spark, "user-sketches"))
-    sketches.add_to_user_sketches(days, _events(spark, sf_dir), new_load_id())
+    sketches.add_to_user_sketches(days, _events(spark, sf_dir), load_id=None)
     return sketches.active_users(days.read())
 
 

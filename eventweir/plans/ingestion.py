@@ -1,71 +1,111 @@
 """The ingestion jobs, run over archived input that is replayed as files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.measures import revenue
 from eventweir.functions.times import utc_date
 from eventweir.loads.backfill import backfill
-from eventweir.plans.inputs import replay_feed, restore_landing
+from eventweir.operators.joins import look_up
+from eventweir.operators.ordered import Fold, running, split_in_order
+from eventweir.plans.inputs import replay_feed, replay_files, sorted_copy, workplace
+from eventweir.reports import latency
+from eventweir.reports.quarantine import recorded_reasons
 from eventweir.schema import EVENT_FIELDS
-from eventweir.scratch import scratch_folder
+from eventweir.scratch import materialize, scratch_folder
 from eventweir.sinks.events import event_lake, event_table, quarantine_folder
-from eventweir.sources.files import SOURCE_FILE
+from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.landing import Landing
-from eventweir.sources.lines import stream_lines
-from eventweir.sources.replay import archived_line_no, restore_files
+from eventweir.sources.replay import (
+    ALL_FILES,
+    Replay,
+    aged_parquet_writer,
+    deliveries_in,
+    write_text_files,
+)
 from eventweir.sources.tables import DELIVERY, read_table
-from eventweir.streaming.discovery import file_ledger, start_file_ledger
+from eventweir.streaming.discovery import FileLedger, ledger_folder, start_file_ledger
 from eventweir.streaming.ingest import Sinks, ingest_folder, start_ingestion
 from eventweir.streaming.lifecycle import Checkpoint, supervise
 from eventweir.streaming.progress import ProgressLog
 
+log = logging.getLogger(__name__)
+
 
 def ingest_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the CSV files into a copy of the stored events; each row says what happened to it."""
-    work = scratch_folder(spark, "csv-ingestion")
-    stored = read_table(spark, sf_dir, "stored_events")
-    table = event_table(spark, f"{work}/table")
-    table.create_if_absent(stored)
-    _ingest(spark, restore_landing(spark, sf_dir, work, "csv"), work)
-
-    before = stored.select("event_id", F.struct("ingestion_timestamp").alias("before"))
-    outcome = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.struct("ingestion_timestamp"), "kept")
-        .otherwise("updated")
+    work, checkpoint = workplace(spark, "csv-ingestion")
+    return _ingest_into_stored(
+        spark, sf_dir, work, checkpoint, *replay_files(spark, sf_dir, work, "csv")
     )
-    compared = table.read().join(before, "event_id", "left")
-    return compared.select(*EVENT_FIELDS, outcome.alias("outcome"))
+
+
+def ingest_parquet_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main job over Parquet files of bare events, whose age decides which copy came first.
+
+    Each delivery batch of the feed lands as a file once its last row has arrived.
+    """
+    work, checkpoint = workplace(spark, "parquet-ingestion")
+    feed = read_table(spark, sf_dir, "event_feed")
+    closed = materialize(feed.groupBy("batch_id").agg(F.max("arrived_at").alias("at")), "batches")
+    files = running(closed, [], ["at", "batch_id"], {"file_no": Fold(F.sum, F.lit(1))})
+    numbered = look_up(feed, files, ["batch_id"]).select("file_no", "delivery_id", *EVENT_FIELDS)
+    rows = sorted_copy(numbered, "file_no", "delivery_id")
+    parts = split_in_order(rows, "file_no", deliveries_in(spark, sf_dir, "event_feed"))
+    replay = Replay(spark, f"{work}/landing", parts, aged_parquet_writer("file_no", "delivery_id"))
+    landing = Landing(replay.folder, "parquet", ALL_FILES)
+    return _ingest_into_stored(spark, sf_dir, work, checkpoint, landing, replay)
 
 
 def quarantine_csv_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the CSV files and read back the events that the job quarantined."""
-    work = scratch_folder(spark, "csv-quarantine")
-    _ingest(spark, restore_landing(spark, sf_dir, work, "csv"), work)
-    quarantine = quarantine_folder(spark, f"{work}/quarantine", SOURCE_FILE)
+    work, checkpoint = workplace(spark, "csv-quarantine")
+    _ingest(spark, work, checkpoint, *replay_files(spark, sf_dir, work, "csv"))
+    quarantine = AppendFolder.open(spark, f"{work}/quarantine")
     return quarantine.read().select(*EVENT_FIELDS, "file_id", "rejected_by")
 
 
+def inspect_job_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the CSV files, compact the job's own quarantine, and count its records by reason."""
+    work, checkpoint = workplace(spark, "quarantine-inspection")
+    _ingest(spark, work, checkpoint, *replay_files(spark, sf_dir, work, "csv"))
+    quarantine = AppendFolder.open(spark, f"{work}/quarantine")
+    quarantine.compact()
+    # A type that is too long is always an unknown one too, and is counted as that.
+    return recorded_reasons(quarantine.read()).where(F.col("reason") != "long_event_type")
+
+
+def measure_ingestion_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the CSV files, and tell from the job's own ledger how long each took to be committed."""
+    work, checkpoint = workplace(spark, "latency")
+    landing, replay = replay_files(spark, sf_dir, work, "csv")
+    _ingest(spark, work, checkpoint, landing, replay, ledger_dir=f"{work}/ledger")
+    entries = ledger_folder(spark, f"{work}/ledger").read()
+    log.info("Latency of the run: %s", latency.ledger_summary(entries).first().asDict())
+    return latency.file_latencies(entries).drop("file_name")
+
+
 def ingest_json_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the JSON files into an empty table and return it."""
-    work = scratch_folder(spark, "json-ingestion")
-    landing = restore_landing(spark, sf_dir, work, "json")
-    _ingest(spark, landing, work, dead_letter_dir=f"{work}/dead_letters")
+    work, checkpoint = workplace(spark, "json-ingestion")
+    landing, replay = replay_files(spark, sf_dir, work, "json")
+    _ingest(spark, work, checkpoint, landing, replay, dead_letter_dir=f"{work}/dead_letters")
     return event_table(spark, f"{work}/table").read().select(*EVENT_FIELDS)
 
 
 def ingest_to_table_and_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into a copy of the stored events and into a lake; compare the two by day."""
-    work = scratch_folder(spark, "table-and-lake")
+    work, checkpoint = workplace(spark, "table-and-lake")
     sinks = Sinks(
         event_table(spark, f"{work}/table"),
         quarantine_folder(spark, f"{work}/quarantine", DELIVERY),
         event_lake(spark, f"{work}/lake"),
     )
     sinks.table.create_if_absent(read_table(spark, sf_dir, "stored_events"))
-    feed = replay_feed(spark, sf_dir, work)
-    supervise(start_ingestion(feed, ["delivery_id"], sinks, Checkpoint(f"{work}/checkpoint")))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    replay.play(start_ingestion(feed, ["delivery_id"], sinks, checkpoint))
 
     in_table = sinks.table.read().select(utc_date("event_timestamp").alias("event_date"))
     in_lake = sinks.lake.read().select("event_date", "event_type", "price", F.lit(1).alias("lake"))
@@ -82,59 +122,82 @@ def ingest_to_table_and_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_validate_first_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed into an empty table, storing each event's first good copy, and return it."""
-    work = scratch_folder(spark, "validate-first")
+    work, checkpoint = workplace(spark, "validate-first")
     sinks = Sinks(
         event_table(spark, f"{work}/table", DELIVERY),
         quarantine_folder(spark, f"{work}/quarantine", DELIVERY),
     )
-    feed, checkpoint = replay_feed(spark, sf_dir, work), Checkpoint(f"{work}/checkpoint")
-    supervise(start_ingestion(feed, ["delivery_id"], sinks, checkpoint, validate_first=True))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    replay.play(start_ingestion(feed, ["delivery_id"], sinks, checkpoint, validate_first=True))
     return sinks.table.read().select("delivery_id", *EVENT_FIELDS)
 
 
 def live_progress_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the feed and return what the job recorded about each micro-batch, write and writer."""
-    work = scratch_folder(spark, "progress")
+    work, checkpoint = workplace(spark, "progress")
     progress = ProgressLog(spark, f"{work}/progress")
     sinks = Sinks(
         event_table(spark, f"{work}/table"),
         quarantine_folder(spark, f"{work}/quarantine", DELIVERY),
         progress=progress,
     )
-    feed = replay_feed(spark, sf_dir, work, min_batches=2)
-    query = start_ingestion(feed, ["delivery_id"], sinks, Checkpoint(f"{work}/checkpoint"))
-    supervise(query, on_poll=lambda: progress.record_batches(query))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    query = start_ingestion(feed, ["delivery_id"], sinks, checkpoint)
+    replay.play(query, on_caught_up=lambda: progress.record_batches(query))
     return progress.read()
 
 
 def discover_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Work off the backlog of CSV files a third at a time, and list which micro-batch took each."""
-    work = scratch_folder(spark, "discovery")
-    archive = read_table(spark, sf_dir, "csv_lines")
-    files_per_batch = restore_files(archive, f"{work}/landing", "csv", n_batches=3, whole=True)
-    lines = stream_lines(spark, f"{work}/landing", files_per_batch)
-    ledger = file_ledger(spark, f"{work}/ledger")
-    supervise(start_file_ledger(lines, ledger, Checkpoint(f"{work}/checkpoint")))
-    return ledger.read().select("file_id", "n_records", "batch_no")
+    """Take the CSV files a third at a time, and list which micro-batch took each.
+
+    A restart on the same checkpoint follows, which finds nothing to read.
+    """
+    work, checkpoint = workplace(spark, "discovery")
+    landing, replay = replay_files(spark, sf_dir, work, "csv", n_deliveries=3)
+    ledger = FileLedger(ledger_folder(spark, f"{work}/ledger"), landing)
+    replay.play(start_file_ledger(ledger, checkpoint))
+    supervise(start_file_ledger(ledger, Checkpoint(checkpoint.path)))
+    return ledger.entries.read().select("file_id", "n_records", "batch_no")
 
 
 def backfill_validate_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the CSV files in one batch run and give the fate of every record."""
     work = scratch_folder(spark, "backfill")
-    restore_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing", "csv")
+    write_text_files(read_table(spark, sf_dir, "csv_lines"), f"{work}/landing")
     fates = backfill(spark, f"{work}/landing", f"{work}/table", f"{work}/quarantine")
-    return fates.select("file_id", archived_line_no().alias("line_no"), "event_id", "fate")
+    return fates.select("file_id", "line_no", "event_id", "fate")
 
 
 def _ingest(
-    spark: SparkSession, landing: Landing, work: str, dead_letter_dir: str | None = None
+    spark: SparkSession,
+    work: str,
+    checkpoint: Checkpoint,
+    landing: Landing,
+    replay: Replay,
+    **outputs: str,
 ) -> None:
-    query = ingest_folder(
-        spark,
-        landing,
-        f"{work}/table",
-        f"{work}/quarantine",
-        Checkpoint(f"{work}/checkpoint"),
-        dead_letter_dir=dead_letter_dir,
+    table, quarantine = f"{work}/table", f"{work}/quarantine"
+    replay.play(ingest_folder(spark, landing, table, quarantine, checkpoint, **outputs))
+
+
+def _ingest_into_stored(
+    spark: SparkSession,
+    sf_dir: str,
+    work: str,
+    checkpoint: Checkpoint,
+    landing: Landing,
+    replay: Replay,
+) -> DataFrame:
+    stored = read_table(spark, sf_dir, "stored_events")
+    table = event_table(spark, f"{work}/table")
+    table.create_if_absent(stored)
+    _ingest(spark, work, checkpoint, landing, replay)
+
+    before = stored.select("event_id", F.struct("ingestion_timestamp").alias("before"))
+    outcome = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("before") == F.struct("ingestion_timestamp"), "kept")
+        .otherwise("updated")
     )
-    supervise(query)
+    compared = table.read().join(before, "event_id", "left")
+    return compared.select(*EVENT_FIELDS, outcome.alias("outcome"))

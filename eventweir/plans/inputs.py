@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventweir.operators.ordered import split_in_order
+from eventweir.operators.ranges import even_ranges
+from eventweir.scratch import materialize, scratch_folder
 from eventweir.sources.csv_records import parse_csv
+from eventweir.sources.files import stream_parquet
 from eventweir.sources.landing import Landing
-from eventweir.sources.replay import batches_in, replay_table, restore_files
+from eventweir.sources.replay import ALL_FILES, Replay, deliveries_in, write_rows, write_text_files
 from eventweir.sources.tables import read_table, with_money_prices
+from eventweir.streaming.lifecycle import Checkpoint
+
+
+def workplace(spark: SparkSession, purpose: str) -> tuple[str, Checkpoint]:
+    """A new scratch folder, and in it the checkpoint of a stream that takes each delivery at once."""
+    work = scratch_folder(spark, purpose)
+    return work, Checkpoint(f"{work}/checkpoint", trigger_interval="0 seconds")
 
 
 def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -13,21 +24,39 @@ def read_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_money_prices(read_table(spark, sf_dir, "event_feed"))
 
 
+def sorted_copy(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` written in ranges of ``order``, so that each delivery reads only its own files."""
+    return materialize(rows.repartitionByRange(*order), "archive")
+
+
+def replay_table(
+    spark: SparkSession, sf_dir: str, work: str, name: str, order: str
+) -> tuple[DataFrame, Replay]:
+    """The table ``name`` as a stream that follows the column ``order``, and the replay to feed it."""
+    rows = read_table(spark, sf_dir, name)
+    rows = sorted_copy(rows, order, rows.columns[0])
+    ranges = even_ranges(rows, order, deliveries_in(spark, sf_dir, name))
+    replay = Replay(spark, f"{work}/landing", map(rows.where, ranges), write_rows)
+    return stream_parquet(spark, replay.folder, rows.schema, ALL_FILES), replay
+
+
 def replay_feed(
-    spark: SparkSession, sf_dir: str, work: str, by_clock: bool = False, min_batches: int = 1
-) -> DataFrame:
-    """The feed as a stream, in order of ``delivery_id`` or, ``by_clock``, of ``arrived_at``."""
-    order = ["arrived_at", "delivery_id"] if by_clock else ["delivery_id"]
-    n_batches = max(min_batches, batches_in(spark, sf_dir, "event_feed"))
-    feed = replay_table(spark, sf_dir, "event_feed", order, f"{work}/landing", n_batches)
-    return with_money_prices(feed)
-
-
-def restore_landing(spark: SparkSession, sf_dir: str, work: str, file_format: str) -> Landing:
-    """The archived CSV or JSON files, back in a landing folder and due in their original order."""
-    name, folder = f"{file_format}_lines", f"{work}/landing"
-    lines, n_batches = read_table(spark, sf_dir, name), batches_in(spark, sf_dir, name)
-    return Landing(folder, file_format, restore_files(lines, folder, file_format, n_batches))
+    spark: SparkSession, sf_dir: str, work: str, order: str = "delivery_id"
+) -> tuple[DataFrame, Replay]:
+    """``replay_table`` for the feed, with its prices as money."""
+    feed, replay = replay_table(spark, sf_dir, work, "event_feed", order)
+    return with_money_prices(feed), replay
+
+
+def replay_files(
+    spark: SparkSession, sf_dir: str, work: str, file_format: str, n_deliveries: int | None = None
+) -> tuple[Landing, Replay]:
+    """A landing folder, and the replay that brings the archived CSV or JSON files back to it."""
+    name = f"{file_format}_lines"
+    lines = sorted_copy(read_table(spark, sf_dir, name), "file_id", "line_no")
+    parts = split_in_order(lines, "file_id", n_deliveries or deliveries_in(spark, sf_dir, name))
+    replay = Replay(spark, f"{work}/landing", parts, write_text_files)
+    return Landing(replay.folder, file_format, ALL_FILES), replay
 
 
 def read_quarantined(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,123 +1,126 @@
 """Streams that keep a table up to date. Each is run until its input is drained."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.functions.times import DAY, HOUR
-from eventweir.plans.inputs import replay_feed
+from eventweir.functions.times import DAY
+from eventweir.plans.inputs import replay_feed, replay_table, workplace
 from eventweir.schema import EVENT_FIELDS, EVENT_KEY
-from eventweir.scratch import scratch_folder
 from eventweir.sinks.folders import AppendFolder
-from eventweir.sources.replay import batches_in
-from eventweir.sources.tables import read_table, stream_table
+from eventweir.sources.replay import Replay
+from eventweir.sources.tables import read_table
 from eventweir.streaming import attribution, corrections, features, monitoring, sessions, windows
 from eventweir.streaming.dedupe import drop_recent_copies, start_deduplicated
-from eventweir.streaming.lifecycle import Checkpoint, append_to, start_stream, supervise
+from eventweir.streaming.lifecycle import append_to, start_stream
 
 
 def stream_dedupe_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first delivery of each event id; ids are remembered for good."""
-    work, checkpoint = _workplace(spark, "dedupe")
-    feed = replay_feed(spark, sf_dir, work).select("delivery_id", *EVENT_FIELDS)
+    work, checkpoint = workplace(spark, "dedupe")
+    feed, replay = replay_feed(spark, sf_dir, work)
+    feed = feed.select("delivery_id", *EVENT_FIELDS)
     output = AppendFolder(spark, f"{work}/output", feed.schema)
-    supervise(start_deduplicated(feed, EVENT_KEY, ["delivery_id"], append_to(output), checkpoint))
+    replay.play(start_deduplicated(feed, EVENT_KEY, ["delivery_id"], append_to(output), checkpoint))
     return output.read()
 
 
 def stream_dedupe_bounded(spark: SparkSession, sf_dir: str, memory: str = "1 hour") -> DataFrame:
     """The deliveries that pass when each event id is remembered for at least ``memory``."""
-    work, checkpoint = _workplace(spark, "bounded-dedupe")
-    feed = replay_feed(spark, sf_dir, work, by_clock=True)
+    work, checkpoint = workplace(spark, "bounded-dedupe")
+    feed, replay = replay_feed(spark, sf_dir, work, "arrived_at")
     identified = feed.dropna(subset="event_id").select("delivery_id", "event_id", "arrived_at")
     output = AppendFolder(spark, f"{work}/output", identified.schema)
     survivors = drop_recent_copies(identified, EVENT_KEY, "arrived_at", memory)
-    supervise(start_stream(survivors, append_to(output), checkpoint, output_mode="append"))
+    replay.play(start_stream(survivors, append_to(output), checkpoint, output_mode="append"))
     return output.read()
 
 
 def stream_upsert_newest_wins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the staged rows into a copy of the stored events; the latest event time wins."""
-    work, checkpoint = _workplace(spark, "corrections")
+    work, checkpoint = workplace(spark, "corrections")
     table = corrections.newest_wins_table(spark, f"{work}/table")
     table.create_if_absent(read_table(spark, sf_dir, "stored_events"))
-    staged = stream_table(spark, sf_dir, "staged_events")
-    supervise(corrections.start_corrections(staged, table, checkpoint))
+    staged, replay = replay_table(spark, sf_dir, work, "staged_events", "stage_id")
+    replay.play(corrections.start_corrections(staged, table, checkpoint))
     return table.read()
 
 
 def batch_validation_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows read, dropped as duplicates, valid and invalid, for each delivery batch."""
-    work, checkpoint = _workplace(spark, "validation-stats")
+    work, checkpoint = workplace(spark, "validation-stats")
     stats = monitoring.validation_stats_table(spark, f"{work}/stats")
-    feed = replay_feed(spark, sf_dir, work)
-    supervise(monitoring.start_validation_stats(feed, stats, checkpoint))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    replay.play(monitoring.start_validation_stats(feed, stats, checkpoint))
     return stats.read()
 
 
 def stream_failure_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each run, sink and five minutes in which a write failed."""
-    work, checkpoint = _workplace(spark, "alerts")
+    work, checkpoint = workplace(spark, "alerts")
     alerts = monitoring.alert_table(spark, f"{work}/alerts")
-    attempts = stream_table(spark, sf_dir, "batch_attempts")
-    supervise(monitoring.start_failure_alerts(attempts, alerts, checkpoint))
+    attempts, replay = replay_table(spark, sf_dir, work, "batch_attempts", "end_ts")
+    replay.play(monitoring.start_failure_alerts(attempts, alerts, checkpoint))
     return alerts.read()
 
 
 def stream_tumbling_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events and revenue in five-minute windows, after deduplication and validation."""
-    work, checkpoint = _workplace(spark, "shop-metrics")
+    work, checkpoint = workplace(spark, "shop-metrics")
     metrics = windows.shop_metrics_table(spark, f"{work}/metrics")
-    supervise(windows.start_shop_metrics(replay_feed(spark, sf_dir, work), metrics, checkpoint))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    replay.play(windows.start_shop_metrics(feed, metrics, checkpoint))
     return metrics.read()
 
 
 def stream_sliding_product_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Views and purchases per product over the last hour, every 15 minutes."""
-    work, checkpoint = _workplace(spark, "product-activity")
-    feed = replay_feed(spark, sf_dir, work, by_clock=True)
+    work, checkpoint = workplace(spark, "product-activity")
+    feed, replay = replay_feed(spark, sf_dir, work, "arrived_at")
     activity = windows.product_activity_table(spark, f"{work}/activity")
     set_aside = AppendFolder(spark, f"{work}/not_on_time", feed.schema)
-    supervise(*windows.start_product_activity(feed, activity, set_aside, checkpoint))
+    replay.play(*windows.start_product_activity(feed, activity, set_aside, checkpoint))
     return activity.read()
 
 
 def stream_trending_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most viewed products of each hour."""
-    work, checkpoint = _workplace(spark, "leaderboard")
+    work, checkpoint = workplace(spark, "leaderboard")
     board = windows.leaderboard_table(spark, f"{work}/leaderboard")
-    events = stream_table(spark, sf_dir, "stored_events")
-    supervise(windows.start_leaderboard(events, board, checkpoint))
+    events, replay = _replay_stored(spark, sf_dir, work)
+    replay.play(windows.start_leaderboard(events, board, checkpoint))
     return board.read()
 
 
 def stream_user_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's sessions, which end after 30 minutes of silence."""
-    work, checkpoint = _workplace(spark, "sessions")
+    work, checkpoint = workplace(spark, "sessions")
     table = sessions.session_table(spark, f"{work}/sessions")
-    events = stream_table(spark, sf_dir, "stored_events")
-    supervise(sessions.start_sessions(events, table, checkpoint))
+    events, replay = _replay_stored(spark, sf_dir, work)
+    replay.play(sessions.start_sessions(events, table, checkpoint))
     return table.read()
 
 
 def stream_user_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row of features per user."""
-    work, checkpoint = _workplace(spark, "user-features")
+    work, checkpoint = workplace(spark, "user-features")
     table = features.user_feature_table(spark, f"{work}/features")
-    events = stream_table(spark, sf_dir, "stored_events")
-    supervise(features.start_user_features(events, table, checkpoint))
+    events, replay = _replay_stored(spark, sf_dir, work)
+    replay.play(features.start_user_features(events, table, checkpoint))
     return table.read()
 
 
-def stream_purchase_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_purchase_attribution(
+    spark: SparkSession, sf_dir: str, period: timedelta = DAY
+) -> DataFrame:
     """Each purchase with the view, at most 30 minutes earlier, that led to it."""
-    work, checkpoint = _workplace(spark, "attribution")
+    work, checkpoint = workplace(spark, "attribution")
     table = attribution.attribution_table(spark, f"{work}/attributions")
-    events = stream_table(spark, sf_dir, "stored_events")
-    # A replay covers far more event time in one micro-batch than a live stream does.
-    period = max(HOUR, 7 * DAY / batches_in(spark, sf_dir, "stored_events"))
-    supervise(attribution.start_attribution(events, table, checkpoint, period=period))
+    events, replay = _replay_stored(spark, sf_dir, work)
+    replay.play(attribution.start_attribution(events, table, checkpoint, period=period))
     return table.read()
 
 
-def _workplace(spark: SparkSession, purpose: str) -> tuple[str, Checkpoint]:
-    work = scratch_folder(spark, purpose)
-    return work, Checkpoint(f"{work}/checkpoint")
+def _replay_stored(spark: SparkSession, sf_dir: str, work: str) -> tuple[DataFrame, Replay]:
+    """The stored events as they once reached the table, so with the late ones late."""
+    return replay_table(spark, sf_dir, work, "stored_events", "ingestion_timestamp")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.operators.validation import BUSINESS_RULES, Rule, split_valid
+from eventweir.operators.validation import BUSINESS_RULES, Rule, with_validity
 from eventweir.plans.inputs import read_feed, read_quarantined
 from eventweir.reports import duplicates, feed, files, quarantine, sketches
 from eventweir.schema import EVENT_FIELDS
@@ -44,9 +44,9 @@ def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_events(
     spark: SparkSession, sf_dir: str, rules: Sequence[Rule] = BUSINESS_RULES
 ) -> DataFrame:
-    """The valid deliveries followed by the invalid ones, each with the rules that it breaks."""
-    valid, invalid = split_valid(read_feed(spark, sf_dir), rules)
-    return valid.unionByName(invalid).select("delivery_id", "price", "is_valid", "reasons")
+    """Every delivery as either valid or invalid, with the rules that it breaks, in one scan."""
+    checked = with_validity(read_feed(spark, sf_dir), rules)
+    return checked.select("delivery_id", "price", "is_valid", "reasons")
 
 
 def table_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:

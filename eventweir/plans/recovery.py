@@ -1,10 +1,11 @@
-"""Drills that take the ingestion through a stop, an outage and the loss of its checkpoint."""
+"""Drills that take the ingestion through a stop, upkeep, an outage and a lost checkpoint."""
 
 import logging
 import math
-import threading
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,16 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from eventweir import messages
 from eventweir.functions.measures import revenue
 from eventweir.operators.ordered import split_in_order
-from eventweir.plans.inputs import replay_feed
+from eventweir.operators.ranges import even_ranges
+from eventweir.plans.inputs import replay_feed, sorted_copy, workplace
 from eventweir.schema import EVENT_FIELDS, schema_of
 from eventweir.scratch import scratch_folder
-from eventweir.sinks.events import event_table, quarantine_folder
+from eventweir.sinks.events import event_lake, event_table, quarantine_folder
 from eventweir.sources.landing import ARRIVAL_ORDER, Landing
-from eventweir.sources.replay import batches_in, restore_files
+from eventweir.sources.replay import ALL_FILES, Replay, deliveries_in, write_text_files
 from eventweir.sources.tables import DELIVERY, read_table
-from eventweir.streaming.drills import FailingFolder
+from eventweir.streaming.drills import FailingSink
 from eventweir.streaming.ingest import Sinks, start_ingestion
-from eventweir.streaming.lifecycle import Checkpoint, supervise
 
 log = logging.getLogger(__name__)
 
@@ -32,53 +33,63 @@ RELOAD_FROM = datetime(2025, 3, 5, tzinfo=UTC)
 
 
 def restart_from_checkpoint(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ingest half of the CSV files, stop on request, and resume once the rest has arrived.
+    """Ingest half of the CSV files, stop on request, and resume as the rest arrives.
 
     Returns every row of both sinks, with the run that wrote it.
     """
-    work = scratch_folder(spark, "restart")
+    work, checkpoint = workplace(spark, "restart")
     sinks = _sinks(spark, work, schema_of(file_id=LongType(), run_no=IntegerType()))
-    checkpoint = Checkpoint(f"{work}/checkpoint", trigger_interval="100 milliseconds")
-    stop = threading.Event()
-    stop.set()
-
-    n_batches = math.ceil(batches_in(spark, sf_dir, "csv_lines") / 2)
-    _, halves = split_in_order(read_table(spark, sf_dir, "csv_lines"), ["file_id"], 2)
-    for run_no, arrivals in enumerate(halves, start=1):
-        files_per_batch = restore_files(arrivals, f"{work}/landing", "csv", n_batches)
-        records = Landing(f"{work}/landing", "csv", files_per_batch).watch(spark)
-        marked = records.withColumn("run_no", F.lit(run_no))
-        query = start_ingestion(marked, ARRIVAL_ORDER, sinks, checkpoint)
-        query.processAllAvailable()
-        supervise(query, stop=stop)
-
-    def held_by(sink: str, rows: DataFrame) -> DataFrame:
-        return rows.select("event_id", "file_id", F.lit(sink).alias("sink"), "run_no")
+    landing = Landing(f"{work}/landing", "csv", ALL_FILES)
+    lines = sorted_copy(read_table(spark, sf_dir, "csv_lines"), "file_id", "line_no")
+    per_run = math.ceil(deliveries_in(spark, sf_dir, "csv_lines") / 2)
+    for run_no, half in enumerate(split_in_order(lines, "file_id", 2), start=1):
+        deliveries = map(half.where, even_ranges(half, "file_id", per_run))
+        replay = Replay(spark, f"{landing.folder}/run-{run_no}", deliveries, write_text_files)
+        marked = landing.watch(spark).withColumn("run_no", F.lit(run_no))
+        replay.play(start_ingestion(marked, ARRIVAL_ORDER, sinks, checkpoint))
+    held = _held_by(sinks, ["table", "quarantine"], ["event_id", "file_id", "run_no"])
+    return held.select("event_id", "file_id", "sink", "run_no")
+
+
+def maintain_sinks(
+    spark: SparkSession, sf_dir: str, retention: timedelta = timedelta(0)
+) -> DataFrame:
+    """Stream the feed, merging and expiring the files of all sinks halfway and again at the end.
 
-    stored = held_by("table", sinks.table.read())
-    return stored.unionByName(held_by("quarantine", sinks.quarantine.read()))
+    Returns every row of the table, the lake and the quarantine.
+    """
+    work, checkpoint = workplace(spark, "upkeep")
+    sinks = replace(_sinks(spark, work), lake=event_lake(spark, f"{work}/lake"))
+    sinks.table.create_if_absent(read_table(spark, sf_dir, "stored_events"))
+    feed, replay = replay_feed(spark, sf_dir, work)
+    for n_deliveries in (math.ceil(deliveries_in(spark, sf_dir, "event_feed") / 2), None):
+        query = start_ingestion(feed, ["delivery_id"], sinks, checkpoint)
+        replay.play(query, n_deliveries=n_deliveries)
+        sinks.compact()
+        sinks.expire(retention)
+    return _held_by(sinks, ["table", "lake", "quarantine"], EVENT_FIELDS)
 
 
 def recover_from_sink_outage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lose the quarantine after a micro-batch has reached the table, then restart the job.
+    """Lose the sinks right after the first micro-batch has reached one of them, then restart.
 
     Returns what both sinks finally hold of each delivery batch.
     """
-    work = scratch_folder(spark, "outage")
+    work, checkpoint = workplace(spark, "outage")
     sinks = _sinks(spark, work, DELIVERY)
-    checkpoint = Checkpoint(f"{work}/checkpoint")
-    feed = replay_feed(spark, sf_dir, work)
+    feed, replay = replay_feed(spark, sf_dir, work)
 
-    halfway = batches_in(spark, sf_dir, "event_feed") // 2
-    failing = FailingFolder(sinks.quarantine, healthy_writes=halfway)
+    failing = [FailingSink(sink, after_writing=True) for sink in (sinks.table, sinks.quarantine)]
     try:
-        unreliable = replace(sinks, quarantine=failing)
-        supervise(start_ingestion(feed, ["delivery_id"], unreliable, checkpoint))
+        replay.play(start_ingestion(feed, ["delivery_id"], Sinks(*failing), checkpoint))
     except StreamingQueryException:
-        if not failing.has_failed:
+        if not any(sink.has_failed for sink in failing):
             raise
-        log.error("%s: the quarantine is unreachable; restarting", messages.JOB_FAILED)
-        supervise(start_ingestion(feed, ["delivery_id"], sinks, checkpoint))
+        log.error("%s: a sink is unreachable; restarting", messages.JOB_FAILED)
+        replay.play(start_ingestion(feed, ["delivery_id"], sinks, checkpoint))
+    else:
+        if not read_table(spark, sf_dir, "event_feed").isEmpty():
+            raise RuntimeError("the drill ended without its outage")
 
     stored = sinks.table.read().select("batch_id", "event_type", "price")
     quarantined = sinks.quarantine.read().select("batch_id", "rejected_by")
@@ -103,19 +114,24 @@ def reload_after_checkpoint_loss(
 
     Returns the table, with the delivery and the run that last wrote each event.
     """
-    work = scratch_folder(spark, "reload")
-    sinks = _sinks(spark, work, schema_of(delivery_id=LongType(), run_no=IntegerType()))
-    feed = replay_feed(spark, sf_dir, work)
+    lineage = schema_of(delivery_id=LongType(), run_no=IntegerType())
+    sinks = _sinks(spark, scratch_folder(spark, "reload"), lineage)
     periods = [F.col("arrived_at") < lost_at, F.col("arrived_at") >= reload_from]
     for run_no, period in enumerate(periods, start=1):
+        work, checkpoint = workplace(spark, "reload-run")
+        feed, replay = replay_feed(spark, sf_dir, work)
         records = feed.where(period).withColumn("run_no", F.lit(run_no))
-        checkpoint = Checkpoint(f"{work}/checkpoint-{run_no}")
-        supervise(start_ingestion(records, ["delivery_id"], sinks, checkpoint))
+        replay.play(start_ingestion(records, ["delivery_id"], sinks, checkpoint))
     return sinks.table.read().select(*EVENT_FIELDS, "delivery_id", "run_no")
 
 
-def _sinks(spark: SparkSession, work: str, lineage: StructType) -> Sinks:
+def _sinks(spark: SparkSession, work: str, *lineage: StructType) -> Sinks:
     return Sinks(
-        event_table(spark, f"{work}/table", lineage),
-        quarantine_folder(spark, f"{work}/quarantine", lineage),
+        event_table(spark, f"{work}/table", *lineage),
+        quarantine_folder(spark, f"{work}/quarantine", *lineage),
     )
+
+
+def _held_by(sinks: Sinks, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    held = (getattr(sinks, n).read().select(F.lit(n).alias("sink"), *columns) for n in names)
+    return reduce(DataFrame.unionByName, held)

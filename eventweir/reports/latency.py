@@ -30,6 +30,17 @@ def end_to_end(files: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def file_latencies(ledger: DataFrame) -> DataFrame:
+    """The entries of an ingestion's own file ledger, with the time from landing to commit."""
+    return ledger.withColumn("latency_seconds", seconds_between("available_at", "committed_at"))
+
+
+def ledger_summary(ledger: DataFrame) -> DataFrame:
+    """One row: how many files the ledger has, and their least, mean and greatest latency."""
+    stats = duration_stats(F.col("latency_seconds"))
+    return file_latencies(ledger).agg(F.count("*").alias("n_files"), *stats)
+
+
 def backlog(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """The files and bytes that were waiting when each table write started, and the oldest of them.
 

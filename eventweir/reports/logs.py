@@ -17,8 +17,10 @@ _LOG = ["run_id", "component"]
 _ENTRY = [*_LOG, "line_no"]
 _COUNT = "([0-9]{1,9})"
 _NAME = "([^ ]+)"
-# A line of a call stack that names what was raised, such as "socket.TimeoutError: no answer".
-_RAISED = r"\A([\w.]*(?:Error|Exception))(?::|\z)"
+# A line of a call stack that names what was raised, such as "socket.TimeoutError: no answer". A
+# class shows itself by its module, by its ending, or by being several capitalised words in one.
+_CLASS = r"(?:[a-z_]\w*\.)++[A-Z][\w$]*|\w*(?:Error|Exception)|(?:[A-Z][a-z0-9]+){2,}+"
+_RAISED = rf"\A(?:Caused by: )?({_CLASS})(?::|\z)"
 
 
 def entries(lines: DataFrame) -> DataFrame:
@@ -35,7 +37,10 @@ def entries(lines: DataFrame) -> DataFrame:
 
 
 def failure_causes(lines: DataFrame) -> DataFrame:
-    """The logged errors by their ``cause``: the last exception that the call stack names."""
+    """The logged errors by their ``cause``: the last exception that the call stack names.
+
+    A line that a log has twice, with the same time and text, is one failure.
+    """
     parsed = materialize(parse_log(lines), "log")
     causes = (
         _continuations(parsed)
@@ -43,7 +48,12 @@ def failure_causes(lines: DataFrame) -> DataFrame:
         .groupBy(*_ENTRY)
         .agg(F.max_by(F.regexp_extract("more", _RAISED, 1), "more_no").alias("cause"))
     )
-    failures = parsed.where(F.col("log_level") == "ERROR").join(causes, _ENTRY, "left")
+    failures = (
+        parsed.where(F.col("log_level") == "ERROR")
+        .join(causes, _ENTRY, "left")
+        .groupBy(*_LOG, "logged_at", "message")
+        .agg(F.max_by("cause", F.when(F.col("cause").isNotNull(), F.col("line_no"))).alias("cause"))
+    )
     cause = F.coalesce("cause", F.lit("unknown"))
     return failures.groupBy("component", cause.alias("cause")).agg(
         F.count("*").alias("n_failures"),

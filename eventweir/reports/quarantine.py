@@ -23,6 +23,21 @@ def reason_counts(records: DataFrame, rules: Sequence[Rule] = BUSINESS_RULES) ->
     )
 
 
+def recorded_reasons(records: DataFrame) -> DataFrame:
+    """Per reason that the job wrote down: its records and files, and when they were quarantined."""
+    file_id = F.col("file_id") if "file_id" in records.columns else F.lit(None).cast("long")
+    return (
+        records.withColumn("reason", F.explode(F.split("reasons", ",")))
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_distinct(file_id).alias("n_files"),
+            F.min("written_at").alias("first_written"),
+            F.max("written_at").alias("last_written"),
+        )
+    )
+
+
 def also_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The events that are both quarantined and stored, and whether the table got them later."""
     quarantined = (

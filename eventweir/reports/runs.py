@@ -1,6 +1,6 @@
 """How fast and how reliably the ingestion ran, from its progress reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.measures import duration_stats, percent, total
@@ -99,20 +99,32 @@ def sink_drift(attempts: DataFrame) -> DataFrame:
 def write_counts(attempts: DataFrame) -> DataFrame:
     """Per run and sink, how many batches were written once, more than once, or never.
 
-    ``n_never_tried`` counts the gaps between the first and the last batch number reported.
+    A run's batches go from 0 to the highest number that any of its sinks reports. ``n_never_tried``
+    counts those of which this sink has no report. Table and quarantine are listed even without one.
     """
     batches = (
         each_once(attempts, *BATCH, "sink", "status")
         .groupBy(*BATCH, "sink")
         .agg(F.count_if(succeeded()).alias("n_writes"))
     )
-    n_writes = F.col("n_writes")
-    return batches.groupBy("run_id", "sink").agg(
-        F.count_if(n_writes == 1).alias("n_written_once"),
-        F.count_if(n_writes > 1).alias("n_written_again"),
-        F.count_if(n_writes == 0).alias("n_never_written"),
-        (F.max("batch_id") - F.min("batch_id") + 1 - F.count("*")).alias("n_never_tried"),
+    audited = F.array_distinct(F.array("sink", F.lit(TABLE_SINK), F.lit(QUARANTINE_SINK)))
+    n_writes = F.when(F.col("audited") == F.col("sink"), F.col("n_writes"))
+    sinks = (
+        batches.withColumn("audited", F.explode(audited))
+        .groupBy("run_id", "audited")
+        .agg(
+            F.count_if(n_writes == 1).alias("n_written_once"),
+            F.count_if(n_writes > 1).alias("n_written_again"),
+            F.count_if(n_writes == 0).alias("n_never_written"),
+            F.count(n_writes).alias("n_tried"),
+            F.least(F.min("batch_id"), F.lit(0)).alias("first"),
+            F.max("batch_id").alias("last"),
+        )
     )
+    run = Window.partitionBy("run_id")
+    n_due = F.max("last").over(run) - F.min("first").over(run) + 1
+    audit = sinks.withColumn("n_never_tried", n_due - F.col("n_tried"))
+    return audit.withColumnRenamed("audited", "sink").drop("n_tried", "first", "last")
 
 
 def outages(attempts: DataFrame) -> DataFrame:

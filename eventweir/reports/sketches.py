@@ -31,7 +31,7 @@ def user_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["event_date"])
 
 
-def add_to_user_sketches(sketches: KeyedTable, events: DataFrame, load_id: str) -> None:
+def add_to_user_sketches(sketches: KeyedTable, events: DataFrame, load_id: str | None) -> None:
     """Merge a load of new ``events`` into the sketches of their days."""
     days = events.groupBy(utc_date("event_timestamp").alias("event_date")).agg(
         F.count("*").alias("n_events"),

@@ -1,14 +1,7 @@
 """Where rows end up.
 
-Every file sink writes to a hidden staging folder and publishes it with one rename. Readers never
-see half a write, an interrupted write changes nothing, and published files are never modified or
-removed. Like a streaming checkpoint, this needs a file system with atomic renames and one writer
-per sink at a time.
+Every file sink writes to a hidden staging folder, gives it its name with one rename, and then lists
+it in a new manifest. Readers never see half a write, an interrupted write changes nothing, and
+published files are never modified. Like a streaming checkpoint, this needs a file system with
+atomic renames and one writer per sink at a time.
 """
-
-import uuid
-
-
-def new_load_id() -> str:
-    """A name for a load that will not be replayed, and so needs no stable one."""
-    return uuid.uuid4().hex

@@ -5,18 +5,21 @@ it, so the target changes completely or not at all.
 """
 
 import re
+import time
 import uuid
-from collections.abc import Collection, Iterator
-from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field, replace
 from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.schema import EVENT_KEY, STORED_EVENT, STORED_FIELDS
+from eventweir.operators.validation import MAX_EVENT_TYPE_LENGTH
+from eventweir.schema import EVENT_KEY, PURCHASE, STORED_EVENT, STORED_FIELDS, VIEW
 from eventweir.sinks.folders import conform
+from eventweir.sinks.jdbc import Connection, connect
+from eventweir.sinks.receipt import WRITER, Receipt, task_clock
 
 SETTINGS_PREFIX = "spark.eventweir.database."
 
@@ -30,7 +33,7 @@ _REPEATED_KEY = ("23505",)
 class DatabaseSettings:
     """Where the table is, how many connections may write at once, and rows per insert page.
 
-    A new table gets an index on each of the ``indexed`` columns, by which events are looked up.
+    The table gets an index on each of the ``indexed`` columns, by which events are looked up.
     """
 
     url: str
@@ -67,37 +70,44 @@ class DatabaseSettings:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """The stored events in PostgreSQL 15 or later, or in Derby, with primary key ``event_id``."""
+    """The stored events in PostgreSQL or Derby, with primary key ``event_id``.
+
+    A ``strict`` table is created for validated events only: it takes nothing but UUIDs and known
+    types, and fills in a missing ingestion time.
+    """
 
     spark: SparkSession
     settings: DatabaseSettings
+    strict: bool = False
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
-        """Create the table, empty or holding ``rows``. An existing table is left as it is.
+        """Create the table, empty or holding ``rows``. An existing one only gets missing indexes.
 
         It is filled under another name, so an interrupted attempt leaves no half-filled table.
         """
         table = self.settings.table
-        if self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0", unless=_NO_SUCH_TABLE):
-            return
         name = table.rpartition(".")[2]
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
-        with self._staged(rows, self._definition()) as staging:
-            indexes = (
-                f"CREATE INDEX {name}_by_{column} ON {staging} ({column})"
-                for column in self.settings.indexed
-            )
-            self._execute(*indexes, rename.format(staging, name))
-
-    def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
+        with self.connect() as link:
+            if not link.execute(f"SELECT 1 FROM {table} WHERE 1 = 0", unless=_NO_SUCH_TABLE):
+                with self._staged(link, rows, self.definition()) as (staging, _):
+                    link.execute(rename.format(staging, name))
+            present = link.indexed_columns(table)
+            absent = [column for column in self.settings.indexed if column not in present]
+            link.execute(*(f"CREATE INDEX {name}_by_{c} ON {table} ({c})" for c in absent))
+
+    def upsert(self, rows: DataFrame, load_id: str | None = None) -> Receipt:
         """Add or replace ``rows``, one per event id, in one transaction.
 
-        Merging a load twice gives the same table, so ``load_id`` need not be remembered.
+        Merging a load twice gives the same table, so ``load_id`` need not be remembered. Another
+        job may be upserting the same ids meanwhile.
         """
         columns = ", ".join(self._columns)
         like_target = f"AS SELECT {columns} FROM {self.settings.table} WITH NO DATA"
-        with self._staged(rows, like_target) as staging:
-            self._execute(*self._merge_statements(staging))
+        with self.connect() as link, self._staged(link, rows, like_target) as (staging, receipt):
+            started = time.monotonic()
+            link.execute(*self.merge_statements(staging))
+            return replace(receipt, transaction_seconds=time.monotonic() - started)
 
     def read(self) -> DataFrame:
         """The table, fetched over one connection per writer, each taking a range of the key."""
@@ -113,104 +123,116 @@ class DatabaseTable:
         )
         return conform(stored.toDF(*map(str.lower, stored.columns)), STORED_EVENT)
 
-    @property
-    def _is_derby(self) -> bool:
-        return self.settings.url.startswith("jdbc:derby:")
-
-    @property
-    def _key(self) -> tuple[str, ...]:
-        # Derby ignores trailing spaces when it compares text; the length keeps such ids apart.
-        return (*EVENT_KEY, "id_length") if self._is_derby else EVENT_KEY
-
-    @property
-    def _columns(self) -> list[str]:
-        return list(dict.fromkeys([*STORED_FIELDS, *self._key]))
+    def connect(self) -> AbstractContextManager[Connection]:
+        """A connection for statements, which lasts for a ``with`` block."""
+        return connect(self.spark, self.settings.url, self._properties())
 
-    def _definition(self) -> str:
+    def definition(self) -> str:
+        """The columns and constraints of the table, all but its primary key."""
         text = "VARCHAR(32672)" if self._is_derby else "VARCHAR"
+        key, kind, stamp = f"{text} NOT NULL", f"{text} NOT NULL", "TIMESTAMP"
+        if self.strict:
+            shape = "-".join("_" * n for n in (8, 4, 4, 4, 12))
+            as_text = f"CHAR(36) NOT NULL CHECK (event_id LIKE '{shape}')"
+            key = as_text if self._is_derby else "UUID NOT NULL"
+            known = f"event_type IN ('{VIEW}', '{PURCHASE}')"
+            kind = f"VARCHAR({MAX_EVENT_TYPE_LENGTH}) NOT NULL CHECK ({known})"
+            stamp = "TIMESTAMP DEFAULT CURRENT_TIMESTAMP"
         columns = [
-            f"event_id {text} NOT NULL",
+            f"event_id {key}",
             "user_id BIGINT NOT NULL",
             "product_id BIGINT NOT NULL",
-            f"event_type {text} NOT NULL",
+            f"event_type {kind}",
             "price DECIMAL(10, 2)",
             "event_timestamp TIMESTAMP NOT NULL",
-            "ingestion_timestamp TIMESTAMP",
+            f"ingestion_timestamp {stamp}",
             *(["id_length INTEGER NOT NULL"] if self._is_derby else []),
         ]
         return f"({', '.join(columns)})"
 
-    def _merge_statements(self, staging: str) -> list[str]:
-        """New rows get their own statement: Derby's MERGE would not check them for constraints."""
-        target, columns = self.settings.table, ", ".join(self._columns)
+    def merge_statements(self, staging: str) -> list[str]:
+        """The transaction that merges the table ``staging`` and is safe beside another like it."""
+        target, columns, key = self.settings.table, ", ".join(self._columns), ", ".join(self._key)
+        insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
+
+        def updates(source: str) -> str:
+            payload = (name for name in self._columns if name not in self._key)
+            return ", ".join(f"{name} = {source}.{name}" for name in payload)
+
+        if not self._is_derby:
+            # Writers that lock their rows in the same order cannot deadlock.
+            on_conflict = f"ON CONFLICT ({key}) DO UPDATE SET {updates('excluded')}"
+            return [f"{insert} ORDER BY {key} {on_conflict}"]
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
-        updates = ", ".join(f"{name} = s.{name}" for name in self._columns if name not in self._key)
         update = f"MERGE INTO {target} t USING {staging} s ON {same_key}"
-        insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
+        # New rows get their own statement: Derby's MERGE would not check them for constraints.
         return [
-            f"{update} WHEN MATCHED THEN UPDATE SET {updates}",
+            f"LOCK TABLE {target} IN EXCLUSIVE MODE",
+            f"{update} WHEN MATCHED THEN UPDATE SET {updates('s')}",
             f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})",
         ]
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.settings.url.startswith("jdbc:derby:")
+
+    @property
+    def _key(self) -> tuple[str, ...]:
+        # Derby ignores trailing spaces when it compares text; the length keeps such ids apart.
+        return (*EVENT_KEY, "id_length") if self._is_derby else EVENT_KEY
+
+    @property
+    def _columns(self) -> list[str]:
+        return list(dict.fromkeys([*STORED_FIELDS, *self._key]))
+
     @contextmanager
-    def _staged(self, rows: DataFrame | None, definition: str) -> Iterator[str]:
+    def _staged(
+        self, link: Connection, rows: DataFrame | None, definition: str
+    ) -> Iterator[tuple[str, Receipt]]:
         """A new table that holds each of ``rows`` once and lasts for the ``with`` block.
 
         Its key is added after the load, which is much faster than checking row by row.
         """
         add_key = f"ADD PRIMARY KEY ({', '.join(self._key)})"
-        with self._new_table(definition) as staging:
-            if rows is not None:
-                self._bulk_load(rows, staging)
-            if self._execute(f"ALTER TABLE {staging} {add_key}", unless=_REPEATED_KEY):
-                yield staging
+        with self._new_table(link, definition) as staging:
+            receipt = Receipt() if rows is None else self._bulk_load(rows, staging)
+            if link.execute(f"ALTER TABLE {staging} {add_key}", unless=_REPEATED_KEY):
+                yield staging, receipt
                 return
             # Each writer commits by itself, so one that is lost and run again sends its rows twice.
-            with self._new_table(definition) as distinct:
-                self._execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
-                self._execute(f"ALTER TABLE {distinct} {add_key}")
-                yield distinct
+            with self._new_table(link, definition) as distinct:
+                link.execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {staging}")
+                link.execute(f"ALTER TABLE {distinct} {add_key}")
+                yield distinct, receipt
 
     @contextmanager
-    def _new_table(self, definition: str) -> Iterator[str]:
+    def _new_table(self, link: Connection, definition: str) -> Iterator[str]:
         name = f"{self.settings.table}_load_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {name} {definition}")
+        link.execute(f"CREATE TABLE {name} {definition}")
         try:
             yield name
         finally:
-            self._execute(f"DROP TABLE {name}", unless=_NO_SUCH_TABLE)
+            link.execute(f"DROP TABLE {name}", unless=_NO_SUCH_TABLE)
 
-    def _bulk_load(self, rows: DataFrame, table: str) -> None:
+    def _bulk_load(self, rows: DataFrame, table: str) -> Receipt:
+        """Load in parallel. A writer's time runs from its first row to its last."""
         rows = conform(rows, STORED_EVENT)
         if self._is_derby:
             rows = rows.withColumn("id_length", F.length("event_id"))
+        dealt = rows.repartition(self.settings.writers, *EVENT_KEY)
+        timed = dealt.withColumns({"_writer": F.spark_partition_id(), "_clock": task_clock()})
+        figures, seen = [], Observation()
+        for number in range(self.settings.writers):
+            clock = F.when(F.col("_writer") == number, F.col("_clock"))
+            seconds = (F.max(clock) - F.min(clock)) / 1000
+            figures.append(F.struct(F.lit(number), F.count(clock), seconds).alias(str(number)))
         properties = self._properties() | {"batchsize": str(self.settings.page_size)}
-        writers = rows.repartition(self.settings.writers, *EVENT_KEY)
-        writers.write.jdbc(self.settings.url, table, "append", properties)
+        watched = timed.observe(seen, *figures).select(*rows.columns)
+        watched.write.jdbc(self.settings.url, table, "append", properties)
+        busy = [tuple(writer) for writer in seen.get.values() if writer[1]]
+        return Receipt(writers=lambda: self.spark.createDataFrame(busy, WRITER))
 
     def _properties(self) -> dict[str, str]:
         given = {"user": self.settings.user, "password": self.settings.password}
         # Untyped text parameters let PostgreSQL also fill a key column of type UUID.
         return {"stringtype": "unspecified"} | {key: value for key, value in given.items() if value}
-
-    def _execute(self, *statements: str, unless: Collection[str] = ()) -> bool:
-        """Run ``statements`` as one transaction. False if it fails with a state in ``unless``."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self._properties().items():
-            properties.setProperty(key, value)
-        with closing(java.sql.DriverManager.getConnection(self.settings.url, properties)) as link:
-            link.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    link.createStatement().execute(statement)
-                link.commit()
-            except Py4JJavaError as error:
-                if error.java_exception.getSQLState() in unless:
-                    return False
-                raise
-            finally:
-                # A broken connection cannot roll back, and that must not hide why it broke.
-                with suppress(Py4JJavaError):
-                    link.rollback()
-        return True

@@ -1,37 +1,52 @@
 """The standard homes of events: the keyed table, the quarantine, the dead letters and the lake."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructType, TimestampType
 
 from eventweir.schema import EVENT, EVENT_KEY, STORED_EVENT, schema_of
 from eventweir.sinks.database import DatabaseSettings, DatabaseTable
 from eventweir.sinks.folders import CSV, AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
+from eventweir.sinks.receipt import Receipt
 from eventweir.sources.files import SOURCE_FILE
 
+# One sort order serves three access paths through Parquet's statistics. A type is one run of the
+# table, a day is one run in each type, and a user is one run in each type and day.
+ACCESS_PATHS = ("event_type", "unix_seconds(event_timestamp) DIV 86400", "user_id")
+_VERDICT = schema_of(rejected_by=StringType(), reasons=StringType(), written_at=TimestampType())
+
+
+class Quarantine(AppendFolder):
+    """A folder of rejected events that notes when each was written."""
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Receipt:
+        """Add a load. Its ``written_at`` is now, unless it has that column."""
+        stamp = {} if "written_at" in rows.columns else {"written_at": F.current_timestamp()}
+        return super().append(rows.withColumns(stamp), load_id)
+
 
 def event_table(spark: SparkSession, path: str, *lineage: StructType) -> KeyedTable:
-    """One row per event id, laid out by event time. ``lineage`` columns are kept with each row."""
+    """One row per event id, laid out by ``ACCESS_PATHS``. ``lineage`` is kept with each row."""
     schema = schema_of(STORED_EVENT, *lineage)
-    return KeyedTable(spark, path, schema, EVENT_KEY, cluster_by=["event_timestamp"])
+    return KeyedTable(spark, path, schema, EVENT_KEY, cluster_by=ACCESS_PATHS)
 
 
 def open_event_table(
     spark: SparkSession, location: str | DatabaseSettings
 ) -> KeyedTable | DatabaseTable:
-    """The event table in the folder or the database that ``location`` names."""
+    """The table for validated events, in the folder or the database that ``location`` names."""
     if isinstance(location, DatabaseSettings):
-        return DatabaseTable(spark, location)
+        return DatabaseTable(spark, location, strict=True)
     return event_table(spark, location)
 
 
-def quarantine_folder(spark: SparkSession, path: str, *lineage: StructType) -> AppendFolder:
+def quarantine_folder(spark: SparkSession, path: str, *lineage: StructType) -> Quarantine:
     """Rejected events with their verdict and ``lineage``, as CSV that people can read and mend.
 
     The event's fields come first, so the files can be read again like any landing file.
     """
-    schema = schema_of(EVENT, schema_of(rejected_by=StringType(), reasons=StringType()), *lineage)
-    return AppendFolder(spark, path, schema, CSV)
+    return Quarantine(spark, path, schema_of(EVENT, _VERDICT, *lineage), CSV)
 
 
 def dead_letter_folder(spark: SparkSession, path: str) -> AppendFolder:
@@ -41,6 +56,6 @@ def dead_letter_folder(spark: SparkSession, path: str) -> AppendFolder:
 
 
 def event_lake(spark: SparkSession, path: str) -> AppendFolder:
-    """Every accepted event, as plain Parquet with one folder per UTC day of the event time."""
+    """Every accepted event, as Parquet with one folder per UTC day of the event time."""
     schema = schema_of(STORED_EVENT, event_date=DateType())
     return AppendFolder(spark, path, schema, partition_by="event_date")

@@ -1,25 +1,36 @@
 """Folders that grow load by load, and folders that are replaced as a whole."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from typing import Self
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir import filesystem
 from eventweir.operators.joins import look_up
 from eventweir.session import WRITE_DEFAULTS, defaults_within
-from eventweir.sinks import new_load_id
+from eventweir.sinks.manifest import Manifest, Manifests, Part, due_for_merging
+from eventweir.sinks.receipt import Receipt, task_clock
 
 MAX_ROWS_PER_FILE = 2_000_000
+# Names that the dataset makes up itself have a "+", which no load id can have.
+LOAD, MERGED = "load_id=", "load_id=merged+"
 
+# A folder of this size gains nothing from being merged with others.
+_SETTLED_BYTES = 1 << 30
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
     # A folder is complete once it is published, so it needs no marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
-_VISIBLE = "[^_.]*"
+# A monotonically increasing id is the number of the task, followed by this many bits for the row.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -54,102 +65,195 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(item.name).cast(item.dataType) for item in schema))
 
 
+def skip_replay(rows: DataFrame) -> Receipt:
+    """Store nothing of a repeated load, but compute it: that is what commits a stream's state."""
+    rows.write.format("noop").mode("append").save()
+    return Receipt(replayed=True)
+
+
 @dataclass(frozen=True)
-class _Folder:
+class Folder:
+    """Subfolders of ``path`` that hold files of one schema and format."""
+
     spark: SparkSession
     path: str
     schema: StructType
     file_format: FileFormat = PARQUET
     partition_by: str | None = None
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        writer = conform(rows, self.schema).write.format(self.file_format.name)
+    @property
+    def manifests(self) -> Manifests:
+        """The record of which subfolders count."""
+        return Manifests(self.spark, self.path)
+
+    def write_parts(self, rows: DataFrame, name: str) -> tuple[list[Part], Receipt]:
+        """Write ``rows``, if any, to a subfolder ``name``; with ``partition_by``, one per value.
+
+        A subfolder that an interrupted attempt has already published is left as it is.
+        """
+        parts = []
+        with filesystem.staging_folder(self.spark, self.path) as staged:
+            starts = self._write(rows, staged)
+            if not starts:
+                return [], Receipt()
+            values = filesystem.visible_names(self.spark, staged) if self.partition_by else [""]
+            for value in values:
+                written, folder = posixpath.join(staged, value), posixpath.join(value, name)
+                parts.append(Part(folder, filesystem.size_in_bytes(self.spark, written)))
+                if not filesystem.exists(self.spark, f"{self.path}/{folder}"):
+                    self.manifests.publish(written, folder)
+        return parts, Receipt(writers=lambda: self._writers(parts, starts))
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of ``parts``. No other folder is listed."""
+        return self._read(self.path, [f"{self.path}/{part.folder}" for part in parts])
+
+    def _write(self, rows: DataFrame, path: str) -> list[tuple[int, int]]:
+        """Write ``rows``, and return the number and starting time of each task that had any."""
+        is_first = F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
+        start = F.when(is_first, F.struct(F.spark_partition_id(), task_clock()))
+        seen = Observation()
+        watched = conform(rows, self.schema).withColumn("_start", start)
+        writer = watched.observe(seen, F.collect_list("_start").alias("starts")).drop("_start").write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
-            writer.options(**_WRITE_OPTIONS, **self.file_format.write_options).save(path)
+            options = _WRITE_OPTIONS | dict(self.file_format.write_options)
+            writer.save(path, self.file_format.name, **options)
+        return list(map(tuple, seen.get["starts"]))
 
-    def _read(self, root: str, subfolders: list[str] | None = None) -> DataFrame:
-        """The rows under ``root``, or only those in some of its ``subfolders``."""
-        if subfolders is None:
-            subfolders = [root] if filesystem.count_matches(self.spark, root, _VISIBLE) else []
-        if not subfolders:
+    def _read(self, root: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
+        options = {"basePath": root} if self.partition_by else {}
         reader = self.spark.read.format(self.file_format.name).schema(self.schema)
-        rows = reader.load(subfolders, basePath=root, **self.file_format.read_options)
+        rows = reader.load(folders, **options, **self.file_format.read_options)
         return rows.select(*self.schema.names)
 
+    def _writers(self, parts: Sequence[Part], starts: list[tuple[int, int]]) -> DataFrame:
+        """A task's files bear its number, and it ended when it closed the last of them."""
+        writer_no = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
+        closed = F.unix_millis(F.max("_metadata.file_modification_time"))
+        tasks = (
+            self.read_parts(parts)
+            .groupBy(writer_no.alias("writer_no"))
+            .agg(F.count("*").alias("writer_rows"), closed.alias("closed"))
+            .join(self.spark.createDataFrame(starts, "writer_no int, started long"), "writer_no")
+        )
+        # File times tick more coarsely than the clock does.
+        seconds = F.greatest(F.col("closed") - F.col("started"), F.lit(0)) / 1000
+        return tasks.select("writer_no", "writer_rows", seconds.alias("writer_seconds"))
+
 
-class AppendFolder(_Folder):
+@dataclass(frozen=True)
+class AppendFolder(Folder):
     """An append-only dataset with one subfolder ``load_id=ID`` per load.
 
-    With ``partition_by`` those subfolders lie inside one folder per value of that column.
+    With ``partition_by`` those subfolders lie inside one folder per value of that column. Whenever
+    ``merge_every`` small ones have gathered, they are merged into one. Writers may differ in their
+    trailing columns.
     """
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load, unless it is empty. Repeating it adds only what was left out before."""
-        with filesystem.staging_folder(self.spark, self.path) as staged:
-            self._write(rows, staged)
-            if self.partition_by:
-                parts = [f"/{name}" for name in filesystem.visible_names(self.spark, staged)]
-            else:
-                parts = [""] if self._has_rows(staged) else []
-            for part in parts:
-                target = f"{self.path}{part}/load_id={load_id}"
-                if not filesystem.exists(self.spark, target):
-                    filesystem.publish(self.spark, staged + part, target)
+    merge_every: int = 16
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The dataset at ``path``, with the definition that it has stored."""
+        stored = Manifests(spark, path).latest().definition
+        if "file_format" not in stored:
+            raise FileNotFoundError(f"there is no append-only dataset at {path}")
+        schema = StructType.fromJson(stored["schema"])
+        return cls(spark, path, schema, FileFormat(**stored["file_format"]), stored["partition_by"])
+
+    def create_if_absent(self) -> None:
+        """Store the definition, so that the dataset can be opened while it is still empty."""
+        if not (manifest := self._latest()).version:
+            self.manifests.commit(manifest)
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> Receipt:
+        """Add a load all at once, unless it is empty or its ``load_id`` was added before."""
+        manifest = self._latest()
+        if manifest.has(load_id):
+            return skip_replay(rows)
+        manifest = self._merge(manifest, lambda small: due_for_merging(small, self.merge_every))
+        parts, receipt = self.write_parts(rows, LOAD + (load_id or f"once+{uuid.uuid4().hex}"))
+        if parts:
+            self.manifests.commit(manifest, parts, load_id=load_id)
+        return receipt
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the folder lacks, so that a rerun doubles nothing."""
-        self.append(look_up(rows, self.read().select(*keys), keys, "left_anti"), new_load_id())
-
-    def read(self, load_id: str | None = None) -> DataFrame:
-        """All published rows, or those of the loads that match the glob ``load_id``."""
-        if load_id is None:
-            return self._read(self.path)
-        loads = filesystem.matching_paths(self.spark, self.path, self._folders_of(load_id))
-        return self._read(self.path, loads)
+        self.append(look_up(rows, self.read().select(*keys), keys, "left_anti"))
 
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows with one of the ``values`` of ``partition_by``. No other folder is listed."""
-        folders = (f"{self.path}/{self.partition_by}={value}" for value in values)
-        return self._read(self.path, [f for f in folders if filesystem.exists(self.spark, f)])
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+        """All rows, or those whose value of ``partition_by``, as text, is among ``partitions``."""
+        parts = self.manifests.latest().parts
+        return self.read_parts([p for p in parts if not partitions or partitions(_value_of(p))])
 
-    def count_loads(self, load_id: str = "*") -> int:
-        """How many load folders match the glob ``load_id``."""
-        return filesystem.count_matches(self.spark, self.path, self._folders_of(load_id))
+    def compact(self) -> None:
+        """Merge all small folders of each partition. Readers and the rows are not affected."""
+        self._merge(self._latest(), lambda small: small if len(small) > 1 else [])
 
-    def files_of(self, load_id: str) -> DataFrame:
-        """One row per row of a load, with the ``_metadata`` of the file that holds it."""
-        return self.read(load_id).select("_metadata")
+    def expire(self, older_than: timedelta) -> None:
+        """Remove the folders that this run wrote and has merged at least ``older_than`` ago."""
+        self.manifests.expire(older_than)
 
-    def _folders_of(self, load_id: str) -> str:
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only readers from before a merge still need."""
+        manifest = self.manifests.latest()
         partition = f"{self.partition_by}=*/" if self.partition_by else ""
-        return f"{partition}load_id={load_id}"
-
-    def _has_rows(self, staged: str) -> bool:
-        # Of the tasks of a write, only the first leaves a file when it has no rows.
-        several_files = filesystem.count_matches(self.spark, staged, _VISIBLE) > 1
-        return several_files or not self._read(staged).isEmpty()
-
-
-class SnapshotFolder(_Folder):
+        unused = self.manifests.unused(manifest, f"{partition}{LOAD}*")
+        # The folders of an interrupted load are not obsolete: its replay will take them up.
+        names = {path: path.rpartition(LOAD)[2] for path in unused}
+        return [path for path, name in names.items() if "+" in name or manifest.has(name)]
+
+    def _latest(self) -> Manifest:
+        """The newest manifest, with a definition that covers this writer's columns too."""
+        manifest = self.manifests.latest()
+        stored = StructType.fromJson(manifest.definition.get("schema", {"fields": []}))
+        own = {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
+        same_layout = not manifest.version or own.items() <= manifest.definition.items()
+        same_columns = all(a.simpleString() == b.simpleString() for a, b in zip(stored, self.schema))
+        if not (same_layout and same_columns):
+            raise ValueError(f"{self.path} holds another dataset: {stored.simpleString()}")
+        widest = max(stored, self.schema, key=len)
+        return replace(manifest, definition=own | {"schema": widest.jsonValue()})
+
+    def _merge(self, manifest: Manifest, choose: Callable[[list[Part]], list[Part]]) -> Manifest:
+        small = defaultdict(list)
+        for part in manifest.parts:
+            if part.n_bytes < _SETTLED_BYTES:
+                small[_value_of(part)].append(part)
+        chosen = {value: choose(parts) for value, parts in small.items()}
+        old = [part for parts in chosen.values() for part in parts]
+        if not old:
+            return manifest
+        widest = replace(self, schema=StructType.fromJson(manifest.definition["schema"]))
+        rows = widest.read_parts(old).hint("rebalance", *filter(None, [self.partition_by]))
+        new = [
+            replace(part, n_loads=sum(source.n_loads for source in chosen[_value_of(part)]))
+            for part in widest.write_parts(rows, MERGED + uuid.uuid4().hex)[0]
+        ]
+        return self.manifests.commit(manifest, new, old)
+
+
+class SnapshotFolder(Folder):
     """A dataset that is rewritten as a whole. Each version has a numbered subfolder."""
 
-    def version(self) -> int:
-        """The number of the newest version; 0 before the first."""
-        return max(map(int, filesystem.visible_names(self.spark, self.path)), default=0)
-
-    def location(self, version: int) -> str:
-        """The subfolder that holds ``version``."""
-        return f"{self.path}/{version:06d}"
-
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the next version. Readers of older versions are not disturbed."""
+        newest = filesystem.last_path(self.spark, self.path)
+        version = int(posixpath.basename(newest)) + 1 if newest else 1
         with filesystem.staging_folder(self.spark, self.path) as staged:
             self._write(rows, staged)
-            filesystem.publish(self.spark, staged, self.location(self.version() + 1))
+            filesystem.publish(self.spark, staged, f"{self.path}/{version:06d}")
+
+    def read(self) -> DataFrame:
+        """The rows of the newest version."""
+        newest = filesystem.last_path(self.spark, self.path)
+        has_rows = newest and filesystem.last_path(self.spark, newest)
+        return self._read(newest, [newest] if has_rows else [])
+
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of ``version``, by default the newest."""
-        return self._read(self.location(self.version() if version is None else version))
+def _value_of(part: Part) -> str:
+    return posixpath.dirname(part.folder).partition("=")[2]

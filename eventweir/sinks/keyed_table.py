@@ -2,32 +2,33 @@
 
 Event ids are random, so even a small load touches every part of a large table, and rewriting the
 touched files would mean rewriting everything. An upsert therefore only appends its own rows, and
-reading merges them into the last snapshot with a join. A new snapshot is written once the changes
-have grown to a fair share of the table, which keeps total writing proportional to the data.
+reading merges them into the last snapshot with a join. Small loads are merged among themselves, so
+a read opens few folders. The snapshot is rewritten only once the changes have grown to a quarter of
+its size, which keeps total writing proportional to the data.
 
-    snapshots/000002/                           the table at its last compaction
-    changes/000002/load_id=0000000001-LOAD/     the upserts since then, in order
-
-Only the highest snapshot number is read; ``obsolete_folders`` lists what can be expired.
+    _manifests/     the table's definition, the folders that count, and the loads taken
+    snapshots/      the table at its last compaction
+    changes/        the upserts since then
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from eventweir import filesystem
 from eventweir.operators.dedupe import last_per_key
 from eventweir.schema import schema_of
-from eventweir.sinks import new_load_id
-from eventweir.sinks.folders import AppendFolder, SnapshotFolder
+from eventweir.sinks.folders import Folder, skip_replay
+from eventweir.sinks.manifest import Manifest, Manifests, Part, due_for_merging
+from eventweir.sinks.receipt import Receipt
 
 _COMPACTION_SIZE_RATIO = 0.25
-# However small a load is, listing and opening it slows a reader as much as this many bytes do.
-_LOAD_OVERHEAD_BYTES = 32 * 1024 * 1024
-_NUMBER_DIGITS = 10
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,10 @@ class KeyedTable:
     """A table at ``path`` that holds one row for each value of ``keys``, which are never null.
 
     The row written last wins, unless ``precedence`` names columns: then the greatest wins,
-    whenever it was written. Compaction sorts by ``cluster_by``, so that filters on those columns
-    skip most files; it is considered after every ``compact_every`` upserts.
+    whenever it was written. Files are sorted by the SQL expressions ``cluster_by``, so that filters
+    on their columns skip most data. Changes are merged whenever ``merge_every`` have gathered.
+
+    The table stores its definition, and refuses to be used with another schema, key or precedence.
     """
 
     spark: SparkSession
@@ -45,102 +48,134 @@ class KeyedTable:
     keys: Sequence[str]
     precedence: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
-    compact_every: int = 32
+    merge_every: int = 16
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The table at ``path``, with the definition that it has stored."""
+        stored = Manifests(spark, path).latest().definition
+        if "keys" not in stored:
+            raise FileNotFoundError(f"there is no keyed table at {path}")
+        return cls(spark, path, **stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``. An existing table is left as it is."""
-        exists = self._snapshots.version() or self._changes(0).count_loads()
-        if rows is not None and not exists:
-            absent = [name for name in self.schema.names if name not in rows.columns]
-            self._snapshots.replace(rows.withColumns({name: F.lit(None) for name in absent}))
-        filesystem.make_folder(self.spark, self.path)
+        if (manifest := self._latest()).version:
+            return
+        parts = []
+        if rows is not None:
+            absent = {name: F.lit(None) for name in self.schema.names if name not in rows.columns}
+            parts = self._write_clustered(rows.withColumns(absent), _SNAPSHOTS, manifest)
+        self._manifests.commit(manifest, parts)
 
     def upsert(
         self, rows: DataFrame, load_id: str | None = None, delete_when: Column | None = None
-    ) -> None:
+    ) -> Receipt:
         """Add or replace ``rows``, one per key, all at once; ``delete_when`` removes a row's key.
 
-        An empty load leaves no trace. Nor does one whose ``load_id`` was applied already, which
-        makes it safe to replay a micro-batch even if its rows were computed from the table itself.
+        An empty load leaves no trace. Nor does one whose ``load_id`` was ever applied before, which
+        makes it safe to replay a load even if its rows were computed from the table itself.
         """
-        self._compact_if_due()
-        changes = self._changes(self._snapshots.version())
-        number = changes.count_loads() + 1
-        load_id = load_id or new_load_id()
-        new_place = changes, f"{number:0{_NUMBER_DIGITS}d}-{load_id}"
-        # A replayed load is still computed, since that is what commits a stream's state.
-        folder, name = self._find_load(load_id) or new_place
+        manifest = self._latest()
+        if manifest.has(load_id):
+            return skip_replay(rows)
+        manifest = self._merge_if_due(manifest)
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        folder.append(rows.withColumns({"change_no": F.lit(number), "deleted": deleted}), name)
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not change the returned rows."""
-        version = self._snapshots.version()
-        snapshot = self._snapshots.read(version)
-        changes = self._changes(version).read()
-        n_loads = self._changes(version).count_loads()
-        if not n_loads:
-            return snapshot
-        order = [*self.precedence, "change_no"]
-        if self.precedence:
-            current = last_per_key(
-                changes.unionByName(snapshot, allowMissingColumns=True), self.keys, order
-            )
-        else:
-            untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-            latest = changes if n_loads == 1 else last_per_key(changes, self.keys, order)
-            current = latest.unionByName(untouched, allowMissingColumns=True)
-        return current.where(~F.col("deleted").eqNullSafe(True)).select(*self.schema.names)
+        changes = rows.withColumns({"change_no": F.lit(manifest.version), "deleted": deleted})
+        if self.cluster_by:
+            changes = changes.sortWithinPartitions(*map(F.expr, self.cluster_by))
+        parts, receipt = self._files(_CHANGES).write_parts(changes, _new_name(_CHANGES, manifest))
+        if parts:
+            self._manifests.commit(manifest, parts, load_id=load_id)
+        return receipt
+
+    def read(self, within: Column | None = None) -> DataFrame:
+        """The table as it is now. Later upserts do not change the returned rows.
+
+        The filter ``within`` is applied to all files before they are merged, so it skips old
+        changes too. It must hold for every later version of a row once it has held for one.
+        """
+        return self._rows(self._latest(), F.lit(True) if within is None else within)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
-        if not self._changes(self._snapshots.version()).count_loads():
-            return
-        rows = self.read()
-        if self.cluster_by:
-            rows = rows.repartitionByRange(*self.cluster_by, *self.keys)
-            rows = rows.sortWithinPartitions(*self.cluster_by)
-        self._snapshots.replace(rows)
+        if _parts(manifest := self._latest(), _CHANGES):
+            self._compact(manifest)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that only readers from before the last compaction still need.
+    def expire(self, older_than: timedelta) -> None:
+        """Remove the versions that this run wrote and has replaced at least ``older_than`` ago."""
+        self._manifests.expire(older_than)
 
-        The table never removes them itself, since it cannot know when those readers are done.
-        """
-        newest = self._snapshots.version()
-        folders = [
-            *map(self._snapshots.location, range(newest)),
-            *(self._changes(version).path for version in range(newest - 1)),
-        ]
-        return [folder for folder in folders if filesystem.exists(self.spark, folder)]
-
-    def files_of(self, load_id: str) -> DataFrame:
-        """One row per row of a recent load, with the ``_metadata`` of the file that holds it."""
-        changes, name = self._find_load(load_id)
-        return changes.files_of(name)
+    def obsolete_folders(self) -> list[str]:
+        """The folders that only readers from before a merge or compaction still need."""
+        return self._manifests.unused(self._latest(), f"{{{_SNAPSHOTS},{_CHANGES}}}/*")
 
     @property
-    def _snapshots(self) -> SnapshotFolder:
-        return SnapshotFolder(self.spark, f"{self.path}/snapshots", self.schema)
-
-    def _changes(self, version: int) -> AppendFolder:
-        schema = schema_of(self.schema, change_no=IntegerType(), deleted=BooleanType())
-        return AppendFolder(self.spark, f"{self.path}/changes/{version:06d}", schema)
-
-    def _find_load(self, load_id: str) -> tuple[AppendFolder, str] | None:
-        """Look on both sides of the last compaction, which may fall before a load's replay."""
-        newest = self._snapshots.version()
-        pattern = f"load_id={'?' * _NUMBER_DIGITS}-{load_id}"
-        for changes in (self._changes(newest), self._changes(newest - 1)):
-            if found := filesystem.matching_paths(self.spark, changes.path, pattern):
-                return changes, found[0].rpartition("load_id=")[2]
-        return None
-
-    def _compact_if_due(self) -> None:
-        version = self._snapshots.version()
-        n_loads = self._changes(version).count_loads()
-        if n_loads and n_loads % self.compact_every == 0:
-            changed = filesystem.size_in_bytes(self.spark, self._changes(version).path)
-            settled = filesystem.size_in_bytes(self.spark, self._snapshots.location(version))
-            if changed + n_loads * _LOAD_OVERHEAD_BYTES >= _COMPACTION_SIZE_RATIO * settled:
-                self.compact()
+    def _manifests(self) -> Manifests:
+        return Manifests(self.spark, self.path)
+
+    def _files(self, kind: str) -> Folder:
+        marks = {"change_no": LongType(), "deleted": BooleanType()} if kind == _CHANGES else {}
+        return Folder(self.spark, self.path, schema_of(self.schema, **marks))
+
+    def _latest(self) -> Manifest:
+        manifest = self._manifests.latest()
+        own = {
+            "schema": self.schema.toNullable().jsonValue(),
+            "keys": list(self.keys),
+            "precedence": list(self.precedence),
+        }
+        differing = [name for name in own if manifest.definition.get(name) != own[name]]
+        if manifest.version and differing:
+            raise ValueError(f"the table at {self.path} has another {' and '.join(differing)}")
+        return replace(manifest, definition=own | {"cluster_by": list(self.cluster_by)})
+
+    def _rows(self, manifest: Manifest, within: Column) -> DataFrame:
+        snapshot, changes = (
+            self._files(kind).read_parts(_parts(manifest, kind)).where(within)
+            for kind in (_SNAPSHOTS, _CHANGES)
+        )
+        n_parts, keys = len(_parts(manifest, _CHANGES)), list(self.keys)
+        if not n_parts:
+            return snapshot
+        untouched = snapshot.join(changes.select(*keys), keys, "left_anti")
+        if self.precedence:
+            contested = snapshot.join(changes.select(*keys), keys, "left_semi")
+            changes = changes.unionByName(contested, allowMissingColumns=True)
+        winners = self._winners(changes) if self.precedence or n_parts > 1 else changes
+        present = winners.where(~F.col("deleted").eqNullSafe(True))
+        return present.select(*self.schema.names).unionByName(untouched)
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self.keys, [*self.precedence, "change_no"])
+
+    def _merge_if_due(self, manifest: Manifest) -> Manifest:
+        if not (due := due_for_merging(_parts(manifest, _CHANGES), self.merge_every)):
+            return manifest
+        winners = self._winners(self._files(_CHANGES).read_parts(due))
+        (merged,) = self._write_clustered(winners, _CHANGES, manifest)
+        merged = replace(merged, n_loads=sum(part.n_loads for part in due))
+        manifest = self._manifests.commit(manifest, [merged], due)
+        changed, settled = (
+            sum(part.n_bytes for part in _parts(manifest, kind)) for kind in (_CHANGES, _SNAPSHOTS)
+        )
+        return self._compact(manifest) if changed >= _COMPACTION_SIZE_RATIO * settled else manifest
+
+    def _compact(self, manifest: Manifest) -> Manifest:
+        snapshot = self._write_clustered(self._rows(manifest, F.lit(True)), _SNAPSHOTS, manifest)
+        return self._manifests.commit(manifest, snapshot, manifest.parts)
+
+    def _write_clustered(self, rows: DataFrame, kind: str, manifest: Manifest) -> list[Part]:
+        if self.cluster_by:
+            order = list(map(F.expr, self.cluster_by))
+            # The keys spread rows that are alike in all else over as many ranges as they fill.
+            rows = rows.repartitionByRange(*order, *self.keys).sortWithinPartitions(*order)
+        return self._files(kind).write_parts(rows, _new_name(kind, manifest))[0]
+
+
+def _parts(manifest: Manifest, kind: str) -> list[Part]:
+    return [part for part in manifest.parts if part.folder.startswith(kind)]
+
+
+def _new_name(kind: str, manifest: Manifest) -> str:
+    return f"{kind}/{manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"

@@ -5,23 +5,26 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.operators.ranges import touched_by
 from eventweir.sinks.keyed_table import KeyedTable
 
 
 def add_to_totals(
     table: KeyedTable,
     increments: DataFrame,
-    load_id: str,
+    load_id: str | None,
     combine: Mapping[str, Callable[[str], Column]] | None = None,
     delete_when: Column | None = None,
 ) -> None:
     """Fold ``increments``, one row per key, into ``table``; once only for each ``load_id``.
 
     Columns are summed unless ``combine`` names another aggregate for them. Only the rows whose
-    keys occur in ``increments`` are rewritten.
+    keys occur in ``increments`` are rewritten. If the table is clustered by a key column, only the
+    ranges of it that ``increments`` touch are read.
     """
     keys = list(table.keys)
-    before = table.read().join(increments, keys, "left_semi")
+    ranges = (touched_by(increments, name) for name in table.cluster_by[:1] if name in keys)
+    before = table.read(next(ranges, None)).join(increments, keys, "left_semi")
     measures = [name for name in table.schema.names if name not in keys]
     after = (
         before.unionByName(increments)

@@ -1,4 +1,9 @@
-"""Watching a folder for new files."""
+"""Watching a folder for new files, and telling where a row comes from.
+
+A sender that numbers its files calls each file, or its folder, ``file_id=N``. It may deliver a large
+text file in parts that many writers produce at once: ``file_id=N.after-L`` continues file N after
+its line L.
+"""
 
 import posixpath
 
@@ -12,7 +17,8 @@ from eventweir.session import parallelism, set_defaults
 
 BATCH_BYTES_SETTING = "spark.eventweir.batchBytes"
 SOURCE_FILE = schema_of(file_id=LongType(), file_name=StringType())
-NUMBERED = "file_id="
+SPLIT = schema_of(SOURCE_FILE, lines_before=LongType(), split_start=LongType())
+NUMBERED, CONTINUED = "file_id=", ".after-"
 
 _BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
 _DISCOVERY_OPTIONS = {
@@ -24,20 +30,27 @@ _DISCOVERY_OPTIONS = {
 
 
 def source_file(folder: str) -> list[Column]:
-    """The ``SOURCE_FILE`` columns of a row that is being read from the landing folder ``folder``.
+    """The ``SOURCE_FILE`` columns, from the ``_metadata`` of a file in the landing ``folder``.
 
-    ``file_id`` is the file's place in the arrival order: N if the file or its folder is called
-    ``file_id=N``, otherwise its modification time in microseconds. ``file_name`` is its path
-    inside the landing folder, and breaks ties.
+    ``file_id`` is the file's place in the arrival order: its number if it has one, otherwise its
+    modification time in microseconds. ``file_name`` is its path inside the landing folder, and
+    breaks ties. The parts of a file have the same of both.
     """
-    path = F.col("_metadata.file_path")
-    label = F.substring_index(F.substring_index(path, f"/{NUMBERED}", -1), "/", 1)
-    file_id = F.coalesce(
-        F.when(path.contains(f"/{NUMBERED}"), F.substring_index(label, ".", 1).try_cast("long")),
-        F.unix_micros("_metadata.file_modification_time"),
-    )
-    file_name = F.substring_index(path, f"/{posixpath.basename(folder.rstrip('/'))}/", -1)
-    return [file_id.alias("file_id"), file_name.alias("file_name")]
+    number = F.substring_index(_label(), ".", 1).try_cast("long")
+    file_id = F.coalesce(number, F.unix_micros("_metadata.file_modification_time"))
+    root = f"/{posixpath.basename(folder.rstrip('/'))}/"
+    inside = F.substring_index("_metadata.file_path", root, -1)
+    whole = F.when(_lines_before().isNotNull(), F.substring_index(inside, CONTINUED, 1))
+    return [file_id.alias("file_id"), F.coalesce(whole, inside).alias("file_name")]
+
+
+def source_split(folder: str) -> list[Column]:
+    """The ``SPLIT`` columns: the file, its part, and the byte at which the task's share starts."""
+    return [
+        *source_file(folder),
+        F.zeroifnull(_lines_before()).alias("lines_before"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    ]
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -48,8 +61,10 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def expect_many_files(spark: SparkSession) -> None:
     """Have each listing task take many paths. Left alone, Spark would spend a task on each."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    set_defaults(spark, {setting: str(parallelism(spark))})
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    set_defaults(
+        spark, {f"{listing}.parallelism": str(parallelism(spark)), f"{listing}.threshold": "512"}
+    )
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -66,15 +81,19 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 
 
 def stream_parquet(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    files_per_batch: int | None = None,
-    recursive: bool = False,
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that are in ``folder`` or arrive there later.
-
-    If ``recursive``, files in any subfolder count, and the names of subfolders give no columns.
-    """
+    """The rows of the Parquet files that are anywhere under ``folder`` or arrive there later."""
     reader = file_stream_reader(spark, files_per_batch).schema(schema)
-    return reader.parquet(folder, recursiveFileLookup=recursive)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def _label() -> Column:
+    path = F.col("_metadata.file_path")
+    label = F.substring_index(F.substring_index(path, f"/{NUMBERED}", -1), "/", 1)
+    return F.when(path.contains(f"/{NUMBERED}"), label)
+
+
+def _lines_before() -> Column:
+    count = F.substring_index(F.substring_index(_label(), CONTINUED, -1), ".", 1)
+    return F.when(_label().contains(CONTINUED), count.try_cast("long"))

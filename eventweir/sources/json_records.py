@@ -27,7 +27,12 @@ _STRICT = {
 
 
 def parse_json(lines: DataFrame) -> DataFrame:
-    """Each non-blank line of ``lines`` with its event, the ``ADDED_FIELDS`` and ``broken``.
+    """The ``read_members`` of each line that is not blank."""
+    return read_members(lines.where(~is_blank("line")))
+
+
+def read_members(lines: DataFrame) -> DataFrame:
+    """The columns of ``lines``, followed by the event, the ``ADDED_FIELDS`` and ``broken``.
 
     A line is broken, and its fields null, unless it is exactly one JSON object. Members bind by
     name, the last of a repeated name counts, and a member of the wrong kind gives null.
@@ -73,12 +78,12 @@ def json_members(lines: DataFrame) -> DataFrame:
 
 
 def _with_object(lines: DataFrame, object_type: DataType) -> DataFrame:
-    """The non-blank lines with ``_object``, the line's marked members; null if it is broken."""
+    """The lines with ``_object``, the line's marked members; null if it is broken."""
     marked = F.regexp_replace("line", _JSON_STRING, f'"{_MARK}$1"')
     document = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_CLOSING}":true}}]}}'))
     shape = schema_of(items=ArrayType(object_type), unreadable=StringType())
     # As a generator the parse happens once, however many later filters look at its result.
-    parsed = lines.where(~is_blank("line")).select(
+    parsed = lines.select(
         *lines.columns, F.explode(F.array(F.from_json(document, shape, _STRICT))).alias("_parsed")
     )
     items = F.col("_parsed.items")

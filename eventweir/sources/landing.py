@@ -2,18 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.functions.values import is_blank
 from eventweir.schema import DELIVERED_EVENT, EVENT_FIELDS
-from eventweir.sources.csv_records import HEADER, parse_csv
-from eventweir.sources.files import source_file, stream_parquet
-from eventweir.sources.json_records import parse_json
-from eventweir.sources.lines import SPLIT, stream_lines, stream_lines_below_header
+from eventweir.sources.csv_records import HEADER, read_cells
+from eventweir.sources.files import SPLIT, source_split, stream_parquet
+from eventweir.sources.json_records import read_members
+from eventweir.sources.lines import stream_lines, with_places
 from eventweir.sources.tables import with_money_prices
 
 FILE_FORMATS = ("csv", "json", "parquet")
-ARRIVAL_ORDER = tuple(SPLIT.names)
+# What a row of the stream stands for.
+RECORD, DEAD_LETTER, TALLY = range(3)
+ARRIVAL_ORDER = (*SPLIT.names, "place", "role")
 
 
 @dataclass(frozen=True)
@@ -21,8 +24,8 @@ class Landing:
     """The ``folder`` in which senders put event files, each complete and never changed again.
 
     A micro-batch takes at most ``files_per_batch`` files, or else as many bytes as suit the
-    cluster. With ``strict_header``, a CSV file with an unexpected header stops the stream instead
-    of being read by position.
+    cluster. The very first line of a CSV file is its header, whatever it holds. With
+    ``strict_header``, an unexpected one stops the stream instead of the file being read by position.
     """
 
     folder: str
@@ -34,43 +37,78 @@ class Landing:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"unknown format {self.file_format!r}; choose from {FILE_FORMATS}")
 
-    def watch(self, spark: SparkSession, dead_letters: bool = False) -> DataFrame:
+    def watch(
+        self, spark: SparkSession, dead_letters: bool = False, tallies: bool = False
+    ) -> DataFrame:
         """One row per record, with the declared event schema and the ``ARRIVAL_ORDER`` columns.
 
-        With ``dead_letters``, each malformed line of a text file adds a row of its own that has a
-        ``problem`` and the ``raw_line``. Both are null on records.
+        The same single scan can give rows of two more roles. With ``dead_letters``, each malformed
+        line of a text file adds a row that has its ``problem`` and the ``raw_line``. With
+        ``tallies``, each stretch of a file adds one that has its ``n_records`` and ``size_bytes``.
         """
-        if self.file_format == "parquet":
-            rows = stream_parquet(
-                spark, self.folder, DELIVERED_EVENT, self.files_per_batch, recursive=True
+        rows = self._typed(self._placed(spark))
+        roles = F.array_compact(
+            F.array(
+                F.when(F.col("is_record"), RECORD),
+                F.when(F.lit(dead_letters) & F.col("problem").isNotNull(), DEAD_LETTER),
+                F.when(F.lit(tallies) & F.col("n_records").isNotNull(), TALLY),
             )
-            split_start = F.col("_metadata.file_block_start").alias("split_start")
-            return with_money_prices(rows.select(*source_file(self.folder), split_start, "*"))
-
-        lines = self._parsed_lines(spark)
-        if not dead_letters:
-            return lines.where("is_record").select(*ARRIVAL_ORDER, *EVENT_FIELDS)
-        roles = (
-            F.when(F.col("problem").isNull(), F.lit([False]))
-            .when(F.col("is_record"), F.lit([False, True]))
-            .otherwise(F.lit([True]))
         )
-        is_dead = F.col("is_dead")
-        return lines.withColumn("is_dead", F.explode(roles)).select(
+        extras = {DEAD_LETTER: ["problem", "raw_line"], TALLY: ["n_records", "size_bytes"]}
+        return rows.withColumn("role", F.explode(roles)).select(
             *ARRIVAL_ORDER,
             *EVENT_FIELDS,
-            F.when(is_dead, F.col("problem")).alias("problem"),
-            F.when(is_dead, F.col("line")).alias("raw_line"),
+            *(
+                F.when(F.col("role") == role, F.col(name)).alias(name)
+                for role, names in extras.items()
+                for name in names
+            ),
         )
 
-    def _parsed_lines(self, spark: SparkSession) -> DataFrame:
-        if self.file_format == "json":
-            broken = F.col("broken")
-            return parse_json(stream_lines(spark, self.folder, self.files_per_batch)).withColumns(
-                {"problem": F.when(broken, "broken_json"), "is_record": ~broken}
-            )
-        lines = stream_lines_below_header(
-            spark, self.folder, HEADER, self.files_per_batch, self.strict_header
+    def watch_tallies(self, spark: SparkSession) -> DataFrame:
+        """Only the tallies of ``watch``, for which no line need be parsed."""
+        tallies = self._placed(spark).dropna(subset="n_records")
+        return tallies.select(*SPLIT.names, "n_records", "size_bytes")
+
+    def _placed(self, spark: SparkSession) -> DataFrame:
+        """Each line or Parquet row with its ``place``, and whether it ``has_text`` for a record."""
+        if self.file_format == "parquet":
+            rows = stream_parquet(spark, self.folder, DELIVERED_EVENT, self.files_per_batch)
+            rows = rows.select(*source_split(self.folder), "_metadata.file_size", "*")
+            has_text = F.lit(True)
+        else:
+            rows, has_text = stream_lines(spark, self.folder, self.files_per_batch), ~is_blank("line")
+
+        opens_part = (F.col("split_start") == 0) & (F.col("place") == 0)
+        is_header = opens_part & (F.col("lines_before") == 0) & F.lit(self.file_format == "csv")
+        below_header = F.when(is_header, self._header_check()).otherwise(has_text)
+        return with_places(rows, has_text).withColumns(
+            {
+                "has_text": below_header,
+                "n_records": F.col("n_counted") - (is_header & has_text).cast("long"),
+                "size_bytes": F.when(opens_part, F.col("file_size")),
+            }
+        )
+
+    def _header_check(self) -> Column:
+        """False, since a header is no record; if strict, an unexpected header fails instead."""
+        if not (self.strict_header and self.file_format == "csv"):
+            return F.lit(False)
+        refusal = F.raise_error(F.concat(F.lit("unexpected header in "), "file_name"))
+        return F.when(F.lower("line") == HEADER, False).otherwise(refusal)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        has_text = F.col("has_text")
+        if self.file_format == "parquet":
+            none = F.lit(None).cast("string")
+            rows, is_record, problem, line = with_money_prices(rows), has_text, none, none
+        elif self.file_format == "json":
+            rows, is_record, line = read_members(rows), has_text & ~F.col("broken"), F.col("line")
+            problem = F.when(F.col("broken"), "broken_json")
+        else:
+            # A malformed CSV line still holds a record, with null for what could not be read.
+            rows, is_record, line = read_cells(rows), has_text, F.col("line")
+            problem = F.col("problem")
+        return rows.withColumns(
+            {"is_record": is_record, "problem": F.when(has_text, problem), "raw_line": line}
         )
-        # A malformed CSV line still holds a record, with null for what could not be read.
-        return parse_csv(lines, header=False).withColumn("is_record", F.lit(True))

@@ -1,55 +1,71 @@
 """Text files as lines that know where they come from.
 
-Files are read split by split, so a file of any size is spread over many tasks. Every row has its
-file's ``file_id`` and ``file_name``, the byte offset ``split_start`` of its split, and its text
-``line``, without the line end. Within a split, lines are in the order in which they are read.
+Files are read split by split, so a file of any size is spread over many tasks. Every row has the
+``SPLIT`` that it lies in and its whole text ``line``, without the line end.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import IntegerType, LongType
 
 from eventweir.operators.joins import look_up
 from eventweir.schema import schema_of
 from eventweir.scratch import materialize
-from eventweir.sources.files import SOURCE_FILE, expect_many_files, file_stream_reader, source_file
+from eventweir.sources.files import (
+    SOURCE_FILE,
+    SPLIT,
+    expect_many_files,
+    file_stream_reader,
+    source_split,
+)
 
 LINE_ORIGIN = schema_of(SOURCE_FILE, line_no=IntegerType())
-SPLIT = schema_of(SOURCE_FILE, split_start=LongType())
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# With no quotes and a control character between cells, the CSV reader leaves each line whole.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\x1f"}
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """All lines of the files that are in ``folder`` or arrive there later."""
+    """All lines of the files that are in ``folder`` or arrive there later, with the ``file_size``."""
     text = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
-    return _with_origin(text, folder)
+    return text.select(*_line_with_origin(folder), "_metadata.file_size")
 
 
-def stream_lines_below_header(
-    spark: SparkSession,
-    folder: str,
-    header: str,
-    files_per_batch: int | None = None,
-    strict: bool = False,
-) -> DataFrame:
-    """The lines of CSV files, without blank lines and without each file's header.
+def with_places(rows: DataFrame, counted: Column) -> DataFrame:
+    """Give the ``rows`` of a file scan their ``place`` in their ``SPLIT``, from 0.
 
-    Spark warns of a file that does not start with ``header``; if ``strict``, it fails on it.
+    The first row of each stretch of a split also gets ``n_counted``: for how many rows of that
+    stretch ``counted`` holds. Spark's own row numbers are not allowed in a stream, hence Arrow.
     """
-    reader = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS, **_WHOLE_LINES)
-    text = reader.csv(folder, schema_of(**{header: StringType()}), enforceSchema=not strict)
-    return _with_origin(text, folder)
+
+    # Nested so that it is shipped by value and executors need not have this package installed.
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, next_place = None, 0
+        for batch in batches:
+            splits = batch["_split"].to_numpy()
+            opens = np.append(True, splits[1:] != splits[:-1])
+            stretch, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
+            places = np.arange(len(batch)) - firsts[stretch]
+            places[stretch == 0] += next_place if splits[0] == last_split else 0
+            last_split, next_place = splits[-1], places[-1] + 1
+            counts = np.add.reduceat(batch["_counted"].to_numpy(), firsts)[stretch]
+            placed = batch.drop_columns(["_split", "_counted"]).append_column("place", places)
+            yield placed.append_column("n_counted", pa.array(counts, mask=~opens))
+
+    marks = {"_split": F.xxhash64(*SPLIT.names), "_counted": counted.cast("long")}
+    schema = schema_of(rows.schema, place=LongType(), n_counted=LongType())
+    return rows.withColumns(marks).mapInArrow(number, schema)
 
 
 def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of the files now in ``folder``, with a ``place`` that counts up in each split."""
     expect_many_files(spark)
-    lines = _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder), folder)
+    lines = spark.read.options(**_TEXT_OPTIONS).text(folder).select(*_line_with_origin(folder))
     return lines.withColumn("place", F.monotonically_increasing_id())
 
 
@@ -60,7 +76,7 @@ def number_lines(rows: DataFrame) -> DataFrame:
     find out how many lines lie before that split.
     """
     placed = materialize(rows, "lines")
-    up_to_split = Window.partitionBy(*SOURCE_FILE.names).orderBy("split_start")
+    up_to_split = Window.partitionBy(*SOURCE_FILE.names, "lines_before").orderBy("split_start")
     offsets = (
         placed.groupBy(*SPLIT.names)
         .agg(F.count("*").alias("n_lines"), F.max("place").alias("last_place"))
@@ -68,8 +84,8 @@ def number_lines(rows: DataFrame) -> DataFrame:
         .select(*SPLIT.names, "by")
     )
     numbered = look_up(placed, materialize(offsets, "split-offsets"), SPLIT.names)
-    line_no = (F.col("place") + F.col("by")).cast("int")
-    return numbered.withColumn("line_no", line_no).drop("split_start", "place", "by")
+    line_no = (F.col("lines_before") + F.col("place") + F.col("by")).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("lines_before", "split_start", "place", "by")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +103,7 @@ def file_of(lines: DataFrame) -> list[str]:
     return [name for name in SOURCE_FILE.names if name in lines.columns]
 
 
-def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    value, split_start = text[0], F.col("_metadata.file_block_start")
+def _line_with_origin(folder: str) -> list[Column]:
+    value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(*source_file(folder), split_start.alias("split_start"), line.alias("line"))
+    return [*source_split(folder), line.alias("line")]

@@ -1,149 +1,120 @@
-"""Replaying archived input as a stream, in its original order and with its records unchanged.
+"""Replaying archived input to a running stream, in its original order and with its lines unchanged.
 
-Spark's file source takes the oldest files first. A replay therefore writes the archive to a
-landing folder such that age follows the original order, and picks a number of files per
-micro-batch that never lets a later record overtake an earlier one.
+The archive is cut into deliveries, at least three and each of at most about a micro-batch's size.
+They appear in a landing folder one at a time, each by a single rename and only once the stream has
+worked off the one before. So no later record can overtake an earlier one, on any file system.
 """
 
 import math
-import os
-import time
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable
+from itertools import count, islice
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem
-from eventweir.operators.ordered import split_in_order
 from eventweir.session import WRITE_DEFAULTS, defaults_within, parallelism
-from eventweir.sources.csv_records import HEADER
-from eventweir.sources.files import NUMBERED, batch_bytes, stream_parquet
-from eventweir.sources.tables import read_table, stream_table, table_path
+from eventweir.sources.files import CONTINUED, batch_bytes
+from eventweir.sources.tables import table_path
 
 ALL_FILES = 2**31 - 1
-PIECE_LINES = 25_000
+MIN_DELIVERIES = 3
+PART_LINES = 1 << 16
+
+Writer = Callable[[DataFrame, str], None]
+
+
+class Replay:
+    """The ``deliveries`` that ``write`` has yet to turn into files in the landing ``folder``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, deliveries: Iterable[DataFrame], write: Writer
+    ) -> None:
+        filesystem.make_folder(spark, folder)
+        self.folder = folder
+        self._spark, self._write, self._pending = spark, write, enumerate(deliveries)
+
+    def play(
+        self,
+        *queries: StreamingQuery,
+        n_deliveries: int | None = None,
+        on_caught_up: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Feed the next deliveries, by default all, to the running ``queries``, then stop these.
+
+        The error of a query that fails is raised, and a later call goes on from there.
+        """
+
+        def catch_up() -> None:
+            for query in queries:
+                query.processAllAvailable()
+            on_caught_up()
+
+        try:
+            catch_up()
+            for number, rows in islice(self._pending, n_deliveries):
+                with filesystem.staging_folder(self._spark, self.folder) as staged:
+                    self._write(rows, staged)
+                    filesystem.publish(self._spark, staged, f"{self.folder}/delivery-{number:06d}")
+                catch_up()
+        finally:
+            for query in queries:
+                query.stop()
+
+
+def deliveries_in(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Into how many deliveries the table ``name`` is cut."""
+    size = filesystem.size_in_bytes(spark, table_path(data_dir, name))
+    return max(MIN_DELIVERIES, math.ceil(size / batch_bytes(spark)))
 
-_PIECE = ("file_id", "piece")
-_PIECE_DIGITS = 5
-# A first line that Spark's CSV reader passes over in its search for the header.
-_NO_TEXT = r"\A\ufeff?[\x00-\x20]*\z"
 
+def write_rows(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` to Parquet files, in no particular order."""
+    with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
+        rows.write.parquet(folder)
 
-def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many micro-batches the table ``name`` fills, going by its size."""
-    size = filesystem.size_in_bytes(spark, table_path(data_dir, name))
-    return max(1, math.ceil(size / batch_bytes(spark)))
 
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write archived ``lines`` back as the numbered text files that they came from.
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, order: list[str], landing: str, n_batches: int
-) -> DataFrame:
-    """The table ``name`` as a stream of ``n_batches`` micro-batches that follow ``order``.
-
-    For more than one, the table is first sorted into the new folder ``landing``.
-    """
-    if n_batches == 1:
-        return stream_table(spark, data_dir, name, ALL_FILES)
-    rows = read_table(spark, data_dir, name)
-    with defaults_within(spark, WRITE_DEFAULTS):
-        rows.repartitionByRange(n_batches * parallelism(spark), *order).write.parquet(landing)
-
-    # Files are named part-<range number>-..., so that number is their place in the order.
-    names = sorted(filesystem.visible_names(spark, landing), key=lambda n: int(n.split("-")[1]))
-    oldest = int(time.time()) - len(names)
-    dated = all(
-        filesystem.set_modification_time(spark, f"{landing}/{file_name}", oldest + place)
-        for place, file_name in enumerate(names)
-    )
-    # Where files cannot be dated, only a single micro-batch is sure to keep the order.
-    files_per_batch = math.ceil(len(names) / n_batches) if dated else ALL_FILES
-    return stream_parquet(spark, landing, rows.schema, files_per_batch)
-
-
-def restore_files(
-    lines: DataFrame, landing: str, file_format: str, n_batches: int = 1, whole: bool = False
-) -> int:
-    """Add archived ``lines`` to ``landing`` as one CSV or JSON file per ``file_id``.
-
-    A file has a single writer, so one of more than ``PIECE_LINES`` records lands as numbered pieces
-    that many tasks write, unless it must stay ``whole``. The files land in ``n_batches``
-    deliveries, one after the other. Returns the number of files per micro-batch with which a
-    stream takes them in order.
+    Every file is delivered in parts of ``PART_LINES`` line numbers, so no task writes a whole large
+    one. A line that the archive lacks is left blank, which keeps the numbers of the others.
     """
-    spark = lines.sparkSession
-    filesystem.make_folder(spark, landing)
-    mounted = filesystem.mounted_path(spark, landing)
-
-    # Line 1 of every piece is left free for a header.
-    records_before = F.greatest(F.col("line_no") - 2, F.lit(0))
-    piece = F.lit(0) if whole else F.floor(records_before / PIECE_LINES)
-    pieces = lines.select(
-        "file_id",
-        F.lpad(piece.cast("string"), _PIECE_DIGITS, "0").alias("piece"),
-        (F.col("line_no") - piece * PIECE_LINES).cast("int").alias("line_no"),
+    line_no = F.col("line_no")
+    lines_before = F.floor((line_no - 1) / PART_LINES) * PART_LINES
+    parts = lines.select(
+        F.concat_ws(CONTINUED, "file_id", lines_before).alias("file_id"),
+        (line_no - lines_before).cast("int").alias("line_no"),
         "line",
-    )
-    files_per_batch, deliveries = split_in_order(pieces, _PIECE, n_batches)
-    for delivery in deliveries:
-        text = _file_text(delivery, HEADER if file_format == "csv" else None)
-        if mounted:
-            _write_to_mounted_disk(text, mounted, file_format)
-        else:
-            text.write.mode("append").partitionBy(*_PIECE).text(landing)
-    return files_per_batch or ALL_FILES
+    ).repartition(parallelism(lines.sparkSession), "file_id")
+    n_lacking = line_no - 1 - F.lag(line_no, 1, 0).over(Window.partitionBy("file_id").orderBy(line_no))
+    text = parts.withColumn("line", F.concat(F.repeat(F.lit("\n"), n_lacking), "line"))
+    in_order = text.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
+    in_order.write.partitionBy("file_id").text(folder)
 
 
-def archived_line_no() -> Column:
-    """The archive's number for the line at ``line_no`` of the restored file ``file_name``."""
-    piece = F.substring(F.substring_index("file_name", "piece=", -1), 1, _PIECE_DIGITS)
-    return F.col("line_no") + piece.cast("int") * PIECE_LINES
+def aged_parquet_writer(file_no: str, row_no: str) -> Writer:
+    """A writer of Parquet files that show their order by age alone, for successive deliveries.
 
+    The rows of each value of the column ``file_no`` make a file, sorted by the column ``row_no``,
+    and neither column is written. Where several tasks share them, they make consecutive files.
+    """
+    ages = count(1)
 
-def _file_text(pieces: DataFrame, header: str | None) -> DataFrame:
-    """The lines of each piece, together and in order.
+    def write(rows: DataFrame, folder: str) -> None:
+        spark = rows.sparkSession
+        ranges = rows.repartitionByRange(parallelism(spark), file_no, row_no)
+        with defaults_within(spark, WRITE_DEFAULTS):
+            in_order = ranges.sortWithinPartitions(file_no, row_no).drop(row_no)
+            in_order.write.partitionBy(file_no).parquet(folder)
+        for path in sorted(filesystem.matching_paths(spark, folder, "*/part-*"), key=_place_of):
+            filesystem.set_modification_time(spark, path, next(ages))
+
+    return write
 
-    A line that the archive lacks is left blank, which keeps the numbers of the others. A lacking
-    ``header`` is put back, so that no record is taken for it.
-    """
-    line, line_no = F.col("line"), F.col("line_no")
-    line_before = F.lag(line_no, 1, 0).over(Window.partitionBy(*_PIECE).orderBy(line_no))
-    # Only a whole file can have a longer gap, and filling that could take gigabytes.
-    gap = F.least(line_no - line_before - 1, F.lit(PIECE_LINES))
-    text = F.concat(F.repeat(F.lit("\n"), gap), line)
-    if header:
-        lacks_header = (line_before == 0) & ((line_no > 1) | line.rlike(_NO_TEXT))
-        text = F.when(lacks_header, F.concat(F.lit(header), text)).otherwise(text)
-    in_order = pieces.withColumn("line", text).sortWithinPartitions(*_PIECE, "line_no")
-    return in_order.select(*_PIECE, "line")
-
-
-def _write_to_mounted_disk(text: DataFrame, folder: str, extension: str) -> None:
-    """Write from the tasks directly, each file under a hidden name until it is complete.
-
-    On such a disk Spark's own writer starts three ``chmod`` processes for every file, which for
-    small files takes ten times as long as the writing.
-    """
 
-    # Nested so that they are shipped by value and executors need not have this package installed.
-    def runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
-        for batch in batches:
-            runs, lines = pc.run_end_encode(batch["name"]), batch["line"].to_numpy(False)
-            ends = runs.run_ends.to_pylist()
-            for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                yield name, lines[start:end]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, runs in groupby(runs_of_one_file(batches), key=lambda run: run[0]):
-            unfinished = os.path.join(folder, f".{uuid.uuid4().hex}")
-            with open(unfinished, "w", encoding="utf-8", newline="") as file:
-                file.writelines("\n".join(lines) + "\n" for _, lines in runs)
-            os.replace(unfinished, os.path.join(folder, f"{name}.{extension}"))
-        yield from ()
-
-    name = F.concat(F.lit(NUMBERED), F.col("file_id").cast("string"), F.lit(".piece="), "piece")
-    written = text.select(name.alias("name"), "line").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+def _place_of(path: str) -> tuple[int, int]:
+    """The two numbers of a path that ends in ``=FILE/part-TASK-...``."""
+    file_no, name = path.rpartition("=")[2].split("/")
+    return int(file_no), int(name.split("-")[1])

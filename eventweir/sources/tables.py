@@ -5,7 +5,6 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Time
 
 from eventweir.functions.values import as_money
 from eventweir.schema import DELIVERED_EVENT, STORED_EVENT, schema_of
-from eventweir.sources.files import stream_parquet
 
 DELIVERY = schema_of(delivery_id=LongType(), batch_id=LongType(), arrived_at=TimestampType())
 _TEXT_LINE = schema_of(line_no=IntegerType(), line=StringType())
@@ -54,15 +53,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table ``name`` as a stream of its own files, in no particular order and with no copy."""
-    # A stream accepts a lone file only through a pattern, hence the braces.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return stream_parquet(spark, pattern, SCHEMAS[name], files_per_batch)
-
-
 def with_money_prices(deliveries: DataFrame) -> DataFrame:
     """Turn the floating-point prices that senders deliver into money."""
     return deliveries.withColumn("price", as_money("price"))

@@ -4,6 +4,7 @@ Joining views to purchases would pair every view with every purchase near it. In
 put on one time line per user and product, along which the latest view is carried forward.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from eventweir.functions.measures import is_purchase, is_view
-from eventweir.functions.times import HOUR, micros, micros_between, shifted, slot_number
+from eventweir.functions.times import HOUR, micros, micros_between, slot_number
 from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
+from eventweir.operators.ranges import covering_ranges
 from eventweir.schema import schema_of
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
@@ -70,31 +72,31 @@ def start_attribution(
 ) -> StreamingQuery:
     """Keep ``attributions`` up to date; a view that comes after its purchase revises the row.
 
-    Past steps are kept beside the checkpoint, one folder per ``period`` of event time, so that
-    value must stay as it is for the checkpoint's life. A micro-batch reads only the periods that
-    it touches and judges only the purchases that it can affect.
+    Past steps are kept beside the checkpoint, one folder per ``period`` of event time. The
+    checkpoint stores that value and refuses another. A micro-batch reads only the periods that it
+    touches and judges only the purchases that it can affect.
     """
+    spark = attributions.spark
+    stored_period = checkpoint.remembered(spark, "period", lambda: micros(period))
+    if stored_period != micros(period):
+        raise ValueError(f"the checkpoint has a period of {timedelta(microseconds=stored_period)}")
     schema = schema_of(_STEP, batch_no=LongType(), period=LongType())
-    history = AppendFolder(
-        attributions.spark, f"{checkpoint.path}/steps", schema, partition_by="period"
-    )
+    history = AppendFolder(spark, f"{checkpoint.path}/steps", schema, partition_by="period")
+    reach = math.ceil(2 * lookback / period)
 
     def revise(batch: MicroBatch) -> None:
         place = {"batch_no": F.lit(batch.number), "period": slot_number("event_timestamp", period)}
-        history.append(batch.rows.withColumns(place).hint("rebalance", "period"), batch.load_id)
-        new = history.read(batch.load_id).select(*_STEP.names, F.lit(True).alias("affected"))
-
-        def judge(steps: DataFrame) -> None:
-            purchases = attribute_purchases(steps, lookback)
-            attributions.upsert(purchases.where("affected"), batch.load_id)
-
-        if batch.number == 0:
-            judge(new)
-            return
-        known = history.read_partitions(_periods_near(new, 2 * lookback, period))
-        past = known.where(F.col("batch_no") < batch.number)
-        with batch.computed(_past_near(new, past, lookback)) as nearby:
-            judge(new.unionByName(nearby))
+        with batch.computed(batch.rows.withColumns(place)) as arrived:
+            history.append(arrived.hint("rebalance", "period"), batch.load_id)
+            touched = covering_ranges(arrived, "period")
+            known = history.read(lambda n: any(a - reach <= int(n) <= b + reach for a, b in touched))
+            past = known.where(F.col("batch_no") < batch.number)
+            new = arrived.select(*_STEP.names, F.lit(True).alias("affected"))
+            with batch.computed(_past_near(new, past, lookback)) as nearby:
+                purchases = attribute_purchases(new.unionByName(nearby), lookback)
+                attributions.upsert(purchases.where("affected"), batch.load_id)
+        # The history has no other reader, so what was merged can go at once.
+        history.expire(timedelta(0))
 
     steps = events.where(is_view() | is_purchase()).withColumn("is_purchase", is_purchase())
     return start_stream(steps.select(*_STEP.names), revise, checkpoint.child("stream"))
@@ -114,10 +116,3 @@ def _past_near(new: DataFrame, past: DataFrame, lookback: timedelta) -> DataFram
     )
     nearby = look_up(past.withColumn("slot", slot), wanted, [*_PAIR, "slot"], "inner")
     return nearby.select(*_STEP.names, "affected")
-
-
-def _periods_near(steps: DataFrame, reach: timedelta, period: timedelta) -> list[int]:
-    """The periods within ``reach`` of any step. They name folders, so the calendar bounds them."""
-    ends = (slot_number(shifted("event_timestamp", by), period) for by in (-reach, reach))
-    periods = steps.select(F.explode(F.sequence(*ends)).alias("period")).distinct()
-    return [row.period for row in periods.collect()]

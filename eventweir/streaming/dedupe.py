@@ -5,7 +5,6 @@ hot key to one task. Aggregates pick the same copy each time and combine copies
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.operators.dedupe import first_per_key
-from eventweir.streaming.lifecycle import BatchHandler, Checkpoint, MicroBatch, start_stream
-
-# The name under which a deduplicated stream's progress reports give its ``n_rows`` of input.
-INPUT_METRIC = "input"
+from eventweir.streaming.lifecycle import BatchHandler, Checkpoint, start_stream
 
 
 def start_deduplicated(
@@ -30,31 +25,26 @@ def start_deduplicated(
 ) -> StreamingQuery:
     """Start handing each key's first row to ``handle``, in the micro-batch that brings the key.
 
-    First means least by ``order``, and then read first. Keys are never forgotten, and all null
-    keys are one. Rows that are ``exempt`` always pass and do not count as a sighting of their key.
+    First means in the earliest micro-batch, and there least by ``order``. Keys are never forgotten,
+    and all null keys are one. Rows that are ``exempt`` must differ in ``order``; they always pass
+    and do not count as a sighting of their key.
 
-    The state holds only the keys, never the rows. For each key that an earlier micro-batch had, it
-    sends a blank row along with the input, which sorts before the real ones and so displaces them.
+    This takes one scan and one shuffle, before which each task has reduced a key's copies to one.
+    The price is that the state holds each first row and not just its key.
     """
-    rows = stream.withColumn("_exempt", F.lit(False) if exempt is None else exempt.eqNullSafe(True))
-    sightings = _sightings(rows.where(~F.col("_exempt")), keys)
-    blanks = sightings.where(~F.col("_is_new")).select(*keys)
-
-    def pick(batch: MicroBatch) -> None:
-        placed = batch.rows.withColumn("_place", F.monotonically_increasing_id())
-        grouped = placed.withColumn("_alone", F.when(F.col("_exempt"), F.col("_place")))
-        firsts = first_per_key(grouped, [*keys, "_alone"], ["_exempt", *order, "_place"])
-        handle(replace(batch, rows=firsts.dropna(subset="_exempt").select(*stream.columns)))
-
-    observed = rows.observe(INPUT_METRIC, F.count("*").alias("n_rows"))
-    return start_stream(blanks.unionByName(observed, allowMissingColumns=True), pick, checkpoint)
+    alone = [] if exempt is None else [F.when(exempt, F.struct(*order)).alias("_alone")]
+    rest = [name for name in stream.columns if name not in (*keys, *order)]
+    firsts = _sightings(stream, [*keys, *alone], F.min(F.struct(*order, *rest)).alias("_first"))
+    # What a later copy makes of the kept row no longer matters, since only new keys pass.
+    new = firsts.where("_is_new").select(*keys, "_first.*")
+    return start_stream(new.select(*stream.columns), handle, checkpoint)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the least ``order``, emitted once; needs the update output mode.
 
-    Unlike ``start_deduplicated`` this reads the stream once but keeps the row in the state, so it
-    suits rows of a few numbers. ``order`` is unique and never null, and is not returned.
+    For rows of a few numbers this needs no sort, unlike ``start_deduplicated``. ``order`` is unique
+    and never null, and is not returned.
     """
     rest = [name for name in stream.columns if name not in (*keys, order)]
     firsts = _sightings(stream, keys, *(F.min_by(name, order).alias(name) for name in rest))
@@ -98,7 +88,7 @@ def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema)
 
 
-def _sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def _sightings(stream: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
     """Each key of a micro-batch, with ``_is_new``: whether no earlier micro-batch had it."""
     # In a stream the current time is that of the micro-batch, also when it is replayed.
     is_new = F.min("_batch_time") == F.max("_batch_time")

@@ -1,36 +1,63 @@
-"""A ledger of which micro-batch took which landing file."""
+"""A ledger of the landing files: what each held, when it came, and which micro-batch took it."""
+
+import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, TimestampType
 
-from eventweir.functions.values import is_blank
 from eventweir.schema import schema_of
 from eventweir.sinks.folders import AppendFolder
-from eventweir.sources.files import SOURCE_FILE
+from eventweir.sources.files import SOURCE_FILE, source_file
+from eventweir.sources.landing import Landing
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream
 
+_COUNTS = schema_of(n_records=LongType(), n_stored=LongType(), size_bytes=LongType())
 
-def file_ledger(spark: SparkSession, path: str) -> AppendFolder:
-    """One row per file taken: its number of records and the micro-batch that took it."""
-    schema = schema_of(SOURCE_FILE, n_records=LongType(), batch_no=LongType())
-    return AppendFolder(spark, path, schema)
 
+def ledger_folder(spark: SparkSession, path: str) -> AppendFolder:
+    """One row per file taken. A file whose parts came in several micro-batches has one for each."""
+    times = schema_of(available_at=TimestampType(), batch_no=LongType(), committed_at=TimestampType())
+    return AppendFolder(spark, path, schema_of(SOURCE_FILE, _COUNTS, times))
 
-def start_file_ledger(
-    lines: DataFrame, ledger: AppendFolder, checkpoint: Checkpoint
-) -> StreamingQuery:
-    """Enter every CSV file behind the stream of ``lines`` into ``ledger``, exactly once."""
 
-    def enter(batch: MicroBatch) -> None:
-        has_header = F.min_by("has_text", F.when(F.col("split_start") == 0, F.col("place")))
+@dataclass(frozen=True)
+class FileLedger:
+    """Keeps ``entries``, a ``ledger_folder``, for the files of ``landing``."""
+
+    entries: AppendFolder
+    landing: Landing
+
+    def enter(self, batch: MicroBatch, counts: DataFrame, committed_at: float) -> None:
+        """Enter each file of ``batch`` once, also one without a single byte.
+
+        ``counts`` has any number of rows for a file, and each counts towards the columns it has.
+        """
+        taken = batch.files().select(
+            *source_file(self.landing.folder),
+            F.col("_metadata.file_modification_time").alias("available_at"),
+            *(F.lit(0).cast("long").alias(name) for name in _COUNTS.names),
+        )
         files = (
-            batch.rows.withColumn("place", F.monotonically_increasing_id())
+            taken.unionByName(counts, allowMissingColumns=True)
             .groupBy(*SOURCE_FILE.names)
-            .agg((F.count_if("has_text") - has_header.cast("long")).alias("n_records"))
+            .agg(
+                *(F.sum(name).alias(name) for name in _COUNTS.names),
+                F.max("available_at").alias("available_at"),
+                F.lit(batch.number).alias("batch_no"),
+                F.timestamp_seconds(F.lit(committed_at)).alias("committed_at"),
+            )
         )
-        ledger.append(files.withColumn("batch_no", F.lit(batch.number)), batch.load_id)
+        self.entries.append(files, batch.load_id)
+
+
+def start_file_ledger(ledger: FileLedger, checkpoint: Checkpoint) -> StreamingQuery:
+    """Keep ``ledger`` by itself, for a landing folder that is watched but not ingested."""
+
+    def enter(batch: MicroBatch) -> None:
+        with batch.computed(batch.rows) as tallies:
+            ledger.enter(batch, tallies, time.time())
 
-    flagged = lines.withColumn("has_text", ~is_blank("line")).drop("line")
-    return start_stream(flagged, enter, checkpoint)
+    return start_stream(ledger.landing.watch_tallies(ledger.entries.spark), enter, checkpoint)

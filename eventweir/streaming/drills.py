@@ -2,29 +2,38 @@
 
 from pyspark.sql import DataFrame
 
+from eventweir.sinks.database import DatabaseTable
 from eventweir.sinks.folders import AppendFolder
+from eventweir.sinks.keyed_table import KeyedTable
 
 
 class SinkOutage(ConnectionError):
     """The failure that a drill stages."""
 
 
-class FailingFolder:
-    """Stands in for ``folder`` and becomes unreachable after ``healthy_writes`` writes."""
+class FailingSink:
+    """Stands in for ``sink``, and fails every load.
 
-    def __init__(self, folder: AppendFolder, healthy_writes: int) -> None:
-        self._folder = folder
-        self._writes_left = healthy_writes
+    If ``after_writing``, the load arrives and only its confirmation is lost. That is the harder
+    case, since the job will send the load again.
+    """
+
+    def __init__(
+        self, sink: KeyedTable | DatabaseTable | AppendFolder, after_writing: bool = False
+    ) -> None:
+        self._sink, self._after_writing = sink, after_writing
         self.has_failed = False
 
+    def create_if_absent(self) -> None:
+        """The sink is still healthy while the job starts."""
+        self._sink.create_if_absent()
+
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Pass the write on, or raise ``SinkOutage`` once the outage has begun."""
-        if not self._writes_left:
-            self.has_failed = True
-            raise SinkOutage(f"{self._folder.path} is unreachable")
-        self._writes_left -= 1
-        self._folder.append(rows, load_id)
-
-    def files_of(self, load_id: str) -> DataFrame:
-        """The files of a load that was written before the outage."""
-        return self._folder.files_of(load_id)
+        """Raise ``SinkOutage``."""
+        if self._after_writing:
+            is_folder = isinstance(self._sink, AppendFolder)
+            (self._sink.append if is_folder else self._sink.upsert)(rows, load_id)
+        self.has_failed = True
+        raise SinkOutage(f"the sink is unreachable for load {load_id}")
+
+    upsert = append

@@ -7,11 +7,13 @@ checkpoint leaves each event in exactly one of table and quarantine.
 
 import logging
 import math
+import time
 from collections.abc import Sequence
-from contextlib import AbstractContextManager, ExitStack, nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,8 +39,9 @@ from eventweir.sinks.events import (
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sources.files import SOURCE_FILE
-from eventweir.sources.landing import ARRIVAL_ORDER, Landing
+from eventweir.sources.landing import ARRIVAL_ORDER, DEAD_LETTER, RECORD, Landing
 from eventweir.streaming.dedupe import start_deduplicated
+from eventweir.streaming.discovery import FileLedger, ledger_folder
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch
 from eventweir.streaming.progress import ProgressLog
 
@@ -50,13 +53,35 @@ _MIN_ROWS_PER_WRITER = 20_000
 
 @dataclass(frozen=True)
 class Sinks:
-    """Where an ingestion writes. With ``progress``, every write is also recorded there."""
+    """Where an ingestion writes.
+
+    With ``progress`` every write is recorded, and with a ``ledger`` every file. With a
+    ``retention``, the folders that this run wrote are removed that long after they were merged.
+    """
 
     table: KeyedTable | DatabaseTable
     quarantine: AppendFolder
     lake: AppendFolder | None = None
     dead_letters: AppendFolder | None = None
     progress: ProgressLog | None = None
+    ledger: FileLedger | None = None
+    retention: timedelta | None = None
+
+    def compact(self) -> None:
+        """Merge each file sink's small files into few. No stream may be writing meanwhile."""
+        for sink in self._in_files():
+            sink.compact()
+
+    def expire(self, older_than: timedelta) -> None:
+        """Remove the folders that this run wrote and has merged at least ``older_than`` ago."""
+        for sink in self._in_files():
+            sink.expire(older_than)
+
+    def _in_files(self) -> list[KeyedTable | AppendFolder]:
+        sinks = [self.table, self.quarantine, self.lake, self.dead_letters]
+        sinks += [self.ledger.entries] if self.ledger else []
+        sinks += self.progress.tables if self.progress else []
+        return [sink for sink in sinks if isinstance(sink, KeyedTable | AppendFolder)]
 
 
 def ingest_folder(
@@ -70,7 +95,9 @@ def ingest_folder(
     validate_first: bool = False,
     lake_dir: str | None = None,
     dead_letter_dir: str | None = None,
+    ledger_dir: str | None = None,
     progress: ProgressLog | None = None,
+    retention: timedelta | None = None,
 ) -> StreamingQuery:
     """Start ingesting the event files of ``landing`` into a table folder or a database."""
     sinks = Sinks(
@@ -79,8 +106,10 @@ def ingest_folder(
         event_lake(spark, lake_dir) if lake_dir else None,
         dead_letter_folder(spark, dead_letter_dir) if dead_letter_dir else None,
         progress,
+        FileLedger(ledger_folder(spark, ledger_dir), landing) if ledger_dir else None,
+        retention,
     )
-    records = landing.watch(spark, dead_letters=sinks.dead_letters is not None)
+    records = landing.watch(spark, dead_letters=bool(dead_letter_dir), tallies=bool(ledger_dir))
     return start_ingestion(records, ARRIVAL_ORDER, sinks, checkpoint, rules, validate_first)
 
 
@@ -92,44 +121,56 @@ def start_ingestion(
     rules: Sequence[Rule] = BUSINESS_RULES,
     validate_first: bool = False,
 ) -> StreamingQuery:
-    """Start ingesting any stream of typed ``records``, whose arrival order is given by ``order``.
+    """Start ingesting any stream of typed ``records``, each with its own place in ``order``.
 
     Only the first record of an event id is judged, valid or not. With ``validate_first`` every bad
-    record is quarantined instead, and the first good one is stored. A row with a ``raw_line`` is a
-    dead letter, not a record. Further columns are written to the sinks whose schema has them.
+    record is quarantined instead, and the first good one is stored. Rows may have a ``role``, as
+    those of a ``Landing`` do. Further columns are written to the sinks whose schema has them.
     """
     sinks.table.create_if_absent()
-    is_dead = F.col("raw_line").isNotNull() if "raw_line" in records.columns else F.lit(False)
-    exempt = is_dead | ~passes([*rules, *TABLE_CONSTRAINTS]) if validate_first else is_dead
+    sinks.quarantine.create_if_absent()
+    role = F.col("role") if "role" in records.columns else F.lit(RECORD)
+    is_record, is_dead = role == RECORD, role == DEAD_LETTER
+    counts_as_seen = is_record & passes([*rules, *TABLE_CONSTRAINTS] if validate_first else [])
     stamped = with_canonical_ids(records).withColumn("ingestion_timestamp", F.current_timestamp())
-    is_good, is_bad = ~is_dead & is_accepted(), ~is_dead & ~is_accepted()
+    is_good, is_bad = is_record & is_accepted(), is_record & ~is_accepted()
 
     def route(batch: MicroBatch) -> None:
+        seen = Observation()
+        judged = with_verdict(batch.rows, rules).observe(
+            seen, F.array(*map(F.count_if, [is_good, is_bad, is_dead])).alias("counts")
+        )
         with ExitStack() as held:
             with sinks.progress.reading(batch) if sinks.progress else nullcontext():
-                rows = held.enter_context(batch.computed(with_verdict(batch.rows, rules)))
-            n_good, n_bad, n_dead = rows.agg(*map(F.count_if, [is_good, is_bad, is_dead])).first()
-            _store(sinks, batch, rows.where(is_good), n_good)
+                rows = held.enter_context(batch.computed(judged))
+            n_good, n_bad, n_dead = seen.get["counts"]
+            committed_at = _store(sinks, batch, rows.where(is_good), n_good)
             _quarantine(sinks, batch, rows.where(is_bad), n_bad)
             _keep_dead_letters(sinks, batch, rows.where(is_dead), n_dead)
+            if sinks.ledger:
+                counts = rows.withColumn("n_stored", is_good.cast("long"))
+                sinks.ledger.enter(batch, counts, committed_at)
+        if sinks.retention is not None:
+            sinks.expire(sinks.retention)
 
-    return start_deduplicated(stamped, EVENT_KEY, order, route, checkpoint, exempt)
+    return start_deduplicated(stamped, EVENT_KEY, order, route, checkpoint, ~counts_as_seen)
 
 
-def _store(sinks: Sinks, batch: MicroBatch, accepted: DataFrame, n_rows: int) -> None:
+def _store(sinks: Sinks, batch: MicroBatch, accepted: DataFrame, n_rows: int) -> float:
+    """Write to the table and the lake, and return the time at which the table was done."""
     if not n_rows:
         log.info(messages.NOTHING_TO_STORE, batch.number)
-        return
+        return time.time()
     log.info(messages.STORING, batch.number, n_rows)
     n_writers = math.ceil(n_rows / _MIN_ROWS_PER_WRITER)
-    with _recorded(sinks, "table", batch, n_rows):
-        sinks.table.upsert(accepted.coalesce(n_writers), batch.load_id)
+    _write(sinks, "table", batch, accepted.coalesce(n_writers), n_rows)
+    committed_at = time.time()
     if sinks.lake:
         # Rebalancing keeps each day in few files and still spreads a busy day over many writers.
         dated = accepted.withColumn("event_date", utc_date("event_timestamp"))
-        with _recorded(sinks, "lake", batch, n_rows):
-            sinks.lake.append(dated.hint("rebalance", "event_date"), batch.load_id)
+        _write(sinks, "lake", batch, dated.hint("rebalance", "event_date"), n_rows)
     log.info(messages.STORED, batch.number)
+    return committed_at
 
 
 def _quarantine(sinks: Sinks, batch: MicroBatch, rejected: DataFrame, n_rows: int) -> None:
@@ -137,18 +178,18 @@ def _quarantine(sinks: Sinks, batch: MicroBatch, rejected: DataFrame, n_rows: in
         log.info(messages.NOTHING_TO_QUARANTINE, batch.number)
         return
     log.warning(messages.QUARANTINING, batch.number, n_rows)
-    with _recorded(sinks, "quarantine", batch, n_rows):
-        sinks.quarantine.append(rejected.hint("rebalance"), batch.load_id)
+    _write(sinks, "quarantine", batch, rejected.hint("rebalance"), n_rows)
 
 
 def _keep_dead_letters(sinks: Sinks, batch: MicroBatch, lines: DataFrame, n_rows: int) -> None:
     if n_rows and sinks.dead_letters:
         log.warning(messages.KEEPING_DEAD_LETTERS, batch.number, n_rows)
-        with _recorded(sinks, "dead_letters", batch, n_rows):
-            sinks.dead_letters.append(lines.hint("rebalance"), batch.load_id)
+        _write(sinks, "dead_letters", batch, lines.hint("rebalance"), n_rows)
 
 
-def _recorded(sinks: Sinks, name: str, batch: MicroBatch, n_rows: int) -> AbstractContextManager:
-    if sinks.progress is None:
-        return nullcontext()
-    return sinks.progress.writing(name, getattr(sinks, name), batch, n_rows)
+def _write(sinks: Sinks, name: str, batch: MicroBatch, rows: DataFrame, n_rows: int) -> None:
+    write = sinks.table.upsert if name == "table" else getattr(sinks, name).append
+    if sinks.progress:
+        sinks.progress.record_write(name, batch, n_rows, lambda: write(rows, batch.load_id))
+    else:
+        write(rows, batch.load_id)

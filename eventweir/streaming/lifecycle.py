@@ -1,5 +1,6 @@
 """Starting, watching and stopping streams."""
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator
@@ -8,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem, messages
@@ -15,10 +17,11 @@ from eventweir.scratch import write_and_reopen
 from eventweir.session import SHUFFLE_PARTITIONS, defaults_within, parallelism
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
+from eventweir.sinks.manifest import batch_load_id
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.2
+_POLL_SECONDS = 0.05
 # A stream copies the session's settings as it starts, so no other start may withdraw them then.
 _STARTING = threading.Lock()
 
@@ -58,6 +61,15 @@ class Checkpoint:
         """The checkpoint of one of several streams that belong to the same job."""
         return Checkpoint(f"{self.path}/{name}", self.trigger_interval)
 
+    def remembered(self, spark: SparkSession, name: str, first_value: Callable[[], object]):
+        """The JSON value that ``first_value`` gave when this checkpoint was first asked ``name``."""
+        path = f"{self.path}/settings/{name}.json"
+        if not filesystem.exists(spark, path):
+            with filesystem.staging_folder(spark, self.path) as staged:
+                filesystem.write_text(spark, staged, json.dumps(first_value()))
+                filesystem.publish(spark, staged, path)
+        return json.loads(filesystem.read_text(spark, path))
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -76,7 +88,22 @@ class MicroBatch:
     @property
     def load_id(self) -> str:
         """A name that a replay keeps, and that a stream with a new checkpoint never reuses."""
-        return f"{self.stream_id}-{self.number}"
+        return batch_load_id(self.stream_id, self.number)
+
+    def files(self) -> DataFrame:
+        """The ``_metadata`` of each file that the stream's one source took for this micro-batch.
+
+        An empty file has no rows to tell of it, so the list comes from the checkpoint's own log.
+        """
+        entries = range(self._log_offset(self.number - 1) + 1, self._log_offset(self.number) + 1)
+        names = ",".join(f"{entry},{entry}.compact" for entry in entries)
+        logs = filesystem.matching_paths(self.spark, self.checkpoint.path, f"sources/0/{{{names}}}")
+        logged = self.spark.read.json(logs, "path string, timestamp long, batchId long")
+        metadata = F.struct(
+            F.col("path").alias("file_path"),
+            F.timestamp_millis("timestamp").alias("file_modification_time"),
+        )
+        return logged.where(F.col("batchId") >= entries[0]).select(metadata.alias("_metadata"))
 
     @contextmanager
     def computed(self, frame: DataFrame) -> Iterator[DataFrame]:
@@ -88,6 +115,12 @@ class MicroBatch:
         with filesystem.staging_folder(self.spark, self.checkpoint.path) as path:
             yield write_and_reopen(frame, path, self.spark)
 
+    def _log_offset(self, number: int) -> int:
+        if number < 0:
+            return -1
+        offsets = filesystem.read_text(self.spark, f"{self.checkpoint.path}/offsets/{number}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"]
+
 
 BatchHandler = Callable[[MicroBatch], None]
 

@@ -22,7 +22,8 @@ from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream,
 def validation_stats_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per delivery batch: how many rows were read, repeated, valid and invalid."""
     columns = ["batch_id", "n_read", "n_duplicate", "n_valid", "n_invalid"]
-    return KeyedTable(spark, path, schema_of(**dict.fromkeys(columns, LongType())), ["batch_id"])
+    schema = schema_of(**dict.fromkeys(columns, LongType()))
+    return KeyedTable(spark, path, schema, ["batch_id"], cluster_by=["batch_id"])
 
 
 def start_validation_stats(

@@ -2,7 +2,7 @@
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
-from eventweir.functions.times import seconds_between
 from eventweir.operators.summaries import with_share
 from eventweir.schema import schema_of
-from eventweir.sinks import new_load_id
-from eventweir.sinks.database import DatabaseTable
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
-from eventweir.streaming.dedupe import INPUT_METRIC
+from eventweir.sinks.receipt import WRITER, Receipt
 from eventweir.streaming.lifecycle import MicroBatch
 
 # Each phase of a micro-batch, and the name under which Spark reports its duration.
@@ -53,8 +50,9 @@ _ATTEMPT = schema_of(
     end_ts=TimestampType(),
     status=StringType(),
     error=StringType(),
+    replayed=BooleanType(),
+    transaction_seconds=DoubleType(),
 )
-_WRITER = schema_of(writer_no=IntegerType(), writer_rows=LongType(), writer_seconds=DoubleType())
 
 
 class ProgressLog:
@@ -66,7 +64,8 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._batches = KeyedTable(spark, f"{path}/batches", _BATCH, _BATCH_KEY.names)
-        self._writes = AppendFolder(spark, f"{path}/writes", schema_of(_ATTEMPT, _WRITER))
+        self._writes = AppendFolder(spark, f"{path}/writes", schema_of(_ATTEMPT, WRITER))
+        self.tables = [self._batches, self._writes]
         self._recorded_until: dict[str, str] = {}
 
     @contextmanager
@@ -75,20 +74,14 @@ class ProgressLog:
         with self._on_failure(_attempt("input", batch, None)):
             yield
 
-    @contextmanager
-    def writing(
-        self,
-        name: str,
-        sink: KeyedTable | AppendFolder | DatabaseTable,
-        batch: MicroBatch,
-        n_rows: int,
-    ) -> Iterator[None]:
-        """Record the write to ``sink`` that the block makes, whether it succeeds or raises."""
-        attempt = _attempt(name, batch, n_rows)
+    def record_write(
+        self, sink: str, batch: MicroBatch, n_rows: int, write: Callable[[], Receipt]
+    ) -> None:
+        """Call ``write``, and record it whether it succeeds or raises."""
+        attempt = _attempt(sink, batch, n_rows)
         with self._on_failure(attempt):
-            yield
-        in_files = not isinstance(sink, DatabaseTable)
-        self._record(attempt, None, _writers(sink.files_of(batch.load_id)) if in_files else None)
+            receipt = write()
+        self._record(attempt, None, receipt)
 
     def record_batches(self, query: StreamingQuery) -> None:
         """Store Spark's reports on the micro-batches of ``query`` since the last call."""
@@ -120,8 +113,9 @@ class ProgressLog:
     def read(self) -> DataFrame:
         """One row per writer of each write, beside the figures of its micro-batch.
 
-        A failed write has one row without a writer. A micro-batch that never finished has no
-        figures, and one that wrote nothing has figures only.
+        A failed write has one row without a writer, and so has a ``replayed`` one, which the sink
+        had already. A micro-batch that never finished has no figures, and one that wrote nothing
+        has figures only.
         """
         return self._batches.read().join(self._writes.read(), _BATCH_KEY.names, "full")
 
@@ -130,23 +124,23 @@ class ProgressLog:
         try:
             yield
         except Exception as error:
-            self._record(attempt, f"{type(error).__name__}: {error}", None)
+            self._record(attempt, f"{type(error).__name__}: {error}", Receipt())
             raise
 
-    def _record(
-        self, attempt: dict[str, Column], error: str | None, writers: DataFrame | None
-    ) -> None:
+    def _record(self, attempt: dict[str, Column], error: str | None, receipt: Receipt) -> None:
         outcome = {
             "end_ts": F.timestamp_micros(F.lit(_now_micros())),
             "status": F.lit("failed" if error else "ok"),
             "error": F.lit(error),
+            "replayed": F.lit(receipt.replayed),
+            "transaction_seconds": F.lit(receipt.transaction_seconds),
         }
-        if writers is None:
-            unknown = dict.fromkeys(["writer_no", "writer_rows", "closed_at"], F.lit(None))
-            writers = self._spark.range(1, numPartitions=1).withColumns(unknown)
-        rows = writers.withColumns(attempt | outcome)
-        timed = rows.withColumn("writer_seconds", seconds_between("start_ts", "closed_at"))
-        self._writes.append(timed, new_load_id())
+        if receipt.writers:
+            writers = receipt.writers()
+        else:
+            nobody = dict.fromkeys(WRITER.names, F.lit(None))
+            writers = self._spark.range(1, numPartitions=1).withColumns(nobody)
+        self._writes.append(writers.withColumns(attempt | outcome))
 
 
 def _attempt(sink: str, batch: MicroBatch, n_rows: int | None) -> dict[str, Column]:
@@ -162,26 +156,14 @@ def _attempt(sink: str, batch: MicroBatch, n_rows: int | None) -> dict[str, Colu
     }
 
 
-def _writers(files: DataFrame) -> DataFrame:
-    """Rows and finishing time of each task of a write, known from the files that it left."""
-    writer_no = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
-    return files.groupBy(writer_no.alias("writer_no")).agg(
-        F.count("*").alias("writer_rows"),
-        F.max("_metadata.file_modification_time").alias("closed_at"),
-    )
-
-
 def _batch_row(report: StreamingQueryProgress) -> dict[str, object]:
-    # Spark counts a row once for each scan, and deduplication scans its input twice.
-    n_rows = report.observedMetrics[INPUT_METRIC]["n_rows"]
-    share = n_rows / max(report.numInputRows, 1)
     return {
         "run_id": _run_id(str(report.id)),
         "batch_id": report.batchId,
         "triggered_at": datetime.fromisoformat(report.timestamp),
-        "n_input_rows": n_rows,
-        "input_rows_per_second": share * report.inputRowsPerSecond,
-        "processed_rows_per_second": share * report.processedRowsPerSecond,
+        "n_input_rows": report.numInputRows,
+        "input_rows_per_second": report.inputRowsPerSecond,
+        "processed_rows_per_second": report.processedRowsPerSecond,
         "n_distinct_ids": sum(state.numRowsUpdated for state in report.stateOperators),
         "state_memory_bytes": sum(state.memoryUsedBytes for state in report.stateOperators),
         **{name: report.durationMs.get(phase, 0) for name, phase in _PHASES.items()},

@@ -7,13 +7,14 @@ late event can still extend a session or join two.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampType
 
 from eventweir.functions.measures import is_purchase, money_total, revenue
-from eventweir.functions.times import micros, micros_between, shifted, slot_number
+from eventweir.functions.times import micros, micros_between, slot_number
+from eventweir.operators.ranges import any_of, covering_ranges
 from eventweir.schema import MONEY_TOTAL, schema_of
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream
@@ -42,9 +43,7 @@ def start_sessions(
 
     def merge(batch: MicroBatch) -> None:
         with batch.computed(_bursts(batch.rows, gap)) as bursts:
-            horizon = bursts.agg(shifted(F.min("first_event"), -gap)).scalar()
-            in_reach = F.col("last_event") >= horizon
-            stored = sessions.read().where(in_reach).join(bursts, "user_id", "left_semi")
+            stored = sessions.read(_in_reach(bursts, gap)).join(bursts, "user_id", "left_semi")
             pieces = stored.withColumn("is_new", F.lit(False)).unionByName(bursts)
             changes = _changes(_with_session_start(pieces, gap))
             sessions.upsert(changes, batch.load_id, delete_when=F.col("absorbed"))
@@ -72,6 +71,24 @@ def _bursts(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _in_reach(bursts: DataFrame, gap: timedelta) -> Column:
+    """Whether a session lies near one of the periods that ``bursts`` touch.
+
+    A session's start is part of its key and its end only grows, so once in reach it stays so.
+    """
+
+    def instant(since_epoch: int) -> Column:
+        return F.timestamp_micros(F.lit(since_epoch))
+
+    # A burst lasts for less than one gap, and reaches one more beyond its end.
+    near = [
+        (F.col("last_event") >= instant(first - micros(gap)))
+        & (F.col("first_event") <= instant(last + 2 * micros(gap)))
+        for first, last in covering_ranges(bursts, "first_event")
+    ]
+    return any_of(near)
+
+
 def _with_session_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy("user_id").orderBy("first_event", "is_new")
     reached = F.max("last_event").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

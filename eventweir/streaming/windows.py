@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, TimestampType
 
 from eventweir.functions.measures import is_purchase, is_view, money_total, type_counts
-from eventweir.functions.times import HOUR, micros, micros_between, slot_start
+from eventweir.functions.times import HOUR, micros, micros_between, shifted, slot_start
+from eventweir.operators.ranges import touched_by
 from eventweir.operators.summaries import top_per_key
 from eventweir.operators.validation import BUSINESS_RULES, Rule, passes
 from eventweir.schema import EVENT_KEY, MONEY_TOTAL, schema_of
@@ -30,13 +31,14 @@ from eventweir.streaming.lifecycle import (
 )
 
 _TYPE_COUNTS = schema_of(n_views=LongType(), n_purchases=LongType())
+_BEFORE_THE_EPOCH = timedelta(days=366 * 1970)
 
 
 def shop_metrics_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per window: events, views, purchases and revenue."""
     window = schema_of(window_start=TimestampType(), n_events=LongType())
     schema = schema_of(window, _TYPE_COUNTS, revenue=MONEY_TOTAL)
-    return KeyedTable(spark, path, schema, ["window_start"])
+    return KeyedTable(spark, path, schema, ["window_start"], cluster_by=["window_start"])
 
 
 def start_shop_metrics(
@@ -80,8 +82,8 @@ def start_product_activity(
     activity: KeyedTable,
     set_aside: AppendFolder,
     checkpoint: Checkpoint,
-    window: str = "1 hour",
-    slide: str = "15 minutes",
+    window: timedelta = HOUR,
+    slide: timedelta = timedelta(minutes=15),
     tolerance: timedelta = timedelta(minutes=10),
 ) -> list[StreamingQuery]:
     """Count views and purchases per product in sliding windows, with bounded state.
@@ -97,13 +99,16 @@ def start_product_activity(
     # An early row followed by a late one is the furthest that on-time rows can be out of order.
     disorder = 2 * tolerance + timedelta(seconds=1)
     events = deliveries.where(on_time & (is_view() | is_purchase())).select(*identity).dropna()
+    # A watermark starts at the epoch, so the stream runs on a clock that is whole slides ahead.
+    ahead = _BEFORE_THE_EPOCH // slide * slide
     counts = (
         thin_copies(events, identity)
-        .withWatermark("event_timestamp", f"{micros(disorder)} microseconds")
+        .withColumn("event_timestamp", shifted("event_timestamp", ahead))
+        .withWatermark("event_timestamp", _duration(disorder))
         .dropDuplicates(identity)
-        .groupBy(F.window("event_timestamp", window, slide), "product_id")
+        .groupBy(F.window("event_timestamp", _duration(window), _duration(slide)), "product_id")
         .agg(*type_counts())
-        .select(F.col("window.start").alias("window_start"), "product_id", *_TYPE_COUNTS.names)
+        .withColumn("window_start", shifted("window.start", -ahead))
     )
     return [
         start_stream(counts, upsert_into(activity), checkpoint.child("counts")),
@@ -115,7 +120,7 @@ def leaderboard_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per hour and place: the product there and its views."""
     key = schema_of(hour_start=TimestampType(), place=IntegerType())
     schema = schema_of(key, product_id=LongType(), n_views=LongType())
-    return KeyedTable(spark, path, schema, key.names)
+    return KeyedTable(spark, path, schema, key.names, cluster_by=["hour_start"])
 
 
 def start_leaderboard(
@@ -131,7 +136,8 @@ def start_leaderboard(
     def rerank(batch: MicroBatch) -> None:
         # Counts only grow, so a new leader was a leader before or is among the best just viewed.
         with batch.computed(_leaders(batch.rows, size)) as risers:
-            incumbents = board.read().join(risers, "hour_start", "left_semi")
+            hours = touched_by(risers, "hour_start")
+            incumbents = board.read(hours).join(risers, "hour_start", "left_semi")
             contenders = (
                 incumbents.unionByName(risers)
                 .groupBy("hour_start", "product_id")
@@ -142,5 +148,9 @@ def start_leaderboard(
     return start_stream(views, rerank, checkpoint)
 
 
+def _duration(span: timedelta) -> str:
+    return f"{micros(span)} microseconds"
+
+
 def _leaders(views: DataFrame, size: int) -> DataFrame:
     return top_per_key(views, ["hour_start"], [F.desc("n_views"), "product_id"], size)

@@ -1,5 +1,6 @@
 """The relational event table, in a database that lives inside the test's own process."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from eventweir.sinks.embedded import configured_or_embedded
 from eventweir.sources.landing import Landing
 from eventweir.streaming.ingest import ingest_folder
 from eventweir.streaming.lifecycle import Checkpoint, supervise
+from eventweir.streaming.progress import ProgressLog
 from tests.helpers import assert_same, csv_line, event, frame, land, rows_of, settings, uid
 
 
@@ -46,7 +48,8 @@ def test_an_upsert_replaces_and_adds_and_can_be_repeated(table, events):
 def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events, refused):
     connections = "SELECT COUNT(*) n FROM syscs_diag.transaction_table"
     table.create_if_absent(events(event(1), event(2)))
-    table._execute(f"ALTER TABLE {table.settings.table} ADD CHECK (user_id < 100)")
+    with table.connect() as link:
+        link.execute(f"ALTER TABLE {table.settings.table} ADD CHECK (user_id < 100)")
     open_before = ask(table, connections)
     load = [event(number, user_id=100 if number == refused else 2) for number in (1, 2, 3, 4)]
     with pytest.raises(Py4JJavaError, match="check constraint"):
@@ -84,8 +87,52 @@ def test_the_ingestion_stream_can_write_to_the_database(spark, table, tmp_path):
     land(tmp_path / "in", 2, csv_line(1, user_id=9), csv_line(3))
     landing = Landing(str(tmp_path / "in"), files_per_batch=1)
     checkpoint = Checkpoint(str(tmp_path / "checkpoint"))
-    supervise(ingest_folder(spark, landing, table.settings, str(tmp_path / "bad"), checkpoint))
+    bad, progress = str(tmp_path / "bad"), ProgressLog(spark, str(tmp_path / "progress"))
+    supervise(ingest_folder(spark, landing, table.settings, bad, checkpoint, progress=progress))
     assert rows_of(table.read(), "event_id", "user_id") == [(uid(1), 1), (uid(3), 1)]
+    timed = progress.read().where("writer_seconds >= 0 AND transaction_seconds > 0")
+    assert rows_of(timed, "batch_id", "sink", "writer_rows") == [(0, "table", 1), (1, "table", 1)]
+
+
+@pytest.mark.parametrize("flaw", [{"event_id": "no uuid"}, {"event_type": "click"}])
+def test_a_strict_table_refuses_what_validation_would(table, events, flaw):
+    strict = replace(table, strict=True)
+    strict.create_if_absent(events(event(1)))
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        strict.upsert(events(event(2), event(3, **flaw)))
+    assert_same(strict.read(), events(event(1)))
+
+
+def test_an_existing_table_gets_the_indexes_that_it_lacks(table):
+    replace(table, settings=replace(table.settings, indexed=("user_id",))).create_if_absent()
+    table.create_if_absent()
+    with table.connect() as link:
+        assert link.indexed_columns("shop_events") == {"event_id", *DatabaseSettings.indexed}
+
+
+def test_writers_that_bring_the_same_new_ids_at_once_all_succeed(table, events):
+    table.create_if_absent()
+    loads = [events(*(event(n, user_id=writer) for n in range(300))) for writer in range(3)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(table.upsert, loads))
+    assert rows_of(table.read().groupBy("user_id").count(), "count") == [(300,)]
+
+
+def test_the_statements_for_postgresql(spark):
+    # The address is made up for the test, and nothing connects to it.
+    table = DatabaseTable(spark, DatabaseSettings("jdbc:postgresql://db.invalid/shop"), strict=True)
+    assert table.definition() == (
+        "(event_id UUID NOT NULL, user_id BIGINT NOT NULL, product_id BIGINT NOT NULL, "
+        "event_type VARCHAR(20) NOT NULL CHECK (event_type IN ('view', 'purchase')), "
+        "price DECIMAL(10, 2), event_timestamp TIMESTAMP NOT NULL, "
+        "ingestion_timestamp TIMESTAMP DEFAULT CURRENT_TIMESTAMP)"
+    )
+    columns = ", ".join(STORED_EVENT.names)
+    updates = ", ".join(f"{name} = excluded.{name}" for name in STORED_EVENT.names[1:])
+    assert table.merge_statements("staged") == [
+        f"INSERT INTO shop_events ({columns}) SELECT {columns} FROM staged s ORDER BY event_id "
+        f"ON CONFLICT (event_id) DO UPDATE SET {updates}"
+    ]
 
 
 def test_settings_come_from_the_session_and_hide_the_password(spark):

@@ -1,8 +1,9 @@
 """Folders and keyed tables: what is written reads back, once, and never half of it."""
 
 import random
+import time
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,11 @@ from pyspark.sql.types import LongType, StringType
 
 from eventweir import filesystem, scratch
 from eventweir.schema import schema_of
+from eventweir.sinks import manifest
 from eventweir.sinks.events import quarantine_folder
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
+from eventweir.sinks.manifest import Manifests, Part, batch_load_id, due_for_merging
 from eventweir.sinks.totals import add_to_totals
 from tests.helpers import assert_same, event, files_in, frame, rows_of
 
@@ -31,7 +34,7 @@ def pairs(spark):
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(table, pairs):
-    table = replace(table, compact_every=3, cluster_by=["value"])
+    table = replace(table, merge_every=3, cluster_by=["value"])
     draw, model = random.Random(11), {"a": 0, "z": None}
     table.create_if_absent(pairs(**model))
     for _ in range(8):
@@ -39,11 +42,95 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(table,
         table.upsert(pairs(**load), delete_when=F.col("value") == -1)
         model = {key: value for key, value in (model | load).items() if value != -1}
         assert rows_of(table.read()) == sorted(model.items())
-    assert table.obsolete_folders() == [
-        f"{table.path}/snapshots/000001",
-        f"{table.path}/snapshots/000002",
-        f"{table.path}/changes/000001",
-    ]
+    kinds = [Path(folder).parent.name for folder in table.obsolete_folders()]
+    assert sorted(kinds) == ["changes"] * 6 + ["snapshots"] * 2
+
+
+def test_tiny_loads_are_merged_among_themselves_and_leave_the_snapshot_alone(spark, table, pairs):
+    table = replace(table, merge_every=3)
+    table.create_if_absent(spark.range(20_000).selectExpr("md5(string(id)) key", "id value"))
+    snapshot = table.read().inputFiles()
+    for number in range(40):
+        table.upsert(pairs(**{f"k{number % 7}": number}), delete_when=F.col("value") == 34)
+        # Three of each size, which goes up in powers of three.
+        assert len(Manifests(spark, table.path).latest().parts) <= 1 + 3 * 3
+    assert {path for path in table.read().inputFiles() if "/snapshots/" in path} == set(snapshot)
+    expected = [(f"k{number % 7}", number) for number in (35, 36, 37, 38, 39, 33)]
+    assert rows_of(table.read().where("key LIKE 'k%'")) == expected
+
+
+def test_thousands_of_loads_leave_few_parts_and_rewrite_each_row_few_times():
+    parts, n_rewritten = [], 0
+    for number in range(20_000):
+        if due := due_for_merging(parts, 16):
+            n_rewritten += (n_loads := sum(part.n_loads for part in due))
+            parts = [*(part for part in parts if part not in due), Part(f"m{number}", 0, n_loads)]
+        parts.append(Part(str(number), 0))
+        assert len(parts) <= 4 * 16
+    assert n_rewritten <= 3 * 20_000
+
+
+def test_a_table_keeps_its_definition_and_refuses_another(spark, table, pairs):
+    newest_wins = replace(table, precedence=["value"], cluster_by=["value"])
+    newest_wins.create_if_absent(pairs(a=5))
+    newest_wins.upsert(pairs(a=3))
+    with pytest.raises(ValueError, match="another precedence"):
+        table.compact()
+    reopened = KeyedTable.open(spark, table.path)
+    reopened.compact()
+    assert reopened == newest_wins and rows_of(reopened.read()) == [("a", 5)]
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_only_after_its_time(table, pairs, monkeypatch):
+    table.create_if_absent(pairs(a=1))
+    (from_an_earlier_run,) = Path(table.path).glob("snapshots/*")
+    monkeypatch.delitem(manifest._own_in_use, table.path)
+    table.upsert(pairs(a=2))
+    table.compact()
+    table.expire(timedelta(hours=1))
+    assert len(table.obsolete_folders()) == 2
+    table.expire(timedelta(0))
+    assert table.obsolete_folders() == [str(from_an_earlier_run)]
+    assert rows_of(table.read()) == [("a", 2)]
+
+
+def test_an_interrupted_upkeep_neither_loses_nor_doubles_a_row(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "_MANIFESTS_PER_FOLDER", 2)
+    folder = AppendFolder(spark, str(tmp_path), PAIR, partition_by="value")
+    folder.append(pairs(a=1, b=2))
+    folder.append(pairs(c=1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Manifests, "commit", lambda *_: 1 / 0)
+        folder.compact()
+    for _ in range(2):
+        folder.expire(timedelta(0))
+        assert rows_of(folder.read()) == [("a", 1), ("b", 2), ("c", 1)]
+        folder.compact()
+    assert len(folder.read().inputFiles()) == 2
+
+
+def test_a_folder_merges_small_loads_and_keeps_every_writers_columns(spark, pairs, tmp_path):
+    wide = AppendFolder(spark, str(tmp_path), PAIR, merge_every=2)
+    narrow = replace(wide, schema=schema_of(key=StringType()))
+    wide.append(pairs(a=1))
+    narrow.append(pairs(b=2))
+    narrow.append(pairs(c=3))
+    assert len(wide.read().inputFiles()) == 2
+    assert rows_of(AppendFolder.open(spark, wide.path).read()) == [("a", 1), ("b", None), ("c", None)]
+    with pytest.raises(ValueError, match="another dataset"):
+        replace(wide, schema=schema_of(value=LongType())).append(pairs(d=4))
+
+
+def test_a_writers_time_does_not_include_waiting_for_its_turn(spark, tmp_path):
+    def wait(batches):
+        time.sleep(2)
+        yield from batches
+
+    rows = spark.range(10, numPartitions=1).mapInArrow(wait, "id long").repartition(2)
+    receipt = AppendFolder(spark, str(tmp_path), rows.schema).append(rows)
+    writers = rows_of(receipt.writers())
+    assert [row[:2] for row in writers] == [(0, 5), (1, 5)]
+    assert all(0 <= seconds < 2 for _, _, seconds in writers)
 
 
 def test_an_existing_table_is_not_created_again(table, pairs):
@@ -95,6 +182,15 @@ def test_a_load_is_added_to_totals_once_even_if_a_compaction_comes_between(table
     assert rows_of(table.read()) == [("a", 11), ("b", 1)]
 
 
+def test_loads_are_remembered_through_any_number_of_compactions(spark, table, pairs):
+    load_ids = ["by-hand", *(batch_load_id("stream", number) for number in range(3))]
+    for load_id in load_ids * 2:
+        add_to_totals(table, pairs(a=1), load_id)
+        table.compact()
+    assert rows_of(table.read()) == [("a", 4)]
+    assert Manifests(spark, table.path).latest().marks == {"by-hand": 0, "stream": 2}
+
+
 def test_a_half_published_load_is_completed_by_its_replay(spark, pairs, tmp_path, monkeypatch):
     folder = AppendFolder(spark, str(tmp_path), PAIR, partition_by="value")
     publish = filesystem.publish
@@ -107,10 +203,11 @@ def test_a_half_published_load_is_completed_by_its_replay(spark, pairs, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(filesystem, "publish", fail_on_the_second)
         folder.append(pairs(a=1, b=2), "first")
+    assert rows_of(folder.read()) == folder.obsolete_folders() == []
     folder.append(pairs(a=1, b=2), "first")
     folder.append(pairs(c=2), "second")
     assert rows_of(folder.read()) == [("a", 1), ("b", 2), ("c", 2)]
-    assert rows_of(folder.read("second")) == [("c", 2)]
+    assert rows_of(folder.read(lambda value: value == "2")) == [("b", 2), ("c", 2)]
 
 
 def test_the_csv_quarantine_gives_back_any_text_and_time(spark, tmp_path):

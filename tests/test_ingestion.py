@@ -4,7 +4,7 @@ import json
 import logging
 import threading
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from eventweir.loads.backfill import backfill
 from eventweir.plans.ingestion import live_progress_metrics
 from eventweir.reports import runs
 from eventweir.schema import DELIVERED_EVENT
@@ -19,12 +20,14 @@ from eventweir.sinks.events import dead_letter_folder, event_lake, event_table,
 from eventweir.sources.csv_records import HEADER
 from eventweir.sources.files import SOURCE_FILE
 from eventweir.sources.landing import ARRIVAL_ORDER, Landing
-from eventweir.streaming.drills import FailingFolder
+from eventweir.streaming.discovery import FileLedger, ledger_folder
+from eventweir.streaming.drills import FailingSink
 from eventweir.streaming.ingest import Sinks, start_ingestion
 from eventweir.streaming.lifecycle import Checkpoint, start_stream, supervise
 from eventweir.streaming.progress import ProgressLog
 from tests.helpers import (
     arrow,
+    at,
     csv_line,
     event,
     expected_by_sql,
@@ -58,7 +61,7 @@ class Job:
         )
 
     def start(self, validate_first: bool = False, **other_sinks):
-        records = self.landing.watch(self.spark, dead_letters=True)
+        records = self.landing.watch(self.spark, dead_letters=True, tallies="ledger" in other_sinks)
         sinks = replace(self.sinks, **other_sinks)
         return start_ingestion(
             records, ARRIVAL_ORDER, sinks, self.checkpoint, validate_first=validate_first
@@ -130,7 +133,7 @@ def test_a_stopped_job_resumes_with_the_ids_it_had_seen(spark, job, caplog):
     job.run()
     assert job.stored() == [(uid(1), 1)]
     assert files_in(job.root / "table") == written
-    assert not files_in(job.root / "quarantine")
+    assert not list((job.root / "quarantine").glob("load_id=*"))
     assert [r.getMessage() for r in caplog.records if r.name.endswith("ingest")] == [
         "Batch 0: storing 1 rows",
         "Batch 0: stored",
@@ -144,7 +147,7 @@ def test_a_stopped_job_resumes_with_the_ids_it_had_seen(spark, job, caplog):
 def test_a_restart_after_any_sink_failed_doubles_nothing(job, sink):
     land(job.input, 1, csv_line(1), csv_line(2, user_id="guest"))
     with pytest.raises(StreamingQueryException, match="unreachable"):
-        job.run(**{sink: FailingFolder(getattr(job.sinks, sink), healthy_writes=0)})
+        job.run(**{sink: FailingSink(getattr(job.sinks, sink))})
     stored_before = rows_of(job.sinks.table.read())
     job.run()
     assert len(stored_before) == 1
@@ -153,6 +156,55 @@ def test_a_restart_after_any_sink_failed_doubles_nothing(job, sink):
     assert len(job.quarantined()) == len(job.dead_letters()) == 1
 
 
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_restart_after_the_table_failed_loses_and_doubles_nothing(job, after_writing):
+    land(job.input, 1, csv_line(1), csv_line(2, user_id=""))
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        job.run(table=FailingSink(job.sinks.table, after_writing))
+    assert (len(job.stored()), job.quarantined()) == (after_writing, [])
+    job.run()
+    assert (job.stored(), job.quarantined()) == ([(uid(1), 1)], [(uid(2), "missing_user_id")])
+
+
+def test_a_micro_batch_replayed_after_upkeep_doubles_nothing_and_is_entered_once(spark, job):
+    ledger = FileLedger(ledger_folder(spark, f"{job.root}/ledger"), job.landing)
+    first = land(job.input, 1, csv_line(1), csv_line(2, user_id="guest"), "", csv_line(1))
+    job.run(ledger=ledger)
+    second = land(job.input / "a b%", 2, csv_line(3), csv_line(4, user_id="guest"))
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        job.run(ledger=replace(ledger, entries=FailingSink(ledger.entries, after_writing=True)))
+    job.sinks.compact()
+    job.sinks.expire(timedelta(0))
+    job.run(ledger=ledger)
+
+    assert job.stored() == rows_of(job.sinks.lake.read(), "event_id", "user_id")
+    assert len(job.stored()) == len(job.quarantined()) == len(job.dead_letters()) == 2
+    for sink in ("table", "lake", "quarantine", "dead_letters"):
+        assert len(list((job.root / sink).rglob("part-*"))) == 1
+    figures = ("batch_no", "n_records", "n_stored", "size_bytes", "available_at")
+    assert rows_of(ledger.entries.read(), *figures) == [
+        (0, 3, 1, first.stat().st_size, at(1)),
+        (1, 2, 1, second.stat().st_size, at(2)),
+    ]
+
+
+def test_the_stream_reads_each_line_once_and_sees_what_a_backfill_does(spark, job):
+    cut_short = "an id\x1fwith a separator,7"
+    for number, first_line in enumerate(["", "   ", "\ufeff"]):
+        land(job.input, number, first_line, csv_line(number), csv_line(10 + number), header=None)
+    land(job.input, 3, cut_short)
+    query = job.start()
+    supervise(query)
+    fates = backfill(spark, str(job.input), f"{job.root}/other", f"{job.root}/other-quarantine")
+
+    assert job.stored() == [(uid(number), 1) for number in (0, 1, 2, 10, 11, 12)]
+    assert rows_of(fates.where("fate = 'stored'"), "event_id") == [row[:1] for row in job.stored()]
+    assert job.dead_letters() == [("too_few_cells", cut_short)]
+    assert [report.numInputRows for report in query.recentProgress] == [11]
+    _, before_the_only_shuffle = query._jsq.explainInternal(False).split("Exchange ")
+    assert "partial_min" in before_the_only_shuffle
+
+
 def test_a_new_checkpoint_reloads_the_input_into_the_same_table(job):
     land(job.input, 1, csv_line(1), csv_line(2, user_id=""))
     job.run()
@@ -215,16 +267,19 @@ def test_recorded_progress_shows_an_outage_to_the_run_reports(spark, job):
     job.sinks = replace(job.sinks, lake=None, progress=progress)
     land(job.input, 1, csv_line(1), csv_line(1), csv_line(2), csv_line(3, user_id=""))
     with pytest.raises(StreamingQueryException):
-        job.run(quarantine=FailingFolder(job.sinks.quarantine, healthy_writes=0))
+        job.run(quarantine=FailingSink(job.sinks.quarantine))
     query = job.start()
     supervise(query, on_poll=lambda: progress.record_batches(query))
 
-    assert rows_of(progress.attempts(), "sink", "status", "n_rows") == [
-        ("quarantine", "failed", 1),
-        ("quarantine", "ok", 1),
-        ("table", "ok", 2),
-        ("table", "ok", 2),
+    assert rows_of(progress.read(), "sink", "status", "n_rows", "replayed", "writer_rows") == [
+        ("quarantine", "failed", 1, False, None),
+        ("quarantine", "ok", 1, False, 1),
+        ("table", "ok", 2, False, 2),
+        ("table", "ok", 2, True, None),
     ]
+    written = progress.read().dropna(subset="writer_no")
+    for start, end, seconds in rows_of(written, "start_ts", "end_ts", "writer_seconds"):
+        assert 0 <= seconds <= (end - start).total_seconds()
     assert set(rows_of(progress.read(), "n_input_rows", "n_distinct_ids")) == {(4, 3)}
     assert rows_of(runs.outages(progress.attempts()), "sink", "n_attempts") == [("quarantine", 1)]
     assert rows_of(runs.performance(progress.attempts()), "n_batches", "n_records") == [(1, 2)]
@@ -241,8 +296,8 @@ def test_the_recorded_writers_add_up_to_what_the_sinks_hold(spark, awkward):
     ]
     n_delivered = len(table_rows(awkward, "event_feed", "delivery_id"))
     n_read = dict(rows_of(metrics, "batch_id", "n_input_rows"))
-    assert list(n_read) == [0, 1] and sum(n_read.values()) == n_delivered
+    assert list(n_read) == [0, 1, 2] and sum(n_read.values()) == n_delivered
 
 
 def test_an_empty_feed_records_no_writes(spark, empty):
-    assert rows_of(live_progress_metrics(spark, str(empty)), "n_input_rows", "sink") == [(0, None)]
+    assert rows_of(live_progress_metrics(spark, str(empty)), "n_input_rows", "sink") == []

@@ -12,14 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from eventweir.plans.live import stream_dedupe_bounded
 from eventweir.schema import STORED_EVENT
+from eventweir.sinks.events import event_lake
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
-from eventweir.sources.files import BATCH_BYTES_SETTING, stream_parquet
-from eventweir.sources.lines import stream_lines
+from eventweir.sources.files import stream_parquet
+from eventweir.sources.landing import Landing
 from eventweir.sources.tables import SCHEMAS, read_table, with_money_prices
 from eventweir.streaming import attribution, corrections, features, monitoring, sessions, windows
 from eventweir.streaming.dedupe import drop_recent_copies
-from eventweir.streaming.discovery import file_ledger, start_file_ledger
+from eventweir.streaming.discovery import FileLedger, ledger_folder, start_file_ledger
+from eventweir.streaming.following import follow
 from eventweir.streaming.lifecycle import Checkpoint, append_to, start_stream, supervise
 from tests.helpers import (
     arrow,
@@ -27,10 +29,10 @@ from tests.helpers import (
     at,
     event,
     expected_by_sql,
+    frame,
     land,
     land_parquet,
     rows_of,
-    settings,
     table_rows,
     uid,
 )
@@ -163,9 +165,7 @@ def test_a_late_view_revises_its_purchase(spark, tmp_path, checkpoint):
 
 
 def test_bounded_deduplication_passes_every_id_but_no_copy_within_the_hour(spark, folder):
-    third = (folder / "event_feed.parquet").stat().st_size // 3 + 1
-    with settings(spark, {BATCH_BYTES_SETTING: third}):
-        passed = rows_of(stream_dedupe_bounded(spark, str(folder)))
+    passed = rows_of(stream_dedupe_bounded(spark, str(folder)))
     delivered = table_rows(folder, "event_feed", "delivery_id", "event_id", "arrived_at")
     assert set(passed) <= set(delivered)
     arrivals = defaultdict(list)
@@ -191,12 +191,12 @@ def test_bounded_deduplication_forgets_an_id_as_time_moves_on(spark, tmp_path, c
 
 
 def test_the_ledger_takes_each_file_once_oldest_first(spark, tmp_path, checkpoint):
-    ledger = file_ledger(spark, f"{tmp_path}/ledger")
+    landing = Landing(f"{tmp_path}/input", files_per_batch=2)
+    ledger = FileLedger(ledger_folder(spark, f"{tmp_path}/ledger"), landing)
 
     def run() -> list[tuple]:
-        lines = stream_lines(spark, f"{tmp_path}/input", files_per_batch=2)
-        supervise(start_file_ledger(lines, ledger, checkpoint))
-        return rows_of(ledger.read(), "file_name", "n_records", "batch_no")
+        supervise(start_file_ledger(ledger, checkpoint))
+        return rows_of(ledger.entries.read(), "file_name", "n_records", "batch_no")
 
     for number, lines in {3: ["a"], 1: ["a", " ", "a"], 2: []}.items():
         land(tmp_path / "input", number, *lines)
@@ -205,3 +205,72 @@ def test_the_ledger_takes_each_file_once_oldest_first(spark, tmp_path, checkpoin
     assert run() == taken
     land(tmp_path / "input", -100_000, "a file that is months older than the others")
     assert run() == [("events_-100000.txt", 1, 2), *taken]
+
+
+def test_the_ledger_lists_files_without_a_byte_over_many_micro_batches(spark, tmp_path, checkpoint):
+    # The checkpoint folds its log of files into one at every tenth micro-batch.
+    for number in range(11):
+        land(tmp_path / "input", number, header=None)
+    landing = Landing(f"{tmp_path}/input", files_per_batch=1)
+    ledger = FileLedger(ledger_folder(spark, f"{tmp_path}/ledger"), landing)
+    supervise(start_file_ledger(ledger, checkpoint))
+    assert rows_of(ledger.entries.read(), "batch_no", "file_name", "n_records", "size_bytes") == [
+        (number, f"events_{number}.txt", 0, 0) for number in range(11)
+    ]
+
+
+def test_attribution_refuses_another_period_than_its_checkpoint_has(spark, tmp_path, checkpoint):
+    table = attribution.attribution_table(spark, f"{tmp_path}/table")
+    (tmp_path / "input").mkdir()
+    stream = stream_parquet(spark, f"{tmp_path}/input", STORED_EVENT)
+    supervise(attribution.start_attribution(stream, table, checkpoint))
+    with pytest.raises(ValueError, match="period of 1:00:00"):
+        attribution.start_attribution(stream, table, checkpoint, period=timedelta(days=1))
+
+
+@pytest.mark.parametrize(
+    ("name", "sink"),
+    [
+        ("stream_user_sessions", KeyedTable),
+        ("stream_trending_products", KeyedTable),
+        ("stream_tumbling_metrics", KeyedTable),
+        ("stream_purchase_attribution", AppendFolder),
+    ],
+)
+def test_a_very_late_event_reads_only_the_periods_it_touches(
+    spark, tmp_path, checkpoint, monkeypatch, name, sink
+):
+    source, open_table, start = JOBS[name]
+    table, day = open_table(spark, f"{tmp_path}/table"), 24 * 60
+
+    def deliver(number: int, minutes: list[int]) -> None:
+        rows = [event(minute, delivery_id=minute) for minute in minutes]
+        land_parquet(tmp_path / "input", number, arrow(rows, SCHEMAS[source]))
+        stream = stream_parquet(spark, f"{tmp_path}/input", SCHEMAS[source])
+        supervise(start(with_money_prices(stream), table, checkpoint))
+
+    deliver(1, [number * day for number in range(20)])
+    read, n_read = sink.read, []
+
+    def counting(self, *selection):
+        n_read.append((rows := read(self, *selection)).count())
+        return rows
+
+    monkeypatch.setattr(sink, "read", counting)
+    deliver(2, [1, 19 * day + 1])
+    assert n_read == [2]
+
+
+def test_a_follower_of_the_lake_gets_each_row_once_across_merges(spark, tmp_path, checkpoint):
+    lake = event_lake(spark, f"{tmp_path}/lake")
+    output = AppendFolder(spark, f"{tmp_path}/output", STORED_EVENT)
+
+    def add(*numbers: int) -> None:
+        for number in numbers:
+            lake.append(frame(spark, [event(number, event_date=at(0).date())], lake.schema))
+        lake.compact()
+
+    for numbers in [(0, 1), (2, 3)]:
+        add(*numbers)
+        supervise(start_stream(follow(lake, checkpoint), append_to(output), checkpoint))
+    assert rows_of(output.read(), "event_id") == [(uid(number),) for number in range(4)]

@@ -72,13 +72,12 @@ def test_the_previous_row_is_found_across_blocks(spark, skewed):
 
 @pytest.mark.parametrize("n_parts", [2, 5])
 def test_parts_hold_equally_many_consecutive_keys(spark, n_parts):
-    keys = [(major, minor) for major in range(-3, 4) for minor in range(3)]
-    rows = frame(spark, keys * 2, "major long, minor long")
-    size, parts = split_in_order(rows, ["major", "minor"], n_parts)
-    assert size == math.ceil(len(keys) / n_parts)
-    assert list(map(rows_of, parts)) == [
-        sorted(keys[start : start + size] * 2) for start in range(0, len(keys), size)
-    ]
+    keys = [(key**3,) for key in range(-10, 11)]
+    parts = list(map(rows_of, split_in_order(frame(spark, keys * 2, "key long"), "key", n_parts)))
+    assert [row for part in parts for row in part] == sorted(keys * 2)
+    sizes = [len(part) / 2 for part in parts]
+    assert len(parts) == min(n_parts, len(keys))
+    assert sizes[0] == math.ceil(len(keys) / n_parts) and set(sizes) <= {sizes[0], sizes[0] - 1}
 
 
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])

@@ -4,14 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from eventweir import filesystem
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.csv_records import HEADER, parse_csv
 from eventweir.sources.json_records import json_members, parse_json
 from eventweir.sources.landing import Landing
 from eventweir.sources.lines import read_lines
 from eventweir.sources.logs import parse_log
-from eventweir.sources.replay import PIECE_LINES, archived_line_no, restore_files
+from eventweir.sources.replay import PART_LINES, write_text_files
 from eventweir.sources.tables import FILE_LINE
 from eventweir.streaming.lifecycle import Checkpoint, append_to, start_stream, supervise
 from tests.helpers import START, at, frame, land, rows_of, settings
@@ -102,30 +101,28 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("store", ["mounted", "remote"])
-def test_restored_files_read_back_as_the_archive(spark, tmp_path, monkeypatch, store):
-    if store == "remote":
-        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
-    long_file = [(7, number, f"line {number}") for number in range(1, 2 * PIECE_LINES + 10)]
+def test_restored_files_read_back_as_the_archive(spark, tmp_path):
+    long_file = [(7, number, f"line {number}") for number in range(1, 2 * PART_LINES + 10)]
     with_gaps = [(-3, 1, "header"), (-3, 4, " é "), (-3, 2**31 - 1, "far out")]
-    restore_files(frame(spark, long_file + with_gaps, FILE_LINE), str(tmp_path), "csv")
+    write_text_files(frame(spark, long_file + with_gaps, FILE_LINE), f"{tmp_path}/landing")
 
-    lines = read_lines(spark, str(tmp_path))
-    assert max(rows_of(lines, "line_no")) == (PIECE_LINES + 1,)
-    archived = lines.where(~lines.line.isin("", HEADER))
-    assert rows_of(archived.select("file_id", archived_line_no(), "line")) == with_gaps + long_file
+    assert max(path.read_text().count("\n") for path in tmp_path.rglob("part-*")) == PART_LINES
+    lines = read_lines(spark, f"{tmp_path}/landing").where("line != ''")
+    assert rows_of(lines, "file_id", "line_no", "line") == with_gaps + long_file
 
 
-def test_a_restored_file_loses_no_record_whatever_its_first_line_holds(spark, tmp_path):
-    first_lines = ["", "  ", "\t", "\ufeff", "a record,1,2"]
-    lines = [(file_id, 1, text) for file_id, text in enumerate(first_lines)]
-    records = [(file_id, 2, "kept") for file_id in range(len(first_lines) + 1)]
-    restore_files(frame(spark, lines + records, FILE_LINE), f"{tmp_path}/landing", "csv")
+def test_a_stream_skips_exactly_the_first_line_whatever_it_holds(spark, tmp_path):
+    first_lines = ["", "  ", "\t", "\r", "\ufeff", "a record,1,2", HEADER]
+    for number, text in enumerate(first_lines):
+        land(tmp_path / "landing", number, text, f"{number} kept", "", f"{number} too", header=None)
 
     stream = Landing(f"{tmp_path}/landing").watch(spark)
     output = AppendFolder(spark, f"{tmp_path}/output", stream.schema)
-    supervise(start_stream(stream, append_to(output), Checkpoint(f"{tmp_path}/checkpoint")))
-    assert rows_of(output.read(), "file_id", "event_id") == [(n, "kept") for n, _, _ in records]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        supervise(start_stream(stream, append_to(output), Checkpoint(f"{tmp_path}/checkpoint")))
+    assert rows_of(output.read(), "event_id", "place") == [
+        row for n in range(len(first_lines)) for row in [(f"{n} kept", 1), (f"{n} too", 3)]
+    ]
 
 
 def test_an_unknown_file_format_is_refused():
