@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import Ragged, bounds_of, mix, ranges, struct_of
+from eventweir.llm.arrays import LOW_BYTES, Ragged, bounds_of, eight_bytes, mix, ranges, struct_of
 from eventweir.llm.frames import settle
 from eventweir.llm.texts import AS_WRITTEN, LETTERS_AND_DIGITS, per_text, shingles, split_words
 
 _FEATURE_BITS = 20
+_STEM_BYTES = (5, 7)
 # A feature's link with the grade counts as if this many more average texts had the feature.
 _PRIOR_TEXTS = 20
 _SEARCH_STEPS = 100
@@ -107,10 +108,15 @@ def fit_quality(
 def text_features(texts: Ragged) -> Ragged:
     """The hashed features that each text has.
 
-    They are its words, the shapes of its words with the order of magnitude of their shares, the
-    order of magnitude of its length, and in tenths how much of it is not repetition.
+    They are its words and their stems, the shapes of its words with the order of magnitude of their
+    shares, the order of magnitude of its length, and in tenths how much of it is not repetition.
     """
-    words = split_words(texts, LETTERS_AND_DIGITS).hashes()
+    plain = split_words(texts, LETTERS_AND_DIGITS)
+    words, beginnings = plain.hashes(), eight_bytes(plain.data)[plain.starts]
+    stems = [
+        Ragged(mix(beginnings & LOW_BYTES[n]), plain.bounds).at(np.flatnonzero(plain.lengths > n))
+        for n in _STEM_BYTES
+    ]
     phrases = shingles(words, 3)
     novelty = 10 * phrases.tally()[0].lengths // np.maximum(phrases.lengths, 1)
     magnitude = np.log2(words.lengths + 1).astype(np.int64)
@@ -124,6 +130,7 @@ def text_features(texts: Ragged) -> Ragged:
 
     kinds = [
         words,
+        *stems,
         Ragged(mix(shapes.values.astype(np.uint64) << 8 | rarity), shapes.bounds),
         Ragged(mix(overall), 2 * np.arange(len(texts) + 1)),
     ]
