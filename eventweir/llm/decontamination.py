@@ -31,6 +31,7 @@ _MAX_WORD_WEIGHT = 8
 # Longer items are found by their windows of this size, which keeps bit counts within 16 bits.
 _MAX_CLASS_WORDS = 1024
 _WORDS_PER_STRETCH = 4096
+_WORDS_PER_MARGIN_WORD = 6
 
 
 @dataclass(frozen=True)
@@ -210,7 +211,8 @@ class _Benchmark:
         """The text, item, similarity, first byte and end of each match in ``texts``."""
         words = _WeightedWords(texts)
         items, rows, starts, ends = self._candidates(words)
-        spans = words.shingles(starts, ends, self.matching.shingle_words).tally()[0]
+        runs = words.shingles(starts, ends, self.matching.shingle_words)
+        spans = runs.tally()[0]
         similarity = np.zeros(len(items))
         for item, first, count in zip(*np.unique(items, return_index=True, return_counts=True)):
             (known, weights), bounds = self.shingles[item], spans.bounds[first : first + count + 1]
@@ -222,12 +224,17 @@ class _Benchmark:
         passed = np.flatnonzero(similarity >= self.matching.min_similarity)
         ranked = passed[np.argsort(-similarity[passed], kind="stable")]
         for best in ranked[np.unique(items[ranked] * len(texts) + rows[ranked], True)[1]]:
+            shared = starts[best] + np.flatnonzero(np.isin(runs[best], self.shingles[items[best]][0]))
+            last = min(shared[-1] + self.matching.shingle_words, ends[best]) - 1
+            start, end = words.words.starts[shared[0]], words.words.ends[last]
             origin = texts.bounds[rows[best]]
-            start, end = words.words.starts[starts[best]], words.words.ends[ends[best] - 1]
             yield rows[best], items[best], similarity[best], start - origin, end - origin
 
     def _candidates(self, words: _WeightedWords) -> np.ndarray:
-        """The item, text, first word and end of each span that a near window aligns an item with."""
+        """The item, text, first word and end of each span that a near window aligns an item with.
+
+        A span has a margin on both sides, which leaves room for words put in or left out.
+        """
         n_words, bounds = words.hashes.lengths, words.hashes.bounds
         starts = {}
         for width, stride in self.strides.items():
@@ -243,8 +250,9 @@ class _Benchmark:
                 at = starts[width][first + window]
                 item, offset = (column[entry] for column in self.windows[width])
                 row = np.searchsorted(bounds, at, "right") - 1
-                start = np.maximum(at - offset, bounds[row])
-                end = np.minimum(at - offset + self.n_words[item], bounds[row + 1])
+                margin = 1 + self.n_words[item] // _WORDS_PER_MARGIN_WORD
+                start = np.maximum(at - offset - margin, bounds[row])
+                end = np.minimum(at - offset + self.n_words[item] + margin, bounds[row + 1])
                 found.append(np.stack([item, row, start, end]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
