@@ -107,6 +107,15 @@ def hash_spans(loads: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes + lengths.astype(np.uint64) * GOLDEN)
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the trees of each ``a`` and ``b``. ``roots`` has the least member of everyone's tree."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots[:] = jumped
+
+
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """``values`` cut into Arrow lists at ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

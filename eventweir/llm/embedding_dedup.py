@@ -20,10 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from eventweir.llm.arrays import lists_of
-from eventweir.llm.frames import settle
+from eventweir.llm.arrays import lists_of, unite
+from eventweir.llm.frames import classes_of, settle
 from eventweir.operators.graph import connected_components
 from eventweir.operators.joins import look_up
 from eventweir.operators.ordered import Fold, running
@@ -68,8 +67,8 @@ def near_duplicate_vectors(
     more. ``component_id`` is the least id that links lead to, and ``kept`` marks the row that has
     it. Vectors that are null, empty or zero, or hold a null or non-finite component, link with
     nothing, and neither do vectors of different lengths. A row without an id has no links; it is
-    kept, with a null component. Repeated rows link with each other, and rows that share an id
-    share a component. Other columns are ignored. A task holds twice ``block_rows`` vectors.
+    kept, with a null component. Rows that share an id are separate vectors, so repeated rows link
+    with each other. Other columns are ignored. A task holds twice ``block_rows`` vectors.
     """
     vector = F.col(vector_column)
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -80,7 +79,7 @@ def near_duplicate_vectors(
     distinct = settle(
         rows.dropna()
         .groupBy("vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
     grid = _Grid(_principal_axes(distinct, n_axes), min_cosine)
@@ -88,15 +87,15 @@ def near_duplicate_vectors(
     linked = _join_blocks(sequence, _near_blocks(sequence, grid), grid)
 
     forest = linked.select(F.col("node").alias("source"), F.col("root").alias("target")).distinct()
-    components = connected_components(sequence.select("node").distinct(), forest)
-    counts = linked.groupBy("rank").agg(F.sum("n_links").alias("n_links"))
+    components = connected_components(sequence.select("node"), forest)
+    counts = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
     facts = (
-        sequence.join(counts, "rank", "left")
-        .join(components, "node")
-        .select("vector", n_links.alias("n_links"), "component")
+        classes_of(sequence, components, "vec_id")
+        .join(counts, "node", "left")
+        .select("vector", n_links.alias("n_links"), "component_id")
     )
-    component = F.coalesce("component", "vec_id")
+    component = F.coalesce("component_id", "vec_id")
     return look_up(rows, facts, ["vector"]).select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
@@ -147,7 +146,7 @@ def _principal_axes(vectors: DataFrame, n_axes: int) -> np.ndarray:
 
 
 def _in_grid_order(vectors: DataFrame, grid: _Grid, block_rows: int) -> DataFrame:
-    """``vectors`` with their ``point`` on the axes, their ``rank`` by cell, and their ``block``."""
+    """``vectors`` with their ``point`` on the axes, their rank by cell as ``node``, and a ``block``."""
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
@@ -158,9 +157,9 @@ def _in_grid_order(vectors: DataFrame, grid: _Grid, block_rows: int) -> DataFram
 
     cell = F.transform("point", lambda x: F.floor(x / grid.epsilon))
     placed = vectors.withColumn("point", project("vector")).withColumn("cell", cell)
-    rank = {"rank": Fold(F.sum, F.lit(1))}
-    ranked = running(settle(placed, "grid-cells"), [], ["cell", "point", "node"], rank)
-    block = F.floor((F.col("rank") - 1) / block_rows)
+    rank = {"node": Fold(F.sum, F.lit(1))}
+    ranked = running(settle(placed, "grid-cells"), [], ["cell", "point", "vec_id"], rank)
+    block = F.floor((F.col("node") - 1) / block_rows)
     return settle(ranked.withColumn("block", block).drop("cell"), "grid-order")
 
 
@@ -203,18 +202,17 @@ def _near_blocks(sequence: DataFrame, grid: _Grid) -> DataFrame:
 def _join_blocks(sequence: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
     """For each pair of blocks, its linked vectors with their ``n_links`` and ``root`` there."""
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    id_type = sequence.schema["node"].dataType
-    fields = {"rank": LongType(), "node": id_type, "root": id_type, "n_links": LongType()}
-    schema = StructType([StructField(name, kind) for name, kind in fields.items()])
     # The work is arithmetic rather than bytes, so the partitions must not be merged by size.
     dealt = sequence.drop("point").join(sides, "block")
     tiles = dealt.repartition(parallelism(sequence.sparkSession), "left", "right")
-    linked = tiles.groupBy("left", "right").applyInArrow(lambda t: _join_tile(t, grid), schema)
+    linked = tiles.groupBy("left", "right").applyInArrow(
+        lambda tile: _join_tile(tile, grid), "node long, root long, n_links long"
+    )
     return settle(linked, "vector-links")
 
 
 def _join_tile(tile: pa.Table, grid: _Grid) -> pa.Table:
-    tile = tile.sort_by("rank")
+    tile = tile.sort_by("node")
     block = tile["block"].to_numpy()
     found = []
     for rows, matrix in _by_length(tile["vector"].combine_chunks()):
@@ -223,10 +221,9 @@ def _join_tile(tile: pa.Table, grid: _Grid) -> pa.Table:
             slice(*np.searchsorted(block[rows], [own, own + 1])) for own in (block[0], block[-1])
         )
         join.visit(left, right)
-        linked = np.flatnonzero(join.n_links)
-        own = tile.select(["rank", "node"]).take(rows[linked])
-        own = own.append_column("root", tile["node"].take(rows[join.roots[linked]]))
-        found.append(own.append_column("n_links", [join.n_links[linked]]))
+        nodes = tile["node"].to_numpy()[rows]
+        own = pa.table({"node": nodes, "root": nodes[join.roots], "n_links": join.n_links})
+        found.append(own.filter(join.n_links > 0))
     return pa.concat_tables(found)
 
 
@@ -272,12 +269,4 @@ class _IntervalJoin:
         self.n_links[left] += links @ self.copies[right]
         self.n_links[right] += self.copies[left] @ links
         a, b = np.nonzero(links)
-        self._unite(a + left.start, b + right.start)
-
-    def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Hang the greater root of each link on the lesser, until all links lie within trees."""
-        while (apart := self.roots[a] != self.roots[b]).any():
-            a, b = self.roots[a[apart]], self.roots[b[apart]]
-            np.minimum.at(self.roots, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(jumped := self.roots[self.roots], self.roots):
-                self.roots = jumped
+        unite(self.roots, a + left.start, b + right.start)

@@ -24,7 +24,8 @@ def settle(frame: DataFrame, purpose: str) -> DataFrame:
 
 def text_key(id_column: str, text_column: str) -> list[Column]:
     """The ``TEXT_KEY`` columns of a document."""
-    return [F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash")]
+    text_hash = F.xxhash64(text_column, F.isnull(text_column))
+    return [F.col(id_column).alias("doc_id"), text_hash.alias("text_hash")]
 
 
 def beside(documents: DataFrame, facts: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -34,3 +35,14 @@ def beside(documents: DataFrame, facts: DataFrame, id_column: str, text_column:
     """
     wrapped = documents.select(F.struct("*").alias("document"), *text_key(id_column, text_column))
     return look_up(wrapped, facts, TEXT_KEY)
+
+
+def classes_of(nodes: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
+    """Give each ``node`` the least id in its component as ``component_id``.
+
+    A node that ``components`` does not list is a component by itself.
+    """
+    own = F.coalesce("component", "node")
+    placed = nodes.join(components, "node", "left").withColumn("component", own)
+    least = placed.groupBy("component").agg(F.min(id_column).alias("component_id"))
+    return look_up(placed, least, ["component"], "inner")

@@ -3,31 +3,31 @@
 1. Each text's shingle set is sketched (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching",
    2017), and documents with equal sets go on as one.
 2. The sketches are cut into bands. Sets that agree on a band share a bucket.
-3. Each member of a bucket is verified against the bucket's smallest set. That joins a group of near
-   copies, however large, with a linear number of comparisons.
-4. Where a bucket still holds several components, a count of the shingles that each set shares with
-   other components rules out most pairs exactly, such as pages with the same boilerplate. The pairs
-   that are left are verified too.
+3. Each member of a bucket is verified against the bucket's pivot, the member that agrees with the
+   most others over all bands. That joins a group of near copies, however large, with a linear
+   number of comparisons.
+4. The members of buckets that still hold several components go through an exact similarity join
+   (``set_join``), which finds whatever links remain between their components.
 
-The components are those that verifying every pair of every bucket would give.
+So no pair that shares a bucket and is similar enough ends up in two components.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import GOLDEN, Ragged, mix, signed, struct_of
-from eventweir.llm.frames import settle
+from eventweir.llm.frames import TEXT_KEY, classes_of, settle, text_key
+from eventweir.llm.set_join import bridging_links, is_similar, verified
 from eventweir.llm.texts import per_text, shingles, split_words
 from eventweir.operators.graph import connected_components
 from eventweir.operators.joins import look_up
 
 _EMPTY = np.iinfo(np.uint64).max
 _SET_KEY = ("size", "digest", "check_digest")
-_MEMBERS_PER_SALT = 1024
 
 
 @dataclass(frozen=True)
@@ -61,10 +61,6 @@ class MinHash:
             buckets=Ragged(buckets, np.arange(len(sets) + 1) * self.bands).to_arrow(),
         )
 
-    def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes are linked if they share ``overlap`` shingles."""
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
-
 
 def fast_sketch(sets: Ragged, n_coordinates: int) -> np.ndarray:
     """One row of ``n_coordinates`` for each set.
@@ -102,146 +98,91 @@ def near_duplicate_classes(
     Words are the runs between ASCII white space, with A to Z lowered. ``component_id`` is the least
     id that links lead to, and ``kept`` marks the document that has it. A null or wordless text has
     no shingles and no links. A row without an id has no links either; it is kept, with a null
-    component. Rows that share an id are one document with the links of all its texts. Other columns
-    are ignored.
+    component. Rows that share an id are each judged by their own text. Other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    return _classify(documents, method, id_column, text_column).drop("text_hash")
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    method: MinHash = MinHash(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The rows that ``near_duplicate_classes`` keeps; one of those with equal id and text."""
+    classes = _classify(documents, method, id_column, text_column)
+    dropped = settle(classes.where(~F.col("kept")).select(*TEXT_KEY), "near-copies")
+    rows = documents.select(*text_key(id_column, text_column), F.struct("*").alias("document"))
+    kept = rows.join(dropped, list(TEXT_KEY), "left_anti")
+    return kept.dropDuplicates(list(TEXT_KEY)).select("document.*")
+
+
+def _classify(documents: DataFrame, method: MinHash, id_column: str, text_column: str) -> DataFrame:
+    texts = documents.select(*text_key(id_column, text_column), F.col(text_column).alias("text"))
     summary = per_text(
         method.summaries,
         "size long, digest long, check_digest long, buckets array<long>",
         F.col("text"),
     )
-    sketched = settle(
-        texts.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*"), "sketches"
-    )
+    sketched = settle(texts.withColumn("summary", summary).select(*TEXT_KEY, "summary.*"), "sketches")
     distinct = settle(
         sketched.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         .groupBy(*_SET_KEY, "buckets")
-        .agg(F.min("doc_id").alias("node")),
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "distinct-sets",
     )
-    linked = distinct.join(_components(distinct, texts, method), "node", "left")
-    classes = linked.select(*_SET_KEY, F.coalesce("component", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return look_up(sketched.drop("buckets"), classes, _SET_KEY).select(
-        "doc_id",
+    classes = classes_of(distinct, _components(distinct, texts, method), "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return look_up(sketched, classes.select(*_SET_KEY, "component_id"), _SET_KEY).select(
+        *TEXT_KEY,
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def drop_near_duplicates(
-    documents: DataFrame,
-    method: MinHash = MinHash(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps; one of those with equal id and text."""
-    classes = near_duplicate_classes(documents, method, id_column, text_column)
-    dropped = settle(classes.where(~F.col("kept")).select("doc_id"), "near-copies")
-    rows = documents.select(
-        F.col(id_column).alias("doc_id"),
-        F.xxhash64(text_column, F.isnull(text_column)).alias("text_hash"),
-        F.struct("*").alias("document"),
-    )
-    kept = rows.join(dropped, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
-
-
 def _components(distinct: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The ``component`` of each ``node`` that shares a bucket."""
     placed = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
-    pivots = placed.groupBy("bucket").agg(
-        F.count("*").alias("n"),
-        F.min_by("node", "size").alias("pivot"),
-        F.min("size").alias("pivot_size"),
+    shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    agreements = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
+    members = settle(
+        look_up(placed, shared, ["bucket"], "inner").withColumn("agreements", agreements), "buckets"
     )
-    shared = pivots.where(F.col("n") > 1).drop("n")
-    members = settle(look_up(placed, shared, ["bucket"], "inner"), "buckets")
     nodes = members.select("node").distinct()
 
     as_set = per_text(lambda chunk: method.sets(chunk).to_arrow(), "array<long>", F.col("text"))
-    wanted = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    sets = settle(wanted.distinct().select("node", as_set.alias("shingles")), "shingle-sets")
+    wanted = texts.join(distinct.select(*TEXT_KEY, "node").join(nodes, "node"), list(TEXT_KEY))
+    sets = settle(wanted.distinct().select("node", as_set.alias("elements")), "shingle-sets")
 
-    fits = method.is_enough(F.col("pivot_size"), F.col("size"), F.col("pivot_size"))
-    spokes = (
-        members.where(fits & (F.col("node") != F.col("pivot")))
-        .select(F.col("node").alias("source"), F.col("pivot").alias("target"))
-        .distinct()
-    )
-    components = connected_components(nodes, _verified(spokes, sets, method))
-
-    rest = _remaining_pairs(members.join(components, "node"), sets, method).subtract(spokes)
-    bridges = settle(_verified(settle(rest, "candidates"), sets, method), "bridges")
+    stars = verified(_pairs_with_pivots(members, method), sets, method.percent)
+    components = settle(connected_components(nodes, settle(stars, "stars")), "components")
+    undecided = _in_mixed_buckets(members.join(components, "node"))
+    bridges = settle(bridging_links(undecided, sets, method.percent), "bridges")
     if bridges.isEmpty():
         return components
     return connected_components(nodes, components.toDF("source", "target").union(bridges))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The ``source, target`` pairs whose full sets are similar enough."""
-    with_own = pairs.join(sets.toDF("source", "own"), "source")
-    both = with_own.join(sets.toDF("target", "other"), "target")
-    overlap = F.size(F.array_intersect("own", "other")).cast("long")
-    # Written so that the intersection appears, and is computed, only once.
-    sizes = F.size("own").cast("long") + F.size("other")
-    return both.where((100 + method.percent) * overlap >= method.percent * sizes).select(
-        "source", "target"
-    )
-
-
-def _remaining_pairs(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and might still be linked.
-
-    Only members outside a bucket's largest component look for partners, and a large bucket's
-    members are salted over several tasks.
-    """
-    tally = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    buckets = tally.groupBy("bucket").agg(
-        F.count("*").alias("n_components"),
-        F.max(F.struct("n", "component"))["component"].alias("largest"),
-    )
-    mixed = buckets.where(F.col("n_components") > 1).select("bucket", "largest")
-    undecided = settle(look_up(members, mixed, ["bucket"], "inner"), "mixed-buckets")
-
-    size, n_shared = F.col("size"), F.col("n_shared")
-    bounded = _shared_shingle_counts(undecided, sets).where(
-        method.is_enough(n_shared, size, n_shared)
-    )
-    hopeful = settle(undecided.join(bounded, ["node", "size"]), "hopeful-members")
-    extents = hopeful.groupBy("bucket").agg(
-        F.min("size").alias("least_size"), F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("n_salts")
-    )
-    hopeful = look_up(hopeful, extents, ["bucket"], "inner").where(
-        method.is_enough(n_shared, size, F.col("least_size"))
-    )
-
-    is_stray = F.col("component") != F.col("largest")
-    member = F.struct("node", "size", "n_shared", "component", is_stray.alias("is_stray"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    own_salt = F.pmod(F.xxhash64("node"), F.col("n_salts"))
-    strays = hopeful.where(is_stray).select("bucket", every_salt.alias("salt"), member.alias("a"))
-    partners = hopeful.select("bucket", own_salt.alias("salt"), member.alias("b"))
-    a, b = F.col("a"), F.col("b")
+def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:
+    best = F.min(F.struct(-F.col("agreements"), "size", "node"))
+    pivots = members.groupBy("bucket").agg(best.alias("pivot"))
+    sizes = F.col("size"), F.col("pivot.size")
     return (
-        strays.join(partners, ["bucket", "salt"])
-        .where(~b["is_stray"] | (a["component"] > b["component"]))
-        .where(method.is_enough(F.least(a["n_shared"], b["n_shared"]), a["size"], b["size"]))
-        .select(a["node"].alias("source"), b["node"].alias("target"))
+        look_up(members, pivots, ["bucket"], "inner")
+        .where(is_similar(F.least(*sizes), *sizes, method.percent))
+        .select(F.col("node").alias("source"), F.col("pivot.node").alias("target"))
+        .where(F.col("source") != F.col("target"))
         .distinct()
     )
 
 
-def _shared_shingle_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many of each member's shingles another component has too: no new link overlaps more."""
-    held = sets.join(members.select("node", "component").distinct(), "node").select(
-        "node",
-        "component",
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another component, and the least size in those buckets."""
+    buckets = members.groupBy("bucket").agg(
+        (F.min("component") < F.max("component")).alias("is_mixed"),
+        F.min("size").alias("least_size"),
     )
-    spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = look_up(held, spread.where("shared"), ["shingle"], "inner")
-    return shared.groupBy("node", "size").agg(F.count("*").alias("n_shared"))
+    undecided = look_up(members, buckets.where("is_mixed"), ["bucket"], "inner")
+    return undecided.groupBy("node", "component").agg(F.min("least_size").alias("least_partner"))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from eventweir.llm import minhash
+from eventweir.llm import minhash, set_join
 from eventweir.llm.arrays import Ragged, mix
 from eventweir.llm.minhash import drop_near_duplicates, fast_sketch, near_duplicate_classes
 from tests.helpers import frame, rows_of
@@ -57,13 +57,14 @@ def test_hot_groups_take_a_linear_number_of_comparisons(spark, monkeypatch):
     base, boilerplate = prose("base", 150), prose("boilerplate", 100)
     texts = [edited(base, seed, 1) for seed in range(400)] + [prose("copy", 50)] * 400
     texts += [f"{boilerplate} {prose(seed, 25)}" for seed in range(400)]
-    verified, n_pairs = minhash._verified, []
+    verified, n_pairs = set_join.verified, []
 
     def counting(pairs, *rest):
         n_pairs.append(pairs.count())
         return verified(pairs, *rest)
 
-    monkeypatch.setattr(minhash, "_verified", counting)
+    for module in (minhash, set_join):
+        monkeypatch.setattr(module, "verified", counting)
     kept = rows_of(near_duplicate_classes(numbered(spark, texts)).where("kept"), "doc_id")
     assert kept == [(number,) for number in [0, 400, *range(800, 1200)]]
     assert sum(n_pairs) < 15 * len(texts)
@@ -76,13 +77,14 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert rows_of(near_duplicate_classes(documents), "doc_id", "component_id", "kept") == [
         (None, None, True),
         *[(5, 5, True)] * 2,
-        *[(7, 5, False)] * 2,
-        (9, 5, False),
+        (7, 5, False),
+        (7, 7, True),
+        (9, 7, False),
         *[(11, 11, True)] * 3,
     ]
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert rows_of(kept, "doc_id", "text") == [(None, a), (5, a), (11, None), (11, "")]
+    assert rows_of(kept, "doc_id", "text") == [(None, a), (5, a), (7, b), (11, None), (11, "")]
 
 
 def test_an_empty_table_has_no_classes(spark):
