@@ -91,7 +91,7 @@ class DatabaseTable:
         with self.connect() as link:
             if not link.execute(f"SELECT 1 FROM {table} WHERE 1 = 0", unless=_NO_SUCH_TABLE):
                 with self._staged(link, rows, self.definition()) as (staging, _):
-                    link.execute(rename.format(staging, name))
+                    link.execute(rename.format(staging, name), *self.check_statements())
             present = link.indexed_columns(table)
             absent = [column for column in self.settings.indexed if column not in present]
             link.execute(*(f"CREATE INDEX {name}_by_{c} ON {table} ({c})" for c in absent))
@@ -128,21 +128,17 @@ class DatabaseTable:
         return connect(self.spark, self.settings.url, self._properties())
 
     def definition(self) -> str:
-        """The columns and constraints of the table, all but its primary key."""
+        """The columns of the table."""
         text = "VARCHAR(32672)" if self._is_derby else "VARCHAR"
-        key, kind, stamp = f"{text} NOT NULL", f"{text} NOT NULL", "TIMESTAMP"
+        key, kind, stamp = text, text, "TIMESTAMP"
         if self.strict:
-            shape = "-".join("_" * n for n in (8, 4, 4, 4, 12))
-            as_text = f"CHAR(36) NOT NULL CHECK (event_id LIKE '{shape}')"
-            key = as_text if self._is_derby else "UUID NOT NULL"
-            known = f"event_type IN ('{VIEW}', '{PURCHASE}')"
-            kind = f"VARCHAR({MAX_EVENT_TYPE_LENGTH}) NOT NULL CHECK ({known})"
-            stamp = "TIMESTAMP DEFAULT CURRENT_TIMESTAMP"
+            key = "CHAR(36)" if self._is_derby else "UUID"
+            kind, stamp = f"VARCHAR({MAX_EVENT_TYPE_LENGTH})", "TIMESTAMP DEFAULT CURRENT_TIMESTAMP"
         columns = [
-            f"event_id {key}",
+            f"event_id {key} NOT NULL",
             "user_id BIGINT NOT NULL",
             "product_id BIGINT NOT NULL",
-            f"event_type {kind}",
+            f"event_type {kind} NOT NULL",
             "price DECIMAL(10, 2)",
             "event_timestamp TIMESTAMP NOT NULL",
             f"ingestion_timestamp {stamp}",
@@ -150,27 +146,30 @@ class DatabaseTable:
         ]
         return f"({', '.join(columns)})"
 
+    def check_statements(self) -> list[str]:
+        """What makes a new table strict, beyond the types of its columns."""
+        checks = [f"event_type IN ('{VIEW}', '{PURCHASE}')"]
+        if self._is_derby:
+            checks.append("event_id LIKE '________-____-____-____-____________'")
+        add = f"ALTER TABLE {self.settings.table} ADD CHECK"
+        return [f"{add} ({check})" for check in checks if self.strict]
+
     def merge_statements(self, staging: str) -> list[str]:
         """The transaction that merges the table ``staging`` and is safe beside another like it."""
         target, columns, key = self.settings.table, ", ".join(self._columns), ", ".join(self._key)
         insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
-
-        def updates(source: str) -> str:
-            payload = (name for name in self._columns if name not in self._key)
-            return ", ".join(f"{name} = {source}.{name}" for name in payload)
-
-        if not self._is_derby:
-            # Writers that lock their rows in the same order cannot deadlock.
-            on_conflict = f"ON CONFLICT ({key}) DO UPDATE SET {updates('excluded')}"
-            return [f"{insert} ORDER BY {key} {on_conflict}"]
-        same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
-        update = f"MERGE INTO {target} t USING {staging} s ON {same_key}"
-        # New rows get their own statement: Derby's MERGE would not check them for constraints.
-        return [
-            f"LOCK TABLE {target} IN EXCLUSIVE MODE",
-            f"{update} WHEN MATCHED THEN UPDATE SET {updates('s')}",
-            f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})",
-        ]
+        if self._is_derby:
+            # Derby's MERGE does not get along with check constraints.
+            same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
+            return [
+                f"LOCK TABLE {target} IN EXCLUSIVE MODE",
+                f"DELETE FROM {target} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
+                insert,
+            ]
+        payload = (name for name in self._columns if name not in self._key)
+        updates = ", ".join(f"{name} = excluded.{name}" for name in payload)
+        # Writers that lock their rows in the same order cannot deadlock.
+        return [f"{insert} ORDER BY {key} ON CONFLICT ({key}) DO UPDATE SET {updates}"]
 
     @property
     def _is_derby(self) -> bool:

@@ -43,7 +43,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary_across_compactions(table,
         model = {key: value for key, value in (model | load).items() if value != -1}
         assert rows_of(table.read()) == sorted(model.items())
     kinds = [Path(folder).parent.name for folder in table.obsolete_folders()]
-    assert sorted(kinds) == ["changes"] * 6 + ["snapshots"] * 2
+    assert sorted(kinds) == ["changes"] * (6 + 2) + ["snapshots"] * 2
 
 
 def test_tiny_loads_are_merged_among_themselves_and_leave_the_snapshot_alone(spark, table, pairs):

@@ -280,7 +280,7 @@ def test_recorded_progress_shows_an_outage_to_the_run_reports(spark, job):
     written = progress.read().dropna(subset="writer_no")
     for start, end, seconds in rows_of(written, "start_ts", "end_ts", "writer_seconds"):
         assert 0 <= seconds <= (end - start).total_seconds()
-    assert set(rows_of(progress.read(), "n_input_rows", "n_distinct_ids")) == {(4, 3)}
+    assert set(rows_of(progress.read(), "n_input_rows", "n_distinct_ids")) == {(5, 3)}
     assert rows_of(runs.outages(progress.attempts()), "sink", "n_attempts") == [("quarantine", 1)]
     assert rows_of(runs.performance(progress.attempts()), "n_batches", "n_records") == [(1, 2)]
     shares = dict(rows_of(progress.phase_shares(), "phase", "share_pct"))

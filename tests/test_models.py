@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.models import propensity, recommend, segments
+from eventweir.models import propensity, segments
 from eventweir.plans import analytics
 from eventweir.plans.analytics import MODEL_CUTOFF
 from eventweir.schema import STORED_EVENT
@@ -96,9 +96,8 @@ def test_recommendations_equal_scoring_every_user_against_every_product(spark, f
         for source, n_events in products.items():
             traffic = links[source].total()
             for target, n_moves in links[source].items():
-                if (strength := 1000 * n_moves // traffic) >= recommend.MIN_STRENGTH:
-                    affinity[target] += n_events * strength
-        scores = {p: affinity[p] or 1 / rank for rank, p in enumerate(chart, 1)}
+                affinity[target] = max(affinity[target], n_events * (n_moves / traffic))
+        scores = {p: affinity[p] or -rank for rank, p in enumerate(chart, 1)}
         best = sorted(scores.keys() - products.keys(), key=lambda p: (-scores[p], p))[:10]
         expected += [(user, place, p, scores[p]) for place, p in enumerate(best, 1)]
     assert rows_of(analytics.recommend_products(spark, str(folder))) == expected

@@ -14,6 +14,7 @@ from eventweir.operators.graph import connected_components, page_rank
 from eventweir.operators.joins import mark_known
 from eventweir.operators.ordered import Fold, running, split_in_order, with_previous
 from eventweir.operators.quantiles import exact_percentile
+from eventweir.operators.ranges import covering_ranges
 from eventweir.operators.validation import BUSINESS_RULES, Rule, split_valid, with_verdict
 from eventweir.schema import STORED_EVENT
 from tests.helpers import at, event, frame, rows_of, uid
@@ -80,6 +81,13 @@ def test_parts_hold_equally_many_consecutive_keys(spark, n_parts):
     assert sizes[0] == math.ceil(len(keys) / n_parts) and set(sizes) <= {sizes[0], sizes[0] - 1}
 
 
+def test_covering_ranges_leave_out_the_widest_gaps(spark):
+    rows = frame(spark, [(n,) for n in (None, -900, 1, 2, 2, 3, 7, 50, 51)], "key long")
+    assert covering_ranges(rows, "key") == [(-900, -900), (1, 3), (7, 7), (50, 51)]
+    assert covering_ranges(rows, "key", max_ranges=3) == [(-900, -900), (1, 7), (50, 51)]
+    assert covering_ranges(rows.limit(0), "key") == []
+
+
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])
 def test_percentiles_are_exact(spark, skewed, percent):
     expected = []

@@ -15,9 +15,20 @@ from eventweir.schema import STORED_EVENT
 from eventweir.sinks.events import event_table
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sources.files import stream_parquet
+from eventweir.streaming.corrections import newest_wins_table
 from eventweir.streaming.dedupe import start_deduplicated, thin_copies
 from eventweir.streaming.lifecycle import Checkpoint, supervise
-from tests.helpers import arrow, at, event, executed_plan, frame, land_parquet, rows_of, settings
+from tests.helpers import (
+    arrow,
+    at,
+    event,
+    executed_plan,
+    frame,
+    land_parquet,
+    rows_of,
+    settings,
+    uid,
+)
 
 N_ROWS = 90_000
 
@@ -80,6 +91,45 @@ def test_filters_and_column_choices_reach_the_snapshot_of_a_changed_table(spark,
     assert rows_of(period) == [(at(1),)]
 
 
+def test_a_lookup_reaches_the_snapshot_of_a_newest_wins_table_unsorted(spark, tmp_path):
+    events = newest_wins_table(spark, str(tmp_path))
+    events.create_if_absent(frame(spark, [event(1), event(2), event(3, user_id=2)], STORED_EVENT))
+    events.upsert(frame(spark, [event(2, user_id=2, stage_id=1)], events.schema))
+    found = table.of_user(events.read(), 1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        above_the_scan, scan = executed_plan(found).split("LeftAnti")[1].split("FileScan")[:2]
+    assert "/snapshots/" in scan and "EqualTo(user_id,1)" in scan
+    assert "Sort" not in above_the_scan and "Exchange" not in above_the_scan
+    assert rows_of(found, "event_id") == [(uid(1),)]
+
+
+def test_lookups_skip_data_before_and_after_a_compaction(spark, tmp_path):
+    def rows_scanned(result) -> int:
+        execution = result._jdf.queryExecution()
+        execution.toRdd().count()
+        scans = execution.executedPlan().collectLeaves()
+        counts = (scans.apply(n).metrics().apply("numOutputRows") for n in range(scans.size()))
+        return sum(count.value() for count in counts)
+
+    n_rows, day = 400_000, 24 * 60
+    rows = spark.range(n_rows).selectExpr(
+        "string(id) AS event_id",
+        "id % 997 AS user_id",
+        "IF(id % 5 = 0, 'purchase', 'view') AS event_type",
+        f"timestamp_seconds({int(at(0).timestamp())} + id % 4 * 86400) AS event_timestamp",
+    )
+    events = event_table(spark, str(tmp_path))
+    as_if_large = {"spark.sql.adaptive.enabled": False, "parquet.page.row.count.limit": 1000}
+    with settings(spark, as_if_large):
+        events.create_if_absent(rows)
+        events.upsert(frame(spark, [event(1, event_id="5", user_id=500)], STORED_EVENT))
+        for _ in range(2):
+            assert rows_scanned(table.of_user(events.read(), 500)) < 0.05 * n_rows
+            assert rows_scanned(table.of_type(events.read(), "purchase")) < 0.22 * n_rows
+            assert rows_scanned(table.in_period(events.read(), at(0), at(day))) < 0.27 * n_rows
+            events.compact()
+
+
 def test_tasks_that_fail_and_run_again_neither_lose_nor_double_rows(spark, tmp_path):
     def fail_at_the_end_of_the_first_try(batches):
         yield from batches
