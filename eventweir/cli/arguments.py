@@ -95,7 +95,7 @@ def _ingestion(parser: ArgumentParser) -> None:
     add("--dead-letters", metavar="DIR", help="keep malformed lines here")
     add("--progress", metavar="DIR", help="record metrics of each micro-batch here")
     add("--ledger", metavar="DIR", help="record each file's size, arrival and commit here")
-    add("--keep-hours", type=float, metavar="H", help="remove this run's merged files after H hours")
+    add("--keep-hours", type=float, metavar="H", help="remove this run's merged files after that")
 
 
 def _result(parser: ArgumentParser) -> None:

@@ -52,7 +52,8 @@ def _leads(history: DataFrame, seen: DataFrame, depths: DataFrame) -> DataFrame:
     neighbours = _ranked(links, ["source"])
     degrees = neighbours.groupBy("source").agg(F.count("*").alias("degree"))
     known = look_up(seen.withColumnRenamed("product_id", "source"), depths, ["user_id"])
-    reach = look_up(known, degrees, ["source"], "inner").withColumn("depth", F.least("depth", "degree"))
+    linked = look_up(known, degrees, ["source"], "inner")
+    reach = linked.withColumn("depth", F.least("depth", "degree"))
     led = _ranks_to_depth(reach).join(neighbours, ["source", "rank"])
     return led.select("user_id", "product_id", (F.col("n_events") * F.col("merit")).alias("score"))
 

@@ -78,7 +78,7 @@ def inspect_job_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def measure_ingestion_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the CSV files, and tell from the job's own ledger how long each took to be committed."""
+    """Stream the CSV files, and tell from the job's own ledger how long each took to commit."""
     work, checkpoint = workplace(spark, "latency")
     landing, replay = replay_files(spark, sf_dir, work, "csv")
     _ingest(spark, work, checkpoint, landing, replay, ledger_dir=f"{work}/ledger")

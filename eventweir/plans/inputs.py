@@ -14,7 +14,7 @@ from eventweir.streaming.lifecycle import Checkpoint
 
 
 def workplace(spark: SparkSession, purpose: str) -> tuple[str, Checkpoint]:
-    """A new scratch folder, and in it the checkpoint of a stream that takes each delivery at once."""
+    """A new scratch folder, with the checkpoint of a stream that takes each delivery at once."""
     work = scratch_folder(spark, purpose)
     return work, Checkpoint(f"{work}/checkpoint", trigger_interval="0 seconds")
 
@@ -32,7 +32,7 @@ def sorted_copy(rows: DataFrame, *order: str) -> DataFrame:
 def replay_table(
     spark: SparkSession, sf_dir: str, work: str, name: str, order: str
 ) -> tuple[DataFrame, Replay]:
-    """The table ``name`` as a stream that follows the column ``order``, and the replay to feed it."""
+    """The table ``name`` as a stream along the column ``order``, and the replay that feeds it."""
     rows = read_table(spark, sf_dir, name)
     rows = sorted_copy(rows, order, rows.columns[0])
     ranges = even_ranges(rows, order, deliveries_in(spark, sf_dir, name))

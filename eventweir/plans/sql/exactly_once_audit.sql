@@ -1,5 +1,6 @@
 WITH {{attempts}},
-runs AS (SELECT run_id, max(batch_id) - least(min(batch_id), 0) + 1 AS n_due FROM attempts GROUP BY ALL),
+runs AS (
+    SELECT run_id, max(batch_id) - least(min(batch_id), 0) + 1 AS n_due FROM attempts GROUP BY ALL),
 sinks AS (
     SELECT run_id, sink FROM attempts
     UNION SELECT run_id, unnest(['table', 'quarantine']) FROM runs),

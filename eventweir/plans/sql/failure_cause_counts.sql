@@ -11,7 +11,7 @@ causes AS (
         ON n.run_id = h.run_id AND n.component = h.component AND n.line_no > h.line_no
     GROUP BY ALL),
 failures AS (
-    SELECT run_id, component, line, logged_at, arg_max(cause, line_no) AS cause
+    SELECT run_id, component, message, logged_at, arg_max(cause, line_no) AS cause
     FROM heads LEFT JOIN causes USING (run_id, component, line_no)
     WHERE log_level = 'ERROR'
     GROUP BY ALL)

@@ -114,7 +114,8 @@ class Folder:
         start = F.when(is_first, F.struct(F.spark_partition_id(), task_clock()))
         seen = Observation()
         watched = conform(rows, self.schema).withColumn("_start", start)
-        writer = watched.observe(seen, F.collect_list("_start").alias("starts")).drop("_start").write
+        watched = watched.observe(seen, F.collect_list("_start").alias("starts"))
+        writer = watched.drop("_start").write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
@@ -213,7 +214,8 @@ class AppendFolder(Folder):
         stored = StructType.fromJson(manifest.definition.get("schema", {"fields": []}))
         own = {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
         same_layout = not manifest.version or own.items() <= manifest.definition.items()
-        same_columns = all(a.simpleString() == b.simpleString() for a, b in zip(stored, self.schema))
+        shared = zip(stored, self.schema)
+        same_columns = all(old.simpleString() == new.simpleString() for old, new in shared)
         if not (same_layout and same_columns):
             raise ValueError(f"{self.path} holds another dataset: {stored.simpleString()}")
         widest = max(stored, self.schema, key=len)

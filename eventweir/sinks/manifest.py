@@ -43,7 +43,7 @@ class Part:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A sink after commit number ``version``. ``marks`` has the last load taken from each source."""
+    """A sink after commit number ``version``. ``marks`` has the last load of each source."""
 
     version: int = 0
     definition: Mapping[str, object] = field(default_factory=dict)
@@ -88,11 +88,12 @@ class Manifests:
         load_id: str | None = None,
     ) -> Manifest:
         """Publish the manifest that follows ``before``. It fails if another writer was first."""
+        mark = [_source_and_number(load_id)] if load_id else []
         after = replace(
             before,
             version=before.version + 1,
             parts=[*(part for part in before.parts if part not in dropped), *added],
-            marks=dict([*before.marks.items(), *([_source_and_number(load_id)] if load_id else [])]),
+            marks=dict([*before.marks.items(), *mark]),
         )
         folder, name = _place_of(after.version)
         with filesystem.staging_folder(self.spark, self.path) as staged:

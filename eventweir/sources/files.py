@@ -1,8 +1,8 @@
 """Watching a folder for new files, and telling where a row comes from.
 
-A sender that numbers its files calls each file, or its folder, ``file_id=N``. It may deliver a large
-text file in parts that many writers produce at once: ``file_id=N.after-L`` continues file N after
-its line L.
+A sender that numbers its files calls each file, or its folder, ``file_id=N``. It may deliver a
+large text file in parts that many writers produce at once: ``file_id=N.after-L`` continues file N
+after its line L.
 """
 
 import posixpath

@@ -25,7 +25,8 @@ class Landing:
 
     A micro-batch takes at most ``files_per_batch`` files, or else as many bytes as suit the
     cluster. The very first line of a CSV file is its header, whatever it holds. With
-    ``strict_header``, an unexpected one stops the stream instead of the file being read by position.
+    ``strict_header``, an unexpected one stops the stream instead of the file being read by
+    position.
     """
 
     folder: str
@@ -77,7 +78,8 @@ class Landing:
             rows = rows.select(*source_split(self.folder), "_metadata.file_size", "*")
             has_text = F.lit(True)
         else:
-            rows, has_text = stream_lines(spark, self.folder, self.files_per_batch), ~is_blank("line")
+            rows = stream_lines(spark, self.folder, self.files_per_batch)
+            has_text = ~is_blank("line")
 
         opens_part = (F.col("split_start") == 0) & (F.col("place") == 0)
         is_header = opens_part & (F.col("lines_before") == 0) & F.lit(self.file_format == "csv")

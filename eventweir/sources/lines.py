@@ -31,7 +31,7 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """All lines of the files that are in ``folder`` or arrive there later, with the ``file_size``."""
+    """All lines of the files in ``folder``, now or later, each with its ``file_size``."""
     text = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
     return text.select(*_line_with_origin(folder), "_metadata.file_size")
 
@@ -85,7 +85,8 @@ def number_lines(rows: DataFrame) -> DataFrame:
     )
     numbered = look_up(placed, materialize(offsets, "split-offsets"), SPLIT.names)
     line_no = (F.col("lines_before") + F.col("place") + F.col("by")).cast("int")
-    return numbered.withColumn("line_no", line_no).drop("lines_before", "split_start", "place", "by")
+    helpers = ("lines_before", "split_start", "place", "by")
+    return numbered.withColumn("line_no", line_no).drop(*helpers)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,7 +88,8 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
         (line_no - lines_before).cast("int").alias("line_no"),
         "line",
     ).repartition(parallelism(lines.sparkSession), "file_id")
-    n_lacking = line_no - 1 - F.lag(line_no, 1, 0).over(Window.partitionBy("file_id").orderBy(line_no))
+    previous = F.lag(line_no, 1, 0).over(Window.partitionBy("file_id").orderBy(line_no))
+    n_lacking = line_no - previous - 1
     text = parts.withColumn("line", F.concat(F.repeat(F.lit("\n"), n_lacking), "line"))
     in_order = text.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
     in_order.write.partitionBy("file_id").text(folder)

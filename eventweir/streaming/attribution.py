@@ -87,14 +87,14 @@ def start_attribution(
     def revise(batch: MicroBatch) -> None:
         place = {"batch_no": F.lit(batch.number), "period": slot_number("event_timestamp", period)}
         with batch.computed(batch.rows.withColumns(place)) as arrived:
-            history.append(arrived.hint("rebalance", "period"), batch.load_id)
-            touched = covering_ranges(arrived, "period")
-            known = history.read(lambda n: any(a - reach <= int(n) <= b + reach for a, b in touched))
+            near = [range(a - reach, b + reach + 1) for a, b in covering_ranges(arrived, "period")]
+            known = history.read(lambda number: any(int(number) in periods for periods in near))
             past = known.where(F.col("batch_no") < batch.number)
             new = arrived.select(*_STEP.names, F.lit(True).alias("affected"))
             with batch.computed(_past_near(new, past, lookback)) as nearby:
                 purchases = attribute_purchases(new.unionByName(nearby), lookback)
                 attributions.upsert(purchases.where("affected"), batch.load_id)
+            history.append(arrived.hint("rebalance", "period"), batch.load_id)
         # The history has no other reader, so what was merged can go at once.
         history.expire(timedelta(0))
 

@@ -15,12 +15,12 @@ from eventweir.sources.landing import Landing
 from eventweir.streaming.lifecycle import Checkpoint, MicroBatch, start_stream
 
 _COUNTS = schema_of(n_records=LongType(), n_stored=LongType(), size_bytes=LongType())
+_TIMES = schema_of(available_at=TimestampType(), batch_no=LongType(), committed_at=TimestampType())
 
 
 def ledger_folder(spark: SparkSession, path: str) -> AppendFolder:
     """One row per file taken. A file whose parts came in several micro-batches has one for each."""
-    times = schema_of(available_at=TimestampType(), batch_no=LongType(), committed_at=TimestampType())
-    return AppendFolder(spark, path, schema_of(SOURCE_FILE, _COUNTS, times))
+    return AppendFolder(spark, path, schema_of(SOURCE_FILE, _COUNTS, _TIMES))
 
 
 @dataclass(frozen=True)

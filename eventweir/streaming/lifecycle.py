@@ -62,7 +62,7 @@ class Checkpoint:
         return Checkpoint(f"{self.path}/{name}", self.trigger_interval)
 
     def remembered(self, spark: SparkSession, name: str, first_value: Callable[[], object]):
-        """The JSON value that ``first_value`` gave when this checkpoint was first asked ``name``."""
+        """The JSON value that ``first_value`` gave when ``name`` was first asked for here."""
         path = f"{self.path}/settings/{name}.json"
         if not filesystem.exists(spark, path):
             with filesystem.staging_folder(spark, self.path) as staged:

@@ -116,7 +116,8 @@ def test_a_folder_merges_small_loads_and_keeps_every_writers_columns(spark, pair
     narrow.append(pairs(b=2))
     narrow.append(pairs(c=3))
     assert len(wide.read().inputFiles()) == 2
-    assert rows_of(AppendFolder.open(spark, wide.path).read()) == [("a", 1), ("b", None), ("c", None)]
+    reopened = AppendFolder.open(spark, wide.path)
+    assert rows_of(reopened.read()) == [("a", 1), ("b", None), ("c", None)]
     with pytest.raises(ValueError, match="another dataset"):
         replace(wide, schema=schema_of(value=LongType())).append(pairs(d=4))
 
