@@ -166,10 +166,10 @@ class _WeightedWords:
 
 
 def _window_for(n_words: int, shingle_words: int) -> tuple[int, int]:
-    """The width and stride of the windows for an item. Each class is half as long again as the last.
+    """The width and stride of the windows for an item's size class.
 
-    An item is fingerprinted at every offset, and has at least a stride of them, so one window of a
-    copy always lines up with one of the item's.
+    Each class is half as long again as the last. An item is fingerprinted at every offset, and has
+    at least a stride of them, so one window of a copy always lines up with one of the item's.
     """
     shortest = min(n_words, shingle_words)
     while (longer := math.ceil(1.5 * shortest)) <= min(n_words, _MAX_CLASS_WORDS):
@@ -224,7 +224,8 @@ class _Benchmark:
         passed = np.flatnonzero(similarity >= self.matching.min_similarity)
         ranked = passed[np.argsort(-similarity[passed], kind="stable")]
         for best in ranked[np.unique(items[ranked] * len(texts) + rows[ranked], True)[1]]:
-            shared = starts[best] + np.flatnonzero(np.isin(runs[best], self.shingles[items[best]][0]))
+            known, _ = self.shingles[items[best]]
+            shared = starts[best] + np.flatnonzero(np.isin(runs[best], known))
             last = min(shared[-1] + self.matching.shingle_words, ends[best]) - 1
             start, end = words.words.starts[shared[0]], words.words.ends[last]
             origin = texts.bounds[rows[best]]

@@ -146,7 +146,7 @@ def _principal_axes(vectors: DataFrame, n_axes: int) -> np.ndarray:
 
 
 def _in_grid_order(vectors: DataFrame, grid: _Grid, block_rows: int) -> DataFrame:
-    """``vectors`` with their ``point`` on the axes, their rank by cell as ``node``, and a ``block``."""
+    """Add each vector's ``point`` on the axes, its rank by cell as ``node``, and its ``block``."""
 
     @F.arrow_udf("array<double>")
     def project(column: pa.Array) -> pa.Array:
@@ -184,7 +184,7 @@ def _near_blocks(sequence: DataFrame, grid: _Grid) -> DataFrame:
 
     blocks = settle(sequence.groupBy("block").agg(*box("point", "point")), "block-boxes")
     last_block = blocks.agg(F.max("block")).first()[0] or 1
-    pairs = sequence.sparkSession.range(1).select(F.col("id").alias("left"), F.col("id").alias("right"))
+    pairs = sequence.sparkSession.range(1).selectExpr("id AS left", "id AS right")
     for shift in reversed(range(0, last_block.bit_length(), _SPLIT_BITS)):
         intervals = blocks.groupBy(F.shiftright("block", shift)).agg(*box("low", "high"))
         pairs = (

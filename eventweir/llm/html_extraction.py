@@ -1,8 +1,9 @@
 """The main text of web pages, found by the container paths that each host's pages agree on.
 
 A single page can mislead: its article may be shorter than a notice beside it. But a host's pages
-share a template. So each page scores its containers and votes for the generalised tag-and-class path
-of the best, the votes are counted by host, and every page is then read again by its host's winners.
+share a template. So each page scores its containers and votes for the generalised tag-and-class
+path of the best, the votes are counted by host, and every page is then read again by its host's
+winners.
 """
 
 import pyarrow as pa

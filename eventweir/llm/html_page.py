@@ -90,7 +90,7 @@ class _Element:
 
     @property
     def score(self) -> float:
-        """The worth, adjusted for names. Inside furniture only what looks like an article counts."""
+        """The worth, adjusted for names. Inside furniture only an evident article counts."""
         is_eligible = self.weight == 1 or self.has_headline or self.bonus > 1
         return self.worth * self.weight * self.bonus * is_eligible
 
@@ -207,7 +207,7 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
     marks = (names & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
-    if parent.in_article or names & (_CONTENT_NAMES - {"main"}):
+    if parent.in_article or tag in _HEADINGS or names & (_CONTENT_NAMES - {"main"}):
         # An article's own header holds its headline.
         marks.discard("header")
     element = _Element(

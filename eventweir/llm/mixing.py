@@ -52,7 +52,8 @@ def text_profile(text: Column, n_topics: int) -> Column:
 
     def profile(texts: Ragged) -> pa.StructArray:
         words = split_words(texts, LETTERS)
-        keywords, counts = words.hashes().at(np.flatnonzero(words.lengths >= _KEYWORD_BYTES)).tally()
+        long = np.flatnonzero(words.lengths >= _KEYWORD_BYTES)
+        keywords, counts = words.hashes().at(long).tally()
         best = np.zeros(len(texts), np.uint64)
         np.maximum.at(best, keywords.rows(), counts.view(np.uint64) << 32 | keywords.values >> 32)
         topics = pa.array(((best & 0xFFFFFFFF) % n_topics).astype(np.int32), mask=best == 0)
@@ -76,9 +77,10 @@ def draw_mixture(
     A level with too few tokens gives all it has, and the other levels make up for it. Targets that
     contradict each other are approached as far as raking gets, with a warning.
 
-    The draw is a hash of the id and ``seed``, so it is the same in every run and for rows that share
-    an id, null included. A null or negative ``n_tokens`` counts as 0, and a cell without tokens is
-    not drawn from. The cells are collected and broadcast, and more than ``max_cells`` are refused.
+    The draw is a hash of the id and ``seed``, so it is the same in every run and for rows that
+    share an id, null included. A null or negative ``n_tokens`` counts as 0, and a cell without
+    tokens is not drawn from. The cells are collected and broadcast, and more than ``max_cells`` are
+    refused.
     """
     if not 0 <= token_fraction <= 1:
         raise ValueError("token_fraction must be from 0 to 1")

@@ -41,8 +41,8 @@ def score_texts(
     """Score every row's whole text with models learned from the rows where ``training`` is true.
 
     Tokens are the words between ASCII white space, with A to Z lowered, and then one end. For each
-    row the result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, and these scores:
+    row the result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
+    training), ``train_tokens``, and these scores:
 
     - ``base_score``: the tokens' log10 probability under add-0.1 unigram counts.
     - ``score``: the log10 probability of the words, each followed by one space, and the end, under

@@ -44,7 +44,7 @@ class QualityModel:
     weights: np.ndarray
 
     def rate(self, text: Column, from_grade: float) -> Column:
-        """A struct of ``expected_grade`` and ``tail_probability``, that of ``from_grade`` or better.
+        """A struct of ``expected_grade`` and ``tail_probability``, of ``from_grade`` or better.
 
         The whole text counts, and a null text is rated as an empty one. Both fields are null if
         the model saw no rating.

@@ -74,7 +74,7 @@ def _common_prefixes(
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put ``seeds`` at the ends of their buckets, and derive all other suffixes' places from them."""
+    """Put ``seeds`` at the ends of their buckets, and derive all other places from them."""
     sizes = np.bincount(text)
     n_seeds = np.bincount(text[seeds], minlength=len(sizes))
     # An empty place holds suffix 0, which has no suffix before it and so induces nothing.

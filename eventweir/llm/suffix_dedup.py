@@ -117,9 +117,10 @@ def remove_repeats(
 def _repeated_spans(stretches: DataFrame, repeats: Repeats, anchor_lengths: list[int]) -> DataFrame:
     """Spans, which may overlap, that cover the windows that occur twice among ``stretches``."""
     segments = _segments_with_shared_anchors(stretches, repeats.min_bytes, anchor_lengths[0])
+    first = F.min(F.struct(*_STRETCH, "start", "end"))
     distinct = settle(
         segments.groupBy(*_SEGMENT)
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*_STRETCH, "start", "end")).alias("first"))
+        .agg(F.count("*").alias("copies"), first.alias("first"))
         .select(*_SEGMENT, "copies", "first.*"),
         "distinct-segments",
     )

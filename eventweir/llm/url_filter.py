@@ -23,9 +23,9 @@ _EARLIEST, _LATEST = -(1 << 62), 1 << 62
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``pattern, action, category, valid_from, valid_to`` for each entry that blocks or allows.
 
-    ``entries`` has ``pattern``, ``action``, ``category``, ``listed_at`` and ``expires_at``. A pattern
-    is a domain, which covers its subdomains, optionally with a path, which covers what lies below
-    it. An entry replaces the earlier ones for its pattern, and ``remove`` only ends them. The
+    ``entries`` has ``pattern``, ``action``, ``category``, ``listed_at`` and ``expires_at``. A
+    pattern is a domain, which covers its subdomains, optionally with a path, which covers what lies
+    below it. An entry replaces the earlier ones for its pattern, and ``remove`` only ends them. The
     interval includes its start and not its end; a null start or end is open. Of entries for one
     pattern and instant, ``block`` beats ``allow`` and that ``remove``, then the later expiry wins.
     Entries without a host or a known action are ignored.

@@ -68,7 +68,8 @@ def test_a_copy_of_any_length_is_found_at_any_offset(spark, matching):
 def test_edited_copies_are_found_as_by_brute_force(spark):
     items = [prose(f"item{number}", 30 + number % 40) for number in range(200)]
     texts = [
-        f"{prose(n, 13)} {edited(item, n, 1 + n % 3)} {prose(-n, 9)}" for n, item in enumerate(items)
+        f"{prose(n, 13)} {edited(item, n, 1 + n % 3)} {prose(-n, 9)}"
+        for n, item in enumerate(items)
     ]
     truth = {n: best_similarity(texts[n], items[n]) for n in range(200)}
     expected = {n for n, similarity in truth.items() if similarity >= 0.75}

@@ -90,7 +90,7 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(None, None, None), (1, "::", ""), (2, None, BODY), (2, None, BODY), (3, "a.example", "x")]
+    rows = [(None, None, None), (1, "::", ""), *[(2, None, BODY)] * 2, (3, "a.example", "x")]
     pages = with_clashes(frame(spark, rows, PAGES), "text", "host", "page", "winners")
     found = extract_main_text(pages).select("page.page_id", "text")
     assert rows_of(found) == [(None, ""), (1, ""), (2, TEXT), (2, TEXT), (3, "x")]

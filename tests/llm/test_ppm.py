@@ -65,7 +65,8 @@ def test_the_textbook_model_is_a_distribution():
 def test_scores_equal_the_textbook_ones_however_much_is_broadcast(spark, order, head_keys):
     texts = [prose(n, 10 * n, ["aa", "bb", "cc"][n % 5 % 3]) for n in range(20)]
     texts += [None, "", " \t", "KALO\n\nkalo\0 🛒", "never-seen §", "twice", "twice", None]
-    found = score_texts(numbered(spark, texts), F.col("doc_id") % 3 != 0, order, head_keys=head_keys)
+    learn = F.col("doc_id") % 3 != 0
+    found = score_texts(numbered(spark, texts), learn, order, head_keys=head_keys)
     training = [number % 3 != 0 for number in range(len(texts))]
     assert [row[1:7] for row in rows_of(found)] == plain_scores(texts, training, order)
 

@@ -30,7 +30,7 @@ def test_by_pairs_by_blocks_and_by_both(spark, monkeypatch, few_holders):
     expected = least_reachable(len(sets), links)
     assert 50 < len(set(expected)) < len({component for _, component in known}) - 20
 
-    nodes = frame(spark, [(*row, 0) for row in known], "node long, component long, least_partner long")
+    nodes = frame(spark, known, "node long, component long").selectExpr("*", "0 AS least_partner")
     table = frame(spark, list(enumerate(map(list, sets))), "node long, elements array<long>")
     found = rows_of(set_join.bridging_links(nodes, table, 75))
     assert least_reachable(len(sets), known + found) == expected

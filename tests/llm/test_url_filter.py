@@ -6,7 +6,9 @@ from eventweir.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.helpers import at, frame, rows_of
 from tests.llm.corpus import with_clashes
 
-ENTRIES = "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "pattern string, action string, category string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "number long, url string, fetched_at timestamp"
 
 
