@@ -1,3 +1,3 @@
 """Validated ingestion and analytics of shop events on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
