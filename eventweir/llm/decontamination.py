@@ -210,31 +210,39 @@ class _Benchmark:
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int, float, int, int]]:
         """The text, item, similarity, first byte and end of each match in ``texts``."""
         words = _WeightedWords(texts)
-        items, rows, starts, ends = self._candidates(words)
-        runs = words.shingles(starts, ends, self.matching.shingle_words)
-        spans = runs.tally()[0]
-        similarity = np.zeros(len(items))
-        for item, first, count in zip(*np.unique(items, return_index=True, return_counts=True)):
-            (known, weights), bounds = self.shingles[item], spans.bounds[first : first + count + 1]
-            seen = Ragged(spans.values[bounds[0] : bounds[-1]], bounds - bounds[0])
-            at = np.searchsorted(known, seen.values).clip(max=len(known) - 1)
-            overlap = seen.sums(weights[at] * (known[at] == seen.values))
-            similarity[first : first + count] = overlap / weights.sum()
-
+        candidates = self._candidates(words)
+        items, firsts = np.unique(candidates[0], return_index=True)
+        for item, spans in zip(items, np.split(candidates[1:], firsts[1:], axis=1)):
+            for row, similarity, first, last in self._best_spans(words, item, *spans):
+                origin = texts.bounds[row]
+                start, end = words.words.starts[first], words.words.ends[last]
+                yield row, item, similarity, start - origin, end - origin
+
+    def _best_spans(
+        self,
+        words: _WeightedWords,
+        item: int,
+        rows: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+    ) -> Iterator[tuple[int, float, int, int]]:
+        """Each text that holds ``item``, with the similarity and the first and last shared word."""
+        (known, weights), size = self.shingles[item], self.matching.shingle_words
+        runs = words.shingles(starts, ends, size)
+        seen = runs.tally()[0]
+        at = np.searchsorted(known, seen.values).clip(max=len(known) - 1)
+        similarity = seen.sums(weights[at] * (known[at] == seen.values)) / weights.sum()
         passed = np.flatnonzero(similarity >= self.matching.min_similarity)
         ranked = passed[np.argsort(-similarity[passed], kind="stable")]
-        for best in ranked[np.unique(items[ranked] * len(texts) + rows[ranked], True)[1]]:
-            known, _ = self.shingles[items[best]]
+        for best in ranked[np.unique(rows[ranked], return_index=True)[1]]:
             shared = starts[best] + np.flatnonzero(np.isin(runs[best], known))
-            last = min(shared[-1] + self.matching.shingle_words, ends[best]) - 1
-            start, end = words.words.starts[shared[0]], words.words.ends[last]
-            origin = texts.bounds[rows[best]]
-            yield rows[best], items[best], similarity[best], start - origin, end - origin
+            yield rows[best], similarity[best], shared[0], min(shared[-1] + size, ends[best]) - 1
 
     def _candidates(self, words: _WeightedWords) -> np.ndarray:
         """The item, text, first word and end of each span that a near window aligns an item with.
 
-        A span has a margin on both sides, which leaves room for words put in or left out.
+        A span has a margin on both sides, which leaves room for words put in or left out. Spans
+        start at whole margins, so even a repetitive text has each word in only a few of an item's.
         """
         n_words, bounds = words.hashes.lengths, words.hashes.bounds
         starts = {}
@@ -252,8 +260,9 @@ class _Benchmark:
                 item, offset = (column[entry] for column in self.windows[width])
                 row = np.searchsorted(bounds, at, "right") - 1
                 margin = 1 + self.n_words[item] // _WORDS_PER_MARGIN_WORD
-                start = np.maximum(at - offset - margin, bounds[row])
-                end = np.minimum(at - offset + self.n_words[item] + margin, bounds[row + 1])
+                aligned = at - offset - (at - offset - bounds[row]) % margin
+                start = np.maximum(aligned - margin, bounds[row])
+                end = np.minimum(aligned + self.n_words[item] + 2 * margin, bounds[row + 1])
                 found.append(np.stack([item, row, start, end]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 

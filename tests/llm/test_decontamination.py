@@ -81,7 +81,7 @@ def test_edited_copies_are_found_as_by_brute_force(spark):
 
 def test_odd_texts_and_items(spark):
     item, other = prose("item", 20), prose("other", 30, "cc")
-    items = [item, other, None, "", "?!", "just three words"]
+    items = [item, other, None, "", "?!", "just three words", "0 " * 500]
     cases = {
         None: [],
         "": [],
@@ -92,6 +92,7 @@ def test_odd_texts_and_items(spark):
         " ".join(item.split()[:10]): [],
         "Just three words.": [5],
         "more than just three words here": [],
+        "0 " * 50_000: [6],
     }
     found = matches_in(spark, cases, items)
     assert [[match.item_id for match in matches] for matches in found] == list(cases.values())
