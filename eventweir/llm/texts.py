@@ -10,13 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import GOLDEN, Ragged, bounds_of, eight_bytes, hash_spans, mix, ranges
+from eventweir.session import set_defaults
 
 SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 20
+# The JVM and each Python worker hold on to several times an Arrow batch, by default one of 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * _CHUNK_BYTES)}
 
 
 def _folding(separators: str, lower: bool = True) -> bytes:
@@ -54,7 +57,11 @@ class Words:
 
 
 def utf8(text: Column) -> Column:
-    """The bytes of ``text``, and none if it is null: the form in which tasks take texts."""
+    """The bytes of ``text``, and none if it is null: the form in which tasks take texts.
+
+    Unless the session has its own size for Arrow batches, it is given a small one.
+    """
+    set_defaults(SparkSession.active(), _SMALL_BATCHES)
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
