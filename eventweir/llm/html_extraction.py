@@ -15,7 +15,10 @@ from eventweir.llm.html_page import Page
 from eventweir.llm.texts import utf8
 from eventweir.llm.urls import host_of
 
-_VOTE = pa.struct([("path", pa.int64()), ("spelled", pa.string())])
+# Every path counts as having lost this many more pages, so winning a few proves little.
+_PRIOR_LOSSES = 2
+_PATH = pa.struct([("path", pa.int64()), ("spelled", pa.string())])
+_BALLOT = pa.struct([("best", _PATH), ("paths", pa.list_(pa.int64()))])
 _EXTRACT = pa.struct([("text", pa.string()), ("position", pa.int32())])
 
 
@@ -26,26 +29,40 @@ def winning_paths(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """Each ``host`` with its ``winners``: the paths with most votes, best first, then by spelling.
+    """Each ``host`` with its ``winners``, of which it has several if it has several templates.
 
-    A host has several if it has several templates. Pages without a host or without text in any
-    container do not vote, and a repeated page votes each time. Votes are added up before the
-    shuffle, so a host may hold any share of the pages.
+    They are the paths with ``min_votes`` or more, ranked by the share that they won of the pages
+    that have them, then by spelling. So a path that holds the article in one template does not
+    beat the true one in another, where it holds an advert.
+
+    Pages without a host or without text in any container do not vote, and a repeated page votes
+    each time. Votes are added up before the shuffle, so a host may hold any share of the pages.
     """
 
-    @F.arrow_udf("path long, spelled string")
+    @F.arrow_udf("best struct<path:long,spelled:string>, paths array<long>")
     def vote(html: pa.Array) -> pa.Array:
-        return pa.array([_parse(page).best_path() for page in html], _VOTE)
+        return pa.array([(page.best_path(), page.paths()) for page in map(_parse, html)], _BALLOT)
 
     ballots = pages.select(
         host_of(F.col(url_column)).alias("host"),
-        vote.asNondeterministic()(utf8(F.col(html_column))).alias("vote"),
+        vote.asNondeterministic()(utf8(F.col(html_column))).alias("ballot"),
+    )
+    won = F.col("path") == F.col("ballot.best.path")
+    counted = (
+        ballots.where(F.col("host").isNotNull() & F.col("ballot.best").isNotNull())
+        .withColumn("path", F.explode("ballot.paths"))
+        .groupBy("host", "path")
+        .agg(
+            F.count("*").alias("n_pages"),
+            F.count_if(won).alias("n_votes"),
+            F.min(F.when(won, F.col("ballot.best.spelled"))).alias("spelled"),
+        )
     )
-    counted = ballots.select("host", "vote.*").dropna().groupBy("host", "path", "spelled").count()
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "spelled"))
-    winner = F.struct("place", "path", "spelled", F.col("count").alias("n_votes"))
+    support = F.col("n_votes") / (F.col("n_pages") + _PRIOR_LOSSES)
+    place = F.row_number().over(Window.partitionBy("host").orderBy(support.desc(), "spelled"))
+    winner = F.struct("place", "path", "spelled", "n_votes", "n_pages")
     return (
-        counted.where(F.col("count") >= min_votes)
+        counted.where(F.col("n_votes") >= min_votes)
         .withColumn("place", place)
         .where(F.col("place") <= paths_per_host)
         .groupBy("host")

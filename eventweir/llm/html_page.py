@@ -31,21 +31,26 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that mark page furniture, and those that mark the content.
 _FURNITURE_NAMES = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog discussion disqus "
-    "foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo recommended related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsense adslot advert advertisement advertising adverts alert aside banner "
+    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disclaimer discussion disqus feedback foot footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice overlay pagination popup promo rail recommended "
+    "related replies reply responses share sharing side sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar widget".split()
 )
 _CONTENT_NAMES = set("article content entry main post story".split())
 # These marks also turn up on wrappers around the whole page, so an article may lie inside them.
-_WRAPPER_MARKS = set("foot footer form header menu modal nav side sidebar widget".split())
+_WRAPPER_MARKS = set("foot footer form header menu modal nav rail side sidebar widget".split())
 # Class names that begin or end with one of these words describe a state or a subject, not a role.
 _MODIFIER = re.compile(
     r"(?<!\S)(?:(?:category|has|is|no|tag|with|without)[-_]\S*|\S*-(?:closed|enabled|open)\b)"
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED = re.compile(r"\d\S*")
+# A generated name such as "f3ad09", in which a word like "ad" is an accident.
+_GENERATED = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
+# What the standard parser fails on: marked sections, and numeric references of absurd length.
+_UNPARSABLE = re.compile(r"(?<=<!)\[|(?<=&#\d{20})\d+")
 
 _FURNITURE_WEIGHT, _CONTENT_BONUS, _ARTICLE_BONUS = 0.02, 1.25, 4
 _NESTED_SHARE = 0.6
@@ -107,11 +112,15 @@ class Page(HTMLParser):
         self._root = self._current = _Element("", None)
         self._open_blocks, self._n_open = [self._root], Counter()
         self._containers: list[_Element] = []
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_UNPARSABLE.sub("", html))
         self.close()
         while self._current is not self._root:
             self._close_current()
 
+    def paths(self) -> set[int]:
+        """The paths of all containers that are not furniture."""
+        return {container.path for container in self._containers}
+
     def best_path(self) -> tuple[int, str] | None:
         """The path of the best container, the first on a tie, and the path spelled out."""
         best = max([*self._containers, self._root], key=lambda element: element.score)
@@ -128,7 +137,7 @@ class Page(HTMLParser):
 
         Failing those, the page's own best container is used.
         """
-        paths = {container.path for container in self._containers}
+        paths = self.paths()
         for position, path in enumerate(preferred_paths):
             if path in paths:
                 return self._text_under(path), position
@@ -201,8 +210,9 @@ class Page(HTMLParser):
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     classes, label = _MODIFIER.sub("", attributes.get("class") or ""), attributes.get("id") or ""
-    named = f"{classes} {label} {attributes.get('role') or ''}"
-    names = {word.lower() for word in _NAME_WORD.findall(named)}
+    # A heading's id repeats its text, such as "related-work".
+    named = f"{classes} {'' if tag in _HEADINGS else label} {attributes.get('role') or ''}"
+    names = {word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", named))}
     style = (attributes.get("style") or "").replace(" ", "").lower()
     hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 

@@ -36,6 +36,7 @@ def text_of(html: str) -> str:
         f"<article><header><h1>Title</h1></header><section>{A}</section><div>{B}</div></article>",
         f"<main><h1>Title</h1><div><p>{A}</p></div><div class='ad'>Buy</div><div>{B}</div></main>",
         f'<div class="post"><h1>Title</h1><div class="text"><p>{A}<p>{B}</div></div>',
+        f'<div class="f3ad09"><![if x]><h1 id="related-work">Title</h1><p>{A}<p>{B}</div>',
         f"<form><div>{MENU}</div><div>{BODY}</div></form>",
         f"<body>{MENU}{BODY}<footer>{LONG}</footer>",
         f"<div><h1>Title</h1><p><b>{A}<br><p>{B}</span></div>",
@@ -60,6 +61,7 @@ def test_a_page_of_nothing_but_furniture_has_no_text():
 
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert text_of("<div>" * 20_000 + A) == A
+    assert text_of(f"<p>&#{'9' * 20_000};") == "\ufffd"
     assert text_of(f"<article>{f'<p><b>{A}' * 20_000}") == "\n".join([A] * 20_000)
 
 
@@ -89,6 +91,12 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
     ]
 
 
+def test_each_template_of_a_host_is_read_by_its_own_path(spark):
+    common, rare = f"<div>{BODY}</div>", f'<div>Buy now</div><div class="k">{BODY}</div>'
+    rows = [(n, "https://site.example", common if n % 3 else rare) for n in range(30)]
+    assert rows_of(extract_main_text(frame(spark, rows, PAGES)), "text") == [(TEXT,)] * 30
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None, None), (1, "::", ""), *[(2, None, BODY)] * 2, (3, "a.example", "x")]
     pages = with_clashes(frame(spark, rows, PAGES), "text", "host", "page", "winners")
