@@ -1,6 +1,6 @@
 """Reading an append-only dataset, such as the lake, as a stream while its folders are merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.sinks.folders import MERGED, AppendFolder
@@ -29,7 +29,7 @@ def follow(
     start = checkpoint.remembered(dataset.spark, "followed-folders", starting_point)
     folder = F.regexp_extract("_metadata.file_path", rf"((?:[^/]+/){{{depth}}})[^/]+\z", 1)
 
-    def among(names: list[str]):
+    def among(names: list[str]) -> Column:
         return folder.isin([f"{name}/" for name in names])
 
     wanted = F.when(folder.contains(MERGED), among(start["merged"])).otherwise(

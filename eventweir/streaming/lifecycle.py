@@ -21,7 +21,7 @@ from eventweir.sinks.manifest import batch_load_id
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.1
 # A stream copies the session's settings as it starts, so no other start may withdraw them then.
 _STARTING = threading.Lock()
 
