@@ -46,7 +46,8 @@ def test_an_upsert_replaces_and_adds_and_can_be_repeated(table, events):
 
 @pytest.mark.parametrize("refused", [1, 2, 3, 4])
 def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events, refused):
-    connections = "SELECT COUNT(*) n FROM syscs_diag.transaction_table"
+    # Derby's own background work is listed there too, but under no user.
+    connections = "SELECT COUNT(username) n FROM syscs_diag.transaction_table"
     table.create_if_absent(events(event(1), event(2)))
     with table.connect() as link:
         link.execute(f"ALTER TABLE {table.settings.table} ADD CHECK (user_id < 100)")
@@ -56,8 +57,7 @@ def test_a_failed_merge_changes_nothing_and_leaves_nothing_open(table, events, r
         table.upsert(events(*load))
     assert_same(table.read(), events(event(1), event(2)))
     assert table_names(table) == [("SHOP_EVENTS",)]
-    # Derby tidies up after a rollback in a short transaction of its own.
-    assert any(ask(table, connections) <= open_before for _ in range(20))
+    assert ask(table, connections) == open_before
 
 
 def test_a_new_table_gets_its_lookup_indexes(table, events):
