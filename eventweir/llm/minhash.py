@@ -124,7 +124,8 @@ def _classify(documents: DataFrame, method: MinHash, id_column: str, text_column
         "size long, digest long, check_digest long, buckets array<long>",
         F.col("text"),
     )
-    sketched = settle(texts.withColumn("summary", summary).select(*TEXT_KEY, "summary.*"), "sketches")
+    summarised = texts.withColumn("summary", summary).select(*TEXT_KEY, "summary.*")
+    sketched = settle(summarised, "sketches")
     distinct = settle(
         sketched.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         .groupBy(*_SET_KEY, "buckets")
@@ -156,13 +157,12 @@ def _components(distinct: DataFrame, texts: DataFrame, method: MinHash) -> DataF
     wanted = texts.join(distinct.select(*TEXT_KEY, "node").join(nodes, "node"), list(TEXT_KEY))
     sets = settle(wanted.distinct().select("node", as_set.alias("elements")), "shingle-sets")
 
-    stars = verified(_pairs_with_pivots(members, method), sets, method.percent)
-    components = settle(connected_components(nodes, settle(stars, "stars")), "components")
-    undecided = _in_mixed_buckets(members.join(components, "node"))
-    bridges = settle(bridging_links(undecided, sets, method.percent), "bridges")
-    if bridges.isEmpty():
-        return components
-    return connected_components(nodes, components.toDF("source", "target").union(bridges))
+    spokes = settle(verified(_pairs_with_pivots(members, method), sets, method.percent), "spokes")
+    stars = settle(connected_components(nodes, spokes), "stars")
+    bridges = bridging_links(_in_mixed_buckets(members.join(stars, "node")), sets, method.percent)
+    hubs = stars.where(F.col("node") == F.col("component")).select("node")
+    bridged = connected_components(hubs, bridges).withColumnRenamed("node", "hub")
+    return settle(stars.toDF("node", "hub").join(bridged, "hub").drop("hub"), "components")
 
 
 def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:

@@ -37,14 +37,14 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     with_own = pairs.join(sets.toDF("source", "own"), "source")
     both = with_own.join(sets.toDF("target", "other"), "target")
     sizes = map(_size, [F.array_intersect("own", "other"), F.col("own"), F.col("other")])
-    return both.where(is_similar(*sizes, percent)).select("source", "target")
+    return both.where(is_similar(*sizes, percent)).select(*pairs.columns)
 
 
 def bridging_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``source, target`` edges that connect all components of ``nodes`` that hold similar sets.
+    """``source, target`` pairs of components, enough to connect all that hold similar sets.
 
-    Each ``node`` comes with its ``component``, itself a node, and with ``least_partner``, the size
-    below which its partners need not be sought.
+    Each of the ``nodes`` comes with its ``component`` and with ``least_partner``, the size below
+    which its partners need not be sought.
     """
     members = settle(sets.join(nodes, "node"), "undecided-sets")
     prefixes = settle(_prefixes(members, percent), "prefixes")
@@ -60,7 +60,8 @@ def bridging_links(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     is_rare = F.col("n_holders") <= _FEW_HOLDERS
     pairs = _pairs_of_holders(entries.where(is_rare), percent)
     paired = verified(pairs, members.select("node", "elements"), percent)
-    return paired.union(_links_by_blocks(entries.where(~is_rare), members, percent))
+    by_blocks = _links_by_blocks(entries.where(~is_rare), members, percent)
+    return by_blocks.union(paired.select("source_component", "target_component")).distinct()
 
 
 def _size(elements: Column) -> Column:
@@ -94,7 +95,8 @@ def _pairs_of_holders(entries: DataFrame, percent: int) -> DataFrame:
         .join(entries.select("element", holder.alias("b")), "element")
         .where(a["component"] > b["component"])
         .where(is_similar(F.least(a["n_left"], b["n_left"]), a["size"], b["size"], percent))
-        .select(a["node"].alias("source"), b["node"].alias("target"))
+        .select(a["node"], b["node"], a["component"], b["component"])
+        .toDF("source", "target", "source_component", "target_component")
         .distinct()
     )
 
@@ -151,7 +153,7 @@ def _span_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _overlaps(rows: pa.ListArray, columns: pa.ListArray) -> np.ndarray:
-    """How many elements each set of ``rows`` shares with each of ``columns``, by matrix products."""
+    """How many elements each set of ``rows`` shares with each of ``columns``."""
     common = np.intersect1d(rows.flatten(), columns.flatten())
 
     def incidence(sets: pa.ListArray) -> Iterator[np.ndarray]:
