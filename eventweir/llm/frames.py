@@ -1,15 +1,23 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir import filesystem
 from eventweir.operators.joins import look_up
-from eventweir.scratch import materialize
+from eventweir.scratch import scratch_folder, write_and_reopen
 from eventweir.session import defaults_within
 
 # What tells documents apart even where ids are null or repeated.
 TEXT_KEY = ("doc_id", "text_hash")
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_settled_folders: ContextVar[list[str]] = ContextVar("settled_folders")
+
+Step = Callable[..., DataFrame]
 
 
 def settle(frame: DataFrame, purpose: str) -> DataFrame:
@@ -18,8 +26,29 @@ def settle(frame: DataFrame, purpose: str) -> DataFrame:
     Later steps read the written table, so a lost executor costs only the step in flight, and the
     executors' disks hold the shuffles of one step at a time.
     """
-    with defaults_within(frame.sparkSession, _FREE_SHUFFLES):
-        return materialize(frame, purpose)
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    _settled_folders.get([]).append(folder)
+    with defaults_within(spark, _FREE_SHUFFLES):
+        return write_and_reopen(frame, f"{folder}/rows", spark)
+
+
+def settled(step: Step) -> Step:
+    """Have ``step`` settle its result, and then remove the tables that it settled on the way."""
+
+    @wraps(step)
+    def run(*arguments) -> DataFrame:
+        outer = _settled_folders.set(on_the_way := [])
+        try:
+            result = step(*arguments)
+        finally:
+            _settled_folders.reset(outer)
+        result = settle(result, step.__name__.strip("_"))
+        for folder in on_the_way:
+            filesystem.remove_own(result.sparkSession, folder)
+        return result
+
+    return run
 
 
 def text_key(id_column: str, text_column: str) -> list[Column]:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.llm.arrays import GOLDEN, Ragged, mix, signed, struct_of
-from eventweir.llm.frames import TEXT_KEY, classes_of, settle, text_key
+from eventweir.llm.frames import TEXT_KEY, classes_of, settle, settled, text_key
 from eventweir.llm.set_join import bridging_links, is_similar, verified
 from eventweir.llm.texts import per_text, shingles, split_words
 from eventweir.operators.graph import connected_components
@@ -117,6 +117,7 @@ def drop_near_duplicates(
     return kept.dropDuplicates(list(TEXT_KEY)).select("document.*")
 
 
+@settled
 def _classify(documents: DataFrame, method: MinHash, id_column: str, text_column: str) -> DataFrame:
     texts = documents.select(*text_key(id_column, text_column), F.col(text_column).alias("text"))
     summary = per_text(
@@ -143,6 +144,7 @@ def _classify(documents: DataFrame, method: MinHash, id_column: str, text_column
     )
 
 
+@settled
 def _components(distinct: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The ``component`` of each ``node`` that shares a bucket."""
     placed = distinct.select("node", "size", F.explode("buckets").alias("bucket"))
@@ -162,7 +164,7 @@ def _components(distinct: DataFrame, texts: DataFrame, method: MinHash) -> DataF
     bridges = bridging_links(_in_mixed_buckets(members.join(stars, "node")), sets, method.percent)
     hubs = stars.where(F.col("node") == F.col("component")).select("node")
     bridged = connected_components(hubs, bridges).withColumnRenamed("node", "hub")
-    return settle(stars.toDF("node", "hub").join(bridged, "hub").drop("hub"), "components")
+    return stars.toDF("node", "hub").join(bridged, "hub").drop("hub")
 
 
 def _pairs_with_pivots(members: DataFrame, method: MinHash) -> DataFrame:

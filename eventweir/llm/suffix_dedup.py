@@ -33,7 +33,7 @@ from eventweir.llm.arrays import (
     signed,
     struct_of,
 )
-from eventweir.llm.frames import TEXT_KEY, beside, settle, text_key
+from eventweir.llm.frames import TEXT_KEY, beside, settle, settled, text_key
 from eventweir.llm.suffix_array import permuted_common_prefixes, suffix_array
 from eventweir.llm.texts import bytes_of, chunks, utf8
 from eventweir.operators.joins import look_up
@@ -76,12 +76,7 @@ def cut_repeats(
         F.lit(0).cast("long").alias("origin"),
         utf8(F.col(text_column)).alias("bytes"),
     )
-    anchor_lengths = [math.ceil(share * repeats.min_bytes) for share in _ANCHOR_SHARES]
-    spans = _repeated_spans(stretches, repeats, anchor_lengths)
-    by_document = spans.groupBy(*TEXT_KEY).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
-    marked = beside(documents, settle(by_document, "repeated-spans"), id_column, text_column)
+    marked = beside(documents, _spans_by_document(stretches, repeats), id_column, text_column)
     cut = F.arrow_udf(_cut_spans, _REMOVAL).asNondeterministic()
     removal = cut(utf8(F.col("document")[text_column]), F.col("spans"))
     return marked.select("document", removal.alias("removal")).select("document", "removal.*")
@@ -114,6 +109,14 @@ def remove_repeats(
     )
 
 
+@settled
+def _spans_by_document(stretches: DataFrame, repeats: Repeats) -> DataFrame:
+    anchor_lengths = [math.ceil(share * repeats.min_bytes) for share in _ANCHOR_SHARES]
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    spans = _repeated_spans(stretches, repeats, anchor_lengths)
+    return spans.groupBy(*TEXT_KEY).agg(in_order.alias("spans"))
+
+
 def _repeated_spans(stretches: DataFrame, repeats: Repeats, anchor_lengths: list[int]) -> DataFrame:
     """Spans, which may overlap, that cover the windows that occur twice among ``stretches``."""
     segments = _segments_with_shared_anchors(stretches, repeats.min_bytes, anchor_lengths[0])
@@ -144,13 +147,14 @@ def _repeated_spans(stretches: DataFrame, repeats: Repeats, anchor_lengths: list
     return spans
 
 
+@settled
 def _segments_with_shared_anchors(stretches: DataFrame, window: int, anchor: int) -> DataFrame:
     places = StructType.fromDDL("start long, end long, anchor long, digest long")
     schema = StructType([*stretches.select(*_STRETCH).schema, *places])
     cut = partial(_cut_segments, window=window, anchor_bytes=anchor)
     segments = settle(stretches.mapInArrow(cut, schema), "segments")
     shared = segments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return settle(look_up(segments, shared, ["anchor"], "inner"), "shared-segments")
+    return look_up(segments, shared, ["anchor"], "inner")
 
 
 def _contested(distinct: DataFrame, repeats: Repeats) -> DataFrame:
