@@ -7,7 +7,7 @@ looked when that week began, and whether they then bought. Nothing from the cut-
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +24,18 @@ def purchase_scores(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Each user seen before ``cutoff``, with the chance of a purchase in the week that follows."""
     history = events.where(F.col("event_timestamp") < cutoff)
     examples = materialize(_examples(history, cutoff), "examples")
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
     past, present = examples.where("weeks_back > 0"), examples.where("weeks_back = 0")
     if past.agg(F.count_distinct("label")).first()[0] < 2:
         # With nothing to tell apart, assume that each user keeps buying at their own rate.
         return present.select("user_id", (1 - F.exp(-F.col("expected_purchases"))).alias("score"))
 
-    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(past)
-    score = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(present).select("user_id", score.alias("score"))
+    vectors = past.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(vectors)
+    # The model's own transform would send its session to the tasks, which fails once that session
+    # has observed a write, as the sinks do.
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return present.select("user_id", F.round(score, 6).alias("score"))
 
 
 def with_outcomes(scores: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
