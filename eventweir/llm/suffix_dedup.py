@@ -7,9 +7,10 @@ equal windows always meet, wherever their documents lie.
 
 Only hashes are shuffled at first. A segment whose anchor occurs once can hold no repeat. Equal
 segments are repeats from end to end and go on as one, so a passage that a third of the corpus
-shares costs its shard one copy. The shards' arrays then find the repeats between different
-segments. An anchor with too many different segments for a shard is split by cutting those
-segments again with longer anchors; the longest anchor is the window itself.
+shares costs its shard one copy. Where they overlap, as all through a periodic text, they already
+leave their task as one. The shards' arrays then find the repeats between different segments. An
+anchor with too many different segments for a shard is split by cutting those segments again with
+longer anchors; the longest anchor is the window itself.
 """
 
 import math
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,12 +124,12 @@ def _repeated_spans(stretches: DataFrame, repeats: Repeats, anchor_lengths: list
     first = F.min(F.struct(*_STRETCH, "start", "end"))
     distinct = settle(
         segments.groupBy(*_SEGMENT)
-        .agg(F.count("*").alias("copies"), first.alias("first"))
-        .select(*_SEGMENT, "copies", "first.*"),
+        .agg(_occur_twice().alias("is_copied"), first.alias("first"))
+        .select(*_SEGMENT, "is_copied", "first.*"),
         "distinct-segments",
     )
-    copied = distinct.where(F.col("copies") > 1).select(*_SEGMENT)
-    spans = look_up(segments, copied, _SEGMENT, "inner").select(*TEXT_KEY, "start", "end")
+    copies = look_up(segments, distinct.where("is_copied").select(*_SEGMENT), _SEGMENT, "inner")
+    spans = copies.select(*TEXT_KEY, "start", (F.col("end") + F.col("overhang")).alias("end"))
 
     contested = settle(_with_bytes(_contested(distinct, repeats), stretches), "shard-segments")
     volumes = dict(contested.groupBy("crowded").agg(F.sum(F.col("end") - F.col("start"))).take(2))
@@ -149,21 +150,26 @@ def _repeated_spans(stretches: DataFrame, repeats: Repeats, anchor_lengths: list
 
 @settled
 def _segments_with_shared_anchors(stretches: DataFrame, window: int, anchor: int) -> DataFrame:
-    places = StructType.fromDDL("start long, end long, anchor long, digest long")
+    places = StructType.fromDDL("start long, end long, overhang long, anchor long, digest long")
     schema = StructType([*stretches.select(*_STRETCH).schema, *places])
     cut = partial(_cut_segments, window=window, anchor_bytes=anchor)
     segments = settle(stretches.mapInArrow(cut, schema), "segments")
-    shared = segments.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return look_up(segments, shared, ["anchor"], "inner")
+    anchors = segments.groupBy("anchor").agg(_occur_twice().alias("is_shared"))
+    return look_up(segments, anchors.where("is_shared").select("anchor"), ["anchor"], "inner")
+
+
+def _occur_twice() -> Column:
+    """Whether a group of rows stands for several segments; one with an ``overhang`` does alone."""
+    return F.sum(1 + F.col("overhang")) > 1
 
 
 def _contested(distinct: DataFrame, repeats: Repeats) -> DataFrame:
     """The distinct segments of the anchors that have one not yet known to be a repeat."""
     too_many = (F.sum(F.col("end") - F.col("start")) > repeats.shard_bytes) & (F.count("*") > 1)
     anchors = distinct.groupBy("anchor").agg(
-        F.min("copies").alias("fewest"), too_many.alias("crowded")
+        F.every("is_copied").alias("is_decided"), too_many.alias("crowded")
     )
-    return look_up(distinct, anchors.where(F.col("fewest") == 1), ["anchor"], "inner")
+    return look_up(distinct, anchors.where(~F.col("is_decided")), ["anchor"], "inner")
 
 
 def _with_bytes(segments: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -193,7 +199,8 @@ def _cut_segments(
             loads = eight_bytes(texts.values)
             found = _anchored_runs(texts, loads, window, anchor_bytes)
             for at in range(0, found.shape[1], _SEGMENTS_PER_BATCH):
-                starts, ends, anchors = found[:, at : at + _SEGMENTS_PER_BATCH]
+                segments = found[:, at : at + _SEGMENTS_PER_BATCH]
+                starts, ends, anchors, digests, overhangs = _chained(segments, loads)
                 rows = np.searchsorted(texts.bounds, starts, "right") - 1
                 shift = origins[first_row + rows] - texts.bounds[rows]
                 yield pa.record_batch(
@@ -201,13 +208,29 @@ def _cut_segments(
                     | {
                         "start": starts + shift,
                         "end": ends + shift,
+                        "overhang": overhangs,
                         "anchor": signed(hash_spans(loads, anchors, anchors + anchor_bytes)),
-                        "digest": signed(hash_spans(loads, starts, ends)),
+                        "digest": digests,
                     }
                 )
             first_row += len(texts)
 
 
+def _chained(segments: np.ndarray, loads: np.ndarray) -> np.ndarray:
+    """The first of each chain of equal, overlapping ``segments``, with two more rows.
+
+    They are its digest and its overhang: how far the chain reaches beyond its end.
+    """
+    starts, ends, _ = segments
+    digests = signed(hash_spans(loads, starts, ends))
+    order = np.argsort(digests, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    opens = np.append(True, (digests[earlier] != digests[later]) | (ends[earlier] <= starts[later]))
+    firsts, lasts = order[opens], order[np.roll(opens, -1)]
+    chains = np.vstack([segments[:, firsts], digests[firsts], ends[lasts] - ends[firsts]])
+    return chains.take(np.argsort(firsts), axis=1)
+
+
 def _anchored_runs(texts: Ragged, loads: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
     """The starts, ends and anchors of the segments of ``texts``, as three rows of positions.
 

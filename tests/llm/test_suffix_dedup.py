@@ -4,10 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventweir.llm import suffix_dedup
 from eventweir.llm.suffix_array import permuted_common_prefixes, suffix_array
 from eventweir.llm.suffix_dedup import Repeats, cut_repeats, remove_repeats
 from tests.helpers import frame, rows_of
@@ -66,6 +68,25 @@ def test_repeats_of_200_bytes(spark):
     assert_cut_as_by_counting(spark, texts, Repeats())
 
 
+def test_periodic_texts_of_every_length_around_the_window(spark):
+    draw = random.Random(3)
+    texts = []
+    for number in range(400):
+        symbols = [chr(0x100 + number), *"ab"] if number % 4 else "ab"
+        period = "".join(draw.choices(symbols, k=draw.randint(1, 20)))
+        texts.append(f"{number}<{(period * 90)[: draw.randint(10, 90)]}>{number}")
+    assert_cut_as_by_counting(spark, [*texts, "z" * 20_000, "y" * 24, "y" * 24], Repeats(24))
+
+
+def test_a_long_periodic_text_leaves_its_task_as_few_rows():
+    texts = [b"a" * 300_000, b"spam " * 60_000, (b"-" * 30 + b"+") * 10_000]
+    batch = pa.record_batch(
+        {"doc_id": [1, 2, 3], "text_hash": [1, 2, 3], "origin": [0, 0, 0], "bytes": texts}
+    )
+    segments = suffix_dedup._cut_segments([batch], window=200, anchor_bytes=67)
+    assert sum(map(len, segments)) < 2000
+
+
 @pytest.mark.parametrize("min_bytes", [1, 12])
 def test_crowded_anchors_are_split_without_changing_the_result(spark, min_bytes):
     draw = random.Random(min_bytes)
