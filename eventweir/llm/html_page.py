@@ -53,7 +53,8 @@ _GENERATED = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 _UNPARSABLE = re.compile(r"(?<=<!)\[|(?<=&#\d{20})\d+")
 
 _FURNITURE_WEIGHT, _CONTENT_BONUS, _ARTICLE_BONUS = 0.02, 1.25, 4
-_NESTED_SHARE = 0.6
+_NESTED_SHARE, _HEADLINE_EXTRA = 0.6, 2
+_PARAGRAPH_CHARS = 80
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
@@ -72,6 +73,7 @@ class _Element:
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
+    n_paragraphs: int = 0
     prose: float = 0.0
     nested_prose: float = 0.0
     has_headline: bool = False
@@ -95,9 +97,14 @@ class _Element:
 
     @property
     def score(self) -> float:
-        """The worth, adjusted for names. Inside furniture only an evident article counts."""
+        """The worth, adjusted for names. Inside furniture only an evident article counts.
+
+        Paragraphs right under a headline count extra, so that an article can beat longer comments
+        where no name tells the two apart.
+        """
         is_eligible = self.weight == 1 or self.has_headline or self.bonus > 1
-        return self.worth * self.weight * self.bonus * is_eligible
+        extra = _HEADLINE_EXTRA * self.prose * (self.has_headline and self.n_paragraphs > 1)
+        return (self.worth + extra) * self.weight * self.bonus * is_eligible
 
 
 class Page(HTMLParser):
@@ -199,6 +206,7 @@ class Page(HTMLParser):
             parent.n_chars += element.n_chars
             parent.n_link_chars += element.n_link_chars
             parent.n_links += element.n_links + (element.tag == "a")
+            parent.n_paragraphs += element.tag == "p" and element.prose >= _PARAGRAPH_CHARS
             parent.has_headline |= element.tag == "h1" and bool(parent.step and element.prose)
             if element.step and not parent.in_article:
                 parent.nested_prose += element.worth

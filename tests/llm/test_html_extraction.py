@@ -47,6 +47,12 @@ def test_the_article_is_found_in_many_layouts(html):
     assert text_of(html) == TEXT
 
 
+def test_longer_comments_without_telling_names_are_left_out():
+    comments = "".join(f'<div class="k4"><p>{prose(n, 25)}</p></div>' for n in range(8))
+    html = f'<div class="k1"><div class="k2">{BODY}</div><div class="m3">{comments}</div></div>'
+    assert text_of(html) == TEXT
+
+
 def test_references_white_space_and_inline_markup():
     html = (
         "<article><p> Fish &amp;amp;\n\t<i>chi</i>ps &lt;b&gt; &#x1F6D2;&eacute; 1 < 2</p><p> </p>"
