@@ -21,7 +21,7 @@ from eventweir.reports import logs as log_reports
 from eventweir.reports import runs as run_reports
 from eventweir.reports.quarantine import reason_counts, recorded_reasons
 from eventweir.sinks.database import DatabaseSettings, DatabaseTable
-from eventweir.sinks.events import event_lake, open_event_table
+from eventweir.sinks.events import event_lake, event_table_for_stream, open_event_table
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sources.landing import Landing
@@ -82,21 +82,22 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream a landing folder into the event table."""
     progress = ProgressLog(spark, args.progress) if args.progress else None
     filesystem.make_folder(spark, args.input)
-    query = ingest_folder(
-        spark,
-        Landing(args.input, args.format, args.files_per_batch, args.strict_header),
-        _table_location(spark, args),
-        args.quarantine,
-        _checkpoint(args),
-        rules=_rules(args),
-        validate_first=args.validate_first,
-        lake_dir=args.lake,
-        dead_letter_dir=args.dead_letters,
-        ledger_dir=args.ledger,
-        progress=progress,
-        retention=None if args.keep_hours is None else timedelta(hours=args.keep_hours),
-    )
-    _run_until_stopped(spark, args, query, progress.record_batches if progress else None)
+    with event_table_for_stream(spark, _table_location(spark, args)) as events:
+        query = ingest_folder(
+            spark,
+            Landing(args.input, args.format, args.files_per_batch, args.strict_header),
+            events,
+            args.quarantine,
+            _checkpoint(args),
+            rules=_rules(args),
+            validate_first=args.validate_first,
+            lake_dir=args.lake,
+            dead_letter_dir=args.dead_letters,
+            ledger_dir=args.ledger,
+            progress=progress,
+            retention=None if args.keep_hours is None else timedelta(hours=args.keep_hours),
+        )
+        _run_until_stopped(spark, args, query, progress.record_batches if progress else None)
 
 
 def discover(spark: SparkSession, args: Namespace) -> None:

@@ -8,7 +8,7 @@ import re
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -73,12 +73,14 @@ class DatabaseTable:
     """The stored events in PostgreSQL or Derby, with primary key ``event_id``.
 
     A ``strict`` table is created for validated events only: it takes nothing but UUIDs and known
-    types, and fills in a missing ingestion time.
+    types, and fills in a missing ingestion time. Upserts go through the table ``staging``, or else
+    each through a new one.
     """
 
     spark: SparkSession
     settings: DatabaseSettings
     strict: bool = False
+    staging: str | None = None
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or holding ``rows``. An existing one only gets missing indexes.
@@ -102,13 +104,31 @@ class DatabaseTable:
         Merging a load twice gives the same table, so ``load_id`` need not be remembered. Another
         job may be upserting the same ids meanwhile.
         """
-        columns = ", ".join(self._columns)
-        like_target = f"AS SELECT {columns} FROM {self.settings.table} WITH NO DATA"
-        with self.connect() as link, self._staged(link, rows, like_target) as (staging, receipt):
+        with self.connect() as link, self._load(link, rows) as (staging, receipt):
             started = time.monotonic()
             link.execute(*self.merge_statements(staging))
             return replace(receipt, transaction_seconds=time.monotonic() - started)
 
+    @contextmanager
+    def for_stream(self) -> Iterator[Self]:
+        """This table for upserts that come one after another, for the length of a ``with`` block.
+
+        They share one staging table, so a long stream does not churn the database's catalog. No
+        connection stays open between them.
+        """
+        self.create_if_absent()
+        staging = self._new_name()
+        with self.connect() as link:
+            link.execute(
+                f"CREATE TABLE {staging} {self._like_target}",
+                f"CREATE INDEX {staging.rpartition('.')[2]}_id ON {staging} (event_id)",
+            )
+        try:
+            yield replace(self, staging=staging)
+        finally:
+            with self.connect() as link:
+                link.execute(f"DROP TABLE {staging}")
+
     def read(self) -> DataFrame:
         """The table, fetched over one connection per writer, each taking a range of the key."""
         n_ranges = self.settings.writers
@@ -157,7 +177,9 @@ class DatabaseTable:
     def merge_statements(self, staging: str) -> list[str]:
         """The transaction that merges the table ``staging`` and is safe beside another like it."""
         target, columns, key = self.settings.table, ", ".join(self._columns), ", ".join(self._key)
-        insert = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging} s"
+        # A stream's staging table has no key, and a writer that is run again sends its rows twice.
+        select = "SELECT DISTINCT" if self.staging else "SELECT"
+        insert = f"INSERT INTO {target} ({columns}) {select} {columns} FROM {staging} s"
         if self._is_derby:
             # Derby's MERGE does not get along with check constraints.
             same_key = " AND ".join(f"t.{name} = s.{name}" for name in self._key)
@@ -184,6 +206,22 @@ class DatabaseTable:
     def _columns(self) -> list[str]:
         return list(dict.fromkeys([*STORED_FIELDS, *self._key]))
 
+    @property
+    def _like_target(self) -> str:
+        return f"AS SELECT {', '.join(self._columns)} FROM {self.settings.table} WITH NO DATA"
+
+    def _new_name(self) -> str:
+        return f"{self.settings.table}_load_{uuid.uuid4().hex[:12]}"
+
+    def _load(
+        self, link: Connection, rows: DataFrame
+    ) -> AbstractContextManager[tuple[str, Receipt]]:
+        """A staging table that holds ``rows`` and nothing else, for a ``with`` block."""
+        if not self.staging:
+            return self._staged(link, rows, self._like_target)
+        link.execute(f"TRUNCATE TABLE {self.staging}")
+        return nullcontext((self.staging, self._bulk_load(rows, self.staging)))
+
     @contextmanager
     def _staged(
         self, link: Connection, rows: DataFrame | None, definition: str
@@ -206,7 +244,7 @@ class DatabaseTable:
 
     @contextmanager
     def _new_table(self, link: Connection, definition: str) -> Iterator[str]:
-        name = f"{self.settings.table}_load_{uuid.uuid4().hex[:12]}"
+        name = self._new_name()
         link.execute(f"CREATE TABLE {name} {definition}")
         try:
             yield name

@@ -1,5 +1,7 @@
 """The standard homes of events: the keyed table, the quarantine, the dead letters and the lake."""
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType, TimestampType
@@ -41,6 +43,14 @@ def open_event_table(
     return event_table(spark, location)
 
 
+def event_table_for_stream(
+    spark: SparkSession, location: str | DatabaseSettings
+) -> AbstractContextManager[KeyedTable | DatabaseTable]:
+    """``open_event_table`` for one stream, which must end inside the ``with`` block."""
+    table = open_event_table(spark, location)
+    return table.for_stream() if isinstance(table, DatabaseTable) else nullcontext(table)
+
+
 def quarantine_folder(spark: SparkSession, path: str, *lineage: StructType) -> Quarantine:
     """Rejected events with their verdict and ``lineage``, as CSV that people can read and mend.
 

@@ -87,7 +87,7 @@ class Sinks:
 def ingest_folder(
     spark: SparkSession,
     landing: Landing,
-    table: str | DatabaseSettings,
+    table: str | DatabaseSettings | KeyedTable | DatabaseTable,
     quarantine_dir: str,
     checkpoint: Checkpoint,
     *,
@@ -99,9 +99,9 @@ def ingest_folder(
     progress: ProgressLog | None = None,
     retention: timedelta | None = None,
 ) -> StreamingQuery:
-    """Start ingesting the event files of ``landing`` into a table folder or a database."""
+    """Start ingesting the event files of ``landing`` into a table, its folder or its database."""
     sinks = Sinks(
-        open_event_table(spark, table),
+        open_event_table(spark, table) if isinstance(table, str | DatabaseSettings) else table,
         quarantine_folder(spark, quarantine_dir, SOURCE_FILE),
         event_lake(spark, lake_dir) if lake_dir else None,
         dead_letter_folder(spark, dead_letter_dir) if dead_letter_dir else None,

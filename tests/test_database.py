@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from eventweir.schema import STORED_EVENT
 from eventweir.sinks.database import SETTINGS_PREFIX, DatabaseSettings, DatabaseTable
 from eventweir.sinks.embedded import configured_or_embedded
+from eventweir.sinks.events import event_table_for_stream
 from eventweir.sources.landing import Landing
 from eventweir.streaming.ingest import ingest_folder
 from eventweir.streaming.lifecycle import Checkpoint, supervise
@@ -95,6 +96,22 @@ def test_the_ingestion_stream_can_write_to_the_database(spark, table, tmp_path):
     assert rows_of(timed, "batch_id", "sink", "writer_rows") == [(0, "table", 1), (1, "table", 1)]
 
 
+def test_a_streams_loads_share_one_staging_table_without_mixing(table, events, tmp_path):
+    land(tmp_path / "in", 1, csv_line(4))
+    landing, checkpoint = Landing(str(tmp_path / "in")), Checkpoint(str(tmp_path / "checkpoint"))
+    with event_table_for_stream(table.spark, table.settings) as fed:
+        at_start = table_names(table)
+        fed.upsert(events(event(1), event(1), event(2)))
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            fed.upsert(events(event(1, user_id=9), event(3, event_type="click")))
+        fed.upsert(events(event(2, user_id=7)))
+        supervise(ingest_folder(table.spark, landing, fed, str(tmp_path / "bad"), checkpoint))
+        assert table_names(table) == at_start == [("SHOP_EVENTS",), (fed.staging.upper(),)]
+        assert ask(table, f"SELECT event_id FROM {fed.staging}") == [(uid(4),)]
+    assert rows_of(table.read(), "event_id", "user_id") == [(uid(1), 1), (uid(2), 7), (uid(4), 1)]
+    assert table_names(table) == [("SHOP_EVENTS",)]
+
+
 @pytest.mark.parametrize("flaw", [{"event_id": "no uuid"}, {"event_type": "click"}])
 def test_a_strict_table_refuses_what_validation_would(table, events, flaw):
     strict = replace(table, strict=True)
