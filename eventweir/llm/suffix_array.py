@@ -93,14 +93,13 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 
 def _sweep_suffixes(order: np.ndarray, targets: np.ndarray, sizes: np.ndarray) -> None:
     """Walk along ``order``, appending ``suffix - 1`` to the bucket ``targets[suffix]``, if any."""
-    places, buckets, heads = order.tolist(), memoryview(targets), bounds_of(sizes).tolist()
+    places, buckets, heads = map(memoryview, (order, targets, bounds_of(sizes)))
     for suffix in places:
         bucket = buckets[suffix]
         if bucket >= 0:
             head = heads[bucket]
             places[head] = suffix - 1
             heads[bucket] = head + 1
-    order[:] = places
 
 
 def _sweep_buckets(order: np.ndarray, targets: np.ndarray, sizes: np.ndarray) -> None:
