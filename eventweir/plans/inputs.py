@@ -8,7 +8,7 @@ from eventweir.scratch import materialize, scratch_folder
 from eventweir.sources.csv_records import parse_csv
 from eventweir.sources.files import stream_parquet
 from eventweir.sources.landing import Landing
-from eventweir.sources.replay import ALL_FILES, Replay, deliveries_in, write_rows, write_text_files
+from eventweir.sources.replay import ALL_FILES, Replay, deliveries_in, replay_rows, write_text_files
 from eventweir.sources.tables import read_table, with_money_prices
 from eventweir.streaming.lifecycle import Checkpoint
 
@@ -34,9 +34,8 @@ def replay_table(
 ) -> tuple[DataFrame, Replay]:
     """The table ``name`` as a stream along the column ``order``, and the replay that feeds it."""
     rows = read_table(spark, sf_dir, name)
-    rows = sorted_copy(rows, order, rows.columns[0])
     ranges = even_ranges(rows, order, deliveries_in(spark, sf_dir, name))
-    replay = Replay(spark, f"{work}/landing", map(rows.where, ranges), write_rows)
+    replay = replay_rows(rows, ranges, f"{work}/landing")
     return stream_parquet(spark, replay.folder, rows.schema, ALL_FILES), replay
 
 

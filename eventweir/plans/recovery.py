@@ -62,8 +62,9 @@ def maintain_sinks(
     sinks = replace(_sinks(spark, work), lake=event_lake(spark, f"{work}/lake"))
     sinks.table.create_if_absent(read_table(spark, sf_dir, "stored_events"))
     feed, replay = replay_feed(spark, sf_dir, work)
+    records = feed.select("delivery_id", *EVENT_FIELDS)
     for n_deliveries in (math.ceil(deliveries_in(spark, sf_dir, "event_feed") / 2), None):
-        query = start_ingestion(feed, ["delivery_id"], sinks, checkpoint)
+        query = start_ingestion(records, ["delivery_id"], sinks, checkpoint)
         replay.play(query, n_deliveries=n_deliveries)
         sinks.compact()
         sinks.expire(retention)

@@ -12,6 +12,11 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
 WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Most of an event's bytes are the hex digits of its id, which Snappy cannot shrink.
+EVENT_WRITE_DEFAULTS = WRITE_DEFAULTS | {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 _AT_START = {
     "spark.ui.enabled": "false",

@@ -1,11 +1,13 @@
 """Folders that grow load by load, and folders that are replaced as a whole."""
 
+import math
 import posixpath
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from eventweir import filesystem
 from eventweir.operators.joins import look_up
-from eventweir.session import WRITE_DEFAULTS, defaults_within
+from eventweir.session import EVENT_WRITE_DEFAULTS, defaults_within
 from eventweir.sinks.manifest import Manifest, Manifests, Part, due_for_merging
 from eventweir.sinks.receipt import Receipt, task_clock
 
@@ -24,6 +26,8 @@ LOAD, MERGED = "load_id=", "load_id=merged+"
 
 # A folder of this size gains nothing from being merged with others.
 _SETTLED_BYTES = 1 << 30
+_MERGED_FILE_BYTES = 32 << 20
+_MAX_SCANS_PER_MERGE = 64
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
     # A folder is complete once it is published, so it needs no marker file.
@@ -118,7 +122,7 @@ class Folder:
         writer = watched.drop("_start").write
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
-        with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
+        with defaults_within(rows.sparkSession, EVENT_WRITE_DEFAULTS):
             options = _WRITE_OPTIONS | dict(self.file_format.write_options)
             writer.save(path, self.file_format.name, **options)
         return list(map(tuple, seen.get["starts"]))
@@ -231,13 +235,31 @@ class AppendFolder(Folder):
         if not old:
             return manifest
         widest = replace(self, schema=StructType.fromJson(manifest.definition["schema"]))
-        rows = widest.read_parts(old).hint("rebalance", *filter(None, [self.partition_by]))
+        rows = widest._in_few_tasks([parts for parts in chosen.values() if parts])
         new = [
             replace(part, n_loads=sum(source.n_loads for source in chosen[_value_of(part)]))
             for part in widest.write_parts(rows, MERGED + uuid.uuid4().hex)[0]
         ]
         return self.manifests.commit(manifest, new, old)
 
+    def _in_few_tasks(self, partitions: Sequence[list[Part]]) -> DataFrame:
+        """The rows of each partition's parts, in as many tasks as they should have files.
+
+        A partition that is scanned by itself needs no shuffle. Those with a tiny share of the bytes
+        have one scan and a shuffle between them, so that the plan stays small.
+        """
+        tiny = sum(map(_size_of, partitions)) / _MAX_SCANS_PER_MERGE
+        scans = [
+            self.read_parts(parts).coalesce(math.ceil(_size_of(parts) / _MERGED_FILE_BYTES))
+            for parts in partitions
+            if _size_of(parts) > tiny
+        ]
+        if rest := [part for parts in partitions if _size_of(parts) <= tiny for part in parts]:
+            scans.append(self.read_parts(rest).hint("rebalance", self.partition_by))
+        # Spark would fuse a union of nothing but single tasks into one task.
+        no_task = self.spark.range(0).drop("id")
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*scans, no_task])
+
 
 class SnapshotFolder(Folder):
     """A dataset that is rewritten as a whole. Each version has a numbered subfolder."""
@@ -257,5 +279,9 @@ class SnapshotFolder(Folder):
         return self._read(newest, [newest] if has_rows else [])
 
 
+def _size_of(parts: Sequence[Part]) -> int:
+    return sum(part.n_bytes for part in parts)
+
+
 def _value_of(part: Part) -> str:
     return posixpath.dirname(part.folder).partition("=")[2]

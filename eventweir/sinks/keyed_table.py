@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from eventweir.operators.dedupe import last_per_key
+from eventweir.operators.repeats import RepeatedKeys
 from eventweir.schema import schema_of
 from eventweir.sinks.folders import Folder, skip_replay
 from eventweir.sinks.manifest import Manifest, Manifests, Part, due_for_merging
@@ -95,7 +96,8 @@ class KeyedTable:
         The filter ``within`` is applied to all files before they are merged, so it skips old
         changes too. It must hold for every later version of a row once it has held for one.
         """
-        return self._rows(self._latest(), F.lit(True) if within is None else within)
+        manifest, within = self._latest(), F.lit(True) if within is None else within
+        return self._merged(manifest, *(rows.where(within) for rows in self._stored(manifest)))
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading is a plain scan again."""
@@ -130,11 +132,12 @@ class KeyedTable:
             raise ValueError(f"the table at {self.path} has another {' and '.join(differing)}")
         return replace(manifest, definition=own | {"cluster_by": list(self.cluster_by)})
 
-    def _rows(self, manifest: Manifest, within: Column) -> DataFrame:
-        snapshot, changes = (
-            self._files(kind).read_parts(_parts(manifest, kind)).where(within)
-            for kind in (_SNAPSHOTS, _CHANGES)
-        )
+    def _stored(self, manifest: Manifest) -> list[DataFrame]:
+        """The rows of the snapshot, and those of the changes."""
+        kinds = _SNAPSHOTS, _CHANGES
+        return [self._files(kind).read_parts(_parts(manifest, kind)) for kind in kinds]
+
+    def _merged(self, manifest: Manifest, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         n_parts, keys = len(_parts(manifest, _CHANGES)), list(self.keys)
         if not n_parts:
             return snapshot
@@ -162,8 +165,17 @@ class KeyedTable:
         return self._compact(manifest) if changed >= _COMPACTION_SIZE_RATIO * settled else manifest
 
     def _compact(self, manifest: Manifest) -> Manifest:
-        snapshot = self._write_clustered(self._rows(manifest, F.lit(True)), _SNAPSHOTS, manifest)
-        return self._manifests.commit(manifest, snapshot, manifest.parts)
+        """Only keys with several versions are merged; the rest go straight to their new files."""
+        snapshot, changes = self._stored(manifest)
+        versions = changes.unionByName(snapshot, allowMissingColumns=True)
+        repeated = RepeatedKeys.among(versions, self.keys)
+        (contested, untouched), (updates, new) = repeated.split(snapshot), repeated.split(changes)
+        added = new.where(~F.col("deleted")).select(*self.schema.names)
+        rows = self._merged(manifest, contested, updates).unionByName(untouched).unionByName(added)
+        # Rows that no shuffle has gathered would stay in as many small files as they came from.
+        rows = rows if self.cluster_by else rows.hint("rebalance")
+        parts = self._write_clustered(rows, _SNAPSHOTS, manifest)
+        return self._manifests.commit(manifest, parts, manifest.parts)
 
     def _write_clustered(self, rows: DataFrame, kind: str, manifest: Manifest) -> list[Part]:
         if self.cluster_by:

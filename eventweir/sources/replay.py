@@ -6,15 +6,18 @@ worked off the one before. So no later record can overtake an earlier one, on an
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import count, islice
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem
-from eventweir.session import WRITE_DEFAULTS, defaults_within, parallelism
+from eventweir.scratch import scratch_folder
+from eventweir.session import EVENT_WRITE_DEFAULTS, WRITE_DEFAULTS, defaults_within, parallelism
 from eventweir.sources.files import CONTINUED, batch_bytes
 from eventweir.sources.tables import table_path
 
@@ -23,13 +26,18 @@ MIN_DELIVERIES = 3
 PART_LINES = 1 << 16
 
 Writer = Callable[[DataFrame, str], None]
+Delivery = TypeVar("Delivery")
 
 
 class Replay:
     """The ``deliveries`` that ``write`` has yet to turn into files in the landing ``folder``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, deliveries: Iterable[DataFrame], write: Writer
+        self,
+        spark: SparkSession,
+        folder: str,
+        deliveries: Iterable[Delivery],
+        write: Callable[[Delivery, str], None],
     ) -> None:
         filesystem.make_folder(spark, folder)
         self.folder = folder
@@ -53,9 +61,9 @@ class Replay:
 
         try:
             catch_up()
-            for number, rows in islice(self._pending, n_deliveries):
+            for number, delivery in islice(self._pending, n_deliveries):
                 with filesystem.staging_folder(self._spark, self.folder) as staged:
-                    self._write(rows, staged)
+                    self._write(delivery, staged)
                     filesystem.publish(self._spark, staged, f"{self.folder}/delivery-{number:06d}")
                 catch_up()
         finally:
@@ -69,10 +77,20 @@ def deliveries_in(spark: SparkSession, data_dir: str, name: str) -> int:
     return max(MIN_DELIVERIES, math.ceil(size / batch_bytes(spark)))
 
 
-def write_rows(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to Parquet files, in no particular order."""
-    with defaults_within(rows.sparkSession, WRITE_DEFAULTS):
-        rows.write.parquet(folder)
+def replay_rows(rows: DataFrame, ranges: Sequence[Column], folder: str) -> Replay:
+    """A replay of ``rows`` as Parquet files, with a delivery for each of the disjoint ``ranges``.
+
+    One pass without a shuffle writes all deliveries, and each is moved when its turn has come.
+    """
+    spark = rows.sparkSession
+    waiting = f"{scratch_folder(spark, 'deliveries')}/rows"
+    if ranges:
+        delivery = F.coalesce(*(F.when(within, number) for number, within in enumerate(ranges)))
+        with defaults_within(spark, EVENT_WRITE_DEFAULTS):
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    paths = (f"{waiting}/delivery={number}" for number in range(len(ranges)))
+    written = [path for path in paths if filesystem.exists(spark, path)]
+    return Replay(spark, folder, written, partial(filesystem.publish, spark))
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import filesystem, messages
 from eventweir.scratch import write_and_reopen
-from eventweir.session import SHUFFLE_PARTITIONS, defaults_within, parallelism
+from eventweir.session import EVENT_WRITE_DEFAULTS, SHUFFLE_PARTITIONS, defaults_within, parallelism
 from eventweir.sinks.folders import AppendFolder
 from eventweir.sinks.keyed_table import KeyedTable
 from eventweir.sinks.manifest import batch_load_id
@@ -113,7 +113,9 @@ class MicroBatch:
         session, in which Spark turns off adaptive execution and with it the splitting of hot keys.
         """
         with filesystem.staging_folder(self.spark, self.checkpoint.path) as path:
-            yield write_and_reopen(frame, path, self.spark)
+            with defaults_within(frame.sparkSession, EVENT_WRITE_DEFAULTS):
+                table = write_and_reopen(frame, path, self.spark)
+            yield table
 
     def _log_offset(self, number: int) -> int:
         if number < 0:
