@@ -55,8 +55,13 @@ class Landing:
                 F.when(F.lit(tallies) & F.col("n_records").isNotNull(), TALLY),
             )
         )
+        if dead_letters or tallies:
+            rows = rows.withColumn("role", F.explode(roles))
+        else:
+            # With a constant role, Spark computes nothing that only the other roles need.
+            rows = rows.where("is_record").withColumn("role", F.lit(RECORD))
         extras = {DEAD_LETTER: ["problem", "raw_line"], TALLY: ["n_records", "size_bytes"]}
-        return rows.withColumn("role", F.explode(roles)).select(
+        return rows.select(
             *ARRIVAL_ORDER,
             *EVENT_FIELDS,
             *(

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType
 from eventweir.operators.joins import look_up
 from eventweir.schema import schema_of
 from eventweir.scratch import materialize
+from eventweir.session import parallelism
 from eventweir.sources.files import (
     SOURCE_FILE,
     SPLIT,
@@ -26,6 +27,8 @@ from eventweir.sources.files import (
 LINE_ORIGIN = schema_of(SOURCE_FILE, line_no=IntegerType())
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# More than one, because the first tasks get the largest files.
+_TASKS_PER_PARTITION = 2
 
 
 def stream_lines(
@@ -33,7 +36,9 @@ def stream_lines(
 ) -> DataFrame:
     """All lines of the files in ``folder``, now or later, each with its ``file_size``."""
     text = file_stream_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder)
-    return text.select(*_line_with_origin(folder), "_metadata.file_size")
+    lines = text.select(*_line_with_origin(folder), "_metadata.file_size")
+    # Spark counts every file as at least 4 MB, so small ones would make a task of each handful.
+    return lines.coalesce(_TASKS_PER_PARTITION * parallelism(spark))
 
 
 def with_places(rows: DataFrame, counted: Column) -> DataFrame:

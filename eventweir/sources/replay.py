@@ -20,6 +20,7 @@ from eventweir.scratch import scratch_folder
 from eventweir.session import EVENT_WRITE_DEFAULTS, WRITE_DEFAULTS, defaults_within, parallelism
 from eventweir.sources.files import CONTINUED, batch_bytes
 from eventweir.sources.tables import table_path
+from eventweir.sources.text_files import write_text_by_folder
 
 ALL_FILES = 2**31 - 1
 MIN_DELIVERIES = 3
@@ -110,7 +111,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     n_lacking = line_no - previous - 1
     text = parts.withColumn("line", F.concat(F.repeat(F.lit("\n"), n_lacking), "line"))
     in_order = text.sortWithinPartitions("file_id", "line_no").select("file_id", "line")
-    in_order.write.partitionBy("file_id").text(folder)
+    write_text_by_folder(in_order, "file_id", "line", folder)
 
 
 def aged_parquet_writer(file_no: str, row_no: str) -> Writer:
