@@ -7,9 +7,12 @@ none leads to rank below all others, by popularity.
 Under that score a product can make a user's list only from near the top of a ranking: that of a
 known product's neighbours, or that by popularity. Each user reads those rankings just as deep as
 could matter, so the lists are exact without ever pairing all users with all products.
+
+A draft from each known product's closest neighbours tells how deep that is. The final list can only
+be better, so the draft's last entry is a bar, and a ranking is left once it falls behind that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.models.browsing import moves, traffic_between
@@ -19,6 +22,7 @@ from eventweir.operators.summaries import top_per_key
 from eventweir.scratch import materialize
 
 _RANKS_PER_ROW = 4096
+_DRAFT_DEPTH = 3
 
 
 def recommend(history: DataFrame, size: int = 10) -> DataFrame:
@@ -27,10 +31,22 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
     seen = materialize(seen, "seen")
     # So far down any ranking, a user must have met ``size`` products that are new to them.
     depths = seen.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
+    known, neighbours = seen.withColumnRenamed("product_id", "source"), _neighbours(history)
+
+    closest = known.join(neighbours.where(F.col("rank") <= _DRAFT_DEPTH), "source")
+    draft = _best_unseen(closest.select("user_id", "product_id", _lead()), seen, size)
+    bar = _standing(F.col("score"), F.col("product_id")).alias("bar")
+    bars = draft.where(F.col("place") == size).select("user_id", bar)
+    needs = materialize(look_up(depths, bars, ["user_id"]), "needs")
+
+    # Leads alone fill the list of a user who has a bar.
+    fillers = _popular(seen, needs.where(F.col("bar").isNull()).drop("bar"))
+    return _best_unseen(_leads(known, neighbours, needs).unionByName(fillers), seen, size)
+
+
+def _best_unseen(scored: DataFrame, seen: DataFrame, size: int) -> DataFrame:
     candidates = (
-        _leads(history, seen, depths)
-        .unionByName(_popular(seen, depths))
-        .unionByName(seen, allowMissingColumns=True)
+        scored.unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.count("n_events").alias("times_seen"))
         .where(F.col("times_seen") == 0)
@@ -39,8 +55,8 @@ def recommend(history: DataFrame, size: int = 10) -> DataFrame:
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _leads(history: DataFrame, seen: DataFrame, depths: DataFrame) -> DataFrame:
-    """A lead is the user's events with a product, times a neighbour's share of its traffic.
+def _neighbours(history: DataFrame) -> DataFrame:
+    """Each ``source``'s neighbours, ranked by ``merit``: their share of its traffic.
 
     Each user has one vote per move, so a bot cannot make two products close neighbours.
     """
@@ -49,13 +65,40 @@ def _leads(history: DataFrame, seen: DataFrame, depths: DataFrame) -> DataFrame:
         F.col("target").alias("product_id"),
         (F.col("n_moves") / F.col("traffic")).alias("merit"),
     )
-    neighbours = _ranked(links, ["source"])
-    degrees = neighbours.groupBy("source").agg(F.count("*").alias("degree"))
-    known = look_up(seen.withColumnRenamed("product_id", "source"), depths, ["user_id"])
-    linked = look_up(known, degrees, ["source"], "inner")
-    reach = linked.withColumn("depth", F.least("depth", "degree"))
+    return _ranked(links, ["source"])
+
+
+def _leads(known: DataFrame, neighbours: DataFrame, needs: DataFrame) -> DataFrame:
+    """The leads that lie within each user's ``depth`` and not behind their ``bar``, if any."""
+
+    def is_behind(merit: Column, product_id: Column) -> Column:
+        return (_standing(F.col("n_events") * merit, product_id) > F.col("bar")).eqNullSafe(True)
+
+    # Ranks 1, 2, 4, 8 and so on tell within a factor of two where a ranking falls behind a bar.
+    milestone = F.when(F.bit_count("rank") == 1, F.struct("rank", "merit", "product_id"))
+    outlines = neighbours.groupBy("source").agg(
+        F.count("*").alias("degree"), F.collect_list(milestone).alias("milestones")
+    )
+    too_deep = F.filter("milestones", lambda at: is_behind(at["merit"], at["product_id"]))
+    depth = F.least("depth", "degree", F.array_min(too_deep["rank"]) - 1)
+    reach = (
+        look_up(look_up(known, needs, ["user_id"]), outlines, ["source"], "inner")
+        .select("user_id", "source", "n_events", "bar", depth.alias("depth"))
+        .where(F.col("depth") > 0)
+    )
     led = _ranks_to_depth(reach).join(neighbours, ["source", "rank"])
-    return led.select("user_id", "product_id", (F.col("n_events") * F.col("merit")).alias("score"))
+    ahead = led.where(~is_behind(F.col("merit"), F.col("product_id")))
+    return ahead.select("user_id", "product_id", _lead())
+
+
+def _lead() -> Column:
+    """A lead is the user's events with a product, times a neighbour's share of its traffic."""
+    return (F.col("n_events") * F.col("merit")).alias("score")
+
+
+def _standing(score: Column, product_id: Column) -> Column:
+    """A value that rises along a user's list."""
+    return F.struct((-score).alias("demerit"), product_id.alias("product_id"))
 
 
 def _popular(seen: DataFrame, depths: DataFrame) -> DataFrame:

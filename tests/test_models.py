@@ -1,5 +1,6 @@
 """The models against brute force, and against simple baselines on events that they never saw."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir.models import propensity, segments
+from eventweir.models import propensity, recommend, segments
 from eventweir.plans import analytics
 from eventweir.plans.analytics import MODEL_CUTOFF
 from eventweir.schema import STORED_EVENT
@@ -103,6 +104,23 @@ def test_recommendations_equal_scoring_every_user_against_every_product(spark, f
     assert rows_of(analytics.recommend_products(spark, str(folder))) == expected
 
 
+def test_long_histories_read_few_ranks_and_still_get_the_best_products(spark, monkeypatch):
+    draw, n_users, n_products = random.Random(5), 150, 60
+    visits = [(u, p) for u in range(n_users) for p in draw.sample(range(300), n_products)]
+    events = [event(n, user_id=u, product_id=p) for n, (u, p) in enumerate(visits)]
+    history, read = frame(spark, events, STORED_EVENT), []
+    ranks_to_depth = recommend._ranks_to_depth
+
+    def recording(rows):
+        read.append(ranks_to_depth(rows))
+        return read[-1]
+
+    monkeypatch.setattr(recommend, "_ranks_to_depth", recording)
+    best = recommend.recommend(history)
+    assert sum(ranks.count() for ranks in read) < 2 * len(visits)
+    assert_same(best, recommend.recommend(history, size=300).where("place <= 10"))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recommendations_hit_more_often_than_the_most_popular_products(spark, data_root, scale):
     seen, later = defaultdict(set), set()
